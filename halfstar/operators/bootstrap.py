@@ -1,0 +1,43 @@
+"""A confidence interval for an RMSE, by resampling users."""
+
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_MOST_COPIES = 12
+
+
+def _poisson_copies(*seeds: Column | str) -> Column:
+    """A repeatable Poisson(1) draw: how often a unit is picked when many are drawn with replacement."""
+    uniform = F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
+    cumulative = itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(_MOST_COPIES))
+    copies = F.when(uniform < next(cumulative), 0)
+    for k, limit in enumerate(cumulative, start=1):
+        copies = copies.when(uniform < limit, k)
+    return copies.otherwise(_MOST_COPIES)
+
+
+def rmse_interval(scored: DataFrame, n_resamples: int = 400, level: float = 0.95, seed: int = 1) -> DataFrame:
+    """One row: `n`, `rmse` of the `residual` column, its `std_error`, `ci_low` and `ci_high`.
+
+    Whole users are resampled, because one user's errors are related. Each user is weighted
+    independently in each resample, so all resamples are sums over the per-user totals.
+    """
+    per_user = scored.groupBy("user_id").agg(F.count("*").alias("n"), F.expr("sum(residual * residual) AS squares"))
+    is_original = F.col("resample") == 0
+    resamples = (
+        per_user.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(n_resamples))))
+        .withColumn("copies", F.when(is_original, 1).otherwise(_poisson_copies(F.lit(seed), "user_id", "resample")))
+        .groupBy("resample")
+        .agg(F.expr("sum(copies * n) AS n"), F.expr("sqrt(try_divide(sum(copies * squares), sum(copies * n))) AS rmse"))
+    )
+    resampled = F.when(~is_original, F.col("rmse"))
+    return resamples.agg(
+        F.coalesce(F.max(F.when(is_original, F.col("n"))), F.lit(0)).alias("n"),
+        F.max(F.when(is_original, F.col("rmse"))).alias("rmse"),
+        F.stddev(resampled).alias("std_error"),
+        F.percentile(resampled, (1 - level) / 2).alias("ci_low"),
+        F.percentile(resampled, (1 + level) / 2).alias("ci_high"),
+    )

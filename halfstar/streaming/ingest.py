@@ -1,0 +1,27 @@
+"""Loading rating text files as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from halfstar.functions.times import calendar_date
+from halfstar.sources.scratch import scratch_path
+from halfstar.sources.tables import RATING_COLUMNS
+from halfstar.sources.text import locate_text, parse_rating_lines, stream_lines
+from halfstar.streaming.sinks import append_to, read_appended, run_streams
+
+
+def stream_rating_log_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
+    """Load rating text files as they arrive, each line exactly once across restarts.
+
+    Good lines are appended to the table `ratings`, which is returned, and the others to `quarantine`.
+    """
+    output_dir = output_dir or scratch_path(spark)
+    inbox = locate_text(spark, data_dir, "rating_lines", unpack_dir=f"{output_dir}/unpacked")
+    parsed = parse_rating_lines(stream_lines(spark, inbox))
+    accepted = parsed.where("reject_reason IS NULL").select(*RATING_COLUMNS, F.year(calendar_date()).alias("rating_year"))
+    rejected = parsed.where("reject_reason IS NOT NULL").select("line", "reject_reason")
+    writers = append_to(accepted, output_dir, "ratings"), append_to(rejected, output_dir, "quarantine")
+    run_streams(spark, *writers, every=every)
+    return read_appended(spark, output_dir, "ratings", accepted.schema)
