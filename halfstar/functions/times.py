@@ -45,7 +45,8 @@ def calendar_date(seconds: str = "ts_epoch", time_zone: str = "UTC") -> Column:
 
 def month_name(seconds: str = "ts_epoch", time_zone: str = "UTC") -> Column:
     """The full English name of the month."""
-    return F.element_at(F.lit(list(MONTH_NAMES)), F.month(calendar_date(seconds, time_zone)))
+    # Not `element_at`: on a constant array it turns a null index into the last element.
+    return F.get(F.lit(list(MONTH_NAMES)), F.month(calendar_date(seconds, time_zone)) - 1)
 
 
 def week_start(seconds: str = "ts_epoch") -> Column:

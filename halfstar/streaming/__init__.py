@@ -6,7 +6,7 @@ it keeps running. Results do not depend on the order of arrival or on where batc
 """
 
 from halfstar.streaming.effects import stream_movie_effects, stream_user_effects
-from halfstar.streaming.ingest import stream_rating_log_ingest
+from halfstar.streaming.loading import stream_rating_log_ingest
 from halfstar.streaming.monitoring import stream_cold_start_watch, stream_daily_error, stream_trending_movies
 from halfstar.streaming.serving import stream_predictions, stream_request_outcomes
 
