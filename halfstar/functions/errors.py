@@ -24,7 +24,8 @@ def mae(prediction: Column, rating: str = "rating") -> Column:
 
 def comparable(value: Column | str) -> Column:
     """The value at nine decimals, so that the order of summation cannot decide a tie."""
-    return F.round(value, 9)
+    # Several times faster than `round`, which goes through a decimal.
+    return F.rint((F.col(value) if isinstance(value, str) else value) * 1e9) / 1e9
 
 
 def least_error(error: str, *choices: str) -> Column:

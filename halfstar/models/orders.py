@@ -24,9 +24,10 @@ def order_errors(
     """One row per `effect_order` with its `train_rmse` and `probe_rmse`; unseen groups add nothing."""
     deviation = (F.col("rating") - fit_effects(train, terms=()).mean_column).alias("deviation")
     train, probe = (rows.select(*terms, deviation) for rows in (train, probe))
-    tables: list[Dimension] = []
+    fitted, tables = None, []
     for depth in range(1, len(terms) + 1):
-        tables = _fit_depth(attach(train, *tables), terms, depth, lam)
+        fitted = _fit_depth(attach(train, *tables), fitted, terms, depth, lam)
+        tables = [_term_table(fitted, terms, term, depth) for term in terms]
 
     orders = list(itertools.permutations(terms))
     parts = union_all([train.withColumn("is_train", F.lit(True)), probe.withColumn("is_train", F.lit(False))])
@@ -51,31 +52,34 @@ def _residual(path: Path) -> str:
     return " - ".join(["deviation", *effects])
 
 
-def _fit_depth(rows: DataFrame, terms: Sequence[str], depth: int, lam: float) -> list[Dimension]:
-    """Per term, one table with its effects for all paths up to `depth`; `rows` has the shorter ones."""
-    every_path = [path for length in range(1, depth + 1) for path in itertools.permutations(terms, length)]
-    paths = {term: [path for path in every_path if path[-1] == term] for term in terms}
+def _paths_to(term: str, terms: Sequence[str], depth: int) -> list[Path]:
+    """The paths of up to `depth` terms that end in `term`, shortest first. Every term has as many."""
+    paths = (path for length in range(1, depth + 1) for path in itertools.permutations(terms, length))
+    return [path for path in paths if path[-1] == term]
 
-    def variant(number: int, term: str) -> dict:
+
+def _fit_depth(rows: DataFrame, earlier: Dimension | None, terms: Sequence[str], depth: int, lam: float) -> Dimension:
+    """Add the effects at `depth` to the `earlier` ones, which `rows` already carry.
+
+    All terms share one table, in which `slot_i` is the effect for a term's i-th path.
+    """
+
+    def residuals(number: int, term: str) -> dict:
         keys = {name: F.when(F.lit(name == term), F.col(name)) for name in terms}
-        values = (_residual(path[:-1]) if len(path) == depth else _effect_name(path) for path in paths[term])
-        return {"term": number, **keys, **{f"slot_{i}": F.expr(value) for i, value in enumerate(values)}}
-
-    slots = [
-        (shrunk_mean(f"slot_{i}", lam) if len(path) == depth else F.max(f"slot_{i}")).alias(f"slot_{i}")
-        for i, path in enumerate(paths[terms[0]])
-    ]
-    is_term = {term: F.col("term") == number for number, term in enumerate(terms)}
-    stacked = rows.select(one_row_each(variant(number, term) for number, term in enumerate(terms)))
-    fitted = Dimension.store(
-        stacked.groupBy("term", *terms).agg(*slots),
-        "term",
-        *terms,
-        **{term: F.count_if(is_term[term]) for term in terms},
-    )
-    return [
-        fitted.subset(is_term[term], term, n_rows=fitted.totals[term]).renamed(
-            **{f"slot_{i}": _effect_name(path) for i, path in enumerate(paths[term])}
-        )
-        for term in terms
-    ]
+        paths = enumerate(_paths_to(term, terms, depth))
+        slots = {f"slot_{i}": F.expr(_residual(path[:-1])) for i, path in paths if len(path) == depth}
+        return {"term": number, **keys, **slots}
+
+    group = ["term", *terms]
+    stacked = rows.select(one_row_each(residuals(number, term) for number, term in enumerate(terms)))
+    effects = stacked.groupBy(*group).agg(*(shrunk_mean(slot, lam).alias(slot) for slot in stacked.drop(*group).columns))
+    if earlier is not None:
+        both = union_all([earlier.frame, effects])
+        effects = both.groupBy(*group).agg(*(F.max(slot).alias(slot) for slot in both.drop(*group).columns))
+    sizes = {term: F.count_if(F.col("term") == number) for number, term in enumerate(terms)}
+    return Dimension.store(effects, *group, **sizes)
+
+
+def _term_table(fitted: Dimension, terms: Sequence[str], term: str, depth: int) -> Dimension:
+    names = {f"slot_{i}": _effect_name(path) for i, path in enumerate(_paths_to(term, terms, depth))}
+    return fitted.subset(F.col("term") == terms.index(term), term, n_rows=fitted.totals[term]).renamed(**names)

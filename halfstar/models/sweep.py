@@ -122,9 +122,7 @@ class Sweep:
         mean = overall_mean(self.movie_sums)
         tables = [
             effects_from_sums(self.movie_sums, mean, lam),
-            self.user_effects.select(
-                F.col("user_n").alias("n"), F.col(f"user_effect_{self.grid.index(lam)}").alias("effect")
-            ),
+            self.user_effects.select("n", F.col("effects")[self.grid.index(lam)].alias("effect")),
             *map_concurrently(spark, calendar_table, CALENDAR_TERMS),
         ]
         return EffectModel(spark, mean, self.movie_sums.totals["n"] or 0, lam, dict(zip(ALL_TERMS, tables)))
@@ -166,14 +164,11 @@ def sweep(train: DataFrame, grid: Sequence[float] = LAM_GRID, **holdouts: DataFr
     movies = _centred(movie_sums)
     deviation = (F.col("rating") - F.lit(overall_mean(movie_sums))).alias("deviation")
 
-    per_user = [
-        F.expr(f"sum(deviation - movie_total / (movie_n + {lam}D)) / (count(*) + {lam}D) AS user_effect_{i}")
-        for i, lam in enumerate(grid)
-    ]
+    per_lam = ", ".join(f"sum(deviation - movie_total / (movie_n + {lam}D)) / (count(*) + {lam}D)" for lam in grid)
     user_effects = Dimension.store(
         attach(train.select("movie_id", "user_id", deviation), movies)
         .groupBy("user_id")
-        .agg(F.count("*").alias("user_n"), *per_user),
+        .agg(F.count("*").alias("n"), F.expr(f"array({per_lam}) AS effects")),
         "user_id",
     )
 
@@ -181,14 +176,20 @@ def sweep(train: DataFrame, grid: Sequence[float] = LAM_GRID, **holdouts: DataFr
         rows.select(F.lit(name).alias("part"), *ALL_TERMS, "rating")
         for name, rows in {"train": train, **holdouts}.items()
     )
+    scored = attach(parts.select("*", deviation), movies, user_effects).withColumns(
+        {
+            "knows_ids": F.expr("movie_n IS NOT NULL AND effects IS NOT NULL"),
+            "movie_total": F.expr("coalesce(movie_total, 0D)"),
+            "movie_n": F.expr("coalesce(movie_n, 1D)"),
+            "effects": F.expr(f"coalesce(effects, array_repeat(0D, {len(grid)}))"),
+        }
+    )
     sums = []
     for i, lam in enumerate(grid):
-        residual = f"(deviation - coalesce(movie_total / (movie_n + {lam}D), 0D) - coalesce(user_effect_{i}, 0D))"
+        residual = f"(deviation - movie_total / (movie_n + {lam}D) - effects[{i}])"
         sums.append(f"struct({lam}D AS lam, sum({residual}) AS total, sum({residual} * {residual}) AS squares)")
-    cells = (
-        attach(parts.select("*", deviation), movies, user_effects)
-        .groupBy("part", *CALENDAR_TERMS, F.expr("movie_n IS NOT NULL AND user_n IS NOT NULL AS knows_ids"))
-        .agg(F.count("*").alias("n"), F.expr(f"array({', '.join(sums)}) AS sums"))
+    cells = scored.groupBy("part", *CALENDAR_TERMS, "knows_ids").agg(
+        F.count("*").alias("n"), F.expr(f"array({', '.join(sums)}) AS sums")
     )
     return Sweep(grid, parts, movie_sums, user_effects, materialize(cells))
 

@@ -146,16 +146,22 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> Dimension:
 
 
 def _join_salted(rows: DataFrame, dimension: Dimension, busy: Dimension, how: str) -> DataFrame:
-    keys, null_safe = dimension.keys, dimension.has_null_key
+    """Shuffle `rows` to the table, giving each busy key's table row to several tasks.
+
+    Dropping duplicates changes neither table. It tells Catalyst that the keys are unique, so that a
+    later query which uses none of the added columns skips the join and its shuffle.
+    """
+    keys, null_safe = list(dimension.keys), dimension.has_null_key
     if busy.n_rows == 0:
-        return _join(rows, dimension.frame, keys, null_safe, how)
+        return _join(rows, dimension.frame.dropDuplicates(keys), keys, null_safe, how)
 
     def with_salt(frame: DataFrame, salt: str) -> DataFrame:
-        marked = _join(frame, F.broadcast(busy.frame), keys, busy.has_null_key, "left")
+        marked = _join(frame, F.broadcast(busy.frame.dropDuplicates(keys)), keys, busy.has_null_key, "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
     # Unlike a hash of the row, the partition number also spreads identical rows.
     # Unlike a random number, it is the same when a lost task runs again.
     spread = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copies = with_salt(dimension.frame, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return _join(spread, copies, (*keys, "_salt"), null_safe, how).drop("_salt")
+    salted_keys = [*keys, "_salt"]
+    return _join(spread, copies.dropDuplicates(salted_keys), salted_keys, null_safe, how).drop("_salt")

@@ -47,6 +47,14 @@ def each_side() -> Column:
     return one_row_each({"side": side, "id": F.col(f"{side}_id")} for side in ("movie", "user"))
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` ahead of a step that does much work per row.
+
+    Left alone, Spark would merge partitions by their size in bytes and leave most cores idle.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
     """Repeat each row `count` (at least 1) times, numbering the copies from 1 as `name`.
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.enrich import release_years, with_year_and_month
-from halfstar.sources.tables import read_rated, read_table
+from halfstar.sources.tables import read_rated, read_rated_evenly, read_table
 
 
-def train_and_probe(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def train_and_probe(spark: SparkSession, data_dir: str, evenly: bool = False) -> tuple[DataFrame, DataFrame]:
     """The finite ratings of the archive, to fit on, and of the withheld table, to judge on."""
-    return read_rated(spark, data_dir), read_rated(spark, data_dir, "probe_ratings")
+    read_archive = read_rated_evenly if evenly else read_rated
+    return read_archive(spark, data_dir), read_rated(spark, data_dir, "probe_ratings")
 
 
 def with_all_terms(spark: SparkSession, data_dir: str, *frames: DataFrame) -> list[DataFrame]:

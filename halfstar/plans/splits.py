@@ -7,18 +7,18 @@ from halfstar.functions.stars import finite_rating
 from halfstar.operators.holdout import (
     TEST_SHARE,
     Splits,
+    draw_splits,
     label_splits,
     repair_cold_start,
     repair_splits,
     require_no_cold_rows,
-    split_off_test,
     split_off_validation,
 )
 from halfstar.operators.reshape import one_row_each, small_table
 from halfstar.operators.sampling import stratified_draw
 from halfstar.plans.inputs import train_and_probe
 from halfstar.sources.releases import Release, publish
-from halfstar.sources.tables import RATING_COLUMNS, read_rated
+from halfstar.sources.tables import RATING_COLUMNS, read_rated_evenly
 
 
 def write_split_sizes(splits: Splits, release: Release) -> None:
@@ -41,7 +41,7 @@ def write_splits(splits: Splits, release: Release) -> Splits:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a repeatable hold-out of exactly a fifth of each rating stratum."""
-    return stratified_draw(read_rated(spark, data_dir), TEST_SHARE, "test:1").withColumnRenamed("drawn", "held_out")
+    return stratified_draw(read_rated_evenly(spark, data_dir), TEST_SHARE, "test:1").withColumnRenamed("drawn", "held_out")
 
 
 def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     development, validation = (
         rows.select(*RATING_COLUMNS, F.col("cold_reason").isNotNull().alias("moved"))
-        for rows in split_off_validation(read_rated(spark, data_dir))
+        for rows in split_off_validation(read_rated_evenly(spark, data_dir))
     )
     with publish(spark, output_dir) as release:
         written = release.write_all({"development": development, "validation": validation})
@@ -75,7 +75,7 @@ def cold_start_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three-way split under repair by copying, which leaks rows, and by moving."""
-    unrepaired = split_off_test(*split_off_validation(read_rated(spark, data_dir)))
+    unrepaired = draw_splits(read_rated_evenly(spark, data_dir))
     is_cold = F.col("cold_reason").isNotNull()
     # Moving gives the same rows as copying, less the cold rows that copying leaves in the hold-outs.
     repairs = one_row_each(

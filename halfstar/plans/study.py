@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import map_concurrently
 from halfstar.functions.errors import RMSE_GOAL, least_error, rmse
 from halfstar.functions.titles import release_year
 from halfstar.models.effects import ALL_TERMS, fit_effects
 from halfstar.models.leaderboard import compare_models
 from halfstar.models.sweep import sweep
 from halfstar.operators.enrich import with_catalog, with_time_columns
-from halfstar.operators.holdout import Splits, split_off_validation, three_way_split, unrepaired_split
+from halfstar.operators.holdout import Repair, Splits, draw_splits, split_off_validation, three_way_split
 from halfstar.operators.profile import headline_figures, section_counts
 from halfstar.operators.reshape import union_all
 from halfstar.plans.ingest import split_archive
 from halfstar.plans.inputs import with_all_terms
 from halfstar.plans.splits import write_split_sizes
 from halfstar.sources.releases import Release, publish
-from halfstar.sources.scratch import materialize, materialize_observing
-from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
+from halfstar.sources.scratch import materialize_observing
+from halfstar.sources.tables import RATING_COLUMNS, read_rated_evenly, read_table
 
 _SECTIONS = ("movie_id", "user_id", "rating", "released", "month")
 
@@ -48,10 +47,12 @@ def _write_comparison(splits: Splits, release: Release) -> DataFrame:
     return release.write_all(tables)["leaderboard"].orderBy("step")
 
 
-def _ready_for_models(spark: SparkSession, data_dir: str, splits: Splits) -> Splits:
-    """The splits with all four terms, stored because fitting reads them several times."""
-    featured = (rows.select(*ALL_TERMS, "rating") for rows in with_all_terms(spark, data_dir, *splits))
-    return Splits(*map_concurrently(spark, materialize, featured))
+def _publish_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None, repair: Repair) -> DataFrame:
+    (rows,) = with_all_terms(spark, data_dir, read_rated_evenly(spark, data_dir))
+    splits = three_way_split(rows, repair)
+    with publish(spark, output_dir) as release:
+        write_split_sizes(splits, release)
+        return _write_comparison(splits, release)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Publishes each section, largest count first, and the headline figures under `exploration/`.
     """
     movies = read_table(spark, data_dir, "movies")
-    development, _ = split_off_validation(read_rated(spark, data_dir))
+    development, _ = split_off_validation(read_rated_evenly(spark, data_dir))
     titled = with_catalog(development.select(*RATING_COLUMNS), movies, "title", "genres", release_year().alias("released"))
     with publish(spark, output_dir) as release:
         return _write_exploration(with_time_columns(titled), movies.select("movie_id", "title"), release)
@@ -73,10 +74,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None
     Steps 1 to 9 are scored on test, and step 10 is the ninth model on validation. Publishes
     `split_sizes`, `tuning_curves`, the `leaderboard` and the ninth `model`, fitted on train only.
     """
-    splits = _ready_for_models(spark, data_dir, three_way_split(read_rated(spark, data_dir)))
-    with publish(spark, output_dir) as release:
-        write_split_sizes(splits, release)
-        return _write_comparison(splits, release)
+    return _publish_leaderboard(spark, data_dir, output_dir, "copy")
 
 
 def leak_free_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,10 +82,7 @@ def leak_free_leaderboard(spark: SparkSession, data_dir: str, output_dir: str |
 
     Copied rows are predicted by a model that has seen them, which flatters the unshrunk models most.
     """
-    splits = _ready_for_models(spark, data_dir, three_way_split(read_rated(spark, data_dir), repair="move"))
-    with publish(spark, output_dir) as release:
-        write_split_sizes(splits, release)
-        return _write_comparison(splits, release)
+    return _publish_leaderboard(spark, data_dir, output_dir, "move")
 
 
 def archive_to_final_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +109,8 @@ def select_and_refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame
 
     No row is moved or copied between the splits, so both errors are those of truly new ratings.
     """
-    train, test, validation = _ready_for_models(spark, data_dir, unrepaired_split(read_rated(spark, data_dir)))
+    (rows,) = with_all_terms(spark, data_dir, read_rated_evenly(spark, data_dir))
+    train, test, validation = draw_splits(rows, move_back=False)
     fitted = sweep(train, test=test)
     candidates = union_all([fitted.simple_errors().where("n_effects = 1"), fitted.errors.where("NOT searching")])
     best = candidates.where("part = 'test'").agg(least_error("rmse", "n_effects", "lam")).first()[0]

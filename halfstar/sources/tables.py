@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_rated
+from halfstar.sources import files
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts_epoch")
 PAIR = ("user_id", "movie_id")
@@ -20,8 +21,9 @@ SCHEMAS = {
     "movie_lines": "line_no BIGINT, line STRING",
 }
 
+_MEGABYTE = 2**20
 # How much of a backlog one micro-batch takes in. The rest follows in further batches.
-_BYTES_PER_BATCH = 8 * 2**30
+_BYTES_PER_BATCH = 8192 * _MEGABYTE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,17 @@ def read_rated(spark: SparkSession, data_dir: str, name: str = "ratings") -> Dat
     return read_table(spark, data_dir, name).where(is_rated())
 
 
+def read_rated_evenly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `read_rated`, for jobs that do much work per rating.
+
+    Spark reads an archive of a few megabytes in one or two tasks. Such an archive is spread over
+    all cores; any larger one is read as it lies.
+    """
+    rows, n_cores = read_rated(spark, data_dir), spark.sparkContext.defaultParallelism
+    size = files.total_bytes(spark, f"{data_dir}/ratings.parquet")
+    return rows.repartition(n_cores, *PAIR) if _MEGABYTE < size < 2 * _MEGABYTE * n_cores else rows
+
+
 def stream_files(spark: SparkSession, path: str, file_format: str, schema: str) -> DataFrame:
     """Read a file, or the files arriving in a folder, as a stream. No file is too old to be read."""
     parent, _, name = path.rpartition("/")
