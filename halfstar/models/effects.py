@@ -10,6 +10,7 @@ A null value of a term is a group like any other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -126,7 +127,15 @@ def store_sums(tallies: DataFrame, term: str) -> Dimension:
 
 def overall_mean(sums: Dimension) -> float | None:
     """The mean rating behind `store_sums`; None if there were no rows."""
-    return sums.totals["total"] / sums.totals["n"] if sums.n_rows else None
+    return _mean(sums.totals["total"], sums.totals["n"])
+
+
+def _mean(total: float | None, n: int | None) -> float | None:
+    if not n:
+        return None
+    if not math.isfinite(total):
+        raise ValueError("A model can only be fitted on finite ratings; leave the others out with `is_rated`")
+    return total / n
 
 
 def shrunk_effect(mean: float | None, lam: float) -> Column:
@@ -141,7 +150,8 @@ def effects_from_sums(sums: Dimension, mean: float | None, lam: float) -> Dimens
 
 def as_tallies(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Ratings in the form that fitting works on: the terms, a number of ratings `n`, their `total`."""
-    return rows.select(*terms, F.lit(1).cast("bigint").alias("n"), F.col("rating").alias("total"))
+    # A null would be counted but not summed. As NaN it spoils the mean, which is then refused.
+    return rows.select(*terms, F.lit(1).cast("bigint").alias("n"), F.coalesce("rating", F.lit(math.nan)).alias("total"))
 
 
 def pair_tallies(rows: DataFrame) -> DataFrame:
@@ -168,7 +178,7 @@ def fit_tallies(tallies: DataFrame, terms: Sequence[str] = ID_TERMS, lam: float
     spark = tallies.sparkSession
     if not terms:
         n_rows, total = _add_up(tallies, []).first()
-        return EffectModel(spark, total / n_rows if n_rows else None, n_rows or 0, float(lam), {})
+        return EffectModel(spark, _mean(total, n_rows), n_rows or 0, float(lam), {})
 
     sums = store_sums(tallies, terms[0])
     mean, n_rows = overall_mean(sums), sums.totals["n"] or 0

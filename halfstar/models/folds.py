@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, attach, gather
 from halfstar.sources.scratch import materialize_observing
 from halfstar.sources.tables import PAIR
 
@@ -75,7 +75,8 @@ def fold_errors(
     # A user's history is needed only for the folds in which that user has rows to predict.
     folds_of_user = Dimension.store(tallies.groupBy("user_id").agg(F.collect_set("fold").alias("folds")), "user_id")
     uses = attach(tallies, folds_of_user).withColumn("held_out", F.explode("folds"))
-    by_users = _user_corrections(centred(uses.where(is_training | F.expr("fold = held_out"))), lams)
+    uses = centred(uses.where(is_training | F.expr("fold = held_out")))
+    by_users = _user_corrections(gather(uses, "user_id", like=tallies), lams)
     by_movies = _movie_errors(centred(tallies.withColumn("held_out", F.col("fold"))), lams)
     return (
         by_users.join(by_movies, ["held_out", "lam_movie"])

@@ -27,9 +27,9 @@ def fit_jointly(rows: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 0.
     movies = start.effects["movie_id"]
     while True:
         users = Dimension.store(best_effects("user_id", movies, 0.0), "user_id")
-        previous = movies.select(F.col("effect").alias("previous"))
+        previous = movies.frame.select("movie_id", F.col("effect").alias("previous"))
         improved = Dimension.store(
-            attach(best_effects("movie_id", users, lam), previous, like=previous.frame),
+            best_effects("movie_id", users, lam).join(previous, "movie_id"),
             "movie_id",
             change=F.max(F.abs(F.col("effect") - F.col("previous"))),
             centre=F.avg("effect"),

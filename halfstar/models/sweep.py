@@ -31,7 +31,7 @@ from halfstar.models.effects import (
     overall_mean,
     store_sums,
 )
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, attach, gather
 from halfstar.operators.reshape import one_row_each, union_all
 from halfstar.sources.scratch import materialize
 
@@ -166,7 +166,7 @@ def sweep(train: DataFrame, grid: Sequence[float] = LAM_GRID, **holdouts: DataFr
 
     per_lam = ", ".join(f"sum(deviation - movie_total / (movie_n + {lam}D)) / (count(*) + {lam}D)" for lam in grid)
     user_effects = Dimension.store(
-        attach(train.select("movie_id", "user_id", deviation), movies)
+        gather(attach(train.select("movie_id", "user_id", deviation), movies), "user_id", like=train)
         .groupBy("user_id")
         .agg(F.count("*").alias("n"), F.expr(f"array({per_lam}) AS effects")),
         "user_id",

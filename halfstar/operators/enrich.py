@@ -6,6 +6,7 @@ from halfstar.functions.stars import nan_as_null
 from halfstar.functions.times import instant, month_name
 from halfstar.functions.titles import release_year
 from halfstar.operators.lookup import Dimension, attach
+from halfstar.sources.scratch import materialize
 
 
 def with_catalog(rows: DataFrame, movies: DataFrame, *columns: Column | str) -> DataFrame:
@@ -13,6 +14,12 @@ def with_catalog(rows: DataFrame, movies: DataFrame, *columns: Column | str) ->
     return attach(rows, Dimension.measure(movies.select("movie_id", *columns), "movie_id"))
 
 
+def with_entries(report: DataFrame, movies: DataFrame) -> DataFrame:
+    """Add `title` and `genres` to a short report, picking its movies out of the catalog as it is scanned."""
+    report = materialize(report)
+    return report.join(movies.join(report, "movie_id", "left_semi"), "movie_id", "left")
+
+
 def release_years(movies: DataFrame, year: Column | None = None) -> Dimension:
     """Each movie's `released`, read from its title by `year` (by default `release_year`)."""
     year = release_year() if year is None else year

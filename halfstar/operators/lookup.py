@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from halfstar import settings
+from halfstar.operators.reshape import spread
 from halfstar.sources.scratch import materialize_observing
 
 _ROW_OVERHEAD_BYTES = 32
@@ -26,6 +27,10 @@ _FIELD_BYTES = 8
 _MAX_SALTED_KEYS = 10_000
 # Busy keys are found in a sample that shows a key at the size limit about this often.
 _SAMPLED_ROWS_PER_GROUP = 500
+# Unlike a hash of the row, the partition number also spreads identical rows.
+# Unlike a random number, it is the same when a lost task runs again.
+_ONE_SALT = "pmod(spark_partition_id(), coalesce(_salts, 1))"
+_EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
 
 
 @dataclass(frozen=True)
@@ -124,6 +129,18 @@ def attach(
     return rows
 
 
+def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+    """Bring each key's rows into one partition, or a busy key's into several, ahead of a wide aggregate.
+
+    In a large table a partition holds about one row per user, so summing dozens of columns first
+    would reduce nothing and send all those columns through the shuffle for every row.
+    """
+    busy = _busy_keys(rows if like is None else like, [key])
+    if busy.n_rows == 0:
+        return spread(rows, key)
+    return spread(_with_salt(rows, busy, _ONE_SALT), key, "_salt").drop("_salt")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
@@ -148,20 +165,18 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> Dimension:
 def _join_salted(rows: DataFrame, dimension: Dimension, busy: Dimension, how: str) -> DataFrame:
     """Shuffle `rows` to the table, giving each busy key's table row to several tasks.
 
-    Dropping duplicates changes neither table. It tells Catalyst that the keys are unique, so that a
+    Dropping duplicates changes no table. It tells Catalyst that the keys are unique, so that a
     later query which uses none of the added columns skips the join and its shuffle.
     """
     keys, null_safe = list(dimension.keys), dimension.has_null_key
     if busy.n_rows == 0:
         return _join(rows, dimension.frame.dropDuplicates(keys), keys, null_safe, how)
 
-    def with_salt(frame: DataFrame, salt: str) -> DataFrame:
-        marked = _join(frame, F.broadcast(busy.frame.dropDuplicates(keys)), keys, busy.has_null_key, "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
-
-    # Unlike a hash of the row, the partition number also spreads identical rows.
-    # Unlike a random number, it is the same when a lost task runs again.
-    spread = with_salt(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copies = with_salt(dimension.frame, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     salted_keys = [*keys, "_salt"]
-    return _join(spread, copies.dropDuplicates(salted_keys), salted_keys, null_safe, how).drop("_salt")
+    copies = _with_salt(dimension.frame, busy, _EVERY_SALT).dropDuplicates(salted_keys)
+    return _join(_with_salt(rows, busy, _ONE_SALT), copies, salted_keys, null_safe, how).drop("_salt")
+
+
+def _with_salt(rows: DataFrame, busy: Dimension, salt: str) -> DataFrame:
+    salts = F.broadcast(busy.frame.dropDuplicates(list(busy.keys)))
+    return _join(rows, salts, busy.keys, busy.has_null_key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")

@@ -11,6 +11,7 @@ from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, fit_effects
 from halfstar.models.folds import earlier_folds, fold_errors
 from halfstar.models.leaderboard import SHRUNK_METHODS, UNSHRUNK_METHODS
 from halfstar.operators.bootstrap import rmse_interval
+from halfstar.operators.enrich import with_entries
 from halfstar.operators.ordering import top_overall
 from halfstar.operators.reshape import one_row_each, union_all
 from halfstar.plans.inputs import train_and_probe, with_all_terms
@@ -79,7 +80,7 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline, unshrunk = map_concurrently(spark, lambda lam: fit_effects(train, lam=lam), (DEFAULT_LAM, 0))
     sides = one_row_each({"side": side, "min_support": _power_of_two_at_most(f"{side}_id_n")} for side in ("movie", "user"))
     return (
-        baseline.with_effects(unshrunk.predict(probe, "unshrunk"), like=probe)
+        baseline.with_effects(unshrunk.predict(probe, "unshrunk"))
         .select("rating", "unshrunk", baseline.prediction().alias("pred"), sides)
         .groupBy("side", "min_support")
         .agg(F.count("*").alias("n"), rmse(F.col("pred")).alias("rmse"), rmse(F.col("unshrunk")).alias("rmse_unshrunk"))
@@ -116,7 +117,7 @@ def largest_errors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
         comparable(F.abs(F.col("rating") - baseline.prediction())).alias("miss"),
     )
     worst = top_overall(scored, [F.desc("miss"), "user_id", "movie_id", F.asc_nulls_last("ts_epoch"), "rating"], k)
-    titled = worst.join(read_table(spark, data_dir, "movies"), "movie_id", "left")
+    titled = with_entries(worst, read_table(spark, data_dir, "movies"))
     return titled.select("position", *RATING_COLUMNS, "title", "pred", "movie_effect", "user_effect")
 
 

@@ -9,6 +9,7 @@ from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, EffectModel, fit_eff
 from halfstar.models.joint import fit_jointly
 from halfstar.models.leaderboard import SHRUNK_METHODS, training_curves
 from halfstar.models.sweep import sweep
+from halfstar.operators.enrich import with_entries
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.reshape import one_row_each
 from halfstar.plans.inputs import train_and_probe, with_all_terms
@@ -40,7 +41,7 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     )
     movies = movie_shrinkage(spark, data_dir).select("movie_id", "n", rankings)
     extremes = top_per_group(movies, ["lam", "side"], [F.desc("distance"), "movie_id"], k)
-    titled = extremes.join(read_table(spark, data_dir, "movies"), "movie_id", "left")
+    titled = with_entries(extremes, read_table(spark, data_dir, "movies"))
     return titled.select("lam", "side", "position", "movie_id", "title", "n", "effect")
 
 

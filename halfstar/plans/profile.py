@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.stars import finite_rating, nan_as_null, star_kind
 from halfstar.functions.times import month_name
 from halfstar.functions.titles import genre_list, release_year
-from halfstar.operators.enrich import with_catalog
+from halfstar.operators.enrich import with_catalog, with_entries
 from halfstar.operators.ordering import top_overall, with_position
 from halfstar.operators.profile import cross_counts, headline_figures, long_tail, mean_rating
 from halfstar.operators.reshape import one_row_each
@@ -24,7 +24,7 @@ def ratings_preview(spark: SparkSession, data_dir: str, n: int = 6) -> DataFrame
     """Show the first ratings by user, movie and time with their catalog entries, the same on every run."""
     ratings = read_table(spark, data_dir, "ratings").withColumn("rating", nan_as_null())
     order = [F.asc_nulls_last(column) for column in ("user_id", "movie_id", "ts_epoch", "rating")]
-    titled = top_overall(ratings, order, n).join(read_table(spark, data_dir, "movies"), "movie_id", "left")
+    titled = with_entries(top_overall(ratings, order, n), read_table(spark, data_dir, "movies"))
     return titled.select("position", *RATING_COLUMNS, "title", "genres")
 
 

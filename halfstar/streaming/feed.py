@@ -1,7 +1,9 @@
 """What the streaming jobs start from: the rating feed, and the model that is in use."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_rated
@@ -21,7 +23,18 @@ def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
     There is no watermark, because the collector sets no limit on how late an event or a repeat can
     be. The state holds one id per event.
     """
-    return delivered_ratings(spark, data_dir).dropDuplicates(["event_id"])
+    delivered = delivered_ratings(spark, data_dir)
+    return delivered.mapInArrow(_drop_nearby_copies, delivered.schema).dropDuplicates(["event_id"])
+
+
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats before the shuffle, which would send a flood of one event to a single task.
+
+    Spark does this by itself in batch queries, but not in streams.
+    """
+    for batch in batches:
+        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 def deployed_model(spark: SparkSession, output_dir: str, fit: Callable[[], EffectModel]) -> EffectModel:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.errors import RMSE_GOAL, root_mean_square
 from halfstar.functions.times import DAY, calendar_date, instant
 from halfstar.models.effects import fit_effects
+from halfstar.operators.enrich import with_entries
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.reshape import one_row_each
 from halfstar.sources.releases import current_release
@@ -96,7 +97,7 @@ def _leaders(counts: DataFrame) -> DataFrame:
 
 def current_trends(spark: SparkSession, output_dir: str, movies: DataFrame) -> DataFrame:
     """The lists that `stream_trending_movies` keeps, with titles from `movies`."""
-    titled = _leaders(_contenders(output_dir).read(spark)).join(movies, "movie_id", "left")
+    titled = with_entries(_leaders(_contenders(output_dir).read(spark)), movies)
     return titled.select("window_start", "position", "movie_id", "title", "n", "mean_rating")
 
 

@@ -13,11 +13,12 @@ from halfstar.sources import files
 from halfstar.sources.releases import publish
 
 # Events may be repeated or late without limit, so state is never evicted and must not live on the heap.
-_STATE_OPTIONS = {
+STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -103,7 +104,7 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     queries = []
     try:
-        with _defaults(spark, _STATE_OPTIONS):
+        with _defaults(spark, STATE_OPTIONS):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         finished = all if every is None else any

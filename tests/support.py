@@ -1,8 +1,10 @@
 """Building small data folders, and comparing results with DuckDB or pandas."""
 
+import io
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar import settings
 from halfstar.sources.tables import SCHEMAS
@@ -32,10 +35,12 @@ def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
 
 
 def add_file(data_dir: Path | str, name: str, table: pa.Table) -> None:
-    """Add one more file to the table `name`."""
+    """Add one more file to the table `name`. It appears complete, as a running stream requires."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    final = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / ".incoming")
+    (folder / ".incoming").rename(final)
 
 
 def write_tables(data_dir: Path, **tables: Iterable[tuple]) -> str:
@@ -93,7 +98,7 @@ def session_options(spark: SparkSession, options: Mapping[str, object]) -> Itera
     try:
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
@@ -134,3 +139,16 @@ def residual_matrix(train: pd.DataFrame) -> pd.DataFrame:
 def rmse(rows: pd.DataFrame, column: str) -> float:
     """The error of one column of predictions."""
     return float(np.sqrt(((rows.rating - rows[column]) ** 2).mean()))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def largest_partition(frame: DataFrame) -> int:
+    """The most rows that one task of the frame's last stage holds."""
+    parts = frame.withColumn("part", F.spark_partition_id()).toArrow()["part"].to_pylist()
+    return max(Counter(parts).values())
