@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -19,11 +20,12 @@ def spark():
     """A session in an unusual time zone, which no result may depend on."""
     options = {
         "spark.sql.shuffle.partitions": "3",
+        "spark.default.parallelism": "3",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", options)
+    session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -43,6 +45,28 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Returns `action(**parameters)` for this case, computing all selected cases of the test at once.
+
+    Jobs on tiny tables spend their time planning on a single core, so several fit next to each other.
+    """
+
+    def run(action):
+        if request.node.nodeid not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes.update({case.nodeid: pool.submit(action, **case.callspec.params) for case in cases})
+        return outcomes[request.node.nodeid].result()
+
+    return run
+
+
 @pytest.fixture(params=["small routes", "large routes"])
 def either_route(request, spark):
     """Run a test with the usual size limits, and again with limits that every table exceeds."""
