@@ -159,6 +159,12 @@ def pair_tallies(rows: DataFrame) -> DataFrame:
     return _add_up(as_tallies(rows, PAIR), PAIR)
 
 
+def less_effect(tallies: DataFrame, effects: Dimension) -> DataFrame:
+    """Take a term's fitted effects out of the tallies, and with them the term."""
+    explained = attach(tallies, effects.select("effect")).withColumn("total", F.expr("total - n * effect"))
+    return explained.drop("effect", *effects.keys)
+
+
 def _add_up(tallies: DataFrame, terms: Sequence[str]) -> DataFrame:
     return tallies.groupBy(*terms).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
@@ -185,8 +191,7 @@ def fit_tallies(tallies: DataFrame, terms: Sequence[str] = ID_TERMS, lam: float
     effects = {terms[0]: effects_from_sums(sums, mean, lam)}
     for place, term in enumerate(terms[1:], start=1):
         remaining = terms[place:]
-        tallies = attach(tallies, effects[terms[place - 1]].select("effect"))
-        tallies = tallies.select(*remaining, "n", F.expr("total - n * effect").alias("total"))
+        tallies = less_effect(tallies, effects[terms[place - 1]])
         if set(remaining) == set(CALENDAR_TERMS):
             # Few years and months exist, so one pass over the ratings serves both terms.
             tallies = materialize(_add_up(tallies, remaining))

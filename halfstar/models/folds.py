@@ -1,140 +1,118 @@
-"""Hold-out errors of the movie and user model for many folds and shrinkage values at once.
+"""Hold-out errors of the movie and user model when each part of the ratings is held out in turn.
 
-Cross-validation, backtests and grid searches all ask the same: hold out one fold, fit on some of the
-others, repeat. Here all fits share their passes. A user's effect is never joined back to the rows:
-with n hold-out rows whose residuals sum to s, an effect b changes their squared error by
-n*b*b - 2*b*s, which is known as soon as the rows are grouped by user.
+Cross-validation and backtests both fit one model per held-out fold. Here those fits share their passes.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, attach, gather
-from halfstar.sources.scratch import materialize_observing
-from halfstar.sources.tables import PAIR
+from halfstar.concurrency import run_concurrently
+from halfstar.functions.vectors import elementwise
+from halfstar.models.effects import DEFAULT_LAM
+from halfstar.models.residuals import residual_sums
+from halfstar.operators.lookup import Dimension, attach, busy_keys
+from halfstar.operators.sampling import pair_fold
 
-TrainingRule = Callable[[Column, Column], Column]
 
+def cross_validate(rows: DataFrame, n_folds: int, grid: Sequence[float]) -> DataFrame:
+    """Predict each fold from the others, with each lam of `grid` for both effects.
 
-def other_folds(fold: Column, held_out: Column) -> Column:
-    """Fit on everything but the held-out fold."""
-    return fold != held_out
-
-
-def earlier_folds(fold: Column, held_out: Column) -> Column:
-    """Fit on the folds numbered below the held-out one."""
-    return fold < held_out
-
-
-def fold_errors(
-    rows: DataFrame, fold: Column, trains_on: TrainingRule, lams: Sequence[tuple[float, float]]
-) -> DataFrame:
-    """Predict each fold from those that `trains_on` admits, for each (movie lam, user lam).
-
-    `fold` is an integer with few values. Returns one row per `held_out` fold that has training rows,
-    `lam_movie` and `lam_user`: `n_train`, `n_test`, `n_cold` (rows with an unseen user or movie, whose
-    effect is 0), the sum of `squared_error`, and `squared_error_of_mean` for the mean alone.
+    Returns one row per `lam` and `fold` that has rows to fit on and to predict: `n` and `squared_error`.
     """
-    tallies, figures = materialize_observing(
-        rows.groupBy(*PAIR, fold.alias("fold")).agg(
-            F.count("*").alias("n"), F.sum("rating").alias("total"), F.expr("sum(rating * rating) AS squares")
-        ),
-        folds=F.collect_set("fold"),
+    folded = rows.select("user_id", "movie_id", "rating", pair_fold(n_folds).alias("fold"))
+    outside_each_fold = folded.groupBy("movie_id").agg(
+        elementwise("count_if(fold != {i})", n_folds).alias("counts"),
+        elementwise("sum(if(fold != {i}, rating, 0))", n_folds).alias("sums"),
     )
-    is_training = trains_on(F.col("fold"), F.col("held_out"))
-    movies = Dimension.store(
-        tallies.groupBy("movie_id", "fold")
-        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-        .withColumn("held_out", F.explode(F.lit(sorted(figures["folds"])).cast("array<int>")))
-        .where(is_training)
-        .groupBy("movie_id", "held_out")
-        .agg(F.sum("n").alias("movie_n"), F.sum("total").alias("movie_total")),
-        "movie_id",
-        "held_out",
-    )
-    fits = Dimension.store(
-        movies.frame.groupBy("held_out").agg(
-            F.sum("movie_n").alias("n_train"), F.expr("sum(movie_total) / sum(movie_n) AS mean")
-        ),
-        "held_out",
+    means = elementwise("try_divide(sum(sums[{i}]), sum(counts[{i}]))", n_folds)
+    movies, busy_users = run_concurrently(
+        rows.sparkSession,
+        lambda: Dimension.store(outside_each_fold, "movie_id", means=means),
+        lambda: busy_keys(rows, "user_id"),
     )
+    mean = F.lit(list(movies.totals["means"])).cast("array<double>")[F.col("fit")]
 
-    def centred(uses: DataFrame) -> DataFrame:
-        return attach(attach(uses, fits, how="inner"), movies).withColumns(
+    def per_fit(ratings: DataFrame) -> DataFrame:
+        fits = ratings.withColumn("fit", F.explode(F.lit(list(range(n_folds))))).where(mean.isNotNull())
+        return fits.withColumns(
             {
-                "total": F.expr("total - n * mean"),
-                "squares": F.expr("squares - 2 * mean * total + n * mean * mean"),
-                "knows_movie": F.expr("movie_n IS NOT NULL"),
-                "movie_total": F.expr("coalesce(movie_total - movie_n * mean, 0D)"),
-                "movie_n": F.expr("coalesce(double(movie_n), 1D)"),
+                "is_training": F.expr("fold != fit"),
+                "deviation": F.col("rating") - mean,
+                "movie_n": F.expr("counts[fit]"),
+                "movie_total": F.expr("sums[fit]") - F.expr("counts[fit]") * mean,
             }
         )
 
-    # A user's history is needed only for the folds in which that user has rows to predict.
-    folds_of_user = Dimension.store(tallies.groupBy("user_id").agg(F.collect_set("fold").alias("folds")), "user_id")
-    uses = attach(tallies, folds_of_user).withColumn("held_out", F.explode("folds"))
-    uses = centred(uses.where(is_training | F.expr("fold = held_out")))
-    by_users = _user_corrections(gather(uses, "user_id", like=tallies), lams)
-    by_movies = _movie_errors(centred(tallies.withColumn("held_out", F.col("fold"))), lams)
+    lams = [(lam, lam) for lam in grid]
     return (
-        by_users.join(by_movies, ["held_out", "lam_movie"])
-        .withColumn("squared_error", F.expr("greatest(squared_error + correction, 0D)"))
-        .drop("correction")
+        residual_sums(attach(folded, movies), busy_users, ["fit", "is_training"], lams, per_fit)
+        .where("NOT is_training")
+        .select("fit", "n", F.inline(F.arrays_zip(F.lit(list(grid)).alias("lam"), "squares")))
+        .groupBy("lam", F.col("fit").alias("fold"))
+        .agg(F.sum("n").alias("n"), F.sum("squares").alias("squared_error"))
     )
 
 
-def _movie_effects(lams: Sequence[tuple[float, float]]) -> dict[float, str]:
-    return {lam: f"(movie_total / (movie_n + {lam}D))" for lam, _ in lams}
+def backtest(rows: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> DataFrame:
+    """Predict each period, an integer such as the year, from all earlier ones.
 
+    Returns one row per `held_out` period but the first: `n_train`, `n_test`, `n_cold` (rows with an
+    unseen user or movie), `rmse`, and `rmse_mean_only` for the mean alone.
 
-def _movie_errors(held_out: DataFrame, lams: Sequence[tuple[float, float]]) -> DataFrame:
-    """Each fold's squared error with the mean and the movie effect alone."""
-    errors = ", ".join(
-        f"struct({lam}D AS lam_movie, sum(squares + {effect} * (n * {effect} - 2 * total)) AS squared_error)"
-        for lam, effect in _movie_effects(lams).items()
-    )
-    return (
-        held_out.groupBy("held_out", "n_train")
-        .agg(F.expr("greatest(sum(squares), 0D) AS squared_error_of_mean"), F.expr(f"array({errors}) AS errors"))
-        .select("held_out", "n_train", "squared_error_of_mean", F.inline("errors"))
+    A user's effect is never joined back to the rows. With n held-out rows whose residuals sum to s, an
+    effect b changes their squared error by n*b*b - 2*b*s, which is known once they are grouped by user.
+    """
+    dated = rows.select("user_id", "movie_id", "rating", period.alias("period"))
+    per_period = dated.groupBy("movie_id", "period").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    active_in = dated.groupBy("user_id").agg(F.collect_set("period").alias("periods"))
+    movie_periods, user_periods = run_concurrently(
+        rows.sparkSession,
+        lambda: Dimension.store(per_period, "movie_id", "period", periods=F.collect_set("period")),
+        lambda: Dimension.store(active_in, "user_id"),
     )
+    movies, fits = _sums_before_each_period(movie_periods)
 
-
-def _user_corrections(uses: DataFrame, lams: Sequence[tuple[float, float]]) -> DataFrame:
-    """What the user effects add to each fold's squared error."""
-    sums = []
-    for lam_movie, effect in _movie_effects(lams).items():
-        user_lams = ", ".join(f"{lam_user}D" for lam, lam_user in lams if lam == lam_movie)
-        sums.append(
-            f"struct({lam_movie}D AS lam_movie, array({user_lams}) AS user_lams,"
-            f" sum(fitted_total) - sum(fitted_n * {effect}) AS fitted_residual,"
-            f" sum(tested_total) - sum(tested_n * {effect}) AS tested_residual)"
-        )
-    roles = {
-        f"{role}_{column}": F.expr(f"if(fold {comparison} held_out, {column}, 0)")
-        for role, comparison in (("fitted", "!="), ("tested", "="))
-        for column in ("n", "total")
-    }
+    # A user's history is needed only for the periods in which that user has rows to predict.
+    uses = attach(dated, user_periods).withColumn("held_out", F.explode("periods")).where("period <= held_out")
+    movie_effect = F.expr("movie_total - movie_n * mean") / (F.col("movie_n") + lam)
+    residual = F.expr("rating - mean") - F.coalesce(movie_effect, F.lit(0.0))
     per_user = (
-        uses.withColumns(roles)
-        .groupBy("held_out", "user_id")
+        attach(attach(uses, fits, how="inner"), movies)
+        .withColumns({"residual": residual, "tested": F.expr("period = held_out")})
+        .groupBy("held_out", "n_train", "user_id")
         .agg(
-            F.sum("fitted_n").alias("n_fitted"),
-            F.sum("tested_n").alias("n_test"),
-            F.expr("sum(if(knows_movie, 0, tested_n)) AS n_cold_movie"),
-            F.expr(f"array({', '.join(sums)}) AS sums"),
+            F.expr("count_if(NOT tested) AS n_fitted"),
+            F.expr("count_if(tested) AS n_test"),
+            F.expr("count_if(tested AND movie_n IS NULL) AS n_cold_movie"),
+            F.expr("sum(if(tested, 0, residual)) AS fitted_total"),
+            F.expr("sum(if(tested, residual, 0)) AS total"),
+            F.expr("sum(if(tested, residual * residual, 0)) AS squares"),
+            F.expr("sum(if(tested, (rating - mean) * (rating - mean), 0)) AS squares_of_mean"),
         )
+        .withColumn("effect", F.col("fitted_total") / F.greatest(F.col("n_fitted") + lam, F.lit(1)))
     )
-    return (
-        per_user.select("held_out", "n_fitted", "n_test", "n_cold_movie", F.inline("sums"))
-        .withColumn("lam_user", F.explode("user_lams"))
-        .withColumn("effect", F.expr("fitted_residual / if(n_fitted > 0, n_fitted + lam_user, 1)"))
-        .groupBy("held_out", "lam_movie", "lam_user")
-        .agg(
-            F.sum("n_test").alias("n_test"),
-            F.expr("sum(if(n_fitted > 0, n_cold_movie, n_test)) AS n_cold"),
-            F.expr("sum(effect * (n_test * effect - 2 * tested_residual)) AS correction"),
-        )
+    return per_user.groupBy("held_out", "n_train").agg(
+        F.sum("n_test").alias("n_test"),
+        F.expr("sum(if(n_fitted > 0, n_cold_movie, n_test)) AS n_cold"),
+        F.expr("sqrt(greatest(sum(squares + effect * (n_test * effect - 2 * total)), 0) / sum(n_test)) AS rmse"),
+        F.expr("sqrt(sum(squares_of_mean) / sum(n_test)) AS rmse_mean_only"),
+    )
+
+
+def _sums_before_each_period(movie_periods: Dimension) -> tuple[Dimension, Dimension]:
+    """Before each `held_out` period: every movie's count and sum, and the overall count and mean."""
+    periods = F.lit(sorted(movie_periods.totals["periods"])).cast("array<int>")
+    movies = Dimension.store(
+        movie_periods.frame.withColumn("held_out", F.explode(periods))
+        .where("period < held_out")
+        .groupBy("movie_id", "held_out")
+        .agg(F.sum("n").alias("movie_n"), F.sum("total").alias("movie_total")),
+        "movie_id",
+        "held_out",
+    )
+    fits = movies.frame.groupBy("held_out").agg(
+        F.sum("movie_n").alias("n_train"), F.expr("sum(movie_total) / sum(movie_n) AS mean")
     )
+    return movies, Dimension.store(fits, "held_out")

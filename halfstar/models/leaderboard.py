@@ -28,11 +28,20 @@ SHRUNK_METHODS = {
 
 @dataclass(frozen=True)
 class Comparison:
-    """The `leaderboard` (`step`, `method`, `lam`, `rmse`), the tuning `curves` and the last model."""
+    """The `leaderboard` (`step`, `method`, `lam`, `rmse`), and the fits behind it."""
 
     leaderboard: DataFrame
-    curves: DataFrame
-    final_model: EffectModel
+    fitted: Sweep
+    final_lam: float
+
+    @property
+    def curves(self) -> DataFrame:
+        """The training errors by which the three tuned models chose their lam."""
+        return training_curves(self.fitted)
+
+    def fit_final_model(self) -> EffectModel:
+        """The effect tables of the ninth model."""
+        return self.fitted.model(self.final_lam)
 
 
 def shrunk_method() -> Column:
@@ -65,10 +74,6 @@ def compare_models(splits: Splits) -> Comparison:
         for step, (method, part, n_effects, lam) in enumerate(steps, start=1)
     )
     wanted = small_table(splits.train.sparkSession, numbered)
-    errors = union_all([fitted.simple_errors().where("part = 'test'"), fitted.errors.where("NOT searching")])
+    errors = union_all([fitted.simple_errors("test", [0.0, DEFAULT_LAM]), fitted.errors.where("NOT searching")])
     leaderboard = wanted.join(errors.where("n_unseen = 0"), ["part", "n_effects", "lam"], "left")
-    return Comparison(
-        leaderboard.select("step", "method", "lam", "rmse").orderBy("step"),
-        training_curves(fitted),
-        fitted.model(lams[4]),
-    )
+    return Comparison(leaderboard.select("step", "method", "lam", "rmse").orderBy("step"), fitted, lams[4])

@@ -1,14 +1,12 @@
 """Fitting and scoring the nested effect models for a whole grid of shrinkage values at once.
 
 The models with zero to four of the terms movie, user, release year and month are prefixes of one
-another, and a movie's effect follows from its count and sum for any lam. Carrying one column per
-lam, three passes over the ratings therefore replace a separate fit for every model and value:
+another. Two passes over the ratings therefore replace a separate fit for every model and value:
 
 1. count and sum the ratings of each movie;
-2. sum each user's residuals;
-3. sum the remaining residuals and their squares per release year and month.
+2. for every lam, fit the users and sum what remains, and its square, per release year and month.
 
-The year and month effects and all errors follow from the small table of the third pass.
+The year and month effects and all errors follow from the small table of the second pass.
 """
 
 from __future__ import annotations
@@ -20,18 +18,21 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import map_concurrently
+from halfstar.concurrency import map_concurrently, run_concurrently
 from halfstar.functions.errors import least_error
 from halfstar.models.effects import (
     ALL_TERMS,
     CALENDAR_TERMS,
+    ID_TERMS,
     EffectModel,
     as_tallies,
     effects_from_sums,
+    less_effect,
     overall_mean,
     store_sums,
 )
-from halfstar.operators.lookup import Dimension, attach, gather
+from halfstar.models.residuals import LamPairs, centred_sums, for_single_fit, residual_sums
+from halfstar.operators.lookup import Dimension, attach, busy_keys
 from halfstar.operators.reshape import one_row_each, union_all
 from halfstar.sources.scratch import materialize
 
@@ -47,7 +48,6 @@ class Sweep:
     grid: tuple[float, ...]
     parts: DataFrame
     movie_sums: Dimension
-    user_effects: Dimension
     cells: DataFrame
 
     @cached_property
@@ -59,45 +59,43 @@ class Sweep:
         `n_unseen` counts the rows that have one. `known_rmse` is over the rows whose four groups
         were all fitted, which are the same rows for every model.
         """
-        year = F.coalesce("released_effect", F.lit(0.0))
-        knows_ids = F.col("knows_ids")
-        knows_year = knows_ids & F.col("released_effect").isNotNull()
-        knows_all = knows_year & F.col("month_effect").isNotNull()
+        year = "coalesce(released_effect, 0D)"
+        knows_year = "knows_ids AND released_effect IS NOT NULL"
+        knows_all = f"{knows_year} AND month_effect IS NOT NULL"
         models = one_row_each(
-            {"n_effects": n_effects, "searching": searching, "shift": shift, "seen": seen}
+            {
+                "n_effects": n_effects,
+                "searching": searching,
+                **_error_aggregates(shift, seen),
+                "known_rmse": _pooled_rmse(shift, knows_all),
+            }
             for searching, month in ((True, "search_month_effect"), (False, "month_effect"))
             for n_effects, shift, seen in (
-                (2, 0.0, knows_ids),
+                (2, "0D", "knows_ids"),
                 (3, year, knows_year),
-                (4, year + F.coalesce(month, F.lit(0.0)), knows_all),
-            )
-        )
-        scored = self._calendar_effects.select("*", knows_all.alias("known"), models)
-        return materialize(
-            scored.groupBy("part", "n_effects", "lam", "searching").agg(
-                *_error_aggregates(), _pooled_rmse("known").alias("known_rmse")
+                (4, f"({year} + coalesce({month}, 0D))", knows_all),
             )
         )
+        return materialize(self._calendar_effects.groupBy("part", "lam").agg(models))
 
-    def simple_errors(self) -> DataFrame:
-        """`n`, `n_unseen` and `rmse` as in `errors`, for the mean alone and for the movie effect."""
+    def simple_errors(self, part: str, lams: Sequence[float]) -> DataFrame:
+        """`n`, `n_unseen` and `rmse` of one part as in `errors`, for the mean alone and for the movie effect."""
         deviation = F.col("rating") - F.lit(overall_mean(self.movie_sums))
-        per_movie = self.parts.groupBy("part", "movie_id").agg(
+        per_movie = self._rows_of(part).groupBy("part", "movie_id").agg(
             F.count("*").alias("n"), F.sum(deviation).alias("total"), F.sum(deviation * deviation).alias("squares")
         )
-        effect = F.expr("coalesce(movie_total / (movie_n + lam), 0D)")
+        effect = "coalesce(movie_total / (movie_n + lam), 0D)"
         models = one_row_each(
             [
-                {"n_effects": 0, "shift": 0.0, "seen": True},
-                {"n_effects": 1, "shift": effect, "seen": F.col("movie_n").isNotNull()},
+                {"n_effects": 0, **_error_aggregates("0D", "true")},
+                {"n_effects": 1, **_error_aggregates(effect, "movie_n IS NOT NULL")},
             ]
         )
         return (
-            attach(per_movie, _centred(self.movie_sums))
-            .withColumn("lam", F.explode(F.lit(list(self.grid))))
-            .select("*", models)
-            .groupBy("part", "n_effects", "lam")
-            .agg(*_error_aggregates())
+            attach(per_movie, centred_sums(self.movie_sums))
+            .withColumn("lam", F.explode(F.lit(list(lams))))
+            .groupBy("part", "lam")
+            .agg(models)
         )
 
     def best_lams(self, measure: str = "rmse") -> DataFrame:
@@ -111,27 +109,29 @@ class Sweep:
         return dict(chosen) or dict.fromkeys((2, 3, 4), self.grid[0])
 
     def model(self, lam: float) -> EffectModel:
-        """The four-effect model with `lam` for every term, without reading the ratings again."""
-        spark = self.cells.sparkSession
-        fitted = self._calendar_effects.where((F.col("part") == "train") & (F.col("lam") == lam))
-
-        def calendar_table(term: str) -> Dimension:
-            groups = fitted.groupBy(term).agg(F.sum("n").alias("n"), F.max(f"{term}_effect").alias("effect"))
-            return Dimension.store(groups, term)
-
-        mean = overall_mean(self.movie_sums)
-        tables = [
-            effects_from_sums(self.movie_sums, mean, lam),
-            self.user_effects.select("n", F.col("effects")[self.grid.index(lam)].alias("effect")),
-            *map_concurrently(spark, calendar_table, CALENDAR_TERMS),
-        ]
+        """The four-effect model with `lam` for every term. Only the user effects read the ratings again."""
+        spark, mean = self.cells.sparkSession, overall_mean(self.movie_sums)
+        movies = effects_from_sums(self.movie_sums, mean, lam)
+        calendar = self._calendar_effects.where((F.col("part") == "train") & (F.col("lam") == lam))
+
+        def effect_table(term: str) -> Dimension:
+            if term in CALENDAR_TERMS:
+                groups = calendar.groupBy(term).agg(F.sum("n").alias("n"), F.max(f"{term}_effect").alias("effect"))
+                return Dimension.store(groups, term)
+            tallies = less_effect(as_tallies(self._rows_of("train"), ID_TERMS), movies)
+            return effects_from_sums(store_sums(tallies, term), mean, lam)
+
+        tables = [movies, *map_concurrently(spark, effect_table, ALL_TERMS[1:])]
         return EffectModel(spark, mean, self.movie_sums.totals["n"] or 0, lam, dict(zip(ALL_TERMS, tables)))
 
+    def _rows_of(self, part: str) -> DataFrame:
+        return self.parts.where(F.col("part") == part)
+
     @cached_property
     def _calendar_effects(self) -> DataFrame:
         """The cells, one row per lam, with their year and month effects; null where not fitted.
 
-        A window holds the cells of one year or one month, whose number does not grow with the data.
+        A task holds the cells of one lam, whose number does not grow with the data.
         """
 
         def effect(term: str, total: str, lam: Column | float) -> Column:
@@ -141,8 +141,10 @@ class Sweep:
             return F.sum(F.when(in_train, F.expr(total))).over(group) / (n + lam)
 
         after_year = "total - n * released_effect"
+        sums = F.arrays_zip(F.lit(list(self.grid)).alias("lam"), F.col("totals").alias("total"), "squares")
         return (
-            self.cells.select("part", *CALENDAR_TERMS, "knows_ids", "n", F.inline("sums"))
+            self.cells.select("part", *CALENDAR_TERMS, "knows_ids", "n", F.inline(sums))
+            .repartition("lam")
             .withColumn("released_effect", effect("released", "total", F.col("lam")))
             .withColumns(
                 {
@@ -156,55 +158,47 @@ class Sweep:
 def sweep(train: DataFrame, grid: Sequence[float] = LAM_GRID, **holdouts: DataFrame) -> Sweep:
     """Fit on `train` for every lam of `grid`, and score `train` and each named hold-out.
 
-    All frames need a finite `rating` and the four terms. A grid of up to 45 values stays within the
-    width that Spark compiles; a longer one works, more slowly.
+    All frames need a finite `rating` and the four terms.
     """
     grid = tuple(float(lam) for lam in grid)
-    movie_sums = store_sums(as_tallies(train, ["movie_id"]), "movie_id")
-    movies = _centred(movie_sums)
-    deviation = (F.col("rating") - F.lit(overall_mean(movie_sums))).alias("deviation")
-
-    per_lam = ", ".join(f"sum(deviation - movie_total / (movie_n + {lam}D)) / (count(*) + {lam}D)" for lam in grid)
-    user_effects = Dimension.store(
-        gather(attach(train.select("movie_id", "user_id", deviation), movies), "user_id", like=train)
-        .groupBy("user_id")
-        .agg(F.count("*").alias("n"), F.expr(f"array({per_lam}) AS effects")),
-        "user_id",
-    )
+    parts = _stack_parts(ALL_TERMS, train=train, **holdouts)
+    movie_sums, cells = _fit_and_sum(parts, CALENDAR_TERMS, [(lam, lam) for lam in grid])
+    return Sweep(grid, parts, movie_sums, materialize(cells))
 
-    parts = union_all(
-        rows.select(F.lit(name).alias("part"), *ALL_TERMS, "rating")
-        for name, rows in {"train": train, **holdouts}.items()
-    )
-    scored = attach(parts.select("*", deviation), movies, user_effects).withColumns(
-        {
-            "knows_ids": F.expr("movie_n IS NOT NULL AND effects IS NOT NULL"),
-            "movie_total": F.expr("coalesce(movie_total, 0D)"),
-            "movie_n": F.expr("coalesce(movie_n, 1D)"),
-            "effects": F.expr(f"coalesce(effects, array_repeat(0D, {len(grid)}))"),
-        }
-    )
-    sums = []
-    for i, lam in enumerate(grid):
-        residual = f"(deviation - movie_total / (movie_n + {lam}D) - effects[{i}])"
-        sums.append(f"struct({lam}D AS lam, sum({residual}) AS total, sum({residual} * {residual}) AS squares)")
-    cells = scored.groupBy("part", *CALENDAR_TERMS, "knows_ids").agg(
-        F.count("*").alias("n"), F.expr(f"array({', '.join(sums)}) AS sums")
+
+def separate_lam_errors(train: DataFrame, probe: DataFrame, lams: LamPairs) -> DataFrame:
+    """The movie and user model's `probe_rmse` for each `lam_movie` and `lam_user` of `lams`.
+
+    It is measured on the probe rows whose user and movie were both fitted.
+    """
+    _, cells = _fit_and_sum(_stack_parts(ID_TERMS, train=train, probe=probe), (), lams)
+    known = cells.where("part = 'probe' AND knows_ids").agg(F.max("n").alias("n"), F.first("squares").alias("squares"))
+    lam_movie, lam_user = (F.lit(list(values)) for values in zip(*lams))
+    return known.select("*", F.posexplode(lam_movie).alias("place", "lam_movie")).select(
+        "lam_movie", lam_user[F.col("place")].alias("lam_user"), F.expr("sqrt(squares[place] / n) AS probe_rmse")
     )
-    return Sweep(grid, parts, movie_sums, user_effects, materialize(cells))
 
 
-def _centred(movie_sums: Dimension) -> Dimension:
-    """Each movie's `movie_n` and `movie_total`, its sum of rating minus the mean rating."""
-    total = F.col("total") - F.col("n") * F.lit(overall_mean(movie_sums))
-    return movie_sums.select(F.col("n").cast("double").alias("movie_n"), total.alias("movie_total"))
+def _stack_parts(terms: Sequence[str], **parts: DataFrame) -> DataFrame:
+    return union_all(rows.select(F.lit(name).alias("part"), *terms, "rating") for name, rows in parts.items())
+
+
+def _fit_and_sum(parts: DataFrame, cell: Sequence[str], lams: LamPairs) -> tuple[Dimension, DataFrame]:
+    """The movies' training sums, and the `residual_sums` per part and cell."""
+    rows = parts.withColumn("is_training", F.col("part") == "train")
+    movie_sums, busy_users = run_concurrently(
+        rows.sparkSession,
+        lambda: store_sums(as_tallies(rows.where("is_training"), ["movie_id"]), "movie_id"),
+        lambda: busy_keys(rows, "user_id"),
+    )
+    return movie_sums, residual_sums(for_single_fit(rows, movie_sums), busy_users, ["part", *cell], lams)
 
 
-def _pooled_rmse(condition: str = "true") -> Column:
+def _pooled_rmse(shift: str, condition: str = "true") -> Column:
     """Aggregate: the RMSE of groups of `n` residuals, given as `total` and `squares`, less `shift`."""
-    squared_error = "greatest(squares - 2 * shift * total + n * shift * shift, 0D)"
+    squared_error = f"greatest(squares - 2 * {shift} * total + n * {shift} * {shift}, 0D)"
     return F.expr(f"sqrt(sum({squared_error}) FILTER (WHERE {condition}) / sum(n) FILTER (WHERE {condition}))")
 
 
-def _error_aggregates() -> list[Column]:
-    return [F.sum("n").alias("n"), F.expr("sum(if(seen, 0, n)) AS n_unseen"), _pooled_rmse().alias("rmse")]
+def _error_aggregates(shift: str, seen: str) -> dict[str, Column]:
+    return {"n": F.sum("n"), "n_unseen": F.expr(f"sum(if({seen}, 0, n))"), "rmse": _pooled_rmse(shift)}

@@ -23,8 +23,8 @@ from halfstar.sources.scratch import materialize_observing
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
-# Any key outside this many busiest ones holds under 0.01% of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 10_000
+# Bounds the broadcast of salts. Any further key holds under a millionth of the rows and is joined unsalted.
+_MAX_SALTED_KEYS = 1_000_000
 # Busy keys are found in a sample that shows a key at the size limit about this often.
 _SAMPLED_ROWS_PER_GROUP = 500
 # Unlike a hash of the row, the partition number also spreads identical rows.
@@ -111,12 +111,10 @@ def _size_aggregates(frame: DataFrame, keys: Sequence[str]) -> dict[str, Column]
     }
 
 
-def attach(
-    rows: DataFrame, *dimensions: Dimension, how: str = "left", like: DataFrame | None = None
-) -> DataFrame:
+def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left", like: DataFrame | None = None) -> DataFrame:
     """Add the columns of each dimension to `rows`. Null keys match each other.
 
-    With `how="left"` rows without a match get nulls; with `how="inner"` they are dropped.
+    Rows without a match get nulls (`how="left"`), are dropped ("inner") or are alone kept ("anti").
     Busy keys are looked for in `rows`. A stream cannot be searched, so it passes `like`, a batch of
     rows whose keys are distributed in the same way.
     """
@@ -125,7 +123,7 @@ def attach(
         if dimension.fits_broadcast:
             rows = _join(rows, F.broadcast(dimension.frame), dimension.keys, dimension.has_null_key, how)
         else:
-            rows = _join_salted(rows, dimension, _busy_keys(searched, dimension.keys), how)
+            rows = _join_salted(rows, dimension, busy_keys(searched, *dimension.keys), how)
     return rows
 
 
@@ -135,12 +133,21 @@ def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFram
     In a large table a partition holds about one row per user, so summing dozens of columns first
     would reduce nothing and send all those columns through the shuffle for every row.
     """
-    busy = _busy_keys(rows if like is None else like, [key])
+    busy = busy_keys(rows if like is None else like, key)
     if busy.n_rows == 0:
         return spread(rows, key)
     return spread(_with_salt(rows, busy, _ONE_SALT), key, "_salt").drop("_salt")
 
 
+def busy_keys(rows: DataFrame, *keys: str) -> Dimension:
+    """The keys with too many rows for one task, and the number of `_salts` that each needs.
+
+    They are estimated from a sample and only decide where rows are sent. The answer is remembered, so
+    an iterative fit searches its rows once.
+    """
+    return _sample_busy_keys(rows, keys, settings.group_rows(rows.sparkSession))
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
@@ -149,9 +156,8 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: boo
     return joined.drop(*aliases.values())
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> Dimension:
-    """The keys with too many rows for one task, and the number of `_salts` that each needs."""
-    limit = settings.group_rows(rows.sparkSession)
+@functools.lru_cache(maxsize=64)
+def _sample_busy_keys(rows: DataFrame, keys: tuple[str, ...], limit: int) -> Dimension:
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
     salts = (
         rows.select(*keys)
@@ -159,7 +165,10 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> Dimension:
         .groupBy(*keys)
         .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
     )
-    return Dimension.store(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), *keys)
+    busy = Dimension.store(salts.where("_salts > 1"), *keys)
+    if busy.n_rows > _MAX_SALTED_KEYS:
+        busy = Dimension.store(busy.frame.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), *keys)
+    return busy
 
 
 def _join_salted(rows: DataFrame, dimension: Dimension, busy: Dimension, how: str) -> DataFrame:

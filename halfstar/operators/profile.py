@@ -54,6 +54,22 @@ def section_counts(ratings: DataFrame, sections: Sequence[str]) -> DataFrame:
     return grouped.agg(section.alias("section"), F.count("*").alias("n")).select("section", *sections, "n")
 
 
+def section_headline(counts: DataFrame) -> DataFrame:
+    """One row of headline figures, read off `section_counts` by rating, movie and user."""
+
+    def n_rows_with(condition: str) -> str:
+        return f"coalesce(sum(n) FILTER (WHERE section = 'rating' AND {condition}), 0)"
+
+    return counts.selectExpr(
+        f"{n_rows_with('true')} AS n_rows",
+        f"{n_rows_with('rating = 0')} AS n_zero",
+        f"{n_rows_with('rating = 3')} AS n_three",
+        f"try_divide({n_rows_with('rating = 5')}, {n_rows_with('true')}) AS share_five",
+        "count_if(section = 'movie_id') AS n_movies",
+        "count_if(section = 'user_id') AS n_users",
+    )
+
+
 def cross_counts(ratings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows `n` and distinct users `n_users` for every subset of `columns`, which `dims` names.
 

@@ -7,8 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar import settings
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -53,14 +51,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Left alone, Spark would merge partitions by their size in bytes and leave most cores idle.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
-def repeat_rows(rows: DataFrame, count: str, name: str) -> DataFrame:
-    """Repeat each row `count` (at least 1) times, numbering the copies from 1 as `name`.
-
-    A large count is produced in chunks by many tasks.
-    """
-    size = settings.group_rows(rows.sparkSession)
-    chunks = rows.withColumn("_first", F.expr(f"explode(sequence(1L, {count}, {size}L))")).repartition("_first")
-    copies = F.expr(f"explode(sequence(_first, least(_first + {size - 1}, {count})))")
-    return chunks.withColumn(name, copies).drop("_first")

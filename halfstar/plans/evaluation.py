@@ -8,7 +8,7 @@ from halfstar.functions.errors import comparable, mae, rmse
 from halfstar.functions.stars import clip_to_scale
 from halfstar.functions.times import calendar_date, week_start
 from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, fit_effects
-from halfstar.models.folds import earlier_folds, fold_errors
+from halfstar.models.folds import backtest
 from halfstar.models.leaderboard import SHRUNK_METHODS, UNSHRUNK_METHODS
 from halfstar.operators.bootstrap import rmse_interval
 from halfstar.operators.enrich import with_entries
@@ -124,14 +124,7 @@ def largest_errors(spark: SparkSession, data_dir: str, k: int = 100) -> DataFram
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the error that a yearly refit would have had, predicting each year from earlier ones."""
     dated = read_rated(spark, data_dir).where("ts_epoch > 0")
-    return fold_errors(dated, F.year(calendar_date()), earlier_folds, [(DEFAULT_LAM, DEFAULT_LAM)]).selectExpr(
-        "held_out AS test_year",
-        "n_train",
-        "n_test",
-        "n_cold",
-        "sqrt(squared_error / n_test) AS rmse",
-        "sqrt(squared_error_of_mean / n_test) AS rmse_mean_only",
-    )
+    return backtest(dated, F.year(calendar_date())).withColumnRenamed("held_out", "test_year")
 
 
 def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:

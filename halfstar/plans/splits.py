@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import run_concurrently
 from halfstar.functions.stars import finite_rating
 from halfstar.operators.holdout import (
     TEST_SHARE,
     Splits,
-    draw_splits,
     label_splits,
     repair_cold_start,
-    repair_splits,
     require_no_cold_rows,
     split_off_validation,
+    three_way_split,
 )
 from halfstar.operators.reshape import one_row_each, small_table
 from halfstar.operators.sampling import stratified_draw
@@ -34,8 +34,7 @@ def write_split_sizes(splits: Splits, release: Release) -> None:
 def write_splits(splits: Splits, release: Release) -> Splits:
     """Write the three splits, check the written tables, and return scans of them."""
     written = Splits(**release.write_all(splits._asdict()))
-    write_split_sizes(written, release)
-    require_no_cold_rows(*written)
+    run_concurrently(release.spark, lambda: write_split_sizes(written, release), lambda: require_no_cold_rows(*written))
     return written
 
 
@@ -75,8 +74,8 @@ def cold_start_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three-way split under repair by copying, which leaks rows, and by moving."""
-    unrepaired = draw_splits(read_rated_evenly(spark, data_dir))
-    is_cold = F.col("cold_reason").isNotNull()
+    copied = three_way_split(read_rated_evenly(spark, data_dir), "copy")
+    is_cold = F.col("leaked")
     # Moving gives the same rows as copying, less the cold rows that copying leaves in the hold-outs.
     repairs = one_row_each(
         [
@@ -85,9 +84,8 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     figures = (
-        repair_splits(unrepaired, "copy")
-        .labelled()
-        .select("*", repairs)
+        copied.labelled()
+        .select("split", *RATING_COLUMNS, repairs)
         .where("present")
         .groupBy("repair", "split")
         .agg(

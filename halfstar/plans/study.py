@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import run_concurrently
 from halfstar.functions.errors import RMSE_GOAL, least_error, rmse
 from halfstar.functions.titles import release_year
 from halfstar.models.effects import ALL_TERMS, fit_effects
@@ -10,7 +11,7 @@ from halfstar.models.leaderboard import compare_models
 from halfstar.models.sweep import sweep
 from halfstar.operators.enrich import with_catalog, with_time_columns
 from halfstar.operators.holdout import Repair, Splits, draw_splits, split_off_validation, three_way_split
-from halfstar.operators.profile import headline_figures, section_counts
+from halfstar.operators.profile import section_counts, section_headline
 from halfstar.operators.reshape import union_all
 from halfstar.plans.ingest import split_archive
 from halfstar.plans.inputs import with_all_terms
@@ -31,28 +32,36 @@ def _write_exploration(development: DataFrame, titles: DataFrame, release: Relea
     tables = {name: counts.where(F.col("section") == name).select(name, "n", "share") for name in _SECTIONS}
     tables["movie_id"] = tables["movie_id"].join(titles, "movie_id", "left")
     tables = {name: table.orderBy(F.desc("n"), F.asc_nulls_last(name)) for name, table in tables.items()}
-    tables["headline"] = headline_figures(development).withColumns(
+    tables["headline"] = section_headline(counts).withColumns(
         {"n_columns": F.lit(len(development.columns)), "columns": F.lit(development.columns)}
     )
-    headline = release.write_all({f"exploration/{name}": table for name, table in tables.items()})["exploration/headline"]
-    total = headline.selectExpr("'total' AS section", "n_rows AS n", "try_divide(n_rows, n_rows) AS share")
+    written = release.write_all({f"exploration/{name}": table for name, table in tables.items()})
+    total = written["exploration/headline"].selectExpr(
+        "'total' AS section", "n_rows AS n", "try_divide(n_rows, n_rows) AS share"
+    )
     return union_all([counts, total])
 
 
 def _write_comparison(splits: Splits, release: Release) -> DataFrame:
     """Write the `leaderboard`, the `tuning_curves` and the last `model`; return the leaderboard."""
     comparison = compare_models(splits)
-    comparison.final_model.save(release)
-    tables = {"leaderboard": comparison.leaderboard, "tuning_curves": comparison.curves}
-    return release.write_all(tables)["leaderboard"].orderBy("step")
+    leaderboard, *_ = run_concurrently(
+        release.spark,
+        lambda: release.write("leaderboard", comparison.leaderboard),
+        lambda: release.write("tuning_curves", comparison.curves),
+        lambda: comparison.fit_final_model().save(release),
+    )
+    return leaderboard.orderBy("step")
 
 
 def _publish_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None, repair: Repair) -> DataFrame:
-    (rows,) = with_all_terms(spark, data_dir, read_rated_evenly(spark, data_dir))
-    splits = three_way_split(rows, repair)
+    splits = three_way_split(read_rated_evenly(spark, data_dir), repair)
+    splits = Splits(*with_all_terms(spark, data_dir, *splits.stored()))
     with publish(spark, output_dir) as release:
-        write_split_sizes(splits, release)
-        return _write_comparison(splits, release)
+        _, leaderboard = run_concurrently(
+            spark, lambda: write_split_sizes(splits, release), lambda: _write_comparison(splits, release)
+        )
+    return leaderboard
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,8 +104,10 @@ def archive_to_final_score(spark: SparkSession, data_dir: str, output_dir: str |
         splits = split_archive(data_dir, release)
         development = splits.train.where("NOT leaked").unionByName(splits.test).drop("leaked")
         titles = release.read("movies").groupBy("movie_id").agg(F.min("title").alias("title"))
-        _write_exploration(development, titles, release)
-        score = _write_comparison(splits, release).selectExpr(
+        _, leaderboard = run_concurrently(
+            spark, lambda: _write_exploration(development, titles, release), lambda: _write_comparison(splits, release)
+        )
+        score = leaderboard.selectExpr(
             "max(if(step = 9, lam, NULL)) AS lam",
             "max(if(step = 9, rmse, NULL)) AS test_rmse",
             "max(if(step = 10, rmse, NULL)) AS validation_rmse",
@@ -109,11 +120,12 @@ def select_and_refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame
 
     No row is moved or copied between the splits, so both errors are those of truly new ratings.
     """
-    (rows,) = with_all_terms(spark, data_dir, read_rated_evenly(spark, data_dir))
-    train, test, validation = draw_splits(rows, move_back=False)
+    splits = draw_splits(read_rated_evenly(spark, data_dir))
+    train, test, validation = with_all_terms(spark, data_dir, *splits.stored())
     fitted = sweep(train, test=test)
-    candidates = union_all([fitted.simple_errors().where("n_effects = 1"), fitted.errors.where("NOT searching")])
-    best = candidates.where("part = 'test'").agg(least_error("rmse", "n_effects", "lam")).first()[0]
+    movie_only = fitted.simple_errors("test", fitted.grid).where("n_effects = 1")
+    candidates = union_all([movie_only, fitted.errors.where("part = 'test' AND NOT searching")])
+    best = candidates.agg(least_error("rmse", "n_effects", "lam")).first()[0]
     if best is None:
         raise ValueError("There are too few ratings to fit a model and test it")
 

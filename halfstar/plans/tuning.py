@@ -9,16 +9,14 @@ from halfstar.concurrency import map_concurrently
 from halfstar.functions.errors import rmse
 from halfstar.functions.titles import release_year, suffix_year
 from halfstar.models.effects import ALL_TERMS, fit_effects
-from halfstar.models.folds import earlier_folds, fold_errors, other_folds
+from halfstar.models.folds import cross_validate
 from halfstar.models.leaderboard import shrunk_method
 from halfstar.models.orders import order_errors
 from halfstar.models.screening import screen_features, standard_features
-from halfstar.models.sweep import LAM_GRID, Sweep, sweep
+from halfstar.models.sweep import LAM_GRID, Sweep, separate_lam_errors, sweep
 from halfstar.operators.enrich import release_years, with_catalog, with_year_and_month
-from halfstar.operators.holdout import repair_cold_start
 from halfstar.operators.ordering import flag_best
 from halfstar.operators.reshape import grid_table, union_all
-from halfstar.operators.sampling import pair_fold
 from halfstar.plans.inputs import train_and_probe, with_all_terms
 from halfstar.sources.tables import read_rated_evenly, read_table
 
@@ -61,28 +59,20 @@ def tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Choose the movie and user model's shrinkage by cross-validation, without touching the hold-out."""
-    lams = [(lam, lam) for lam in LAM_GRID]
-    errors = fold_errors(read_rated_evenly(spark, data_dir), pair_fold(n_folds), other_folds, lams)
-    curve = errors.groupBy(F.col("lam_movie").alias("lam")).agg(
-        F.expr("sqrt(sum(squared_error) / sum(n_test)) AS cv_rmse"),
-        F.expr("sqrt(min(squared_error / n_test)) AS min_fold_rmse"),
-        F.expr("sqrt(max(squared_error / n_test)) AS max_fold_rmse"),
+    errors = cross_validate(read_rated_evenly(spark, data_dir), n_folds, LAM_GRID)
+    curve = errors.groupBy("lam").agg(
+        F.expr("sqrt(sum(squared_error) / sum(n)) AS cv_rmse"),
+        F.expr("sqrt(min(squared_error / n)) AS min_fold_rmse"),
+        F.expr("sqrt(max(squared_error / n)) AS max_fold_rmse"),
     )
     return flag_best(grid_table(spark, lam=LAM_GRID).join(curve, "lam", "left"), "cv_rmse", "lam")
 
 
 def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune one shrinkage for movies and another for users, to see whether a shared one loses accuracy."""
-    values = range(11)
-    train, probe = train_and_probe(spark, data_dir)
-    _, known = repair_cold_start(train, probe, repair="move")
-    rows = union_all([train.withColumn("part", F.lit(0)), known.withColumn("part", F.lit(1))])
-    errors = fold_errors(rows, F.col("part"), earlier_folds, list(itertools.product(values, values)))
-    scores = errors.selectExpr(
-        "int(lam_movie) AS lam_movie", "int(lam_user) AS lam_user", "sqrt(squared_error / n_test) AS probe_rmse"
-    )
-    grid = grid_table(spark, lam_movie=values, lam_user=values)
-    return flag_best(grid.join(scores, grid.columns, "left"), "probe_rmse", *grid.columns)
+    lams = list(itertools.product(range(11), repeat=2))
+    errors = separate_lam_errors(*train_and_probe(spark, data_dir), lams)
+    return flag_best(errors, "probe_rmse", "lam_movie", "lam_user")
 
 
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from halfstar.sources import files
 
+_DICTIONARY = "parquet.enable.dictionary"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,7 +41,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result."""
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    # Dictionaries pay off for text. For ids, hashes and fitted values they only slow the write down.
+    texts = {f"{_DICTIONARY}#{name}": True for name, kind in frame.dtypes if kind == "string"}
+    frame.write.options(**{_DICTIONARY: False}, **texts).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

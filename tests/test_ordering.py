@@ -7,7 +7,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from halfstar.operators.ordering import exact_quantiles, flag_best, top_per_group, with_position, with_running_total
-from halfstar.operators.reshape import repeat_rows
 from tests.support import plan_of, session_options
 
 UNMERGED = {"spark.sql.shuffle.partitions": 7, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,8 +44,3 @@ def test_quantiles_interpolate_linearly(spark, either_route, values):
     rows = spark.createDataFrame([(value,) for value in values], "rating DOUBLE")
     quantiles = exact_quantiles(rows, "rating", [Fraction(quarter, 4) for quarter in range(5)])
     assert quantiles == pytest.approx(np.quantile(values, [0, 0.25, 0.5, 0.75, 1]))
-
-
-def test_repeated_rows_are_numbered(spark, either_route):
-    copies = repeat_rows(spark.createDataFrame([(1,), (10,)], "n BIGINT"), "n", "copy")
-    assert sorted(copies.collect()) == [(1, 1), *((10, copy) for copy in range(1, 11))]
