@@ -8,7 +8,7 @@ separates the mean from what the movie's own ratings decide. Each user keeps the
 `weight` over their ratings. A batch then only has to correct those sums for the movies it touches.
 
 Every release holds the whole model with these sums, plus the event ids and the per-pair counts of
-its own batch. The ratings of earlier batches are never read again.
+its own batch. Earlier counts are scanned for the touched movies, and are never rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import DEFAULT_LAM, EffectModel, overall_mean, pair_tallies
 from halfstar.operators.lookup import Dimension, attach
 from halfstar.operators.reshape import union_all
-from halfstar.sources.releases import Release, current_release, publish, published_releases
+from halfstar.sources.releases import Release, current_release, is_published, publish, published_releases
 from halfstar.sources.scratch import materialize_observing
 
 
 def start_model(rows: DataFrame, model_dir: str, lam: float = DEFAULT_LAM) -> None:
     """Fit on `rows`, whose ratings must be finite, and store the model in an unused `model_dir`."""
     spark = rows.sparkSession
-    if published_releases(spark, model_dir):
+    if is_published(spark, model_dir):
         raise FileExistsError(f"{model_dir} already holds a model")
     with publish(spark, model_dir) as release:
         _absorb(rows, spark.range(0).toDF("event_id"), [], release, lam)

@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar import settings
 from halfstar.functions.arrays import group_numbers, in_chunks, to_matrix, to_vectors
 from halfstar.functions.vectors import elementwise
 from halfstar.models.effects import overall_mean
 from halfstar.operators.lookup import Dimension, attach
 from halfstar.operators.reshape import spread
+from halfstar.sources.scratch import materialize
 
 # Pairs of the movies' and the users' shrinkage.
 LamPairs = Sequence[tuple[float, float]]
@@ -28,6 +30,8 @@ _FITTED_USER = ("fit", "user_id")
 _INPUTS = (*_FITTED_USER, "is_training", "deviation", "movie_n", "movie_total")
 _SUMS_SCHEMA = "knows_ids BOOLEAN, n BIGINT, totals ARRAY<DOUBLE>, squares ARRAY<DOUBLE>"
 _CHUNK_ROWS = 200_000
+# These rows are short. With any lower limit Spark weighs the batch after each one, which takes longer than the fit.
+_UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def centred_sums(movie_sums: Dimension) -> Dimension:
@@ -55,7 +59,7 @@ def residual_sums(
     its `deviation` from that fit's mean, and its movie's `movie_n` and `movie_total` there. For several
     fits, `per_fit` makes such rows out of each rating, which it can then do after the shuffle.
 
-    Returns one row per cell and `knows_ids`, which is false if the user or the movie was not fitted:
+    Stores one row per cell and `knows_ids`, which is false if the user or the movie was not fitted:
     the rows `n`, and the `totals` and `squares` of their residuals, with one element per pair of lams.
     """
     busy = busy_users.select()
@@ -78,11 +82,13 @@ def residual_sums(
     if busy.n_rows:
         theirs = inputs(attach(rows, busy, how="inner"))
         sums = sums.unionByName(attach(theirs, _user_effects(theirs, lams)).mapInArrow(sum_only, schema))
-    return sums.groupBy(*cell, "knows_ids").agg(
+    cells = sums.groupBy(*cell, "knows_ids").agg(
         F.sum("n").alias("n"),
         elementwise("sum(totals[{i}])", len(lams)).alias("totals"),
         elementwise("sum(squares[{i}])", len(lams)).alias("squares"),
     )
+    with settings.defaults(rows.sparkSession, _UNWEIGHED_BATCHES):
+        return materialize(cells)
 
 
 def _user_effects(rows: DataFrame, lams: LamPairs) -> Dimension:

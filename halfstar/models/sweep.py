@@ -163,7 +163,7 @@ def sweep(train: DataFrame, grid: Sequence[float] = LAM_GRID, **holdouts: DataFr
     grid = tuple(float(lam) for lam in grid)
     parts = _stack_parts(ALL_TERMS, train=train, **holdouts)
     movie_sums, cells = _fit_and_sum(parts, CALENDAR_TERMS, [(lam, lam) for lam in grid])
-    return Sweep(grid, parts, movie_sums, materialize(cells))
+    return Sweep(grid, parts, movie_sums, cells)
 
 
 def separate_lam_errors(train: DataFrame, probe: DataFrame, lams: LamPairs) -> DataFrame:

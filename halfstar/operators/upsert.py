@@ -1,24 +1,27 @@
 """A stored table that batches are merged into, keeping the newest value of each key."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, attach
 from halfstar.operators.reshape import union_all
-from halfstar.sources.releases import publish, published_releases
+from halfstar.sources import files
+from halfstar.sources.releases import is_published, newest_first, publish
+
+_MAX_CHANGE_SETS = 32
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """One row per key, holding the greatest value ever seen of each other column.
+    """One row per key, holding the greatest value ever seen of each other column. Keys are never null.
 
     Make a column a struct that starts with its version, and the newest value wins. Taking a maximum
     gives the same table whatever the order of the batches and however often one is merged.
 
-    A merge does not rewrite the bulk of the table, its `base`. It publishes the rows changed since
-    then, which readers lay over the base. `compact` folds them in.
+    A merge costs in proportion to its batch. It publishes `changes`, which readers lay over the last
+    `base`. Once the changes are many, or outgrow the base, they are folded into a new one.
     """
 
     spark: SparkSession
@@ -26,38 +29,52 @@ class MergedTable:
     keys: tuple[str, ...]
 
     def exists(self) -> bool:
-        """Whether the table has been loaded."""
-        return bool(published_releases(self.spark, self.folder))
-
-    def load(self, rows: DataFrame) -> None:
-        """Replace the whole table by `rows`."""
-        with publish(self.spark, self.folder) as release:
-            release.write("base", self._greatest(rows))
+        """Whether anything has been merged yet."""
+        return is_published(self.spark, self.folder)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge rows into the table. Columns that `batch` lacks stay as they are."""
-        base, changes = self._layers()
-        incoming = Dimension.store(self._greatest(batch), *self.keys)
-        affected = attach(base, incoming.select(), how="inner")
-        with publish(self.spark, self.folder) as release:
-            release.write("changes", self._greatest(union_all([changes, affected, incoming.frame])))
+        """Merge rows into the table. The first batch sets its columns; a later one may leave some out."""
+        if not self.exists():
+            self._publish("base", self._greatest(batch))
+            return
+        base, _ = self._layers()
+        self._publish("changes", union_all([self.spark.read.parquet(base).limit(0), self._greatest(batch)]))
+
+        _, changes = self._layers()
+        change_bytes = sum(files.total_bytes(self.spark, path) for path in changes)
+        if len(changes) >= _MAX_CHANGE_SETS or change_bytes > files.total_bytes(self.spark, base):
+            self.compact()
 
     def compact(self) -> None:
-        """Fold the changes into a new base, which makes reading and merging cheap again."""
+        """Fold the changes into a new base. Earlier releases are not read after that."""
+        self._publish("base", self.read())
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of the last completed merge. `narrow` can drop unwanted keys first.
+
+        Only the changed keys are aggregated; the rest of the base passes through as it is.
+        """
+        base_path, change_paths = self._layers()
+        stored = self.spark.read.parquet(base_path)
+        base = narrow(stored)
+        if not change_paths:
+            return base
+        changes = narrow(self.spark.read.schema(stored.schema).parquet(*change_paths))
+        affected, unaffected = (base.join(changes, list(self.keys), how) for how in ("semi", "anti"))
+        return unaffected.unionByName(self._greatest(affected.unionByName(changes)))
+
+    def _publish(self, layer: str, rows: DataFrame) -> None:
         with publish(self.spark, self.folder) as release:
-            release.write("base", self.read())
-
-    def read(self) -> DataFrame:
-        """The table as of the last completed merge."""
-        base, changes = self._layers()
-        return base.join(changes, list(self.keys), "left_anti").unionByName(changes)
-
-    def _layers(self) -> tuple[DataFrame, DataFrame]:
-        releases = published_releases(self.spark, self.folder)
-        if not releases:
-            raise FileNotFoundError(f"No table has been loaded in {self.folder}")
-        base = next(release for release in reversed(releases) if release.has("base")).read("base")
-        return base, releases[-1].read("changes") if releases[-1].has("changes") else base.limit(0)
+            release.write(layer, rows)
+
+    def _layers(self) -> tuple[str, list[str]]:
+        """The paths of the newest base, and of the changes since."""
+        changes = []
+        for release in newest_first(self.spark, self.folder):
+            if release.has("base"):
+                return release.path("base"), changes
+            changes.append(release.path("changes"))
+        raise FileNotFoundError(f"Nothing has been merged into {self.folder}")
 
     def _greatest(self, rows: DataFrame) -> DataFrame:
         values = [F.max(column).alias(column) for column in rows.columns if column not in self.keys]

@@ -15,7 +15,7 @@ from halfstar.functions.titles import release_year
 from halfstar.models.effects import EffectModel
 from halfstar.models.incremental import refresh_model, start_model
 from halfstar.operators.upsert import MergedTable
-from halfstar.sources.releases import current_release, published_releases
+from halfstar.sources.releases import current_release, is_published
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import PAIR, read_rated, read_table
 
@@ -44,7 +44,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     table = MergedTable(spark, output_dir or scratch_path(spark), PAIR)
     if not table.exists():
-        table.load(_rating_versions(read_rated(spark, data_dir).withColumn("event_id", F.lit(None).cast("bigint"))))
+        table.merge(_rating_versions(read_rated(spark, data_dir).withColumn("event_id", F.lit(None).cast("bigint"))))
     for batch in monthly_batches(read_rated(spark, data_dir, "rating_feed")):
         table.merge(_rating_versions(batch))
 
@@ -64,7 +64,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     if not table.exists():
         unedited = {"edited_at": F.lit(None).cast("timestamp_ltz"), "edit_id": F.lit(None).cast("bigint")}
         movies = read_table(spark, data_dir, "movies").withColumns(unedited)
-        table.load(movies.select("movie_id", latest, entry.alias("original")))
+        table.merge(movies.select("movie_id", latest, entry.alias("original")))
     table.merge(read_table(spark, data_dir, "movie_edits").select("movie_id", latest))
 
     was_listed = F.col("original").isNotNull()
@@ -85,7 +85,7 @@ def incremental_model_refresh(spark: SparkSession, data_dir: str, output_dir: st
     Every batch with new events publishes a `model`. Returns the last one as a table.
     """
     model_dir = output_dir or scratch_path(spark)
-    if not published_releases(spark, model_dir):
+    if not is_published(spark, model_dir):
         start_model(read_rated(spark, data_dir), model_dir)
     for batch in monthly_batches(read_rated(spark, data_dir, "rating_feed")):
         refresh_model(batch, model_dir)

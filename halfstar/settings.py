@@ -3,6 +3,9 @@
 They choose between execution strategies and never decide which rows a job processes.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
@@ -17,3 +20,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
 def group_rows(spark: SparkSession) -> int:
     """Number of rows above which one key's rows are divided among several tasks."""
     return int(spark.conf.get(GROUP_ROWS, "250000"))
+
+
+@contextmanager
+def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of the block, those Spark options that the session does not set itself."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

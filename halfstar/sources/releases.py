@@ -61,17 +61,27 @@ def _started(spark: SparkSession, output_dir: str) -> list[Release]:
     return [Release(spark, output_dir, number) for number in numbers]
 
 
+def newest_first(spark: SparkSession, output_dir: str) -> Iterator[Release]:
+    """The complete releases in `output_dir`, looking no further back than the caller reads."""
+    return (release for release in reversed(_started(spark, output_dir)) if release.has(_MARKER))
+
+
 def published_releases(spark: SparkSession, output_dir: str) -> list[Release]:
     """Every complete release in `output_dir`, oldest first."""
-    return [release for release in _started(spark, output_dir) if release.has(_MARKER)]
+    return list(newest_first(spark, output_dir))[::-1]
+
+
+def is_published(spark: SparkSession, output_dir: str) -> bool:
+    """Whether `output_dir` holds a complete release."""
+    return any(newest_first(spark, output_dir))
 
 
 def current_release(spark: SparkSession, output_dir: str) -> Release:
     """The newest complete release in `output_dir`."""
-    for release in reversed(_started(spark, output_dir)):
-        if release.has(_MARKER):
-            return release
-    raise FileNotFoundError(f"Nothing has been published in {output_dir}")
+    release = next(newest_first(spark, output_dir), None)
+    if release is None:
+        raise FileNotFoundError(f"Nothing has been published in {output_dir}")
+    return release
 
 
 @contextmanager

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from halfstar.models.effects import DEFAULT_LAM, fit_effects, overall_mean, shrunk_effect, shrunk_mean, store_sums
 from halfstar.operators.lookup import Dimension, attach
 from halfstar.sources.releases import current_release
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import PAIR, read_rated
 from halfstar.streaming.feed import delivered_ratings, deployed_model, rating_events
-from halfstar.streaming.sinks import ChangeLog, on_changes, publish_to, run_streams
+from halfstar.streaming.sinks import KeyedTable, on_changes, publish_to, run_streams
 
 
 def _movie_effects(tallies: DataFrame) -> DataFrame:
@@ -32,9 +32,9 @@ def stream_movie_effects(
     return current_release(spark, output_dir).read("movie_effects")
 
 
-def user_effects_table(output_dir: str) -> ChangeLog:
+def user_effects_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `stream_user_effects` keeps: `user_id`, `n_movies` and `effect`."""
-    return ChangeLog(f"{output_dir}/user_effects", ("user_id",))
+    return KeyedTable(spark, f"{output_dir}/user_effects", ("user_id",))
 
 
 def stream_user_effects(
@@ -48,17 +48,18 @@ def stream_user_effects(
     """
     output_dir = output_dir or scratch_path(spark)
     movies = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir), ["movie_id"]))
-    standing = ChangeLog(f"{output_dir}/standing_ratings", PAIR)
-    effects = user_effects_table(output_dir)
+    standing = KeyedTable(spark, f"{output_dir}/standing_ratings", PAIR)
+    effects = user_effects_table(spark, output_dir)
 
     def update(changes: DataFrame, batch_id: int) -> None:
-        standing.append(changes.select(*PAIR, "latest.rating"), batch_id)
-        touched = Dimension.store(standing.changes_of(spark, batch_id).select("user_id").distinct(), "user_id")
-        ratings = standing.read(spark, lambda log: attach(log, touched, how="inner"))
+        changed = materialize(changes.select(*PAIR, "latest.rating"))
+        standing.update(changed, batch_id)
+        touched = Dimension.store(changed.select("user_id").distinct(), "user_id")
+        ratings = standing.read(lambda rows: attach(rows, touched, how="inner"))
         per_user = movies.with_residual(ratings).groupBy("user_id")
-        effects.append(per_user.agg(F.count("*").alias("n_movies"), shrunk_mean("residual").alias("effect")), batch_id)
+        effects.update(per_user.agg(F.count("*").alias("n_movies"), shrunk_mean("residual").alias("effect")), batch_id)
 
     latest = F.max(F.struct("ts_epoch", "event_id", "rating")).alias("latest")
     pairs = delivered_ratings(spark, data_dir).groupBy(*PAIR).agg(latest)
     run_streams(spark, on_changes(pairs, output_dir, "user_effects", update), every=every)
-    return effects.read(spark)
+    return effects.read()

@@ -13,7 +13,7 @@ from halfstar.sources.releases import current_release
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import read_rated, read_table
 from halfstar.streaming.feed import deployed_model, rating_events
-from halfstar.streaming.sinks import ChangeLog, on_changes, publish_to, run_streams
+from halfstar.streaming.sinks import KeyedTable, on_changes, publish_to, run_streams
 
 TREND_DAYS = 7
 TREND_LENGTH = 10
@@ -57,9 +57,9 @@ def stream_daily_error(
     return current_release(spark, output_dir).read("daily_errors")
 
 
-def cold_ids_table(output_dir: str) -> ChangeLog:
+def cold_ids_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `stream_cold_start_watch` keeps, by `side` and `id`."""
-    return ChangeLog(f"{output_dir}/cold_ids", ("side", "id"))
+    return KeyedTable(spark, f"{output_dir}/cold_ids", ("side", "id"))
 
 
 def stream_cold_start_watch(
@@ -82,13 +82,13 @@ def stream_cold_start_watch(
             F.max("ts_epoch").alias("last_ts"),
         )
     )
-    table = cold_ids_table(output_dir)
-    run_streams(spark, on_changes(cold, output_dir, "cold_ids", table.append), every=every)
-    return table.read(spark)
+    table = cold_ids_table(spark, output_dir)
+    run_streams(spark, on_changes(cold, output_dir, "cold_ids", table.update), every=every)
+    return table.read()
 
 
-def _contenders(output_dir: str) -> ChangeLog:
-    return ChangeLog(f"{output_dir}/contenders", ("window_start", "movie_id"))
+def _contenders(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/contenders", ("window_start", "movie_id"))
 
 
 def _leaders(counts: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def _leaders(counts: DataFrame) -> DataFrame:
 
 def current_trends(spark: SparkSession, output_dir: str, movies: DataFrame) -> DataFrame:
     """The lists that `stream_trending_movies` keeps, with titles from `movies`."""
-    titled = with_entries(_leaders(_contenders(output_dir).read(spark)), movies)
+    titled = with_entries(_leaders(_contenders(spark, output_dir).read()), movies)
     return titled.select("window_start", "position", "movie_id", "title", "n", "mean_rating")
 
 
@@ -119,7 +119,7 @@ def stream_trending_movies(
     )
 
     def record(changes: DataFrame, batch_id: int) -> None:
-        _contenders(output_dir).append(_leaders(changes).drop("position"), batch_id)
+        _contenders(spark, output_dir).update(_leaders(changes).drop("position"), batch_id)
 
     run_streams(spark, on_changes(counts, output_dir, "trends", record), every=every)
     return current_trends(spark, output_dir, read_table(spark, data_dir, "movies"))

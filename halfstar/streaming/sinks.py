@@ -1,7 +1,6 @@
 """Where streams write, and how they are run. Every sink gives the same table after a restart."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from halfstar import settings
+from halfstar.operators.upsert import MergedTable
 from halfstar.sources import files
 from halfstar.sources.releases import publish
 
@@ -59,41 +60,29 @@ def on_changes(
 
 
 @dataclass(frozen=True)
-class ChangeLog:
-    """A keyed table stored as the rows that each batch changed; a key's latest row is its value.
+class KeyedTable:
+    """A table that a stream keeps current: each key has the values of the last batch that changed it.
 
     A batch writes in proportion to its changes, and writing it again changes nothing.
     """
 
-    path: str
+    spark: SparkSession
+    folder: str
     keys: tuple[str, ...]
 
-    def append(self, changes: DataFrame, batch_id: int) -> None:
+    def update(self, changes: DataFrame, batch_id: int) -> None:
         """Record the new values of some keys."""
-        changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
+        version = F.lit(batch_id).cast("bigint").alias("batch_id")
+        latest = F.struct(version, *changes.drop(*self.keys).columns).alias("latest")
+        self._stored.merge(changes.select(*self.keys, latest))
 
-    def changes_of(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        """The rows that one batch recorded."""
-        return spark.read.parquet(self.path).where(F.col("batch_id") == batch_id)
-
-    def read(self, spark: SparkSession, narrow: Transform = lambda log: log) -> DataFrame:
+    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The current table. `narrow` can drop unwanted keys before their history is reduced."""
-        log = spark.read.parquet(self.path)
-        values = [column for column in log.columns if column not in (*self.keys, "batch_id")]
-        return narrow(log).groupBy(*self.keys).agg(*(F.max_by(value, "batch_id").alias(value) for value in values))
-
+        return self._stored.read(narrow).select(*self.keys, "latest.*").drop("batch_id")
 
-@contextmanager
-def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those options that the session does not set itself."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    @property
+    def _stored(self) -> MergedTable:
+        return MergedTable(self.spark, self.folder, self.keys)
 
 
 def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | None = None) -> None:
@@ -104,7 +93,7 @@ def run_streams(spark: SparkSession, *writers: DataStreamWriter, every: str | No
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     queries = []
     try:
-        with _defaults(spark, STATE_OPTIONS):
+        with settings.defaults(spark, STATE_OPTIONS):
             for writer in writers:
                 queries.append(writer.trigger(**trigger).start())
         finished = all if every is None else any

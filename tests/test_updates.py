@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from halfstar import plans
 from halfstar.models.effects import EffectModel, fit_effects
 from halfstar.models.incremental import refresh_model, start_model
+from halfstar.operators import upsert
 from halfstar.operators.upsert import MergedTable
 from halfstar.plans.updates import monthly_batches
 from halfstar.sources import files
@@ -26,13 +27,12 @@ def values(table):
 
 def test_the_newest_value_wins_in_any_order_and_across_compaction(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), ("key",))
-    table.load(versions(spark, (1, 5, "base"), (2, 5, "base"), (3, 5, "base")))
+    table.merge(versions(spark, (1, 5, "base"), (2, 5, "base"), (3, 5, "base")))
     newer, older = versions(spark, (1, 9, "newer"), (4, 9, None)), versions(spark, (1, 7, "older"), (2, 1, "stale"))
     for batch in (newer, older, newer):
         table.merge(batch)
     expected = [(1, "newer"), (2, "base"), (3, "base"), (4, None)]
     assert values(table) == expected
-    assert current_release(spark, str(tmp_path)).read("changes").count() == 3
 
     table.compact()
     assert values(table) == expected
@@ -40,6 +40,22 @@ def test_the_newest_value_wins_in_any_order_and_across_compaction(spark, tmp_pat
     assert values(table) == expected
 
 
+def test_a_merge_writes_only_its_batch_until_the_changes_are_many_or_large(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "_MAX_CHANGE_SETS", 3)
+    table = MergedTable(spark, str(tmp_path), ("key",))
+    for version, n_keys in enumerate([5000, 1, 2, 3, 20_000]):
+        table.merge(spark.range(n_keys).selectExpr("id AS key", f"struct({version} AS version, id AS value) AS latest"))
+
+    written = [
+        (layer, release.read(layer).count())
+        for release in published_releases(spark, str(tmp_path))
+        for layer in ("base", "changes")
+        if release.has(layer)
+    ]
+    assert written[:5] == [("base", 5000), ("changes", 1), ("changes", 2), ("changes", 3), ("base", 5000)]
+    assert written[5:] == [("changes", 20_000), ("base", 20_000)]
+
+
 def test_monthly_batches_cut_at_utc_midnight(spark):
     edges = ["2024-12-31 23:59:59.999999Z", "2025-01-01 00:00:00Z", "2025-01-31 23:59:59Z", "2025-03-01 00:00:00Z"]
     events = spark.range(1).select(F.explode(F.lit(edges).cast("array<timestamp>")).alias("received_at"))
