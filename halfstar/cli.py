@@ -37,7 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="folder that holds the input tables")
         command.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="rows to show (default: %(default)s)")

@@ -72,7 +72,8 @@ def _fit_depth(rows: DataFrame, earlier: Dimension | None, terms: Sequence[str],
 
     group = ["term", *terms]
     stacked = rows.select(one_row_each(residuals(number, term) for number, term in enumerate(terms)))
-    effects = stacked.groupBy(*group).agg(*(shrunk_mean(slot, lam).alias(slot) for slot in stacked.drop(*group).columns))
+    new_slots = stacked.drop(*group).columns
+    effects = stacked.groupBy(*group).agg(*(shrunk_mean(slot, lam).alias(slot) for slot in new_slots))
     if earlier is not None:
         both = union_all([earlier.frame, effects])
         effects = both.groupBy(*group).agg(*(F.max(slot).alias(slot) for slot in both.drop(*group).columns))

@@ -104,7 +104,9 @@ def _user_effects(rows: DataFrame, lams: LamPairs) -> Dimension:
         f"sum(deviation - movie_total / greatest(movie_n + {lam_movie}D, 1)) / greatest(sum(n) + {lam_user}D, 1)"
         for lam_movie, lam_user in lams
     )
-    fitted = by_count.groupBy(*_FITTED_USER).agg(F.sum("n").alias("user_n"), F.expr(f"array({effects}) AS user_effects"))
+    fitted = by_count.groupBy(*_FITTED_USER).agg(
+        F.sum("n").alias("user_n"), F.expr(f"array({effects})").alias("user_effects")
+    )
     return Dimension.store(fitted, *_FITTED_USER)
 
 

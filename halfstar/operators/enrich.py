@@ -34,3 +34,8 @@ def with_year_and_month(rows: DataFrame, years: Dimension, like: DataFrame | Non
 def with_time_columns(rows: DataFrame) -> DataFrame:
     """Add the instant `rated_at` and its UTC `month`, and spell a missing rating as null."""
     return rows.withColumns({"rating": nan_as_null(), "rated_at": instant(), "month": month_name()})
+
+
+def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The analysis table: each rating with its `title`, `genres`, `released`, `rated_at` and `month`."""
+    return with_time_columns(with_catalog(ratings, movies, "title", "genres", release_year().alias("released")))

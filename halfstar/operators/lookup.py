@@ -27,10 +27,6 @@ _FIELD_BYTES = 8
 _MAX_SALTED_KEYS = 1_000_000
 # Busy keys are found in a sample that shows a key at the size limit about this often.
 _SAMPLED_ROWS_PER_GROUP = 500
-# Unlike a hash of the row, the partition number also spreads identical rows.
-# Unlike a random number, it is the same when a lost task runs again.
-_ONE_SALT = "pmod(spark_partition_id(), coalesce(_salts, 1))"
-_EVERY_SALT = "explode(sequence(0, coalesce(_salts, 1) - 1))"
 
 
 @dataclass(frozen=True)
@@ -130,13 +126,13 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left", like: Dat
 def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows into one partition, or a busy key's into several, ahead of a wide aggregate.
 
-    In a large table a partition holds about one row per user, so summing dozens of columns first
+    In a large table a partition holds about one row for most keys, so summing dozens of columns first
     would reduce nothing and send all those columns through the shuffle for every row.
     """
     busy = busy_keys(rows if like is None else like, key)
     if busy.n_rows == 0:
         return spread(rows, key)
-    return spread(_with_salt(rows, busy, _ONE_SALT), key, "_salt").drop("_salt")
+    return spread(with_salt(rows, busy), key, "_salt").drop("_salt")
 
 
 def busy_keys(rows: DataFrame, *keys: str) -> Dimension:
@@ -148,6 +144,26 @@ def busy_keys(rows: DataFrame, *keys: str) -> Dimension:
     return _sample_busy_keys(rows, keys, settings.group_rows(rows.sparkSession))
 
 
+def with_salt(rows: DataFrame, busy: Dimension, by: Column | None = None) -> DataFrame:
+    """Add a `_salt` that divides the rows of each busy key `by` a number, and is 0 for other keys.
+
+    The default is the partition number. Unlike a hash of the row, it also spreads identical rows.
+    Unlike a random number, it is the same when a lost task runs again.
+    """
+    return _salted(rows, busy, F.pmod(F.spark_partition_id() if by is None else by, "_salts"))
+
+
+def with_every_salt(rows: DataFrame, busy: Dimension) -> DataFrame:
+    """Repeat each row for every `_salt` of its key, to meet all the rows of a side from `with_salt`."""
+    return _salted(rows, busy, F.expr("explode(sequence(0, _salts - 1))"))
+
+
+def _salted(rows: DataFrame, busy: Dimension, salt: Column) -> DataFrame:
+    salts = F.broadcast(busy.frame.dropDuplicates(list(busy.keys)))
+    counted = _join(rows, salts, busy.keys, busy.has_null_key, "left").fillna({"_salts": 1})
+    return counted.withColumn("_salt", salt).drop("_salts")
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool, how: str) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in keys}
     equals = "<=>" if null_safe else "="
@@ -182,10 +198,5 @@ def _join_salted(rows: DataFrame, dimension: Dimension, busy: Dimension, how: st
         return _join(rows, dimension.frame.dropDuplicates(keys), keys, null_safe, how)
 
     salted_keys = [*keys, "_salt"]
-    copies = _with_salt(dimension.frame, busy, _EVERY_SALT).dropDuplicates(salted_keys)
-    return _join(_with_salt(rows, busy, _ONE_SALT), copies, salted_keys, null_safe, how).drop("_salt")
-
-
-def _with_salt(rows: DataFrame, busy: Dimension, salt: str) -> DataFrame:
-    salts = F.broadcast(busy.frame.dropDuplicates(list(busy.keys)))
-    return _join(rows, salts, busy.keys, busy.has_null_key, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+    copies = with_every_salt(dimension.frame, busy).dropDuplicates(salted_keys)
+    return _join(with_salt(rows, busy), copies, salted_keys, null_safe, how).drop("_salt")

@@ -45,9 +45,10 @@ def each_side() -> Column:
     return one_row_each({"side": side, "id": F.col(f"{side}_id")} for side in ("movie", "user"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, finer: int = 1) -> DataFrame:
     """Partition by `keys` ahead of a step that does much work per row.
 
-    Left alone, Spark would merge partitions by their size in bytes and leave most cores idle.
+    Left alone, Spark would merge partitions by their size in bytes and leave most cores idle. Where the keys
+    are few and heavy, `finer` times the usual number of partitions keeps them from landing together.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(finer * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -78,7 +78,9 @@ def error_by_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the hold-out error depends on the ratings behind a movie or user, shrunk and unshrunk."""
     train, probe = train_and_probe(spark, data_dir)
     baseline, unshrunk = map_concurrently(spark, lambda lam: fit_effects(train, lam=lam), (DEFAULT_LAM, 0))
-    sides = one_row_each({"side": side, "min_support": _power_of_two_at_most(f"{side}_id_n")} for side in ("movie", "user"))
+    sides = one_row_each(
+        {"side": side, "min_support": _power_of_two_at_most(f"{side}_id_n")} for side in ("movie", "user")
+    )
     return (
         baseline.with_effects(unshrunk.predict(probe, "unshrunk"))
         .select("rating", "unshrunk", baseline.prediction().alias("pred"), sides)

@@ -79,7 +79,8 @@ def final_model_predictions(spark: SparkSession, data_dir: str, output_dir: str
     with publish(spark, output_dir) as release:
         model = _store_final_model(data_dir, train, release)
         predictions = release.write("predictions", model.predict(probe, unseen="null").select(*RATING_COLUMNS, "pred"))
-        release.write("scoring_report", predictions.selectExpr("count(*) AS n_rows", "count_if(pred IS NULL) AS n_unscored"))
+        report = predictions.selectExpr("count(*) AS n_rows", "count_if(pred IS NULL) AS n_unscored")
+        release.write("scoring_report", report)
     return predictions
 
 

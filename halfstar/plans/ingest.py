@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from halfstar.concurrency import map_concurrently
 from halfstar.functions.stars import is_rated
 from halfstar.functions.titles import release_year
-from halfstar.operators.enrich import with_catalog, with_time_columns
+from halfstar.operators.enrich import enrich, with_time_columns
 from halfstar.operators.fanout import fan_out
 from halfstar.operators.holdout import Splits, three_way_split
 from halfstar.plans.splits import write_splits
@@ -69,9 +69,8 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     No row is lost: what the catalog or the log does not say is null. Publishes `enriched_ratings`.
     """
     ratings, movies = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies")
-    titled = with_catalog(ratings, movies, "title", "genres", release_year().alias("released"))
     with publish(spark, output_dir) as release:
-        return release.write("enriched_ratings", with_time_columns(titled))
+        return release.write("enriched_ratings", enrich(ratings, movies))
 
 
 def split_archive(data_dir: str, release: Release) -> Splits:

@@ -63,7 +63,8 @@ def approx_most_rated(spark: SparkSession, data_dir: str, min_share: float = 0.0
     Only those are then counted, so `est_n` has no error at all.
     """
     ratings = read_table(spark, data_dir, "ratings").select("movie_id")
-    candidates = ratings.freqItems(["movie_id"], min_share / 1.5).select(F.explode("movie_id_freqItems").alias("movie_id"))
+    frequent = ratings.freqItems(["movie_id"], min_share / 1.5)
+    candidates = frequent.select(F.explode("movie_id_freqItems").alias("movie_id"))
     return (
         ratings.join(F.broadcast(candidates), "movie_id", "left_semi")
         .groupBy("movie_id")

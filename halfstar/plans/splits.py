@@ -40,7 +40,8 @@ def write_splits(splits: Splits, release: Release) -> Splits:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a repeatable hold-out of exactly a fifth of each rating stratum."""
-    return stratified_draw(read_rated_evenly(spark, data_dir), TEST_SHARE, "test:1").withColumnRenamed("drawn", "held_out")
+    flagged = stratified_draw(read_rated_evenly(spark, data_dir), TEST_SHARE, "test:1")
+    return flagged.withColumnRenamed("drawn", "held_out")
 
 
 def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,4 +100,5 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     every_split = small_table(
         spark, ({"repair": repair, "split": split} for repair in ("copy", "move") for split in Splits._fields)
     )
-    return every_split.join(figures, ["repair", "split"], "left").fillna(0, ["n_rows", "n_users", "n_movies", "n_leaked"])
+    report = every_split.join(figures, ["repair", "split"], "left")
+    return report.fillna(0, ["n_rows", "n_users", "n_movies", "n_leaked"])

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_concurrently
 from halfstar.functions.errors import RMSE_GOAL, least_error, rmse
-from halfstar.functions.titles import release_year
 from halfstar.models.effects import ALL_TERMS, fit_effects
 from halfstar.models.leaderboard import compare_models
 from halfstar.models.sweep import sweep
-from halfstar.operators.enrich import with_catalog, with_time_columns
+from halfstar.operators.enrich import enrich
 from halfstar.operators.holdout import Repair, Splits, draw_splits, split_off_validation, three_way_split
 from halfstar.operators.profile import section_counts, section_headline
 from halfstar.operators.reshape import union_all
@@ -72,9 +71,9 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     movies = read_table(spark, data_dir, "movies")
     development, _ = split_off_validation(read_rated_evenly(spark, data_dir))
-    titled = with_catalog(development.select(*RATING_COLUMNS), movies, "title", "genres", release_year().alias("released"))
+    enriched = enrich(development.select(*RATING_COLUMNS), movies)
     with publish(spark, output_dir) as release:
-        return _write_exploration(with_time_columns(titled), movies.select("movie_id", "title"), release)
+        return _write_exploration(enriched, movies.select("movie_id", "title"), release)
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     for batch in monthly_batches(read_rated(spark, data_dir, "rating_feed")):
         table.merge(_rating_versions(batch))
 
-    status = F.when(F.col("latest.event_id").isNull(), "kept").when(F.col("in_archive"), "updated").otherwise("inserted")
+    from_feed = F.col("latest.event_id").isNotNull()
+    status = F.when(~from_feed, "kept").when(F.col("in_archive"), "updated").otherwise("inserted")
     return table.read().select(*PAIR, "latest.rating", "latest.ts_epoch", status.alias("status"))
 
 

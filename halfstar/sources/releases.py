@@ -11,7 +11,7 @@ One job at a time may write to an output folder.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -95,3 +95,11 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Release]:
     release = Release(spark, output_dir, earlier[-1].number + 1 if earlier else 1)
     yield release
     files.create_marker(spark, release.path(_MARKER))
+
+
+def publish_once(spark: SparkSession, output_dir: str, write: Callable[[Release], object]) -> Release:
+    """The current release in `output_dir`, which `write` fills first if there is none yet."""
+    if not is_published(spark, output_dir):
+        with publish(spark, output_dir) as release:
+            write(release)
+    return current_release(spark, output_dir)

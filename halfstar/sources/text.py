@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.sources import files
-from halfstar.sources.releases import current_release, is_published, publish
+from halfstar.sources.releases import Release, publish_once
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import read_table, stream_files
 
@@ -39,11 +39,11 @@ def locate_text(spark: SparkSession, data_dir: str, name: str, unpack_dir: str |
     path = f"{data_dir}/{name}.txt"
     if files.exists(spark, path):
         return path
-    unpack_dir = unpack_dir or scratch_path(spark)
-    if not is_published(spark, unpack_dir):
-        with publish(spark, unpack_dir) as release:
-            read_table(spark, data_dir, name).select("line").write.text(release.path(name))
-    return current_release(spark, unpack_dir).path(name)
+
+    def unpack(release: Release) -> None:
+        read_table(spark, data_dir, name).select("line").write.text(release.path(name))
+
+    return publish_once(spark, unpack_dir or scratch_path(spark), unpack).path(name)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

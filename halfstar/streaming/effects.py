@@ -27,7 +27,8 @@ def stream_movie_effects(
     effect, so each batch publishes the whole table `movie_effects`, which is returned.
     """
     output_dir = output_dir or scratch_path(spark)
-    tallies = rating_events(spark, data_dir).groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    per_movie = rating_events(spark, data_dir).groupBy("movie_id")
+    tallies = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     run_streams(spark, publish_to(tallies, output_dir, "movie_effects", _movie_effects), every=every)
     return current_release(spark, output_dir).read("movie_effects")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.stars import is_rated
 from halfstar.models.effects import EffectModel
-from halfstar.sources.releases import current_release, is_published, publish
+from halfstar.sources.releases import publish_once
 from halfstar.sources.tables import stream_table
 
 
@@ -42,8 +42,4 @@ def deployed_model(spark: SparkSession, output_dir: str, fit: Callable[[], Effec
 
     A restarted stream thus goes on with the same model even if the archive has grown meanwhile.
     """
-    folder = f"{output_dir}/deployed"
-    if not is_published(spark, folder):
-        with publish(spark, folder) as release:
-            fit().save(release)
-    return EffectModel.load(current_release(spark, folder))
+    return EffectModel.load(publish_once(spark, f"{output_dir}/deployed", lambda release: fit().save(release)))

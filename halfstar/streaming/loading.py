@@ -20,7 +20,8 @@ def stream_rating_log_ingest(
     output_dir = output_dir or scratch_path(spark)
     inbox = locate_text(spark, data_dir, "rating_lines", unpack_dir=f"{output_dir}/unpacked")
     parsed = parse_rating_lines(stream_lines(spark, inbox))
-    accepted = parsed.where("reject_reason IS NULL").select(*RATING_COLUMNS, F.year(calendar_date()).alias("rating_year"))
+    year = F.year(calendar_date()).alias("rating_year")
+    accepted = parsed.where("reject_reason IS NULL").select(*RATING_COLUMNS, year)
     rejected = parsed.where("reject_reason IS NOT NULL").select("line", "reject_reason")
     writers = append_to(accepted, output_dir, "ratings"), append_to(rejected, output_dir, "quarantine")
     run_streams(spark, *writers, every=every)

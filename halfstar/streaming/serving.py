@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from halfstar.functions.times import WEEK
 from halfstar.models.effects import ALL_TERMS, fit_effects
 from halfstar.operators.enrich import release_years, with_year_and_month
+from halfstar.operators.lookup import Dimension, busy_keys, with_every_salt, with_salt
+from halfstar.sources.releases import Release, publish_once
 from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import PAIR, read_rated, read_table, stream_table
 from halfstar.streaming.feed import deployed_model, rating_events
@@ -34,13 +36,33 @@ def stream_predictions(
     return read_appended(spark, output_dir, "answers", answers.schema)
 
 
+def _busy_pairs(spark: SparkSession, data_dir: str, output_dir: str) -> list[Dimension]:
+    """The pairs that flood the feed, and those that flood the requests, when the stream first starts.
+
+    They are stored, because the join's state is kept by salt and a restart must find it again.
+    """
+    sources = ("rating_feed", "score_requests")
+
+    def find(release: Release) -> None:
+        release.write_all({name: busy_keys(read_table(spark, data_dir, name), *PAIR).frame for name in sources})
+
+    release = publish_once(spark, f"{output_dir}/busy_pairs", find)
+    return [Dimension.measure(release.read(name), *PAIR) for name in sources]
+
+
+def _salt_apart(divided: DataFrame, repeated: DataFrame, busy: Dimension, row_id: str) -> list[DataFrame]:
+    """Divide one side's busy pairs by `row_id`, and repeat the other side's rows for each share."""
+    sides = with_salt(divided, busy, F.hash(row_id)), with_every_salt(repeated, busy)
+    return [side.withColumnRenamed("_salt", f"{row_id}_salt") for side in sides]
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match each served prediction with the ratings that its user gives the movie within a week.
 
     Either side may arrive first, and however late. The join key includes the week, so a pair that is
-    asked for and rated all the time is spread out and compared only with its neighbours in time.
+    asked for and rated all the time is compared only with its neighbours in time.
     Matches are appended to the table `outcomes`.
     """
     output_dir = output_dir or scratch_path(spark)
@@ -53,7 +75,10 @@ def stream_request_outcomes(
     )
     events = rating_events(spark, data_dir).where("ts_epoch IS NOT NULL").withColumn("week", week)
     wait = F.try_subtract("ts_epoch", "asked")
-    matches = requests.join(events, [*PAIR, "week"]).where(wait.between(0, WEEK))
+    busy_rating, busy_asking = _busy_pairs(spark, data_dir, output_dir)
+    events, requests = _salt_apart(events, requests, busy_rating, "event_id")
+    requests, events = _salt_apart(requests, events, busy_asking, "request_id")
+    matches = requests.join(events, [*PAIR, "week", "event_id_salt", "request_id_salt"]).where(wait.between(0, WEEK))
     outcomes = baseline.with_effects(matches, like=read_table(spark, data_dir, "rating_feed")).select(
         "request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating", baseline.prediction().alias("pred")
     )

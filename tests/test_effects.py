@@ -42,7 +42,10 @@ EFFECTS = {
         "month": {"January": 3287 / 168000, "February": -15083 / 168000},
     },
 }
-TEST_RMSES = {0: [0.912871, 0.777282, 0.540597, 0.346686, 0.439501], 3: [0.912871, 0.537161, 0.651670, 0.483183, 0.507230]}
+TEST_RMSES = {
+    0: [0.912871, 0.777282, 0.540597, 0.346686, 0.439501],
+    3: [0.912871, 0.537161, 0.651670, 0.483183, 0.507230],
+}
 
 
 def with_terms(spark, rows):
@@ -77,7 +80,8 @@ def test_effects_and_errors_match_the_hand_calculation(train, holdout, swept, so
 
 
 def test_training_and_holdout_error_pick_different_lams(swept):
-    assert dict(swept.best_lams().where("n_effects = 2").select("part", "lam").collect()) == {"train": 0.25, "test": 0.5}
+    chosen = swept.best_lams().where("n_effects = 2").select("part", "lam")
+    assert dict(chosen.collect()) == {"train": 0.25, "test": 0.5}
 
 
 def test_the_month_lam_is_fixed_only_while_searching(swept):

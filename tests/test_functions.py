@@ -27,7 +27,8 @@ def test_the_two_readings_of_the_release_year(spark):
 
 def test_genres_are_trimmed_distinct_and_case_sensitive(spark):
     lists = [" Drama | drama |Drama|", "| |", "Film Noir|\tWar", None]
-    assert evaluate(spark, "genres STRING", lists, genre_list()) == [["Drama", "drama"], [], ["Film Noir", "\tWar"], None]
+    expected = [["Drama", "drama"], [], ["Film Noir", "\tWar"], None]
+    assert evaluate(spark, "genres STRING", lists, genre_list()) == expected
 
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York", "Pacific/Kiritimati"])

@@ -9,11 +9,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from halfstar import streaming
+from halfstar import settings, streaming
+from halfstar.sources.releases import current_release
 from halfstar.sources.tables import SCHEMAS
 from halfstar.streaming import sinks
+from tests.awkward import FEED_START
 from tests.statements import STATEMENTS
-from tests.support import add_file, arrow_table, assert_same_rows, run_sql
+from tests.support import add_file, arrow_table, assert_same_rows, run_sql, session_options, write_tables
 
 STREAMED = ("rating_feed", "score_requests", "rating_lines")
 
@@ -60,6 +62,20 @@ def test_shuffled_arrivals_with_a_crash_in_between(spark, awkward_dir, data_dir,
     assert_same_rows(result, run_sql(awkward_dir, STATEMENTS[job]))
 
 
+def test_busy_pairs_keep_their_salts_when_the_limits_change_between_runs(spark, tmp_path):
+    job, output_dir = streaming.stream_request_outcomes, str(tmp_path / "out")
+    events = [(number, 1, 2, 4.0, 1000 + number, FEED_START) for number in range(40)]
+    requests = [(number, 1, 2, 990 + number) for number in range(30)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 2, 3.0, 0)], rating_feed=events[::2], score_requests=requests[::2])
+    with session_options(spark, {settings.GROUP_ROWS: 5}):
+        job(spark, data_dir, output_dir)
+    assert current_release(spark, f"{output_dir}/busy_pairs").read("rating_feed").collect() == [(1, 2, 4)]
+
+    add_file(data_dir, "rating_feed", arrow_table("rating_feed", events[1::2]))
+    add_file(data_dir, "score_requests", arrow_table("score_requests", requests[1::2]))
+    assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, STATEMENTS[job]))
+
+
 def test_every_line_ends_up_in_the_ratings_or_in_the_quarantine(spark, awkward_dir, tmp_path):
     for _ in range(2):
         accepted = streaming.stream_rating_log_ingest(spark, awkward_dir, str(tmp_path))
