@@ -14,6 +14,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 _OPTION_HELP = {
     "output_dir": "folder for the job's tables; without it they go to scratch storage",
+    "model_dir": "output folder of an earlier fit, whose model is used instead of a new one",
     "every": "keep running and look for new files at this interval, such as '1 minute'",
 }
 

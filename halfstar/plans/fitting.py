@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import run_concurrently
 from halfstar.functions.errors import comparable
 from halfstar.functions.stars import finite_rating
 from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, EffectModel, fit_effects
@@ -13,7 +14,7 @@ from halfstar.operators.enrich import with_entries
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.reshape import one_row_each
 from halfstar.plans.inputs import train_and_probe, with_all_terms
-from halfstar.sources.releases import Release, publish
+from halfstar.sources.releases import Release, current_release, publish
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 
@@ -48,12 +49,16 @@ def best_and_worst_movies(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def _store_final_model(data_dir: str, train: DataFrame, release: Release) -> EffectModel:
     """Tune the four-effect model by training error, write it, and return the copy read back."""
     fitted = sweep(train)
-    fitted.model(fitted.lams_by_training_error()[len(ALL_TERMS)]).save(release)
+    lam = fitted.lams_by_training_error()[len(ALL_TERMS)]
     curve = training_curves(fitted).where(F.col("method") == SHRUNK_METHODS[len(ALL_TERMS)])
     report = read_table(release.spark, data_dir, "ratings").agg(
         F.count("*").alias("n_rows"), F.count_if(finite_rating().isNull()).alias("n_missing_rating")
     )
-    release.write_all({"tuning_curve": curve, "fit_report": report})
+    run_concurrently(
+        release.spark,
+        lambda: fitted.model(lam).save(release),
+        lambda: release.write_all({"tuning_curve": curve, "fit_report": report}),
+    )
     return EffectModel.load(release)
 
 
@@ -69,15 +74,21 @@ def final_model_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return model.to_table().withColumn("lam", F.lit(model.lam))
 
 
-def final_model_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def final_model_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Score the withheld ratings with the stored, tuned four-effect model.
 
-    `pred` is null where a group was not fitted. Publishes what `final_model_fit` does, the
+    `model_dir` is the output folder of `final_model_fit` or of a leaderboard. Without it, the model is
+    first fitted and stored here. `pred` is null where a group was not fitted. Publishes the
     `predictions` and a `scoring_report` that counts the unscored rows.
     """
     train, probe = with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir))
     with publish(spark, output_dir) as release:
-        model = _store_final_model(data_dir, train, release)
+        if model_dir is None:
+            model = _store_final_model(data_dir, train, release)
+        else:
+            model = EffectModel.load(current_release(spark, model_dir))
         predictions = release.write("predictions", model.predict(probe, unseen="null").select(*RATING_COLUMNS, "pred"))
         report = predictions.selectExpr("count(*) AS n_rows", "count_if(pred IS NULL) AS n_unscored")
         release.write("scoring_report", report)

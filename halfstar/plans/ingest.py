@@ -9,29 +9,32 @@ from halfstar.functions.titles import release_year
 from halfstar.operators.enrich import enrich, with_time_columns
 from halfstar.operators.fanout import fan_out
 from halfstar.operators.holdout import Splits, three_way_split
+from halfstar.operators.reshape import union_all
 from halfstar.plans.splits import write_splits
 from halfstar.sources.releases import Release, publish
-from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import RATING_COLUMNS, read_table
-from halfstar.sources.text import locate_text, parse_catalog_lines, parse_rating_lines, read_lines
+from halfstar.sources.text import (
+    accepted_ratings,
+    locate_text,
+    parse_catalog_lines,
+    parse_rating_lines,
+    read_lines,
+    rejected_lines,
+)
 
 
 def _load_rating_log(data_dir: str, release: Release) -> DataFrame:
+    """Write the `ratings`, the `quarantine` and the `line_report`; return the lines they came from."""
     spark = release.spark
-    parsed = materialize(parse_rating_lines(read_lines(spark, locate_text(spark, data_dir, "rating_lines"))))
-    release.write_all(
-        {
-            "ratings": parsed.where("reject_reason IS NULL").select(*RATING_COLUMNS),
-            "quarantine": parsed.where("reject_reason IS NOT NULL").select("line", "reject_reason"),
-            "line_report": parsed.groupBy("reject_reason").agg(
-                F.count("*").alias("n_lines"), F.count_if(is_rated()).alias("n_usable")
-            ),
-        }
-    )
-    return parsed
+    lines = read_lines(spark, locate_text(spark, data_dir, "rating_lines"))
+    written = release.write_all({"ratings": accepted_ratings(lines), "quarantine": rejected_lines(lines)})
+    by_reason = union_all(written.values()).groupBy("reject_reason")
+    release.write("line_report", by_reason.agg(F.count("*").alias("n_lines"), F.count_if(is_rated()).alias("n_usable")))
+    return lines
 
 
 def _load_catalog(data_dir: str, release: Release) -> DataFrame:
+    """Write `movies` and the `catalog_report`; return the movies."""
     spark = release.spark
     lines = read_lines(spark, locate_text(spark, data_dir, "movie_lines"))
     movies = release.write("movies", parse_catalog_lines(lines))
@@ -51,7 +54,7 @@ def load_rating_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     that counts both. Returns every line with its values or its `reject_reason`.
     """
     with publish(spark, output_dir) as release:
-        return _load_rating_log(data_dir, release)
+        return parse_rating_lines(_load_rating_log(data_dir, release))
 
 
 def load_movie_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,13 +81,10 @@ def split_archive(data_dir: str, release: Release) -> Splits:
 
     A raw catalog can list an id several times. Its ratings then appear once per listing.
     """
-    parsed, movies = map_concurrently(
-        release.spark, lambda load: load(data_dir, release), [_load_rating_log, _load_catalog]
-    )
-    listings = movies.where("movie_id IS NOT NULL").withColumns(
-        {"released": release_year(), "listing": F.monotonically_increasing_id()}
-    )
-    titled = fan_out(parsed.where(is_rated()).select(*RATING_COLUMNS), listings, "movie_id", how="left")
+    map_concurrently(release.spark, lambda load: load(data_dir, release), [_load_rating_log, _load_catalog])
+    ratings, movies = release.read("ratings").where(is_rated()), release.read("movies").where("movie_id IS NOT NULL")
+    listings = movies.withColumns({"released": release_year(), "listing": F.monotonically_increasing_id()})
+    titled = fan_out(ratings, listings, "movie_id", how="left")
     splits = three_way_split(titled.drop("listing"))
     return write_splits(Splits(*map(with_time_columns, splits)), release)
 

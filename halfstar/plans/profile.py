@@ -119,16 +119,26 @@ def rating_cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare genres by volume and by level and spread of ratings. A rating counts for each genre."""
-    movies = read_table(spark, data_dir, "movies")
-    return (
-        with_catalog(read_rated(spark, data_dir), movies, genre_list().alias("genres"))
+    ratings, movies = read_rated(spark, data_dir), read_table(spark, data_dir, "movies")
+    by_rating = (
+        with_catalog(ratings, movies, genre_list().alias("genres"))
         .withColumn("genre", F.explode_outer("genres"))
         .groupBy("genre")
         .agg(
             F.count("*").alias("n_ratings"),
-            F.count_distinct("movie_id").alias("n_movies"),
             F.count_distinct("user_id").alias("n_users"),
             F.avg("rating").alias("mean_rating"),
             F.stddev_samp("rating").alias("sd_rating"),
         )
     )
+    # Counted on the catalog, because a second distinct count above would triple the rows.
+    by_movie = (
+        ratings.select("movie_id")
+        .distinct()
+        .join(movies, "movie_id", "left")
+        .select(F.explode_outer(genre_list()).alias("listed_genre"))
+        .groupBy("listed_genre")
+        .agg(F.count("*").alias("n_movies"))
+    )
+    profile = by_rating.join(by_movie, F.expr("genre <=> listed_genre"))
+    return profile.select("genre", "n_ratings", "n_movies", "n_users", "mean_rating", "sd_rating")

@@ -14,7 +14,7 @@ from halfstar.operators.holdout import (
     split_off_validation,
     three_way_split,
 )
-from halfstar.operators.reshape import one_row_each, small_table
+from halfstar.operators.reshape import each_side, one_row_each, small_table
 from halfstar.operators.sampling import stratified_draw
 from halfstar.plans.inputs import train_and_probe
 from halfstar.sources.releases import Release, publish
@@ -76,25 +76,30 @@ def cold_start_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three-way split under repair by copying, which leaks rows, and by moving."""
     copied = three_way_split(read_rated_evenly(spark, data_dir), "copy")
-    is_cold = F.col("leaked")
     # Moving gives the same rows as copying, less the cold rows that copying leaves in the hold-outs.
-    repairs = one_row_each(
-        [
-            {"repair": "copy", "present": True, "leaked": is_cold},
-            {"repair": "move", "present": ~is_cold | (F.col("split") == "train"), "leaked": False},
-        ]
+    members = {"copy": "true", "move": "NOT leaked OR split = 'train'"}
+    tallies = one_row_each(
+        {
+            "repair": repair,
+            "n": F.expr(f"count_if({present})"),
+            "total": F.expr(f"sum(rating) FILTER (WHERE {present})"),
+            "n_leaked": F.count_if(F.col("leaked") & F.lit(repair == "copy")),
+        }
+        for repair, present in members.items()
     )
     figures = (
         copied.labelled()
-        .select("split", *RATING_COLUMNS, repairs)
-        .where("present")
+        .select("split", "rating", "leaked", each_side())
+        .groupBy("split", "side", "id")
+        .agg(tallies)
+        .where("n > 0")
         .groupBy("repair", "split")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("user_id").alias("n_users"),
-            F.count_distinct("movie_id").alias("n_movies"),
-            F.avg("rating").alias("mean_rating"),
-            F.count_if("leaked").alias("n_leaked"),
+            F.expr("sum(n) FILTER (WHERE side = 'user') AS n_rows"),
+            F.expr("count_if(side = 'user') AS n_users"),
+            F.expr("count_if(side = 'movie') AS n_movies"),
+            F.expr("sum(total) / sum(n) AS mean_rating"),
+            F.expr("sum(n_leaked) FILTER (WHERE side = 'user') AS n_leaked"),
         )
     )
     every_split = small_table(

@@ -60,25 +60,48 @@ def _is_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Type each `line` as a rating, keeping the line and adding a `reject_reason`.
+def _is_rating_line() -> Column:
+    return _is_wholly(F.col("line"), SEPARATOR.join(f" *+(?:{pattern}) *+" for _, _, pattern in _RATING_FIELDS))
 
-    The reason is null for a good line. Otherwise it is 'field_count' or the name of the first bad
-    field, and the four values are null. Spaces around a field are ignored, and an empty or 'NA'
-    rating or time is read as null.
-    """
-    texts = {name: F.trim(F.get("fields", place)) for place, (name, _, _) in enumerate(_RATING_FIELDS)}
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("fields", F.split("line", SEPARATOR))
+
+
+def _field(place: int) -> Column:
+    return F.trim(F.get("fields", place))
+
+
+def _values() -> dict[str, Column]:
+    return {name: _field(place).try_cast(kind) for place, (name, kind, _) in enumerate(_RATING_FIELDS)}
+
+
+def _reject_reason() -> Column:
     reason = F.when(F.size("fields") != len(_RATING_FIELDS), "field_count")
-    for name, _, pattern in _RATING_FIELDS:
-        reason = reason.when(~_is_wholly(texts[name], pattern), name)
-
-    accepted = F.col("reject_reason").isNull()
-    values = [F.when(accepted, texts[name].try_cast(kind)).alias(name) for name, kind, _ in _RATING_FIELDS]
-    return (
-        lines.withColumn("fields", F.split("line", SEPARATOR))
-        .withColumn("reject_reason", reason)
-        .select("line", *values, "reject_reason")
-    )
+    for place, (name, _, pattern) in enumerate(_RATING_FIELDS):
+        reason = reason.when(~_is_wholly(_field(place), pattern), name)
+    return reason
+
+
+def accepted_ratings(lines: DataFrame) -> DataFrame:
+    """The four typed values of each well-formed `line`.
+
+    Spaces around a field are ignored, and an empty or 'NA' rating or time is read as null.
+    """
+    values = (value.alias(name) for name, value in _values().items())
+    return _with_fields(lines.where(_is_rating_line())).select(*values)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Each other `line` with its `reject_reason`: 'field_count', or the name of the first bad field."""
+    return _with_fields(lines.where(~_is_rating_line())).select("line", _reject_reason().alias("reject_reason"))
+
+
+def parse_rating_lines(lines: DataFrame) -> DataFrame:
+    """Every `line` with either its four values or its `reject_reason`; the others are null."""
+    judged = _with_fields(lines).withColumn("reject_reason", F.when(~_is_rating_line(), _reject_reason()))
+    values = (F.when(F.col("reject_reason").isNull(), value).alias(name) for name, value in _values().items())
+    return judged.select("line", *values, "reject_reason")
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.times import calendar_date
 from halfstar.sources.scratch import scratch_path
-from halfstar.sources.tables import RATING_COLUMNS
-from halfstar.sources.text import locate_text, parse_rating_lines, stream_lines
+from halfstar.sources.text import accepted_ratings, locate_text, rejected_lines, stream_lines
 from halfstar.streaming.sinks import append_to, read_appended, run_streams
 
 
@@ -19,10 +18,8 @@ def stream_rating_log_ingest(
     """
     output_dir = output_dir or scratch_path(spark)
     inbox = locate_text(spark, data_dir, "rating_lines", unpack_dir=f"{output_dir}/unpacked")
-    parsed = parse_rating_lines(stream_lines(spark, inbox))
-    year = F.year(calendar_date()).alias("rating_year")
-    accepted = parsed.where("reject_reason IS NULL").select(*RATING_COLUMNS, year)
-    rejected = parsed.where("reject_reason IS NOT NULL").select("line", "reject_reason")
-    writers = append_to(accepted, output_dir, "ratings"), append_to(rejected, output_dir, "quarantine")
+    lines = stream_lines(spark, inbox)
+    accepted = accepted_ratings(lines).withColumn("rating_year", F.year(calendar_date()))
+    writers = append_to(accepted, output_dir, "ratings"), append_to(rejected_lines(lines), output_dir, "quarantine")
     run_streams(spark, *writers, every=every)
     return read_appended(spark, output_dir, "ratings", accepted.schema)

@@ -1,10 +1,9 @@
 """Building small data folders, and comparing results with DuckDB or pandas."""
 
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -143,9 +142,7 @@ def rmse(rows: pd.DataFrame, column: str) -> float:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def largest_partition(frame: DataFrame) -> int:
