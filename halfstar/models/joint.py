@@ -1,10 +1,12 @@
 """Movie and user effects fitted together, by alternating between the two until they settle."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAM, EffectModel, fit_tallies, pair_tallies
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, RepeatedLookup
 from halfstar.sources.scratch import materialize
 
 
@@ -16,12 +18,15 @@ def fit_jointly(rows: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 0.
     is within `tolerance` of the best for those. Each step lowers the objective, so it always ends.
     """
     tallies = materialize(pair_tallies(rows))
-    start = fit_tallies(tallies, ["movie_id"], lam)
+    with RepeatedLookup(tallies) as lookup:
+        return _alternate(lookup, fit_tallies(tallies, ["movie_id"], lam), tolerance)
+
 
+def _alternate(tallies: RepeatedLookup, start: EffectModel, tolerance: float) -> EffectModel:
     def best_effects(term: str, others: Dimension, penalty: float) -> DataFrame:
         residual = F.col("total") - F.col("n") * (start.mean_column + F.col("effect"))
         effect = F.sum(residual) / (F.sum("n") + penalty)
-        grouped = attach(tallies, others.select("effect")).groupBy(term)
+        grouped = tallies.attach(others.select("effect")).groupBy(term)
         return grouped.agg(F.sum("n").alias("n"), effect.alias("effect"))
 
     movies = start.effects["movie_id"]
@@ -29,13 +34,13 @@ def fit_jointly(rows: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 0.
         users = Dimension.store(best_effects("user_id", movies, 0.0), "user_id")
         previous = movies.frame.select("movie_id", F.col("effect").alias("previous"))
         improved = Dimension.store(
-            best_effects("movie_id", users, lam).join(previous, "movie_id"),
+            best_effects("movie_id", users, start.lam).join(previous, "movie_id"),
             "movie_id",
             change=F.max(F.abs(F.col("effect") - F.col("previous"))),
             centre=F.avg("effect"),
         )
         if not (improved.totals["change"] or 0.0) > tolerance:
-            return EffectModel(start.spark, start.mean, start.n_rows, lam, {"movie_id": movies, "user_id": users})
+            return replace(start, effects={"movie_id": movies, "user_id": users})
         # Users absorb any common shift of the movies for free, so at the optimum the movie effects
         # average zero. Going there directly removes the slowest part of the convergence.
         movies = improved.select("n", (F.col("effect") - improved.totals["centre"]).alias("effect"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.vectors import elementwise
 from halfstar.operators.linear_algebra import gram_matrix, times_matrix
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, RepeatedLookup
 from halfstar.sources.scratch import materialize, materialize_observing
 
 _SPARE_VECTORS = 7
@@ -30,8 +30,13 @@ def principal_components(cells: DataFrame, n_components: int = 5, tolerance: flo
     """
     n_fresh = n_components + _SPARE_VECTORS
     noise = elementwise("sum(cell * cell) * xxhash64(movie_id, {i}) / 1e19D", n_fresh)
-    # `vectors` holds the basis found so far, followed by `n_fresh` candidates for extending it.
-    table = materialize(cells.groupBy("movie_id").agg(noise.alias("vectors")))
+    start = materialize(cells.groupBy("movie_id").agg(noise.alias("vectors")))
+    with RepeatedLookup(cells) as lookup:
+        return _search(lookup, start, n_fresh, n_components, tolerance)
+
+
+def _search(cells: RepeatedLookup, table: DataFrame, n_fresh: int, n_components: int, tolerance: float) -> DataFrame:
+    """The table's `vectors` hold the basis found so far, followed by `n_fresh` candidates for extending it."""
     n_basis = 0
     projected = np.zeros((0, 0))
     variances, mixture = np.zeros(0), np.zeros((0, 0))
@@ -75,19 +80,19 @@ def _orthonormal_extension(gram: np.ndarray, n_basis: int) -> np.ndarray:
     return np.vstack([-along_basis @ whitening, whitening])
 
 
-def _extend(table: DataFrame, cells: DataFrame, n_basis: int, extension: np.ndarray) -> DataFrame:
+def _extend(table: DataFrame, cells: RepeatedLookup, n_basis: int, extension: np.ndarray) -> DataFrame:
     """Append a block to the basis, and the covariance times that block as the next candidates."""
     width = extension.shape[1]
     block = Dimension.store(table.select("movie_id", times_matrix("vectors", extension).alias("block")), "movie_id")
     scores = Dimension.store(
-        attach(cells, block).groupBy("user_id").agg(elementwise("sum(cell * block[{i}])", width).alias("scores")),
+        cells.attach(block).groupBy("user_id").agg(elementwise("sum(cell * block[{i}])", width).alias("scores")),
         "user_id",
         mean=elementwise("avg(scores[{i}])", width),
     )
     # Centring the users' scores has the same effect as centring every column of the matrix.
     product = elementwise(f"sum(cell * (scores[{{i}}] - mean[{{i}}])) / {max(scores.n_rows - 1, 1)}", width)
     candidates = (
-        attach(cells, scores)
+        cells.attach(scores)
         .withColumn("mean", F.lit(list(scores.totals["mean"])))
         .groupBy("movie_id")
         .agg(product.alias("candidates"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, RepeatedLookup
 from halfstar.operators.reshape import each_side, union_all
 from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import PAIR
@@ -21,7 +21,11 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
     """
     pairs = materialize(ratings.select(*PAIR).distinct())
     counts = pairs.select(each_side()).groupBy("side", "id").count()
-    members = counts.selectExpr("side", "id", "count AS n_core", "count AS n_all")
+    with RepeatedLookup(pairs) as lookup:
+        return _peel(counts.selectExpr("side", "id", "count AS n_core", "count AS n_all"), lookup, min_partners)
+
+
+def _peel(members: DataFrame, pairs: RepeatedLookup, min_partners: int) -> DataFrame:
     too_few = F.col("n_core") < min_partners
     leaves = {side: too_few & (F.col("side") == side) for side in _OTHER_SIDE}
 
@@ -35,7 +39,7 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
             if n_leaving:
                 leaving = state.subset(leaves[side], "id", n_rows=n_leaving).select().renamed(id=f"{side}_id")
                 other = _OTHER_SIDE[side]
-                lost = attach(pairs, leaving, how="inner")
+                lost = pairs.attach(leaving, how="inner")
                 changes.append(lost.selectExpr(f"'{other}' AS side", f"{other}_id AS id", "-1L AS n_core"))
         members = (
             union_all(changes)

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -123,6 +124,39 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left", like: Dat
     return rows
 
 
+class RepeatedLookup:
+    """`attach` for iterative fits, which look the same stored, distinct rows up in a new table each step.
+
+    If a table is too large to broadcast, the rows are shuffled by its keys once and cached in that
+    layout. Later steps shuffle only their table. A lost executor's share is rebuilt from the stored
+    rows, and the cache is released when the `with` block ends.
+    """
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows = rows
+        self._layouts: dict[tuple[str, ...], tuple[Dimension, DataFrame]] = {}
+
+    def __enter__(self) -> RepeatedLookup:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        for _, placed in self._layouts.values():
+            placed.unpersist()
+
+    def attach(self, dimension: Dimension, how: str = "left") -> DataFrame:
+        """The rows with the columns of `dimension`."""
+        if dimension.fits_broadcast:
+            return attach(self._rows, dimension, how=how)
+        keys = (*dimension.keys, "_salt")
+        if keys not in self._layouts:
+            busy = busy_keys(self._rows, *dimension.keys)
+            salted = with_salt(self._rows, busy, by=F.xxhash64(*self._rows.columns))
+            placed = spread(salted, *keys).sortWithinPartitions(*keys)
+            self._layouts[keys] = busy, placed.persist(StorageLevel.DISK_ONLY)
+        busy, placed = self._layouts[keys]
+        return _join(placed, with_every_salt(dimension.frame, busy), keys, dimension.has_null_key, how).drop("_salt")
+
+
 def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Bring each key's rows into one partition, or a busy key's into several, ahead of a wide aggregate.
 
@@ -138,10 +172,20 @@ def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFram
 def busy_keys(rows: DataFrame, *keys: str) -> Dimension:
     """The keys with too many rows for one task, and the number of `_salts` that each needs.
 
-    They are estimated from a sample and only decide where rows are sent. The answer is remembered, so
-    an iterative fit searches its rows once.
+    They are estimated from a sample, and only decide where rows are sent.
     """
-    return _sample_busy_keys(rows, keys, settings.group_rows(rows.sparkSession))
+    limit = settings.group_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
+    salts = (
+        rows.select(*keys)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
+    )
+    busy = Dimension.store(salts.where("_salts > 1"), *keys)
+    if busy.n_rows > _MAX_SALTED_KEYS:
+        busy = Dimension.store(busy.frame.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), *keys)
+    return busy
 
 
 def with_salt(rows: DataFrame, busy: Dimension, by: Column | None = None) -> DataFrame:
@@ -150,7 +194,7 @@ def with_salt(rows: DataFrame, busy: Dimension, by: Column | None = None) -> Dat
     The default is the partition number. Unlike a hash of the row, it also spreads identical rows.
     Unlike a random number, it is the same when a lost task runs again.
     """
-    return _salted(rows, busy, F.pmod(F.spark_partition_id() if by is None else by, "_salts"))
+    return _salted(rows, busy, F.pmod(F.spark_partition_id() if by is None else by, "_salts").cast("int"))
 
 
 def with_every_salt(rows: DataFrame, busy: Dimension) -> DataFrame:
@@ -172,21 +216,6 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: boo
     return joined.drop(*aliases.values())
 
 
-@functools.lru_cache(maxsize=64)
-def _sample_busy_keys(rows: DataFrame, keys: tuple[str, ...], limit: int) -> Dimension:
-    fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
-    salts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
-    )
-    busy = Dimension.store(salts.where("_salts > 1"), *keys)
-    if busy.n_rows > _MAX_SALTED_KEYS:
-        busy = Dimension.store(busy.frame.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), *keys)
-    return busy
-
-
 def _join_salted(rows: DataFrame, dimension: Dimension, busy: Dimension, how: str) -> DataFrame:
     """Shuffle `rows` to the table, giving each busy key's table row to several tasks.
 

@@ -6,6 +6,7 @@ they write to scratch storage.
 
 from halfstar.plans.audits import catalog_audit, rating_quality_audit
 from halfstar.plans.evaluation import (
+    effect_gain_intervals,
     error_by_support,
     largest_errors,
     prediction_calibration,
@@ -102,6 +103,7 @@ __all__ = [
     "cold_start_copy",
     "cold_start_move",
     "dense_matrix_core",
+    "effect_gain_intervals",
     "effect_order_comparison",
     "enrich_ratings",
     "ensemble_blend",

@@ -10,10 +10,10 @@ from halfstar.functions.times import calendar_date, week_start
 from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, fit_effects
 from halfstar.models.folds import backtest
 from halfstar.models.leaderboard import SHRUNK_METHODS, UNSHRUNK_METHODS
-from halfstar.operators.bootstrap import rmse_interval
 from halfstar.operators.enrich import with_entries
 from halfstar.operators.ordering import top_overall
 from halfstar.operators.reshape import one_row_each, union_all
+from halfstar.operators.uncertainty import paired_gains, rmse_interval
 from halfstar.plans.inputs import train_and_probe, with_all_terms
 from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
@@ -135,6 +135,21 @@ def rmse_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return rmse_interval(fit_effects(train).with_residual(probe))
 
 
+def effect_gain_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell whether each further effect lowers the hold-out error by more than chance.
+
+    One row per `term` of the four-effect model: the `rmse` once it is added, its `gain` over the model
+    before, and the gain's `std_error`. `is_real` says that the gain's 95% interval lies above zero.
+    """
+    train, probe = with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir))
+    model = fit_effects(train, ALL_TERMS)
+    steps = {
+        term: (model.prediction(n_effects=place), model.prediction(n_effects=place + 1))
+        for place, term in enumerate(ALL_TERMS)
+    }
+    return paired_gains(model.with_effects(probe), steps).withColumnRenamed("comparison", "term")
+
+
 def weekly_rating_drift(spark: SparkSession, data_dir: str, reach: int = 4) -> DataFrame:
     """Show how ratings drift once movie and user effects are removed, week by week.
 

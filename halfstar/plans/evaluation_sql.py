@@ -81,3 +81,22 @@ SELECT week_start, n, total / (n + 3) AS effect, sum(total) OVER nearby / sum(n)
 FROM weeks
 WINDOW nearby AS (ORDER BY week_start RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 28 DAYS FOLLOWING)
 """
+
+GAINS_PER_EFFECT = f"""
+WITH {FOUR_EFFECTS},
+errors AS (
+    SELECT ['movie_id', 'user_id', 'released', 'month'][step] AS term, user_id,
+        pow(rating - [pred0, pred1, pred2, pred3][step], 2) AS before,
+        pow(rating - [pred1, pred2, pred3, pred4][step], 2) AS after
+    FROM scored, range(1, 5) steps(step) WHERE NOT fitted),
+overall AS (
+    SELECT term, count(*) AS n, sqrt(avg(before)) AS rmse_before, sqrt(avg(after)) AS rmse,
+        avg(before - after) AS saved
+    FROM errors GROUP BY term),
+users AS (
+    SELECT term, sum(before - after - saved) AS surplus
+    FROM errors JOIN overall USING (term) GROUP BY term, user_id)
+SELECT term, rmse, rmse_before - rmse AS gain, scatter / (n * (rmse_before + rmse)) AS std_error,
+    gain > 1.96 * std_error AS is_real
+FROM overall JOIN (SELECT term, sqrt(sum(surplus * surplus)) AS scatter FROM users GROUP BY term) USING (term)
+"""

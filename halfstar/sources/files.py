@@ -1,6 +1,8 @@
 """The few file system calls that DataFrames lack, on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +45,13 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Like `create_temporary_folder`, but the new folder lasts only until the block ends."""
+    path = create_temporary_folder(spark, parent)
+    file_system, location = _resolve(spark, path)
+    yield path
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

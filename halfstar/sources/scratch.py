@@ -7,6 +7,9 @@ steps column pruning and true size statistics.
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from halfstar.sources import files
 
 _DICTIONARY = "parquet.enable.dictionary"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -33,8 +37,19 @@ def _application_folder(spark: SparkSession, root: str) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, _shared_root(spark))}/{uuid.uuid4().hex}"
+    """An unused path on shared storage. It lasts until the application, or the `scratch_scope`, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark, _shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables that this thread stores during the block only until the block ends."""
+    with files.temporary_folder(spark, _shared_root(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from halfstar import settings
 from halfstar.operators.upsert import MergedTable
 from halfstar.sources import files
 from halfstar.sources.releases import publish
+from halfstar.sources.scratch import scratch_scope
 
 # Events may be repeated or late without limit, so state is never evicted and must not live on the heap.
 STATE_OPTIONS = {
@@ -23,12 +24,23 @@ STATE_OPTIONS = {
 }
 
 Transform = Callable[[DataFrame], DataFrame]
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 def _writer(stream: DataFrame, output_dir: str, name: str, mode: str) -> DataStreamWriter:
     return stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
 
 
+def _without_leftovers(handle: BatchHandler) -> BatchHandler:
+    """A stream may run for months, so each batch's intermediate tables end with the batch."""
+
+    def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    return handle_in_scope
+
+
 def append_to(stream: DataFrame, output_dir: str, name: str) -> DataStreamWriter:
     """Append each row exactly once to the Parquet table `name`, which `read_appended` reads."""
     return _writer(stream, output_dir, name, "append").format("parquet").option("path", f"{output_dir}/{name}")
@@ -49,14 +61,12 @@ def publish_to(
         with publish(table.sparkSession, output_dir) as release:
             release.write(name, finish(table))
 
-    return _writer(aggregates, output_dir, name, "complete").foreachBatch(write)
+    return _writer(aggregates, output_dir, name, "complete").foreachBatch(_without_leftovers(write))
 
 
-def on_changes(
-    aggregates: DataFrame, output_dir: str, name: str, handle: Callable[[DataFrame, int], None]
-) -> DataStreamWriter:
+def on_changes(aggregates: DataFrame, output_dir: str, name: str, handle: BatchHandler) -> DataStreamWriter:
     """Call `handle` with the groups that each batch changed, and with the batch's number."""
-    return _writer(aggregates, output_dir, name, "update").foreachBatch(handle)
+    return _writer(aggregates, output_dir, name, "update").foreachBatch(_without_leftovers(handle))
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from halfstar import settings
 from halfstar.operators.fanout import fan_out
-from halfstar.operators.lookup import Dimension, attach, gather
+from halfstar.operators.lookup import Dimension, RepeatedLookup, attach, gather
+from halfstar.sources.scratch import materialize
 from tests.support import as_if_large, assert_same_rows, largest_partition, plan_of, session_options
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -54,6 +55,15 @@ def test_a_large_lookup_whose_columns_go_unused_is_skipped(spark, skewed, names)
         assert "Join" not in plan_of(attach(skewed, names).groupBy("key").count())
 
 
+def test_a_repeated_lookup_shuffles_only_the_table_after_the_first_time(spark, names):
+    rows = materialize(spark.range(4000).selectExpr("id", "if(id % 2 = 0, 7, id) AS key"))
+    with as_if_large(spark, group_rows=100), session_options(spark, MANY_PARTITIONS), RepeatedLookup(rows) as lookup:
+        assert_same_rows(lookup.attach(names), attach(rows, names))
+        assert largest_partition(lookup.attach(names)) < 600
+        above_the_rows, cache, _ = plan_of(lookup.attach(names)).partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_the_rows
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_fanning_out_equals_a_join(spark, either_route, how):
     rows = spark.range(40, numPartitions=4).selectExpr("if(id < 25, 1, id) AS key", "id")

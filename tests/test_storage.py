@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar.sources import files
 from halfstar.sources.releases import current_release, publish, published_releases
-from halfstar.sources.scratch import materialize, materialize_observing, scratch_path
+from halfstar.sources.scratch import materialize, materialize_observing, scratch_path, scratch_scope
 from tests.support import session_options
 
 
@@ -38,6 +39,15 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        inside = materialize(spark.range(2)).inputFiles()
+    after = materialize(spark.range(3))
+    assert inside and not any(files.exists(spark, path) for path in inside)
+    assert (before.count(), after.count()) == (1, 3)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
