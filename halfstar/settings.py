@@ -3,6 +3,8 @@
 They choose between execution strategies and never decide which rows a job processes.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -11,6 +13,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 GROUP_ROWS = "spark.halfstar.groupRows"
 
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+_open_blocks_lock = threading.Lock()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured in-memory size at which a lookup table is broadcast."""
@@ -24,12 +29,22 @@ def group_rows(spark: SparkSession) -> int:
 
 @contextmanager
 def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the duration of the block, those Spark options that the session does not set itself."""
-    unset = [key for key in options if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, options[key])
+    """Apply, for the duration of the block, those Spark options that the session does not set itself.
+
+    Blocks may overlap in several threads. An option stays set until the last block that wants it ends.
+    """
+    with _open_blocks_lock:
+        applied = [key for key in options if _open_blocks[spark, key] or spark.conf.get(key, None) is None]
+        for key in applied:
+            if not _open_blocks[spark, key]:
+                spark.conf.set(key, options[key])
+            _open_blocks[spark, key] += 1
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _open_blocks_lock:
+            for key in applied:
+                _open_blocks[spark, key] -= 1
+                if not _open_blocks[spark, key]:
+                    del _open_blocks[spark, key]
+                    spark.conf.unset(key)

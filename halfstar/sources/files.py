@@ -1,7 +1,7 @@
 """The few file system calls that DataFrames lack, on any storage that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -55,3 +55,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     yield path
     file_system.delete(location, True)
     file_system.cancelDeleteOnExit(location)
+
+
+def removable_path(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
+    """A new random path in `parent`, and a function that removes what has been written to it."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+    return path, remove

@@ -7,7 +7,8 @@ steps column pruning and true size statistics.
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+import weakref
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -18,6 +19,7 @@ from halfstar.sources import files
 
 _DICTIONARY = "parquet.enable.dictionary"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_removers: weakref.WeakKeyDictionary[DataFrame, Callable[[], None]] = weakref.WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -25,10 +27,9 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="halfstar-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 @functools.cache
@@ -36,9 +37,13 @@ def _application_folder(spark: SparkSession, root: str) -> str:
     return files.create_temporary_folder(spark, root)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark, _shared_root(spark))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path on shared storage. It lasts until the application, or the `scratch_scope`, ends."""
-    return f"{_scope_folder.get() or _application_folder(spark, _shared_root(spark))}/{uuid.uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -55,11 +60,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result."""
     spark = frame.sparkSession
-    path = scratch_path(spark)
+    path, remove = files.removable_path(spark, _current_folder(spark))
     # Dictionaries pay off for text. For ids, hashes and fitted values they only slow the write down.
     texts = {f"{_DICTIONARY}#{name}": True for name, kind in frame.dtypes if kind == "string"}
     frame.write.options(**{_DICTIONARY: False}, **texts).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of results of `materialize` that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
