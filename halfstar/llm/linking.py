@@ -3,9 +3,10 @@
 Most pairs of a bucket need no test: if both texts are already connected, it cannot change a component.
 
 1. Each member is tested against its bucket's least id. That settles nearly every bucket.
-2. Members of buckets that still span several components are indexed by their rarest shingles, of which
-   any two similar texts share one (the prefix and position filters of Xiao et al., 2008).
-3. Under each such shingle, all are tested against the most typical text. That connects a large family.
+2. If a handful of members still spans several components, the pairs across those are tested.
+3. The members of larger such buckets are indexed by their rarest shingles, of which any two similar texts
+   share one (the prefix and position filters of Xiao et al., 2008). Under each such shingle, all are
+   tested against the most typical text, which connects a large family.
 4. Whatever pairs of different components the filters still allow are tested.
 
 Every test is the exact Jaccard similarity of the whole sets, and no link inside a bucket is lost.
@@ -23,6 +24,9 @@ from halfstar.llm.components import connected_components
 from halfstar.llm.staging import Sieve, store, store_summing
 from halfstar.sources.scratch import discard
 
+# Up to this many members, testing what a bucket leaves open costs less than indexing their shingles.
+_HANDFUL = 12
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,43 +52,56 @@ def similar_components(buckets: DataFrame, texts: DataFrame, similarity: Similar
     members = store(Sieve.of(shared, "bucket").sift(buckets, "bucket").join(shared, "bucket"))
     texts = store(Sieve.of(members, "id").sift(texts, "id").dropDuplicates(["id"]).join(members, "id", "semi"))
 
-    with_pivots = members.where("id != pivot").selectExpr("id AS a", "pivot AS b")
-    components = _linked(with_pivots, texts, similarity, known=None)
-
-    labelled = _with_component(members.where("n_members > 2"), components)
-    unsettled, n_unsettled = store_summing(labelled.groupBy("bucket").agg(_is_mixed()).where("is_mixed"))
-    if n_unsettled:
-        suspects = texts.join(members.join(unsettled, "bucket", "semi"), "id", "semi")
-        entries = _rarest_shingles(suspects, similarity)
-        for pair_up in (_with_centres, _across_components):
-            superseded, (entries, n_entries) = entries, _still_open(entries, components, similarity)
-            discard(superseded)
-            if n_entries == 0:
-                break
-            components = _linked(pair_up(entries, similarity), texts, similarity, known=components)
-        discard(entries)
-    discard(shared, members, texts, unsettled)
-    return components
-
-
-def _linked(pairs: DataFrame, texts: DataFrame, similarity: Similarity, known: DataFrame | None) -> DataFrame:
-    """The `known` components, merged along those of the `pairs` that prove similar."""
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    for end in "ab":
-        pairs = pairs.join(texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end)
-    sets = pairs.select("a", "b", *(similarity.shingles(f"text_{end}").alias(f"set_{end}") for end in "ab"))
-    sizes = sets.selectExpr("a", "b", "size(array_intersect(set_a, set_b)) AS common", "size(set_a) + size(set_b) AS sum")
-    # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
-    similar = similarity.reached(F.col("common"), F.expr("sum - common")).alias("similar")
-    tested, n_links = store_summing(sizes.select("a", "b", similar), F.col("similar"))
-
-    links = tested.where("similar").select("a", "b")
-    if known is None:
-        known = connected_components(links)
-    elif n_links:
-        known = connected_components(links.union(known))
-    discard(tested)
-    return known
+    linker = _Linker(texts, similarity)
+    linker.test(members.where("id != pivot").selectExpr("id AS a", "pivot AS b"))
+
+    labelled = _with_component(members.where("n_members > 2"), linker.components)
+    mixed = store(labelled.groupBy("bucket").agg(_is_mixed()).where("is_mixed"))
+    is_crowded = F.col("n_members") > _HANDFUL
+    unsettled, n_crowded = store_summing(labelled.join(mixed, "bucket", "semi"), is_crowded)
+    discard(shared, members, mixed)
+    open_pairs = _among_few(unsettled.where(~is_crowded).where("id != pivot"))
+    if n_crowded:
+        rarest = _rarest_shingles(texts.join(unsettled.where(is_crowded), "id", "semi"), similarity)
+        entries = _still_open(rarest, linker.components, similarity)
+        linker.test(_with_centres(entries, similarity))
+        last_entries = _still_open(entries, linker.components, similarity)
+        linker.test(open_pairs.union(_across_components(last_entries, similarity)))
+        discard(rarest, entries, last_entries)
+    else:
+        linker.test(open_pairs)
+    discard(texts, unsettled, *linker.tested)
+    return linker.components
+
+
+class _Linker:
+    """Tests pairs of texts, each once, and keeps the `components` of those that proved similar."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity) -> None:
+        self._texts, self._similarity = texts, similarity
+        self.components = texts.selectExpr("id", "id AS component").limit(0)
+        self.tested: list[DataFrame] = []
+
+    def test(self, pairs: DataFrame) -> None:
+        """Compare the whole sets of each new pair of ids `a` and `b`."""
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        for earlier in self.tested:
+            pairs = pairs.join(earlier, ["a", "b"], "anti")
+        for end in "ab":
+            pairs = pairs.join(self._texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end)
+        sets = pairs.select("a", "b", *(self._similarity.shingles(f"text_{end}").alias(f"set_{end}") for end in "ab"))
+        sizes = sets.withColumn("n_common", F.size(F.array_intersect("set_a", "set_b")))
+        similar = self._similarity.reached(F.col("n_common"), F.expr("size(set_a) + size(set_b) - n_common"))
+        # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
+        tested, n_links = store_summing(sizes.select("a", "b", similar.alias("similar")), F.col("similar"))
+        self.tested.append(tested)
+        if n_links:
+            self.components = connected_components(tested.where("similar").select("a", "b").union(self.components))
+
+
+def _among_few(members: DataFrame) -> DataFrame:
+    others = members.selectExpr("bucket", "id AS b", "component AS other_component")
+    return members.join(others, "bucket").where("component < other_component").selectExpr("id AS a", "b")
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -113,15 +130,15 @@ def _may_be_similar(similarity: Similarity) -> Column:
     return similarity.reached(n_common, F.expr("size + other.size") - n_common)
 
 
-def _still_open(entries: DataFrame, components: DataFrame, similarity: Similarity) -> tuple[DataFrame, int]:
-    """The entries that may yet link two components, each with the `centre` of its shingle, and their number."""
+def _still_open(entries: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries that may yet link two components, each with the `centre` of its shingle."""
     labelled = _with_component(entries.select("shingle", "id", "size", "n_rarer"), components)
     centre = F.min(F.struct("n_rarer", "size", "id", "component")).alias("centre")
     lists = labelled.groupBy("shingle").agg(centre, F.min("size").alias("least_size"), _is_mixed())
     lists = store(lists.where("is_mixed"))
     least_union = F.expr("greatest(size + centre.n_rarer, least_size + n_rarer)")
     hopeful = labelled.join(lists, "shingle").where(similarity.reached(F.expr("size - n_rarer"), least_union))
-    still_open = store_summing(hopeful.drop("least_size", "is_mixed"))
+    still_open = store(hopeful.drop("least_size", "is_mixed"))
     discard(lists)
     return still_open
 
