@@ -4,9 +4,11 @@ The update is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from t
 Shards of the examples learn side by side, and Spark averages their states after each epoch.
 """
 
+import functools
 import itertools
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_matrix, to_vectors
-from halfstar.llm.batches import Kernel, map_texts, readable, short_runs
+from halfstar.llm.batches import Kernel, lists_of, map_texts, readable, short_runs
 from halfstar.llm.staging import store, store_summing
 from halfstar.llm.words import WORDS_AND_PUNCTUATION, Words
 from halfstar.sources.scratch import discard
 
 MAX_EXAMPLES = 20_000
 
-_STATE_BLOCKS = 16
+_BLOCKS = 16
 _BIAS = 0
 
 
@@ -35,24 +37,38 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
 
+LabelledRows = tuple[SparseRows, np.ndarray]
+
+
 @dataclass(frozen=True)
 class HashedGrams:
     """Which word `grams` describe a text, as steps from a word: (0, 1) is a bigram, (0, 2) a skip-gram.
 
     Runs of punctuation count as words. Each gram of a text puts a 1 in one of 2^`bits` columns. With
     `as_shares`, one seen n times puts 1 + ln n, and the text is scaled to length 1. Column 0 is the bias.
+    If a sorted array of `known` hashes is given, each has a column to itself and other grams are ignored.
     """
 
     grams: tuple[tuple[int, ...], ...]
     as_shares: bool
     bits: int = 20
+    known: np.ndarray | None = None
+
+    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For every gram of the texts, in their order: the number of its text and its 64-bit hash."""
+        words = Words.split(texts, WORDS_AND_PUNCTUATION)
+        hashes = np.column_stack([words.gram_hashes(steps) for steps in self.grams])
+        return words.owners.repeat(len(self.grams)), hashes.view(np.int64).ravel()
 
     def of(self, texts: pa.Array) -> SparseRows:
         """The features of whole texts. A text without words has only the bias."""
-        words, firsts = Words.split(texts, WORDS_AND_PUNCTUATION), np.arange(len(texts) + 1) << self.bits
-        columns = ((words.gram_hashes(steps) >> np.uint64(64 - self.bits)).view(np.int64) for steps in self.grams)
-        cells = [firsts[:-1] + _BIAS, *(firsts[words.owners] + np.maximum(column, 1) for column in columns)]
-        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        (owners, hashes), firsts = self.hashes(texts), np.arange(len(texts) + 1) << self.bits
+        if self.known is None:
+            cells = firsts[owners] + np.maximum(hashes & (2**self.bits - 1), 1)
+        else:
+            places = np.searchsorted(self.known, hashes)
+            cells = (firsts[owners] + 1 + places)[np.append(self.known, 0)[places] == hashes]
+        cells, counts = np.unique(np.append(cells, firsts[:-1] + _BIAS), return_counts=True)
         bounds, values = np.searchsorted(cells, firsts), np.ones(len(cells), np.float32)
         if self.as_shares:
             values += np.log(counts, dtype=np.float32)
@@ -135,9 +151,16 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     return matched.groupBy("doc_id", "label").agg(readable(F.min("text")).alias("text"))
 
 
-def fit_classifier(examples: DataFrame, features: HashedGrams, optimiser: Ftrl) -> TextClassifier:
+def fit_classifier(
+    examples: DataFrame, features: HashedGrams, optimiser: Ftrl, cue_smoothing: float | None = None
+) -> TextClassifier:
     """Fit on the result of `labelled_examples`. Without any, every text scores 0.5.
 
+    Where label 1 shows in rare cues, give a `cue_smoothing`. Only grams that recur under that label are
+    then used, by their whole hash, so that no long text collides with a cue by chance. Each is scaled by
+    how much more frequent it is under the label (Wang and Manning, 2012), as if it had also been seen
+    `cue_smoothing` times without regard to it. A rare cue thus passes the L1 threshold before noise does.
+
     Shards and their order follow from the ids, so the weights do not depend on the file layout.
     """
     context = examples.sparkSession.sparkContext
@@ -146,38 +169,83 @@ def fit_classifier(examples: DataFrame, features: HashedGrams, optimiser: Ftrl)
     dealt = examples.withColumn("turn", F.xxhash64("doc_id")).withColumn("shard", F.pmod("turn", F.lit(n_shards)))
 
     state = np.zeros((2, 2**features.bits), np.float32)
+    scales = np.ones_like(state[0])
+    if cue_smoothing is not None:
+        features = replace(features, known=_recurring_hashes(examples.where("label = 1"), features))
+        scales = _cue_scales(dealt, features, cue_smoothing)
     for _ in range(optimiser.n_epochs):
-        shared = context.broadcast(state)
-        state = _epoch(dealt, features, optimiser, shared)
-        shared.destroy()
+        start = context.broadcast((state, scales))
+        state = _over_shards(dealt, features, functools.partial(_learn_shard, optimiser, start), np.mean)
+        start.destroy()
     discard(examples)
 
-    weights = optimiser.weights(*state)
+    weights = optimiser.weights(*state) * scales
+    if features.known is not None:
+        kept = np.flatnonzero(weights[1:])
+        features, weights = replace(features, known=features.known[kept]), weights[np.append(_BIAS, 1 + kept)]
     columns = np.flatnonzero(weights).astype(np.int32)
     return TextClassifier(features, context.broadcast((columns, weights[columns])))
 
 
-def _epoch(dealt: DataFrame, features: HashedGrams, optimiser: Ftrl, start: Broadcast) -> np.ndarray:
-    """The mean of the states that the shards reach from `start`. Each block of it is averaged in its own task."""
-    state = start.value.copy()
-    block_length = state.size // _STATE_BLOCKS
+def _learn_shard(optimiser: Ftrl, start: Broadcast, runs: list[LabelledRows]) -> np.ndarray:
+    state, scales = start.value[0].copy(), start.value[1]
+    for rows, labels in runs * optimiser.n_passes:
+        optimiser.learn(state, rows._replace(values=rows.values * scales[rows.features]), labels)
+    return state
+
+
+def _recurring_hashes(examples: DataFrame, features: HashedGrams) -> np.ndarray:
+    """The sorted hashes of the grams that several examples have; the most frequent, if columns are short."""
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        owners, hashes = features.hashes(texts)
+        return lists_of(hashes, np.bincount(owners, minlength=len(texts)))
 
-    def learn_shard(shard: pa.Table) -> pa.Table:
-        shard, own = shard.sort_by("turn"), start.value.copy()
+    grams = examples.select(F.explode(F.array_distinct(map_texts("text", lambda: kernel, "ARRAY<LONG>"))).alias("hash"))
+    recurring = grams.groupBy("hash").count().where("count > 1").orderBy(F.desc("count"), "hash")
+    return np.sort(recurring.limit(2**features.bits - 1).toArrow()["hash"].to_numpy())
+
+
+def _cue_scales(dealt: DataFrame, features: HashedGrams, smoothing: float) -> np.ndarray:
+    """The log of how much more frequent each feature is under label 1, or 0 if it is not."""
+
+    def count_by_label(runs: list[LabelledRows]) -> np.ndarray:
+        counts = np.zeros((2, 2**features.bits), np.float32)
+        for rows, labels in runs:
+            cells = rows.features + (np.repeat(labels, np.diff(rows.bounds)) << features.bits)
+            np.add.at(counts.ravel(), cells, rows.values)
+        return counts
+
+    counts = _over_shards(dealt, features, count_by_label, np.sum)
+    totals = 1 + counts.sum(1, keepdims=True)
+    without_label, with_label = counts * (totals.sum() / totals) + smoothing
+    scales = np.log(with_label / without_label).clip(min=0)
+    scales[_BIAS] = 1
+    return scales
+
+
+def _over_shards(
+    dealt: DataFrame, features: HashedGrams, work: Callable[[list[LabelledRows]], np.ndarray], combine: Callable
+) -> np.ndarray:
+    """Combine the two rows of numbers per feature that `work` makes of each shard, each block in its own task."""
+    result = np.zeros((2, 2**features.bits), np.float32)
+    block_length = result.size // _BLOCKS
+
+    def work_on(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("turn")
         texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-        for rows, row_labels in [(features.of(texts[r]), labels[r]) for r in short_runs(texts)] * optimiser.n_passes:
-            optimiser.learn(own, rows, row_labels)
-        blocks = {"block": np.arange(_STATE_BLOCKS), "state": to_vectors(own.reshape(-1, block_length))}
-        return pa.table({"shard": pa.repeat(shard["shard"][0], _STATE_BLOCKS), **blocks})
-
-    def average(blocks: pa.Table) -> pa.Table:
-        states = to_matrix(blocks.sort_by("shard")["state"].combine_chunks(), block_length)
-        return pa.table({"block": blocks["block"][:1], "state": to_vectors(states.mean(0, keepdims=True))})
-
-    learned = dealt.groupBy("shard").applyInArrow(learn_shard, "shard LONG, block LONG, state ARRAY<FLOAT>")
-    means = store(learned.groupBy("block").applyInArrow(average, "block LONG, state ARRAY<FLOAT>"))
-    blocks = means.toArrow()
-    discard(means)
-    averaged = to_matrix(blocks["state"].combine_chunks(), block_length)
-    state.reshape(-1, block_length)[blocks["block"].to_numpy()] = averaged
-    return state
+        numbers = work([(features.of(texts[run]), labels[run]) for run in short_runs(texts)])
+        blocks = {"block": np.arange(_BLOCKS), "numbers": to_vectors(numbers.reshape(-1, block_length))}
+        return pa.table({"shard": pa.repeat(shard["shard"][0], _BLOCKS), **blocks})
+
+    def reduce(blocks: pa.Table) -> pa.Table:
+        numbers = to_matrix(blocks.sort_by("shard")["numbers"].combine_chunks(), block_length)
+        return pa.table({"block": blocks["block"][:1], "numbers": to_vectors(combine(numbers, axis=0, keepdims=True))})
+
+    partial = dealt.groupBy("shard").applyInArrow(work_on, "shard LONG, block LONG, numbers ARRAY<FLOAT>")
+    reduced = store(partial.groupBy("block").applyInArrow(reduce, "block LONG, numbers ARRAY<FLOAT>"))
+    blocks = reduced.toArrow()
+    discard(reduced)
+    combined = to_matrix(blocks["numbers"].combine_chunks(), block_length)
+    result.reshape(-1, block_length)[blocks["block"].to_numpy()] = combined
+    return result

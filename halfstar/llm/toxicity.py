@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, HashedGrams, TextClassifier, fit_classifier, labelled_examples
 
 # One insult makes a long text toxic too, so grams count by presence. Skip-grams see past an inserted word.
-TOXICITY_FEATURES = HashedGrams(grams=((0,), (0, 1), (0, 2)), as_shares=False)
-# A gram gets a weight only once about four more mistakes speak for it than against it.
-TOXICITY_OPTIMISER = Ftrl(alpha=2.0, beta=1.0, l1=3.5, l2=0.0)
+TOXICITY_FEATURES = HashedGrams(grams=((0,), (0, 1), (0, 2)), as_shares=False, bits=19)
+TOXICITY_OPTIMISER = Ftrl(alpha=4.0, beta=1.0, l1=2.5, l2=0.0)
+# Most insults occur in only a few of the examples, so grams are scaled by how strongly they point to the label.
+_CUE_SMOOTHING = 25.0
 
 
 def fit_toxicity_classifier(
@@ -18,4 +19,5 @@ def fit_toxicity_classifier(
     `labelled_examples` says what becomes of missing, repeated and conflicting labels, and
     `TextClassifier.score` what becomes of null and empty texts.
     """
-    return fit_classifier(labelled_examples(docs, labels, "toxic", max_examples), TOXICITY_FEATURES, optimiser)
+    examples = labelled_examples(docs, labels, "toxic", max_examples)
+    return fit_classifier(examples, TOXICITY_FEATURES, optimiser, _CUE_SMOOTHING)
