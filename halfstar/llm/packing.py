@@ -23,6 +23,7 @@ SEQUENCE_COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1
 
 # Repeats of a row travel together in lots of this many, so that a flood of them is spread over the shards.
 _COPIES_PER_LOT = 256
+_LONGEST_FIRST = [("n_tokens", "descending"), ("doc_id", "ascending"), ("start", "ascending"), ("copy", "ascending")]
 _PLACED_PIECES = "doc_id LONG, copy LONG, start LONG, n_tokens LONG, sequence_id LONG, capacity LONG, offset LONG"
 
 
@@ -95,7 +96,7 @@ def pack_sequences(
     )
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("n_tokens", "descending"), *((key, "ascending") for key in ("doc_id", "start", "copy"))])
+        shard = shard.sort_by(_LONGEST_FIRST)
         lot = np.repeat(np.arange(len(shard)), shard["n_copies"])
         pieces = shard.take(lot)
         placed = best_fit(pieces["n_tokens"].to_pylist(), costs)
