@@ -39,7 +39,7 @@ def refresh_model(events: DataFrame, model_dir: str) -> None:
     distinct = events.select("event_id", "user_id", "movie_id", "rating").distinct()
     new, figures = materialize_observing(distinct.join(counted, "event_id", "left_anti"), n=F.count("*"))
     if figures["n"]:
-        with publish(spark, model_dir) as release:
+        with publish(spark, model_dir, replaces=False) as release:
             _absorb(new, new.select("event_id"), history, release, lam)
 
 

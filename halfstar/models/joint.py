@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAM, EffectModel, fit_tallies, pair_tallies
 from halfstar.operators.lookup import Dimension, RepeatedLookup
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import discard, materialize
 
 
 def fit_jointly(rows: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 0.001) -> EffectModel:
@@ -19,7 +19,9 @@ def fit_jointly(rows: DataFrame, lam: float = DEFAULT_LAM, tolerance: float = 0.
     """
     tallies = materialize(pair_tallies(rows))
     with RepeatedLookup(tallies) as lookup:
-        return _alternate(lookup, fit_tallies(tallies, ["movie_id"], lam), tolerance)
+        model = _alternate(lookup, fit_tallies(tallies, ["movie_id"], lam), tolerance)
+    discard(tallies)
+    return model
 
 
 def _alternate(tallies: RepeatedLookup, start: EffectModel, tolerance: float) -> EffectModel:
@@ -29,7 +31,7 @@ def _alternate(tallies: RepeatedLookup, start: EffectModel, tolerance: float) ->
         grouped = tallies.attach(others.select("effect")).groupBy(term)
         return grouped.agg(F.sum("n").alias("n"), effect.alias("effect"))
 
-    movies = start.effects["movie_id"]
+    movies = stored = start.effects["movie_id"]
     while True:
         users = Dimension.store(best_effects("user_id", movies, 0.0), "user_id")
         previous = movies.frame.select("movie_id", F.col("effect").alias("previous"))
@@ -41,6 +43,8 @@ def _alternate(tallies: RepeatedLookup, start: EffectModel, tolerance: float) ->
         )
         if not (improved.totals["change"] or 0.0) > tolerance:
             return replace(start, effects={"movie_id": movies, "user_id": users})
+        discard(stored.frame, users.frame)
+        stored = improved
         # Users absorb any common shift of the movies for free, so at the optimum the movie effects
         # average zero. Going there directly removes the slowest part of the convergence.
         movies = improved.select("n", (F.col("effect") - improved.totals["centre"]).alias("effect"))

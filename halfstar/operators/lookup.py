@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import threading
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
@@ -24,8 +25,8 @@ from halfstar.sources.scratch import materialize_observing
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
-# Bounds the broadcast of salts. Any further key holds under a millionth of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 1_000_000
+# Salts are broadcast up to this measured size even if the session's limit for tables is lower.
+_SALT_BYTES = 64 * 2**20
 # Busy keys are found in a sample that shows a key at the size limit about this often.
 _SAMPLED_ROWS_PER_GROUP = 500
 
@@ -75,12 +76,15 @@ class Dimension:
         keys = tuple(names.get(key, key) for key in self.keys)
         return replace(self, frame=self.frame.withColumnsRenamed(names), keys=keys)
 
+    @property
+    def n_bytes(self) -> int:
+        """About how much memory the table takes."""
+        return self.n_rows * (_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(self.frame.columns)) + self.variable_bytes
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the table is within the session's broadcast limit."""
-        row_bytes = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(self.frame.columns)
-        size = self.n_rows * row_bytes + self.variable_bytes
-        return size <= settings.broadcast_bytes(self.frame.sparkSession)
+        return self.n_bytes <= settings.broadcast_bytes(self.frame.sparkSession)
 
 
 def _variable_bytes(value: str, kind: DataType) -> str:
@@ -124,6 +128,15 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left", like: Dat
     return rows
 
 
+def attach_in_one_pass(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """An inner `attach` for rows that cost too much to be searched for busy keys first.
+
+    If the table is too large to broadcast, adaptive execution splits the busy keys as it meets them.
+    """
+    table = F.broadcast(dimension.frame) if dimension.fits_broadcast else dimension.frame
+    return _join(rows, table, dimension.keys, dimension.has_null_key, "inner")
+
+
 class RepeatedLookup:
     """`attach` for iterative fits, which look the same stored, distinct rows up in a new table each step.
 
@@ -135,6 +148,7 @@ class RepeatedLookup:
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows
         self._layouts: dict[tuple[str, ...], tuple[Dimension, DataFrame]] = {}
+        self._laying_out = threading.Lock()
 
     def __enter__(self) -> RepeatedLookup:
         return self
@@ -148,22 +162,24 @@ class RepeatedLookup:
         if dimension.fits_broadcast:
             return attach(self._rows, dimension, how=how)
         keys = (*dimension.keys, "_salt")
-        if keys not in self._layouts:
-            busy = busy_keys(self._rows, *dimension.keys)
-            salted = with_salt(self._rows, busy, by=F.xxhash64(*self._rows.columns))
-            placed = spread(salted, *keys).sortWithinPartitions(*keys)
-            self._layouts[keys] = busy, placed.persist(StorageLevel.DISK_ONLY)
+        with self._laying_out:
+            if keys not in self._layouts:
+                busy = busy_keys(self._rows, *dimension.keys)
+                salted = with_salt(self._rows, busy, by=F.xxhash64(*self._rows.columns))
+                placed = spread(salted, *keys).sortWithinPartitions(*keys)
+                self._layouts[keys] = busy, placed.persist(StorageLevel.DISK_ONLY)
         busy, placed = self._layouts[keys]
         return _join(placed, with_every_salt(dimension.frame, busy), keys, dimension.has_null_key, how).drop("_salt")
 
 
-def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
+def gather(rows: DataFrame, key: str, busy: Dimension | None = None) -> DataFrame:
     """Bring each key's rows into one partition, or a busy key's into several, ahead of a wide aggregate.
 
     In a large table a partition holds about one row for most keys, so summing dozens of columns first
-    would reduce nothing and send all those columns through the shuffle for every row.
+    would reduce nothing and send all those columns through the shuffle for every row. Pass the key's
+    `busy_keys` if they are known.
     """
-    busy = busy_keys(rows if like is None else like, key)
+    busy = busy or busy_keys(rows, key)
     if busy.n_rows == 0:
         return spread(rows, key)
     return spread(with_salt(rows, busy), key, "_salt").drop("_salt")
@@ -172,20 +188,18 @@ def gather(rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFram
 def busy_keys(rows: DataFrame, *keys: str) -> Dimension:
     """The keys with too many rows for one task, and the number of `_salts` that each needs.
 
-    They are estimated from a sample, and only decide where rows are sent.
+    They are estimated from a sample, and only decide where rows are sent. Should there be too many
+    to broadcast, tasks are given twice the rows until the keys that still need salts are few enough.
     """
     limit = settings.group_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_GROUP / limit)
-    salts = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
-    )
-    busy = Dimension.store(salts.where("_salts > 1"), *keys)
-    if busy.n_rows > _MAX_SALTED_KEYS:
-        busy = Dimension.store(busy.frame.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), *keys)
-    return busy
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys)
+    while True:
+        salts = sampled.agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_salts"))
+        busy = Dimension.store(salts.where("_salts > 1"), *keys)
+        if busy.fits_broadcast or busy.n_bytes <= _SALT_BYTES:
+            return busy
+        limit *= 2
 
 
 def with_salt(rows: DataFrame, busy: Dimension, by: Column | None = None) -> DataFrame:

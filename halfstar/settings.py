@@ -1,6 +1,6 @@
-"""Size limits, read from the session so that a cluster can set them like any Spark option.
+"""Limits, read from the session so that a cluster can set them like any Spark option.
 
-They choose between execution strategies and never decide which rows a job processes.
+They choose how work is divided and how long outputs are kept. No result depends on them.
 """
 
 import threading
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.halfstar.broadcastBytes"
 GROUP_ROWS = "spark.halfstar.groupRows"
+KEPT_RELEASES = "spark.halfstar.keptReleases"
 
 _open_blocks: Counter[tuple[SparkSession, str]] = Counter()
 _open_blocks_lock = threading.Lock()
@@ -27,6 +28,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "250000"))
 
 
+def kept_releases(spark: SparkSession) -> int:
+    """How many versions of an output an application keeps of those that it publishes; 0 for all."""
+    return int(spark.conf.get(KEPT_RELEASES, "0"))
+
+
 @contextmanager
 def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those Spark options that the session does not set itself.

@@ -57,12 +57,9 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.cancelDeleteOnExit(location)
 
 
-def removable_path(spark: SparkSession, parent: str) -> tuple[str, Callable[[], None]]:
-    """A new random path in `parent`, and a function that removes what has been written to it."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-
-    def remove() -> None:
-        file_system, location = _resolve(spark, path)
-        file_system.delete(location, True)
-
-    return path, remove
+def claim(spark: SparkSession, path: str) -> Callable[[], None]:
+    """A function that removes what the caller is about to write at `path`, where nothing may be yet."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    return lambda: file_system.delete(location, True)

@@ -6,22 +6,29 @@ Every run writes its Parquet tables into a new numbered folder and marks it as p
     output_dir/release-000002/_PUBLISHED
 
 Readers take the newest published folder. A rerun therefore replaces all of a job's tables at once,
-a stopped run leaves the previous ones in use, and no existing file is overwritten or deleted.
+a stopped run leaves the previous ones in use, and no existing file is overwritten.
 One job at a time may write to an output folder.
+
+With `spark.halfstar.keptReleases` set, an application removes the older of the releases that it has
+published itself, which bounds the storage of a long stream. Those of earlier runs are never removed.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halfstar import settings
 from halfstar.concurrency import map_concurrently
 from halfstar.sources import files
 from halfstar.sources.scratch import scratch_path
 
 _MARKER = "_PUBLISHED"
+# Per output folder and version of its tables, oldest first: how to remove the releases of this application.
+_own_versions: defaultdict[str, list[list[Callable[[], None]]]] = defaultdict(list)
 
 
 @dataclass(frozen=True)
@@ -85,16 +92,28 @@ def current_release(spark: SparkSession, output_dir: str) -> Release:
 
 
 @contextmanager
-def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Release]:
+def publish(spark: SparkSession, output_dir: str | None, replaces: bool = True) -> Iterator[Release]:
     """Open the next release, which becomes the current one if the block ends without an error.
 
-    Without an `output_dir` the release goes to scratch storage.
+    Without an `output_dir` the release goes to scratch storage. One that only adds to its predecessors,
+    and never `replaces` them, is kept as long as they are.
     """
     output_dir = output_dir or scratch_path(spark)
     earlier = _started(spark, output_dir)
     release = Release(spark, output_dir, earlier[-1].number + 1 if earlier else 1)
+    remove = files.claim(spark, release.path(""))
     yield release
     files.create_marker(spark, release.path(_MARKER))
+    if n_kept := settings.kept_releases(spark):
+        versions = _own_versions[output_dir]
+        if not earlier:
+            versions.clear()
+        if replaces or not versions:
+            versions.append([])
+        versions[-1].append(remove)
+        while len(versions) > n_kept:
+            for remove_expired in versions.pop(0):
+                remove_expired()
 
 
 def publish_once(spark: SparkSession, output_dir: str, write: Callable[[Release], object]) -> Release:

@@ -60,7 +60,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return a scan of the result."""
     spark = frame.sparkSession
-    path, remove = files.removable_path(spark, _current_folder(spark))
+    path = scratch_path(spark)
+    remove = files.claim(spark, path)
     # Dictionaries pay off for text. For ids, hashes and fitted values they only slow the write down.
     texts = {f"{_DICTIONARY}#{name}": True for name, kind in frame.dtypes if kind == "string"}
     frame.write.options(**{_DICTIONARY: False}, **texts).parquet(path)

@@ -3,9 +3,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from halfstar import settings
 from halfstar.sources import files
 from halfstar.sources.releases import current_release, publish, published_releases
-from halfstar.sources.scratch import materialize, materialize_observing, scratch_path, scratch_scope
+from halfstar.sources.scratch import discard, materialize, materialize_observing, scratch_path, scratch_scope
 from tests.support import session_options
 
 
@@ -48,6 +49,24 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert (before.count(), after.count()) == (1, 3)
 
 
+def test_only_stored_tables_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    stored = materialize(given)
+    discard(given, stored)
+    assert given.count() == 3
+    assert not any(files.exists(spark, path) for path in stored.inputFiles())
+
+
+def test_an_option_stays_until_the_last_overlapping_block_ends(spark):
+    first, second = (settings.defaults(spark, {"spark.halfstar.example": "on"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.halfstar.example") == "on"
+    assert spark.conf.get("spark.halfstar.example", None) is None
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
