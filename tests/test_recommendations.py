@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.lookup import Dimension
 from halfstar.operators.top_scores import top_scores
 from halfstar.operators.unseen import first_unseen
-from tests.support import assert_same_rows
+from tests.support import as_if_large, assert_same_rows
 
 PAIR_SCHEMA = "user_id BIGINT, movie_id BIGINT"
 
@@ -22,6 +22,13 @@ def test_users_who_know_the_top_of_the_ranking_get_what_is_left(spark, either_ro
     assert sorted(first_unseen(users, seen, spark.range(100).toDF("movie_id"), ["movie_id"], 10).collect()) == expected
 
 
+def search(spark, users, movies, offsets, seen, k):
+    queries = pa.table({"group": [0] * len(users), "query": range(len(users)), "vector": users.tolist()})
+    items = {"group": [0] * len(movies), "item": range(len(movies)), "offset": offsets, "vector": movies.tolist()}
+    excluded = spark.createDataFrame([(0, *pair) for pair in seen], "group BIGINT, query BIGINT, item BIGINT")
+    return top_scores(*map(spark.createDataFrame, (queries, pa.table(items))), excluded, users.shape[1], k)
+
+
 def test_the_pruned_search_equals_scoring_everything(spark, either_route):
     rng = np.random.default_rng(0)
     users = rng.normal(size=(30, 3))
@@ -34,15 +41,28 @@ def test_the_pruned_search_equals_scoring_everything(spark, either_route):
 
     scores = offsets + (users[:, None] * movies).sum(axis=2)
     expected = [
-        {"user_id": user, "movie_id": movie, "score": scores[user, movie], "position": position}
+        {"group": 0, "query": user, "position": position, "item": movie, "score": scores[user, movie]}
         for user in range(30)
         for position, movie in enumerate(sorted(np.flatnonzero(~seen[user]), key=lambda m: -scores[user, m])[:5], 1)
     ]
-    found = top_scores(
-        spark.createDataFrame(pa.table({"user_id": range(30), "user_vector": users.tolist()})),
-        spark.createDataFrame(pa.table({"movie_id": range(90), "offset": offsets, "movie_vector": movies.tolist()})),
-        spark.createDataFrame(np.argwhere(seen).tolist(), PAIR_SCHEMA),
-        length=3,
-        k=5,
-    )
-    assert_same_rows(found, pa.Table.from_pylist(expected))
+    found = search(spark, users, movies, offsets, np.argwhere(seen).tolist(), k=5)
+    assert_same_rows(found.best, pa.Table.from_pylist(expected))
+
+
+def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark):
+    rng, shares = np.random.default_rng(1), []
+    users = rng.normal(size=(100, 8)) / 3
+    for n_movies in (1_000, 30_000):
+        movies, offsets = rng.normal(size=(n_movies, 8)) * rng.random((n_movies, 1)), rng.normal(size=n_movies) / 2
+        found = search(spark, users, movies, offsets, [], k=10)
+        expected = np.argsort(-(offsets + users @ movies.T))[:, :10]
+        assert [row.item for row in sorted(found.best.collect())] == expected.ravel().tolist()
+        shares.append(found.n_scored / (100 * n_movies))
+    assert shares[1] < shares[0] / 2
+
+
+def test_a_flood_of_equal_items_is_not_searched_through(spark):
+    with as_if_large(spark, group_rows=50):
+        found = search(spark, np.ones((5, 2)), np.ones((2000, 2)), np.zeros(2000), [(0, 1)], k=2)
+    assert [row.item for row in sorted(found.best.collect())] == [0, 2] + [0, 1] * 4
+    assert found.n_scored < 0.1 * 5 * 2000
