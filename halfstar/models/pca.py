@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from halfstar.functions.vectors import elementwise
 from halfstar.operators.linear_algebra import gram_matrix, times_matrix
 from halfstar.operators.lookup import Dimension, RepeatedLookup
-from halfstar.sources.scratch import materialize, materialize_observing
+from halfstar.sources.scratch import discard, materialize, materialize_observing
 
 _SPARE_VECTORS = 7
-_MAX_PASSES = 40
+# A basis of this many blocks is replaced by the best block within it, from which the search goes on.
+_BLOCKS_BEFORE_RESTART = 12
 # Directions whose squared length is below this share of the longest are rounding noise.
 _NEGLIGIBLE = 1e-11
 _ZERO_VARIANCE = 1e-24
@@ -37,29 +38,35 @@ def principal_components(cells: DataFrame, n_components: int = 5, tolerance: flo
 
 def _search(cells: RepeatedLookup, table: DataFrame, n_fresh: int, n_components: int, tolerance: float) -> DataFrame:
     """The table's `vectors` hold the basis found so far, followed by `n_fresh` candidates for extending it."""
-    n_basis = 0
+    block_width, n_basis = n_fresh, 0
     projected = np.zeros((0, 0))
     variances, mixture = np.zeros(0), np.zeros((0, 0))
 
-    for _ in range(_MAX_PASSES):
+    while True:
         gram = gram_matrix(table, "vectors", n_basis + n_fresh)
+        basis, superseded = table.withColumn("vectors", F.slice("vectors", 1, n_basis)), table
         if n_basis:
             projected = np.pad(projected, (0, n_fresh))
             projected[:, -n_fresh:] = gram[:n_basis, n_basis:]
             projected[-n_fresh:, :] = gram[n_basis:, :n_basis]
-            previous = variances
-            variances, mixture = _best_in_basis(projected, gram[:n_basis, :n_basis], n_components)
-            if len(previous) == len(variances) > 0 and np.allclose(previous, variances, tolerance, 0):
+            previous = variances[:n_components]
+            variances, mixture = _best_in_basis(projected, gram[:n_basis, :n_basis], block_width)
+            leading = variances[:n_components]
+            if len(previous) == len(leading) > 0 and np.allclose(previous, leading, tolerance, 0):
                 break
         extension = _orthonormal_extension(gram, n_basis)
         if extension.shape[1] == 0:
             break
-        table = _extend(table, cells, n_basis, extension)
-        n_fresh = extension.shape[1]
-        n_basis += n_fresh
-    else:
-        raise RuntimeError(f"The principal components did not settle in {_MAX_PASSES} passes")
-    return _loadings(table.withColumn("vectors", F.slice("vectors", 1, n_basis)), mixture, variances)
+        if n_basis < _BLOCKS_BEFORE_RESTART * block_width:
+            table = _extend(table, cells, n_basis, extension)
+            n_basis, n_fresh = n_basis + extension.shape[1], extension.shape[1]
+        elif len(variances):
+            table = materialize(basis.select("movie_id", times_matrix("vectors", mixture).alias("vectors")))
+            n_basis, n_fresh, projected, variances = 0, len(variances), np.zeros((0, 0)), np.zeros(0)
+        else:
+            break
+        discard(superseded)
+    return _loadings(basis, mixture[:, :n_components], variances[:n_components])
 
 
 def _best_in_basis(projected: np.ndarray, overlaps: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +106,9 @@ def _extend(table: DataFrame, cells: RepeatedLookup, n_basis: int, extension: np
     )
     vectors = F.concat(F.slice("vectors", 1, n_basis), "block", "candidates")
     joined = table.join(block.frame, "movie_id").join(candidates, "movie_id")
-    return materialize(joined.select("movie_id", vectors.alias("vectors")))
+    extended = materialize(joined.select("movie_id", vectors.alias("vectors")))
+    discard(block.frame, scores.frame)
+    return extended
 
 
 def _loadings(basis: DataFrame, mixture: np.ndarray, variances: np.ndarray) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.lookup import Dimension, RepeatedLookup
+from halfstar.operators.lookup import Dimension, RepeatedLookup, attach
 from halfstar.operators.reshape import each_side, union_all
-from halfstar.sources.scratch import materialize
+from halfstar.sources.scratch import discard, materialize
 from halfstar.sources.tables import PAIR
 
+_MEMBER = ("side", "id")
 _OTHER_SIDE = {"user": "movie", "movie": "user"}
 
 
@@ -16,34 +17,53 @@ def dense_core(ratings: DataFrame, min_partners: int = 10) -> DataFrame:
 
     Returns each member's `side`, `id`, partners in the core `n_core` and partners overall `n_all`.
 
-    Members below the limit are removed until none is left. A pass subtracts only the pairs of the
-    members it removes. Those are soon few enough to broadcast, and the pairs are then only scanned.
+    Members below the limit are removed until none is left. A round of removals writes only the members
+    whose counts have changed. Once such writes add up to half the members, the dead pairs are dropped
+    and the rest counted afresh, so the tables shrink with the core.
     """
+
+    def count_partners(pairs: DataFrame) -> Dimension:
+        counts = pairs.select(each_side()).groupBy(*_MEMBER).agg(F.count("*").alias("n_core"))
+        return Dimension.store(counts, *_MEMBER, n_doomed=F.count_if(F.col("n_core") < min_partners))
+
     pairs = materialize(ratings.select(*PAIR).distinct())
-    counts = pairs.select(each_side()).groupBy("side", "id").count()
-    with RepeatedLookup(pairs) as lookup:
-        return _peel(counts.selectExpr("side", "id", "count AS n_core", "count AS n_all"), lookup, min_partners)
+    members = everyone = count_partners(pairs)
+    while members.totals["n_doomed"]:
+        with RepeatedLookup(pairs) as lookup:
+            changed = _peel(members, lookup, min_partners)
+        doomed = (_ids_of(side, changed, "doomed") for side in _OTHER_SIDE)
+        superseded, pairs = pairs, materialize(attach(pairs, *doomed, how="anti"))
+        discard(superseded, changed.frame)
+        if members is not everyone:
+            discard(members.frame)
+        members = count_partners(pairs)
+    discard(pairs)
+    return members.frame.join(everyone.frame.withColumnRenamed("n_core", "n_all"), list(_MEMBER))
 
 
-def _peel(members: DataFrame, pairs: RepeatedLookup, min_partners: int) -> DataFrame:
-    too_few = F.col("n_core") < min_partners
-    leaves = {side: too_few & (F.col("side") == side) for side in _OTHER_SIDE}
+def _ids_of(side: str, changed: Dimension, condition: str, n_rows: int | None = None) -> Dimension:
+    chosen = changed.subset(F.expr(condition) & (F.col("side") == side), "id", n_rows=n_rows)
+    return chosen.select().renamed(id=f"{side}_id")
 
+
+def _peel(members: Dimension, pairs: RepeatedLookup, min_partners: int) -> Dimension:
+    """The members that lose partners over some rounds, and which of them are `doomed` to leave."""
+    is_doomed, leaving = F.expr(f"n_core - n_lost < {min_partners}"), "doomed AND NOT subtracted"
+    n_leaving = {side: F.count_if(F.expr(leaving) & (F.col("side") == side)) for side in _OTHER_SIDE}
+    affected = members.frame.withColumns({"n_lost": F.lit(0), "subtracted": F.lit(False)}).where(is_doomed)
+    n_written, superseded = 0, ()
     while True:
-        state = Dimension.store(members, "side", "id", **{side: F.count_if(leaves[side]) for side in leaves})
-        if not any(state.totals.values()):
-            return state.frame
-
-        changes = [state.frame.where(~too_few)]
-        for side, n_leaving in state.totals.items():
-            if n_leaving:
-                leaving = state.subset(leaves[side], "id", n_rows=n_leaving).select().renamed(id=f"{side}_id")
-                other = _OTHER_SIDE[side]
-                lost = pairs.attach(leaving, how="inner")
-                changes.append(lost.selectExpr(f"'{other}' AS side", f"{other}_id AS id", "-1L AS n_core"))
-        members = (
-            union_all(changes)
-            .groupBy("side", "id")
-            .agg(F.sum("n_core").alias("n_core"), F.max("n_all").alias("n_all"))
-            .where("n_all IS NOT NULL")
-        )
+        changed = Dimension.store(affected.withColumn("doomed", is_doomed), *_MEMBER, **n_leaving)
+        discard(*superseded)
+        n_written += changed.n_rows
+        if not any(changed.totals.values()) or 2 * n_written > members.n_rows:
+            return changed
+
+        losses = [changed.frame.selectExpr(*_MEMBER, "n_lost", "doomed AS subtracted")]
+        for side, other in _OTHER_SIDE.items():
+            if changed.totals[side]:
+                lost = pairs.attach(_ids_of(side, changed, leaving, changed.totals[side]), how="inner")
+                losses.append(lost.selectExpr(f"'{other}' AS side", f"{other}_id AS id", "1 AS n_lost"))
+        sums = F.expr("sum(n_lost) AS n_lost"), F.expr("count_if(subtracted) > 0 AS subtracted")
+        totals = Dimension.store(union_all(losses).groupBy(*_MEMBER).agg(*sums), *_MEMBER)
+        affected, superseded = attach(members.frame, totals, how="inner"), (changed.frame, totals.frame)
