@@ -1,16 +1,17 @@
 """A stored table that batches are merged into, keeping the newest value of each key."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.operators.lookup import Dimension, attach
 from halfstar.operators.reshape import union_all
 from halfstar.sources import files
 from halfstar.sources.releases import is_published, newest_first, publish
 
 _MAX_CHANGE_SETS = 32
+_PART_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,8 @@ class MergedTable:
     gives the same table whatever the order of the batches and however often one is merged.
 
     A merge costs in proportion to its batch. It publishes `changes`, which readers lay over the last
-    `base`. Once the changes are many, or outgrow the base, they are folded into a new one.
+    `base`. Once the changes are many, or outgrow the base, they are folded into a new one. A large
+    base is divided into folders by a hash of the first key, so that a few keys can be read alone.
     """
 
     spark: SparkSession
@@ -34,38 +36,62 @@ class MergedTable:
 
     def merge(self, batch: DataFrame) -> None:
         """Merge rows into the table. The first batch sets its columns; a later one may leave some out."""
-        if not self.exists():
-            self._publish("base", self._greatest(batch))
-            return
-        base, _ = self._layers()
-        self._publish("changes", union_all([self.spark.read.parquet(base).limit(0), self._greatest(batch)]))
-
-        _, changes = self._layers()
-        change_bytes = sum(files.total_bytes(self.spark, path) for path in changes)
-        if len(changes) >= _MAX_CHANGE_SETS or change_bytes > files.total_bytes(self.spark, base):
+        if self.exists():
+            with publish(self.spark, self.folder, replaces=False) as release:
+                release.write("changes", union_all([self._without_rows(self._layers()[0]), self._greatest(batch)]))
+        else:
+            with publish(self.spark, self.folder) as release:
+                release.write("base", self._greatest(batch))
+
+        base, changes = self._layers()
+        base_bytes, is_divided = self._bytes(base), bool(self._parts(base))
+        outgrown = self._bytes(*changes) > base_bytes or (base_bytes >= _PART_BYTES and not is_divided)
+        if outgrown or len(changes) >= _MAX_CHANGE_SETS:
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new base. Earlier releases are not read after that."""
-        self._publish("base", self.read())
+        base, changes = self._layers()
+        n_parts, rows = 1 << (self._bytes(base, *changes) // _PART_BYTES).bit_length(), self.read()
+        with publish(self.spark, self.folder) as release:
+            if n_parts == 1:
+                release.write("base", rows)
+            else:
+                divided = rows.withColumn("_part", self._part(n_parts)).hint("rebalance", "_part")
+                divided.write.partitionBy("_part").parquet(release.path("base"))
+
+    def read(self, only: Dimension | None = None) -> DataFrame:
+        """The table as of the last completed merge, or `only` the rows with some values of its leading keys."""
+        base_path, change_paths = self._layers()
+        columns = self._without_rows(base_path)
+        paths, parts = [base_path], self._parts(base_path)
+        if only and parts:
+            needed = only.frame.select(self._part(1 << max(parts).bit_length() - 1)).distinct().collect()
+            paths = [f"{base_path}/_part={part}" for (part,) in needed if part in parts]
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as of the last completed merge. `narrow` can drop unwanted keys first.
+        def scan(*paths: str) -> DataFrame:
+            rows = self.spark.read.schema(columns.schema).parquet(*paths).select(*columns.columns)
+            return attach(rows, only, how="inner") if only else rows
 
-        Only the changed keys are aggregated; the rest of the base passes through as it is.
-        """
-        base_path, change_paths = self._layers()
-        stored = self.spark.read.parquet(base_path)
-        base = narrow(stored)
         if not change_paths:
-            return base
-        changes = narrow(self.spark.read.schema(stored.schema).parquet(*change_paths))
-        affected, unaffected = (base.join(changes, list(self.keys), how) for how in ("semi", "anti"))
-        return unaffected.unionByName(self._greatest(affected.unionByName(changes)))
+            return scan(*paths)
+        both = scan(*paths).alias("old").join(self._greatest(scan(*change_paths)).alias("new"), list(self.keys), "full")
+        values = (F.greatest(f"old.{name}", f"new.{name}").alias(name) for name in columns.drop(*self.keys).columns)
+        return both.select(*self.keys, *values)
 
-    def _publish(self, layer: str, rows: DataFrame) -> None:
-        with publish(self.spark, self.folder) as release:
-            release.write(layer, rows)
+    def _part(self, n_parts: int) -> Column:
+        """Parts are numbered from their count, a power of two, which any one number therefore tells."""
+        return n_parts + F.pmod(F.xxhash64(self.keys[0]), F.lit(n_parts))
+
+    def _parts(self, base: str) -> set[int]:
+        return {int(name.partition("=")[2]) for name in files.child_names(self.spark, base) if "=" in name}
+
+    def _without_rows(self, base: str) -> DataFrame:
+        parts = self._parts(base)
+        return self.spark.read.parquet(f"{base}/_part={min(parts)}" if parts else base).limit(0)
+
+    def _bytes(self, *paths: str) -> int:
+        return sum(files.total_bytes(self.spark, path) for path in paths)
 
     def _layers(self) -> tuple[str, list[str]]:
         """The paths of the newest base, and of the changes since."""

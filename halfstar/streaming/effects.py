@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAM, fit_effects, overall_mean, shrunk_effect, shrunk_mean, store_sums
-from halfstar.operators.lookup import Dimension, attach
-from halfstar.sources.releases import current_release
+from halfstar.operators.lookup import Dimension
 from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import PAIR, read_rated
 from halfstar.streaming.feed import delivered_ratings, deployed_model, rating_events
-from halfstar.streaming.sinks import KeyedTable, on_changes, publish_to, run_streams
+from halfstar.streaming.sinks import KeyedTable, on_changes, run_streams
 
 
-def _movie_effects(tallies: DataFrame) -> DataFrame:
-    sums = store_sums(tallies, "movie_id")
+def _movie_tallies(spark: SparkSession, output_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output_dir}/movie_effects", ("movie_id",))
+
+
+def read_movie_effects(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that `stream_movie_effects` keeps: `movie_id`, `n`, `mean_rating` and `effect`."""
+    sums = store_sums(_movie_tallies(spark, output_dir).read(), "movie_id")
     effect = shrunk_effect(overall_mean(sums), DEFAULT_LAM)
     return sums.frame.select("movie_id", "n", F.expr("total / n AS mean_rating"), effect.alias("effect"))
 
@@ -23,14 +27,15 @@ def stream_movie_effects(
 ) -> DataFrame:
     """Keep each movie's rating count, mean and shrunk effect current as new ratings arrive.
 
-    The state holds a count and a sum per movie. Any rating moves the overall mean and with it every
-    effect, so each batch publishes the whole table `movie_effects`, which is returned.
+    Any rating moves the overall mean and with it every effect. So the table stores each movie's count
+    and sum, a batch writes only those that it changed, and `read_movie_effects` derives the effects.
     """
     output_dir = output_dir or scratch_path(spark)
     per_movie = rating_events(spark, data_dir).groupBy("movie_id")
     tallies = per_movie.agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    run_streams(spark, publish_to(tallies, output_dir, "movie_effects", _movie_effects), every=every)
-    return current_release(spark, output_dir).read("movie_effects")
+    writer = on_changes(tallies, output_dir, "movie_effects", _movie_tallies(spark, output_dir).update)
+    run_streams(spark, writer, every=every)
+    return read_movie_effects(spark, output_dir)
 
 
 def user_effects_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -45,7 +50,7 @@ def stream_user_effects(
 
     Only a user's latest rating of a movie stands. That is a maximum per pair, which repeated events
     cannot disturb and which spreads a busy user over many state partitions. Each batch recomputes
-    just the users it touched.
+    just the users it touched, reading only their parts of the standing ratings.
     """
     output_dir = output_dir or scratch_path(spark)
     movies = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir), ["movie_id"]))
@@ -56,8 +61,7 @@ def stream_user_effects(
         changed = materialize(changes.select(*PAIR, "latest.rating"))
         standing.update(changed, batch_id)
         touched = Dimension.store(changed.select("user_id").distinct(), "user_id")
-        ratings = standing.read(lambda rows: attach(rows, touched, how="inner"))
-        per_user = movies.with_residual(ratings).groupBy("user_id")
+        per_user = movies.with_residual(standing.read(only=touched)).groupBy("user_id")
         effects.update(per_user.agg(F.count("*").alias("n_movies"), shrunk_mean("residual").alias("effect")), batch_id)
 
     latest = F.max(F.struct("ts_epoch", "event_id", "rating")).alias("latest")

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.times import WEEK
-from halfstar.models.effects import ALL_TERMS, fit_effects
+from halfstar.models.effects import ALL_TERMS, EffectModel, fit_effects
 from halfstar.operators.enrich import release_years, with_year_and_month
 from halfstar.operators.lookup import Dimension, busy_keys, with_every_salt, with_salt
+from halfstar.operators.reshape import spread, union_all
+from halfstar.operators.upsert import MergedTable
 from halfstar.sources.releases import Release, publish_once
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import PAIR, read_rated, read_table, stream_table
-from halfstar.streaming.feed import deployed_model, rating_events
-from halfstar.streaming.sinks import append_to, read_appended, run_streams
+from halfstar.streaming.feed import delivered_ratings, deployed_model
+from halfstar.streaming.sinks import append_to, on_arrivals, read_appended, run_streams
 
 
 def stream_predictions(
@@ -20,13 +22,18 @@ def stream_predictions(
     """Answer each score request once from a stored four-effect model, appending to the table `answers`.
 
     An unknown user, movie, year or month adds nothing, so every request gets a prediction.
-    `n_unseen` tells how many of the four were unknown.
+    `n_unseen` tells how many of the four were unknown. The release years are stored with the model,
+    so a later edit of the catalog changes no answer.
     """
     output_dir = output_dir or scratch_path(spark)
-    years = release_years(read_table(spark, data_dir, "movies"))
-    model = deployed_model(
-        spark, output_dir, lambda: fit_effects(with_year_and_month(read_rated(spark, data_dir), years), ALL_TERMS)
-    )
+
+    def deploy(release: Release) -> None:
+        years = release_years(read_table(spark, data_dir, "movies"))
+        fit_effects(with_year_and_month(read_rated(spark, data_dir), years), ALL_TERMS).save(release)
+        release.write("release_years", years.frame)
+
+    deployed = publish_once(spark, f"{output_dir}/deployed", deploy)
+    model, years = EffectModel.load(deployed), Dimension.measure(deployed.read("release_years"), "movie_id")
     so_far = with_year_and_month(read_table(spark, data_dir, "score_requests"), years)
     requests = with_year_and_month(stream_table(spark, data_dir, "score_requests"), years, like=so_far)
     answers = model.with_effects(requests, like=so_far).select(
@@ -36,51 +43,60 @@ def stream_predictions(
     return read_appended(spark, output_dir, "answers", answers.schema)
 
 
-def _busy_pairs(spark: SparkSession, data_dir: str, output_dir: str) -> list[Dimension]:
-    """The pairs that flood the feed, and those that flood the requests, when the stream first starts.
-
-    They are stored, because the join's state is kept by salt and a restart must find it again.
-    """
-    sources = ("rating_feed", "score_requests")
-
-    def find(release: Release) -> None:
-        release.write_all({name: busy_keys(read_table(spark, data_dir, name), *PAIR).frame for name in sources})
-
-    release = publish_once(spark, f"{output_dir}/busy_pairs", find)
-    return [Dimension.measure(release.read(name), *PAIR) for name in sources]
-
-
 def _salt_apart(divided: DataFrame, repeated: DataFrame, busy: Dimension, row_id: str) -> list[DataFrame]:
     """Divide one side's busy pairs by `row_id`, and repeat the other side's rows for each share."""
     sides = with_salt(divided, busy, F.hash(row_id)), with_every_salt(repeated, busy)
     return [side.withColumnRenamed("_salt", f"{row_id}_salt") for side in sides]
 
 
+def _matches(asking: DataFrame, rating: DataFrame, busy: list[Dimension]) -> DataFrame:
+    """The requests among `asking` with their events among `rating`.
+
+    The join key includes the week, so a pair that is asked for and rated all the time is compared only
+    with its neighbours in time. `busy` has the pairs with a flood of requests, then those with one of events.
+    """
+    week = F.floor(F.col("ts_epoch") / WEEK)
+    requests = asking.where("is_request").selectExpr("id AS request_id", *PAIR, "ts_epoch")
+    requests = requests.withColumn("week", F.explode(F.array(week, week + 1))).withColumnRenamed("ts_epoch", "asked")
+    events = rating.where("NOT is_request").withColumn("week", week).withColumnRenamed("id", "event_id")
+    requests, events = _salt_apart(requests, events, busy[0], "request_id")
+    events, requests = _salt_apart(events, requests, busy[1], "event_id")
+    keys, wait = [*PAIR, "week", "event_id_salt", "request_id_salt"], F.try_subtract("ts_epoch", "asked")
+    matches = spread(requests, *keys).join(spread(events, *keys), keys).where(wait.between(0, WEEK))
+    return matches.select("request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating")
+
+
 def stream_request_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Match each served prediction with the ratings that its user gives the movie within a week.
 
-    Either side may arrive first, and however late. The join key includes the week, so a pair that is
-    asked for and rated all the time is compared only with its neighbours in time.
-    Matches are appended to the table `outcomes`.
+    Either side may arrive first, and however late or often. Each batch is added to the table `history`
+    and joined with its own pairs' rows there. Busy pairs are measured anew every time, so one that floods
+    long after the start is divided among tasks too. Matches are appended to the table `outcomes`.
     """
     output_dir = output_dir or scratch_path(spark)
     baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
-    week = F.floor(F.col("ts_epoch") / WEEK)
-    requests = (
-        stream_table(spark, data_dir, "score_requests")
-        .where("user_id IS NOT NULL AND ts_epoch IS NOT NULL")
-        .select("request_id", *PAIR, F.col("ts_epoch").alias("asked"), F.explode(F.array(week, week + 1)).alias("week"))
-    )
-    events = rating_events(spark, data_dir).where("ts_epoch IS NOT NULL").withColumn("week", week)
-    wait = F.try_subtract("ts_epoch", "asked")
-    busy_rating, busy_asking = _busy_pairs(spark, data_dir, output_dir)
-    events, requests = _salt_apart(events, requests, busy_rating, "event_id")
-    requests, events = _salt_apart(requests, events, busy_asking, "request_id")
-    matches = requests.join(events, [*PAIR, "week", "event_id_salt", "request_id_salt"]).where(wait.between(0, WEEK))
-    outcomes = baseline.with_effects(matches, like=read_table(spark, data_dir, "rating_feed")).select(
-        "request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating", baseline.prediction().alias("pred")
+    history = MergedTable(spark, f"{output_dir}/history", (*PAIR, "is_request", "id"))
+    outcomes = MergedTable(spark, f"{output_dir}/outcomes", ("request_id", "event_id"))
+
+    def follow_up(batch: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(batch.distinct())
+        history.merge(arrived)
+        known = materialize(history.read(only=Dimension.store(arrived.select(*PAIR).distinct(), *PAIR)))
+        sides = [known.where("is_request"), known.where("NOT is_request")]
+        busy = [busy_keys(side, *PAIR) for side in sides]
+        matches = _matches(arrived, known, busy).union(_matches(known, arrived, busy))
+        scored = baseline.with_effects(matches, like=known)
+        outcomes.merge(scored.select(*matches.columns, baseline.prediction().alias("pred")))
+
+    requests, events = stream_table(spark, data_dir, "score_requests"), delivered_ratings(spark, data_dir)
+    both = union_all(
+        [
+            requests.selectExpr(*PAIR, "true AS is_request", "request_id AS id", "ts_epoch"),
+            events.selectExpr(*PAIR, "false AS is_request", "event_id AS id", "ts_epoch", "rating"),
+        ]
     )
-    run_streams(spark, append_to(outcomes, output_dir, "outcomes"), every=every)
-    return read_appended(spark, output_dir, "outcomes", outcomes.schema)
+    usable = both.where("user_id IS NOT NULL AND ts_epoch IS NOT NULL")
+    run_streams(spark, on_arrivals(usable, output_dir, "outcomes", follow_up), every=every)
+    return outcomes.read()

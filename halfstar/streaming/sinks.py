@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from halfstar import settings
+from halfstar.operators.lookup import Dimension
 from halfstar.operators.upsert import MergedTable
 from halfstar.sources import files
 from halfstar.sources.releases import publish
@@ -69,6 +70,11 @@ def on_changes(aggregates: DataFrame, output_dir: str, name: str, handle: BatchH
     return _writer(aggregates, output_dir, name, "update").foreachBatch(_without_leftovers(handle))
 
 
+def on_arrivals(stream: DataFrame, output_dir: str, name: str, handle: BatchHandler) -> DataStreamWriter:
+    """Call `handle` with the rows of each batch, and with its number. After a crash the last batch comes again."""
+    return _writer(stream, output_dir, name, "append").foreachBatch(_without_leftovers(handle))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that a stream keeps current: each key has the values of the last batch that changed it.
@@ -86,9 +92,9 @@ class KeyedTable:
         latest = F.struct(version, *changes.drop(*self.keys).columns).alias("latest")
         self._stored.merge(changes.select(*self.keys, latest))
 
-    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
-        """The current table. `narrow` can drop unwanted keys before their history is reduced."""
-        return self._stored.read(narrow).select(*self.keys, "latest.*").drop("batch_id")
+    def read(self, only: Dimension | None = None) -> DataFrame:
+        """The current table, or `only` the rows with some values of its leading keys."""
+        return self._stored.read(only).select(*self.keys, "latest.*").drop("batch_id")
 
     @property
     def _stored(self) -> MergedTable:

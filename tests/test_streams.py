@@ -12,10 +12,18 @@ import pytest
 from halfstar import settings, streaming
 from halfstar.sources.releases import current_release
 from halfstar.sources.tables import SCHEMAS
-from halfstar.streaming import sinks
+from halfstar.streaming import serving, sinks
 from tests.awkward import FEED_START
 from tests.statements import STATEMENTS
-from tests.support import add_file, arrow_table, assert_same_rows, run_sql, session_options, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    largest_partition,
+    run_sql,
+    session_options,
+    write_tables,
+)
 
 STREAMED = ("rating_feed", "score_requests", "rating_lines")
 
@@ -62,18 +70,45 @@ def test_shuffled_arrivals_with_a_crash_in_between(spark, awkward_dir, data_dir,
     assert_same_rows(result, run_sql(awkward_dir, STATEMENTS[job]))
 
 
-def test_busy_pairs_keep_their_salts_when_the_limits_change_between_runs(spark, tmp_path):
+def test_a_pair_that_floods_after_the_start_is_divided_among_tasks(spark, tmp_path, monkeypatch):
     job, output_dir = streaming.stream_request_outcomes, str(tmp_path / "out")
     events = [(number, 1, 2, 4.0, 1000 + number, FEED_START) for number in range(40)]
-    requests = [(number, 1, 2, 990 + number) for number in range(30)]
-    data_dir = write_tables(tmp_path, ratings=[(1, 2, 3.0, 0)], rating_feed=events[::2], score_requests=requests[::2])
+    requests = [(number, 1, 2, 900 + number) for number in range(30)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 2, 3.0, 0)], rating_feed=events[:1], score_requests=requests[:1])
+    largest_tasks, match = [], serving._matches
+
+    def measuring(*arguments):
+        largest_tasks.append(largest_partition(match(*arguments)))
+        return match(*arguments)
+
+    monkeypatch.setattr(serving, "_matches", measuring)
     with session_options(spark, {settings.GROUP_ROWS: 5}):
         job(spark, data_dir, output_dir)
-    assert current_release(spark, f"{output_dir}/busy_pairs").read("rating_feed").collect() == [(1, 2, 4)]
-
-    add_file(data_dir, "rating_feed", arrow_table("rating_feed", events[1::2]))
-    add_file(data_dir, "score_requests", arrow_table("score_requests", requests[1::2]))
+        add_file(data_dir, "rating_feed", arrow_table("rating_feed", events))
+        add_file(data_dir, "score_requests", arrow_table("score_requests", requests[1:]))
+        assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, STATEMENTS[job]))
+    assert max(largest_tasks) < 0.6 * 40 * 30
+
+
+def test_a_batch_of_one_event_writes_one_movie(spark, tmp_path):
+    job, output_dir = streaming.stream_movie_effects, str(tmp_path / "out")
+    events = [(number, 1, number, 1.0 + number % 5, 1000, FEED_START) for number in range(500)]
+    data_dir = write_tables(tmp_path, rating_feed=events[1:])
+    job(spark, data_dir, output_dir)
+    add_file(data_dir, "rating_feed", arrow_table("rating_feed", events[:1]))
     assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, STATEMENTS[job]))
+    assert current_release(spark, f"{output_dir}/movie_effects").read("changes").count() == 1
+
+
+def test_a_catalog_edit_changes_no_answer_of_a_deployed_model(spark, tmp_path):
+    job, output_dir = streaming.stream_predictions, str(tmp_path / "out")
+    ratings, movies = [(1, 1, 5.0, 0), (2, 2, 1.0, 0)], [(1, "Good (1990)", ""), (2, "Bad (2000)", "")]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies, score_requests=[(1, 1, 3, 0)])
+    job(spark, data_dir, output_dir)
+    add_file(data_dir, "movies", arrow_table("movies", [(3, "Newly listed (2000)", "")]))
+    add_file(data_dir, "score_requests", arrow_table("score_requests", [(2, 1, 3, 0)]))
+    first, second = job(spark, data_dir, output_dir).collect()
+    assert first.pred == second.pred
 
 
 def test_every_line_ends_up_in_the_ratings_or_in_the_quarantine(spark, awkward_dir, tmp_path):

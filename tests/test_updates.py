@@ -3,17 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar import plans
+from halfstar import plans, settings
 from halfstar.models.effects import EffectModel, fit_effects
 from halfstar.models.incremental import refresh_model, start_model
 from halfstar.operators import upsert
+from halfstar.operators.lookup import Dimension
 from halfstar.operators.upsert import MergedTable
 from halfstar.plans.updates import monthly_batches
 from halfstar.sources import files
 from halfstar.sources.releases import current_release, published_releases
 from halfstar.sources.tables import RATING_COLUMNS, read_rated
 from tests.statements import STATEMENTS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, session_options
 
 
 def versions(spark, *rows):
@@ -56,6 +57,28 @@ def test_a_merge_writes_only_its_batch_until_the_changes_are_many_or_large(spark
     assert written[5:] == [("changes", 20_000), ("base", 20_000)]
 
 
+def test_a_few_keys_of_a_large_table_are_read_from_their_own_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "_PART_BYTES", 4000)
+    table = MergedTable(spark, str(tmp_path), ("key",))
+    table.merge(versions(spark, *((key, 1, str(key)) for key in range(5000))))
+    table.merge(versions(spark, (7, 2, "changed"), (8, 2, "changed")))
+    wanted = table.read(only=Dimension.store(spark.createDataFrame([(7,), (9,)], "key INT"), "key"))
+    assert sorted((row.key, row.latest.value) for row in wanted.collect()) == [(7, "changed"), (9, "9")]
+    assert sum("/base/" in path for path in wanted.inputFiles()) <= 2 < len(table.read().inputFiles()) / 4
+    assert len(values(table)) == 5000
+
+
+def test_retention_removes_only_superseded_releases_of_its_own_application(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), ("key",))
+    table.merge(versions(spark, *((key, 0, "first") for key in range(500))))
+    with session_options(spark, {settings.KEPT_RELEASES: 1}):
+        for version in (1, 2):
+            table.compact()
+            table.merge(versions(spark, (version, version, "changed")))
+    assert [release.number for release in published_releases(spark, str(tmp_path))] == [1, 4, 5]
+    assert values(table)[:4] == [(0, "first"), (1, "changed"), (2, "changed"), (3, "first")]
+
+
 def test_monthly_batches_cut_at_utc_midnight(spark):
     edges = ["2024-12-31 23:59:59.999999Z", "2025-01-01 00:00:00Z", "2025-01-31 23:59:59Z", "2025-03-01 00:00:00Z"]
     events = spark.range(1).select(F.explode(F.lit(edges).cast("array<timestamp>")).alias("received_at"))
