@@ -1,12 +1,13 @@
 """The nine effect models, from the plain average to four tuned effects, compared on one split."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.models.effects import DEFAULT_LAM, EffectModel
-from halfstar.models.sweep import Sweep, sweep
+from halfstar.models.sweep import LAM_GRID, Sweep, sweep
 from halfstar.operators.holdout import Splits
 from halfstar.operators.reshape import small_table, union_all
 
@@ -55,14 +56,16 @@ def training_curves(fitted: Sweep) -> DataFrame:
     return searched.select(shrunk_method(), "lam", F.col("rmse").alias("train_rmse"))
 
 
-def compare_models(splits: Splits) -> Comparison:
+def compare_models(splits: Splits, grid: Sequence[float] = LAM_GRID) -> Comparison:
     """Fit all nine models on train, score them on test, and score the last one on validation.
 
     Steps 1 to 5 add unshrunk effects one by one, step 6 shrinks the movie effect by a fixed lam, and
-    steps 7 to 9 choose lam by training error. A hold-out with a group that a model has not seen
-    gives that model a null `rmse`, instead of an error over fewer rows than its rivals had.
+    steps 7 to 9 choose lam from the `grid`, which starts at 0, by training error.
+
+    A hold-out with a group that a model has not seen gives that model a null `rmse`, instead of an
+    error over fewer rows than its rivals had.
     """
-    fitted = sweep(splits.train, test=splits.test, validation=splits.validation)
+    fitted = sweep(splits.train, grid, test=splits.test, validation=splits.validation)
     lams = {1: DEFAULT_LAM, **fitted.lams_by_training_error()}
     steps = [
         *((method, "test", n_effects, 0.0) for n_effects, method in UNSHRUNK_METHODS.items()),

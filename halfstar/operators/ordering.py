@@ -61,13 +61,15 @@ def flag_best(grid: DataFrame, error: str, *choices: str) -> DataFrame:
     return grid.withColumn("is_best", is_best)
 
 
-def exact_quantiles(rows: DataFrame, column: str, fractions: Sequence[Fraction]) -> list[float]:
-    """Linearly interpolated quantiles of a column without nulls; none for an empty table.
+def exact_quantiles(
+    rows: DataFrame, column: str, fractions: Sequence[Fraction], weight: Column | int = 1
+) -> list[float]:
+    """Linearly interpolated quantiles of a column without nulls, each row counting `weight` times; none if empty.
 
     They are read off the count of each distinct value. A rating scale has few values, whose counts
     are collected. If there are many, the counts are accumulated on the cluster instead.
     """
-    counts = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(F.col(column).alias("value")).agg(F.sum(F.lit(weight)).alias("n"))
     limit = min(_MAX_COLLECTED_VALUES, settings.group_rows(rows.sparkSession))
     first = counts.orderBy("value").limit(limit + 1).collect()
     if not first:

@@ -8,7 +8,7 @@ from halfstar.functions.stars import is_rated
 from halfstar.functions.titles import release_year
 from halfstar.operators.enrich import enrich, with_time_columns
 from halfstar.operators.fanout import fan_out
-from halfstar.operators.holdout import Splits, three_way_split
+from halfstar.operators.holdout import Shares, Splits, three_way_split
 from halfstar.operators.reshape import union_all
 from halfstar.plans.splits import write_splits
 from halfstar.sources.releases import Release, publish
@@ -76,7 +76,7 @@ def enrich_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
         return release.write("enriched_ratings", enrich(ratings, movies))
 
 
-def split_archive(data_dir: str, release: Release) -> Splits:
+def split_archive(data_dir: str, release: Release, seed: int = 1, shares: Shares = Shares()) -> Splits:
     """Load both text inputs into `release`, and add the enriched three-way split of the usable ratings.
 
     A raw catalog can list an id several times. Its ratings then appear once per listing.
@@ -85,7 +85,7 @@ def split_archive(data_dir: str, release: Release) -> Splits:
     ratings, movies = release.read("ratings").where(is_rated()), release.read("movies").where("movie_id IS NOT NULL")
     listings = movies.withColumns({"released": release_year(), "listing": F.monotonically_increasing_id()})
     titled = fan_out(ratings, listings, "movie_id", how="left")
-    splits = three_way_split(titled.drop("listing"))
+    splits = three_way_split(titled.drop("listing"), seed=seed, shares=shares)
     return write_splits(Splits(*map(with_time_columns, splits)), release)
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_concurrently
-from halfstar.functions.stars import finite_rating
 from halfstar.operators.holdout import (
     TEST_SHARE,
     Splits,
@@ -18,14 +17,11 @@ from halfstar.operators.reshape import each_side, one_row_each, small_table
 from halfstar.operators.sampling import stratified_draw
 from halfstar.plans.inputs import train_and_probe
 from halfstar.sources.releases import Release, publish
-from halfstar.sources.tables import RATING_COLUMNS, read_rated_evenly
+from halfstar.sources.tables import RATING_COLUMNS, read_rated
 
 
-def write_split_sizes(splits: Splits, release: Release) -> None:
+def write_split_sizes(sizes: DataFrame, release: Release) -> None:
     """Write `split_sizes`, and fail if any split has a row that no model could be fitted or judged on."""
-    sizes = splits.labelled().groupBy("split").agg(
-        F.count("*").alias("n_rows"), F.count_if(finite_rating().isNull()).alias("n_missing_rating")
-    )
     faulty = release.write("split_sizes", sizes).where("n_missing_rating > 0").collect()
     if faulty:
         raise ValueError(f"Ratings are missing in: {', '.join(row.split for row in faulty)}")
@@ -34,13 +30,15 @@ def write_split_sizes(splits: Splits, release: Release) -> None:
 def write_splits(splits: Splits, release: Release) -> Splits:
     """Write the three splits, check the written tables, and return scans of them."""
     written = Splits(**release.write_all(splits._asdict()))
-    run_concurrently(release.spark, lambda: write_split_sizes(written, release), lambda: require_no_cold_rows(*written))
+    run_concurrently(
+        release.spark, lambda: write_split_sizes(written.sizes(), release), lambda: require_no_cold_rows(*written)
+    )
     return written
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag a repeatable hold-out of exactly a fifth of each rating stratum."""
-    flagged = stratified_draw(read_rated_evenly(spark, data_dir), TEST_SHARE, "test:1")
+    flagged = stratified_draw(read_rated(spark, data_dir), TEST_SHARE, "test:1")
     return flagged.withColumnRenamed("drawn", "held_out")
 
 
@@ -52,7 +50,7 @@ def validation_split(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     development, validation = (
         rows.select(*RATING_COLUMNS, F.col("cold_reason").isNotNull().alias("moved"))
-        for rows in split_off_validation(read_rated_evenly(spark, data_dir))
+        for rows in split_off_validation(read_rated(spark, data_dir))
     )
     with publish(spark, output_dir) as release:
         written = release.write_all({"development": development, "validation": validation})
@@ -75,7 +73,7 @@ def cold_start_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the three-way split under repair by copying, which leaks rows, and by moving."""
-    copied = three_way_split(read_rated_evenly(spark, data_dir), "copy")
+    copied = three_way_split(read_rated(spark, data_dir), "copy")
     # Moving gives the same rows as copying, less the cold rows that copying leaves in the hold-outs.
     members = {"copy": "true", "move": "NOT leaked OR split = 'train'"}
     tallies = one_row_each(

@@ -1,5 +1,9 @@
 """The study from end to end: explore the development set, compare the models, validate the last."""
 
+import functools
+from collections.abc import Callable, Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +11,9 @@ from halfstar.concurrency import run_concurrently
 from halfstar.functions.errors import RMSE_GOAL, least_error, rmse
 from halfstar.models.effects import ALL_TERMS, fit_effects
 from halfstar.models.leaderboard import compare_models
-from halfstar.models.sweep import sweep
+from halfstar.models.sweep import LAM_GRID, sweep
 from halfstar.operators.enrich import enrich
-from halfstar.operators.holdout import Repair, Splits, draw_splits, split_off_validation, three_way_split
+from halfstar.operators.holdout import Shares, Splits, draw_splits, split_off_validation, three_way_split
 from halfstar.operators.profile import section_counts, section_headline
 from halfstar.operators.reshape import union_all
 from halfstar.plans.ingest import split_archive
@@ -17,9 +21,10 @@ from halfstar.plans.inputs import with_all_terms
 from halfstar.plans.splits import write_split_sizes
 from halfstar.sources.releases import Release, publish
 from halfstar.sources.scratch import materialize_observing
-from halfstar.sources.tables import RATING_COLUMNS, read_rated_evenly, read_table
+from halfstar.sources.tables import RATING_COLUMNS, read_rated, read_table
 
 _SECTIONS = ("movie_id", "user_id", "rating", "released", "month")
+_SELECTION_SCHEMA = "n_effects INT, lam DOUBLE, test_rmse DOUBLE, validation_rmse DOUBLE, goal_met BOOLEAN"
 
 
 def _write_exploration(development: DataFrame, titles: DataFrame, release: Release) -> DataFrame:
@@ -41,9 +46,13 @@ def _write_exploration(development: DataFrame, titles: DataFrame, release: Relea
     return union_all([counts, total])
 
 
-def _write_comparison(splits: Splits, release: Release) -> DataFrame:
+def _lam_grid(max_lam: float, lam_step: float) -> list[float]:
+    return [step * lam_step for step in range(Fraction(str(max_lam)) // Fraction(str(lam_step)) + 1)]
+
+
+def _write_comparison(splits: Splits, grid: Sequence[float], release: Release) -> DataFrame:
     """Write the `leaderboard`, the `tuning_curves` and the last `model`; return the leaderboard."""
-    comparison = compare_models(splits)
+    comparison = compare_models(splits, grid)
     leaderboard, *_ = run_concurrently(
         release.spark,
         lambda: release.write("leaderboard", comparison.leaderboard),
@@ -53,12 +62,14 @@ def _write_comparison(splits: Splits, release: Release) -> DataFrame:
     return leaderboard.orderBy("step")
 
 
-def _publish_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None, repair: Repair) -> DataFrame:
-    splits = three_way_split(read_rated_evenly(spark, data_dir), repair)
-    splits = Splits(*with_all_terms(spark, data_dir, *splits.stored()))
+def _publish_leaderboard(
+    spark: SparkSession, data_dir: str, output_dir: str | None, draw: Callable[[], Splits], grid: Sequence[float]
+) -> DataFrame:
+    splits, sizes = Splits.store(spark, draw)
+    splits = Splits(*with_all_terms(spark, data_dir, *splits))
     with publish(spark, output_dir) as release:
         _, leaderboard = run_concurrently(
-            spark, lambda: write_split_sizes(splits, release), lambda: _write_comparison(splits, release)
+            spark, lambda: write_split_sizes(sizes, release), lambda: _write_comparison(splits, grid, release)
         )
     return leaderboard
 
@@ -70,19 +81,31 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     Publishes each section, largest count first, and the headline figures under `exploration/`.
     """
     movies = read_table(spark, data_dir, "movies")
-    development, _ = split_off_validation(read_rated_evenly(spark, data_dir))
+    development, _ = split_off_validation(read_rated(spark, data_dir))
     enriched = enrich(development.select(*RATING_COLUMNS), movies)
     with publish(spark, output_dir) as release:
         return _write_exploration(enriched, movies.select("movie_id", "title"), release)
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    validation_share: float = 0.1,
+    test_share: float = 0.2,
+    max_lam: float = 10.0,
+    lam_step: float = 0.25,
+) -> DataFrame:
     """Split the ratings three ways, fit and tune the nine models, and list their errors.
 
     Steps 1 to 9 are scored on test, and step 10 is the ninth model on validation. Publishes
     `split_sizes`, `tuning_curves`, the `leaderboard` and the ninth `model`, fitted on train only.
+    The test share is of the rows that validation leaves, and lam is searched from 0 to `max_lam`.
     """
-    return _publish_leaderboard(spark, data_dir, output_dir, "copy")
+    shares = Shares.of(validation_share, test_share)
+    draw = functools.partial(three_way_split, read_rated(spark, data_dir), "copy", seed, shares)
+    return _publish_leaderboard(spark, data_dir, output_dir, draw, _lam_grid(max_lam, lam_step))
 
 
 def leak_free_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,21 +113,33 @@ def leak_free_leaderboard(spark: SparkSession, data_dir: str, output_dir: str |
 
     Copied rows are predicted by a model that has seen them, which flatters the unshrunk models most.
     """
-    return _publish_leaderboard(spark, data_dir, output_dir, "move")
-
-
-def archive_to_final_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    draw = functools.partial(three_way_split, read_rated(spark, data_dir), "move")
+    return _publish_leaderboard(spark, data_dir, output_dir, draw, LAM_GRID)
+
+
+def archive_to_final_score(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    validation_share: float = 0.1,
+    test_share: float = 0.2,
+    max_lam: float = 10.0,
+    lam_step: float = 0.25,
+) -> DataFrame:
     """Run the whole study from the raw text files, and judge the final model against the goal.
 
     One release holds everything that `archive_to_splits`, `exploration_report` and
-    `model_leaderboard` publish, and the `final_score` that is returned.
+    `model_leaderboard` publish, and the `final_score` that is returned. The options are the latter's.
     """
     with publish(spark, output_dir) as release:
-        splits = split_archive(data_dir, release)
+        splits = split_archive(data_dir, release, seed, Shares.of(validation_share, test_share))
         development = splits.train.where("NOT leaked").unionByName(splits.test).drop("leaked")
         titles = release.read("movies").groupBy("movie_id").agg(F.min("title").alias("title"))
         _, leaderboard = run_concurrently(
-            spark, lambda: _write_exploration(development, titles, release), lambda: _write_comparison(splits, release)
+            spark,
+            lambda: _write_exploration(development, titles, release),
+            lambda: _write_comparison(splits, _lam_grid(max_lam, lam_step), release),
         )
         score = leaderboard.selectExpr(
             "max(if(step = 9, lam, NULL)) AS lam",
@@ -118,15 +153,16 @@ def select_and_refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame
     """Pick the effects and shrinkage on test, refit on train plus test, and judge once on validation.
 
     No row is moved or copied between the splits, so both errors are those of truly new ratings.
+    With too few ratings to fit a model and test it, the result has no row.
     """
-    splits = draw_splits(read_rated_evenly(spark, data_dir))
-    train, test, validation = with_all_terms(spark, data_dir, *splits.stored())
+    splits, _ = Splits.store(spark, lambda: draw_splits(read_rated(spark, data_dir)))
+    train, test, validation = with_all_terms(spark, data_dir, *splits)
     fitted = sweep(train, test=test)
     movie_only = fitted.simple_errors("test", fitted.grid).where("n_effects = 1")
     candidates = union_all([movie_only, fitted.errors.where("part = 'test' AND NOT searching")])
     best = candidates.agg(least_error("rmse", "n_effects", "lam")).first()[0]
     if best is None:
-        raise ValueError("There are too few ratings to fit a model and test it")
+        return spark.createDataFrame([], _SELECTION_SCHEMA)
 
     model = fit_effects(train.unionByName(test), ALL_TERMS[: best.n_effects], best.lam)
     validation_rmse = rmse(model.prediction())

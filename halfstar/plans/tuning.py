@@ -18,13 +18,13 @@ from halfstar.operators.enrich import release_years, with_catalog, with_year_and
 from halfstar.operators.ordering import flag_best
 from halfstar.operators.reshape import grid_table, union_all
 from halfstar.plans.inputs import train_and_probe, with_all_terms
-from halfstar.sources.tables import read_rated_evenly, read_table
+from halfstar.sources.tables import read_rated, read_table
 
 _TUNED_DEPTHS = [2, 3, 4]
 
 
 def _sweep_with_probe(spark: SparkSession, data_dir: str) -> Sweep:
-    train, probe = with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir, evenly=True))
+    train, probe = with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir))
     return sweep(train, probe=probe)
 
 
@@ -59,7 +59,7 @@ def tuned_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lambda_cross_validation(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Choose the movie and user model's shrinkage by cross-validation, without touching the hold-out."""
-    errors = cross_validate(read_rated_evenly(spark, data_dir), n_folds, LAM_GRID)
+    errors = cross_validate(read_rated(spark, data_dir), n_folds, LAM_GRID)
     curve = errors.groupBy("lam").agg(
         F.expr("sqrt(sum(squared_error) / sum(n)) AS cv_rmse"),
         F.expr("sqrt(min(squared_error / n)) AS min_fold_rmse"),
@@ -77,7 +77,7 @@ def separate_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effect_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find out how much the order in which the four effects are fitted changes the error."""
-    return order_errors(*with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir, evenly=True)))
+    return order_errors(*with_all_terms(spark, data_dir, *train_and_probe(spark, data_dir)))
 
 
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:

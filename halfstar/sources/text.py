@@ -27,18 +27,20 @@ _RATING_FIELDS = (
     ("rating", "double", rf"-?[0-9]+(?:\.[0-9]+)?|{_MISSING}"),
     ("ts_epoch", "bigint", f"[0-9]{{1,10}}|{_MISSING}"),
 )
+_ARCHIVE_NAMES = {"rating_lines": "ratings.dat", "movie_lines": "movies.dat"}
 
 
 def locate_text(spark: SparkSession, data_dir: str, name: str, unpack_dir: str | None = None) -> str:
     """The path of the text input `name`.
 
-    That is `NAME.txt`, a file or a folder of files, if the data folder has it. Otherwise the text
-    was archived as the table `NAME.parquet`, one row per line, and is unpacked: to scratch storage,
-    or once only to `unpack_dir`, so that a restarted stream finds the same files.
+    That is `NAME.txt` or the file's usual name in a rating archive, each a file or a folder of files.
+    If the data folder has neither, the text was archived as the table `NAME.parquet`, one row per line,
+    and is unpacked: to scratch storage, or once only to `unpack_dir`, so that a restarted stream finds
+    the same files.
     """
-    path = f"{data_dir}/{name}.txt"
-    if files.exists(spark, path):
-        return path
+    for path in (f"{data_dir}/{name}.txt", f"{data_dir}/{_ARCHIVE_NAMES[name]}"):
+        if files.exists(spark, path):
+            return path
 
     def unpack(release: Release) -> None:
         read_table(spark, data_dir, name).select("line").write.text(release.path(name))
