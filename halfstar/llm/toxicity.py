@@ -6,7 +6,7 @@ from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, HashedGrams, TextClassifier, f
 
 # One insult makes a long text toxic too, so grams count by presence. Skip-grams see past an inserted word.
 TOXICITY_FEATURES = HashedGrams(grams=((0,), (0, 1), (0, 2)), as_shares=False, bits=19)
-TOXICITY_OPTIMISER = Ftrl(alpha=4.0, beta=1.0, l1=2.5, l2=0.0)
+TOXICITY_OPTIMISER = Ftrl(alpha=1.0, beta=0.02, l1=0.8, l2=0.0)
 # Most insults occur in only a few of the examples, so grams are scaled by how strongly they point to the label.
 _CUE_SMOOTHING = 25.0
 
