@@ -2,10 +2,11 @@
 
 Such a tokenizer first splits a text into pre-tokens and never merges across them. Whatever the
 context, it splits where a blank or line feed follows a printable ASCII character. The *segments*
-between those places can thus be counted alone, and each distinct one only once.
+between those places can thus be counted alone.
 """
 
 import base64
+import itertools
 import os
 from pathlib import Path
 from typing import NamedTuple
@@ -24,8 +25,8 @@ from halfstar.llm.batches import map_texts
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-_REMEMBERED_SEGMENTS = 400_000
-_LONGEST_REMEMBERED = 32
+# tiktoken's splitter overflows its stack on a million blanks, so texts that could hold as many are split for it.
+_LONGEST_UNSPLIT = 500_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -47,13 +48,14 @@ class Segments(NamedTuple):
 
 
 class TokenCounter:
-    """Counts tokens, remembering a bounded number of short segments. Special tokens are ordinary text."""
+    """Counts tokens. The names of special tokens are ordinary text."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
-        # tiktoken's own splitter overflows its stack on a million blanks, so it gets one pre-token at a time.
-        self._encoding = tiktoken.Encoding("pre_token", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._pre_token = regex.compile(PRE_TOKEN)
-        self._known: dict[str, int] = {}
+        self._of_text, self._of_pre_token = (
+            tiktoken.Encoding("counter", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            for pattern in (PRE_TOKEN, "(?s).+")
+        )
+        self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int64)
 
     def segments(self, texts: pa.Array) -> Segments:
         """Cut non-null texts into segments and measure them."""
@@ -66,23 +68,19 @@ class TokenCounter:
         cuts = np.flatnonzero(is_cut)
 
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
-        n_tokens = [self._known.get(segment) or self._encode(segment) for segment in coded.dictionary.to_pylist()]
-        sizes = np.column_stack([utf8_length(coded.dictionary), np.array(n_tokens, np.int64)])
-        return Segments(np.searchsorted(cuts, edges), sizes.take(coded.indices, axis=0))
+        tokens = np.concatenate([self._encode(text) for text in texts.to_pylist()])
+        tokens_before = np.searchsorted(np.cumsum(self._token_bytes[tokens]), cuts, "right")
+        return Segments(np.searchsorted(cuts, edges), np.column_stack([utf8_length(pieces), np.diff(tokens_before)]))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        bounds, sizes = self.segments(texts)
-        return np.diff(np.append(0, np.cumsum(sizes[:, 1]))[bounds])
-
-    def _encode(self, segment: str) -> int:
-        n_tokens = sum(map(len, map(self._encoding.encode_ordinary, self._pre_token.findall(segment))))
-        if len(self._known) >= _REMEMBERED_SEGMENTS:
-            self._known.clear()
-        if len(segment) <= _LONGEST_REMEMBERED:
-            self._known[segment] = n_tokens
-        return n_tokens
+        return np.array([len(self._encode(text)) for text in texts.to_pylist()])
+
+    def _encode(self, text: str) -> np.ndarray:
+        if len(text) <= _LONGEST_UNSPLIT:
+            return self._of_text.encode_to_numpy(text, disallowed_special=())
+        encoded = (self._of_pre_token.encode_ordinary(match[0]) for match in regex.finditer(PRE_TOKEN, text))
+        return np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
 
 
 def token_count(text: Column | str, vocabulary: Broadcast) -> Column:
