@@ -63,6 +63,7 @@ from halfstar.plans.recommend import (
     recommendation_quality,
     top_unseen_movies,
 )
+from halfstar.plans.retraining import retrain_and_promote_model
 from halfstar.plans.sketches import approx_distinct_counts, approx_error_quantiles, approx_most_rated
 from halfstar.plans.splits import (
     cold_start_copy,
@@ -145,6 +146,7 @@ __all__ = [
     "ratings_by_release_year",
     "ratings_preview",
     "recommendation_quality",
+    "retrain_and_promote_model",
     "rmse_bootstrap_interval",
     "select_and_refit_best_model",
     "separate_lambda_grid",

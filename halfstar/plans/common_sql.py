@@ -13,11 +13,11 @@ GENRES = "list_distinct([trim(g, ' ') FOR g IN string_split(genres, '|') IF trim
 LAMS = "(SELECT (range / 4)::DOUBLE AS lam FROM range(41))"
 
 
-def described(name: str, table: str, condition: str = "isfinite(rating)") -> str:
+def described(name: str, table: str, condition: str = "isfinite(rating)", catalog: str = "movies") -> str:
     """`name`: the rows of `table` that meet `condition`, with their catalog entry, year and month."""
     return f"""{name} AS (
     SELECT t.*, title, genres, {RELEASED} AS released, monthname({RATED_AT}) AS month
-    FROM {table} t LEFT JOIN movies USING (movie_id) WHERE {condition})"""
+    FROM {table} t LEFT JOIN {catalog} USING (movie_id) WHERE {condition})"""
 
 
 def effects(
