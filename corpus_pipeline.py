@@ -11,6 +11,7 @@ from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.documents import read
 from halfstar.llm.language import fit_language_model, keep_identified
 from halfstar.llm.line_dedup import drop_repeated_lines
+from halfstar.llm.line_minhash_native import NativeLineMinHash
 from halfstar.llm.near_dedup import drop_near_duplicates
 from halfstar.llm.packing import pack_sequences
 from halfstar.llm.staging import store
@@ -28,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of equal or similar lines, and recount `n_chars`. Documents left blank go."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return drop_repeated_lines(docs, NativeLineMinHash()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.types import DataType
 Kernel = Callable[[pa.Array], pa.Array | np.ndarray | Sequence]
 
 _RUN_BYTES = 2**19
+_KEPT_BYTES = 30 * 2**20
 
 
 def readable(text: Column | str) -> Column:
@@ -35,6 +36,8 @@ def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type
 
     @F.arrow_udf(spark_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Once it has freed a block this large, glibc reuses the memory of a run instead of faulting it in anew.
+        np.empty(_KEPT_BYTES, np.uint8)
         kernel = make_kernel()
         for texts in batches:
             results = [pa.array(kernel(texts[run]), arrow_type) for run in short_runs(texts)]

@@ -1,92 +1,19 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on the executors.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines are compared by their sets of character shingles. The signature is a one-permutation MinHash (Li,
-Owen and Zhang, 2012): each shingle is hashed once, into one of the signature's slots, and each slot keeps
-its least hash. A short line is hashed in further passes of lower priority until its slots are filled
-(Dahlgaard, Knudsen and Thorup, 2017).
+Lines are compared by their sets of character shingles. MinHash bands name the candidates, their exact
+Jaccard index links them, and one line of each component stays. With `NativeLineMinHash` as the method,
+no Python runs on the executors.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar import settings
 from halfstar.llm.documents import boxed, document_key, text_key
-from halfstar.llm.linking import Similarity, similar_components
-from halfstar.llm.staging import Sieve, store
+from halfstar.llm.line_minhash import LineMinHash
+from halfstar.llm.linking import similar_components
+from halfstar.llm.staging import Sieve, computed_once, store
 from halfstar.sources.scratch import discard
 
-_CHARACTER_BYTES = 4
-_SLOT_BITS = 2
-_PASS_BITS = 10
-_HASHES_PER_SLOT = 3
-# Lets the bands of all of a task's lines fit the generated first-level hash map of the aggregate.
-_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
-
-
-@dataclass(frozen=True)
-class LineMinHash:
-    """Lines are linked if their sets of `shingle_chars`-character shingles have a Jaccard index of `threshold`.
-
-    A shorter line is one shingle. With ten bands of four slots, a pair at 0.8 shares a band with
-    probability 0.995, and one at 0.9 with 0.99998.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    n_bands: int = 10
-
-    def _starts(self, wide: Column) -> Column:
-        last = F.length(wide) - self.shingle_chars * _CHARACTER_BYTES + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
-
-    def _shingle(self, wide: Column, start: Column) -> Column:
-        return F.substring(wide, start, self.shingle_chars * _CHARACTER_BYTES)
-
-    def shingles(self, line: str) -> Column:
-        """The array of a line's distinct shingle hashes."""
-
-        def hashes(wide: Column) -> Column:
-            return F.transform(self._starts(wide), lambda start: F.xxhash64(self._shingle(wide, start)))
-
-        return F.array_distinct(_computed_once(_fixed_width(line), hashes))
-
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """`id` and `bucket` for each band of the distinct `lines` (`id`, `text`).
-
-        A hash's top bits name its slot within the band, and the next ones hold its pass. Flipping top bits
-        brings each slot to the front in turn, so plain minima read the slots off, and an empty slot
-        borrows from another. Lines arrive partitioned by id, so their shingles are never shuffled.
-        """
-        wide, n_slots = F.col("wide"), 2**_SLOT_BITS
-        n_shingles = F.greatest(F.length(wide) / _CHARACTER_BYTES - self.shingle_chars + 1, F.lit(1))
-        n_passes = F.ceil(_HASHES_PER_SLOT * n_slots * self.n_bands / n_shingles)
-        hashed = (
-            lines.select("id", _fixed_width("text").alias("wide"))
-            .withColumn("pass", F.explode(F.sequence(F.lit(0), F.least(n_passes, F.lit(2**_PASS_BITS)) - 1)))
-            .withColumn("start", F.explode(self._starts(wide)))
-            .select("id", "pass", F.xxhash64("pass", self._shingle(wide, F.col("start"))).alias("hash"))
-        )
-        pass_shift = 64 - _SLOT_BITS - _PASS_BITS
-        rank = F.col("hash").bitwiseAND(~(2**_PASS_BITS - 1 << pass_shift)).bitwiseOR(F.shiftleft("pass", pass_shift))
-        band = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self.n_bands, 16)
-        flips = (slot << 64 - _SLOT_BITS for slot in range(-n_slots // 2, n_slots // 2))
-        bucket = F.xxhash64(*(F.min(F.col("rank").bitwiseXOR(flip)) for flip in flips)).alias("bucket")
-        ranked = hashed.select("id", band.alias("band"), rank.alias("rank"))
-        return ranked.groupBy("id", "band").agg(bucket).drop("band")
-
-
-def _fixed_width(line: str) -> Column:
-    """The line as UTF-32, in which a substring costs the same wherever it starts."""
-    return F.encode(line, "UTF-32")
-
-
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, without Spark computing or copying `value` again for each element that `use` visits."""
-    return F.transform(F.array(value), use)[0]
-
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The non-blank lines: `id`, `text`, and the `place` (`document`, `line_no`) where each stands."""
@@ -99,9 +26,8 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     """For each `document` that loses lines, their numbers `removed`."""
     lines = _occurrences(docs).select("id", "text")
-    with settings.defaults(docs.sparkSession, _LARGE_FAST_MAP):
-        buckets = store(method.buckets(lines.dropDuplicates(["id"])))
-    components = similar_components(buckets, lines, Similarity(method.shingles, method.threshold))
+    buckets = method.buckets(lines)
+    components = similar_components(buckets, lines, method.similarity)
     discard(buckets)
 
     places = store(_occurrences(docs).select("id", "place"))
@@ -123,7 +49,7 @@ def _without_repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(_computed_once(F.split("row.text", "\n"), kept))
+    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(computed_once(F.split("row.text", "\n"), kept))
     removed = F.coalesce(F.sort_array("removed"), F.array())
     rows = boxed(docs).join(_repeats(docs, method), "document", "left")
     return rows.select("row", text.alias("text"), removed.alias("removed"))

@@ -1,0 +1,74 @@
+"""`LineMinHash` from built-in functions alone, for executors without Python. It takes about 40% more CPU time.
+
+A short line is hashed in further passes of lower priority until its slots are filled (Dahlgaard, Knudsen
+and Thorup, 2017).
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from halfstar import settings
+from halfstar.llm.line_minhash import SLOT_BITS, LineMinHash
+from halfstar.llm.linking import Similarity
+from halfstar.llm.staging import computed_once, store
+
+_CHARACTER_BYTES = 4
+_PASS_BITS = 10
+_HASHES_PER_SLOT = 3
+# Lets the bands of all of a task's lines fit the generated first-level hash map of the aggregate.
+_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+
+
+class NativeLineMinHash(LineMinHash):
+    """The same shingles, bands and threshold, computed in the JVM."""
+
+    @property
+    def similarity(self) -> Similarity:
+        """The exact test of two lines."""
+        return Similarity(self.shingles, self.threshold)
+
+    def _starts(self, wide: Column) -> Column:
+        last = F.length(wide) - self.shingle_chars * _CHARACTER_BYTES + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
+
+    def _shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _CHARACTER_BYTES)
+
+    def shingles(self, line: str) -> Column:
+        """The array of a line's distinct shingle hashes."""
+
+        def hashes(wide: Column) -> Column:
+            return F.transform(self._starts(wide), lambda start: F.xxhash64(self._shingle(wide, start)))
+
+        return F.array_distinct(computed_once(_fixed_width(line), hashes))
+
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        """A stored table of `id` and `bucket` for each band of the distinct `lines` (`id`, `text`).
+
+        A hash's top bits name its slot within the band, and the next ones hold its pass. Flipping top bits
+        brings each slot to the front in turn, so plain minima read the slots off, and an empty slot
+        borrows from another. Distinct lines are partitioned by id, so their shingles are never shuffled.
+        """
+        wide, n_slots = F.col("wide"), 2**SLOT_BITS
+        n_shingles = F.greatest(F.length(wide) / _CHARACTER_BYTES - self.shingle_chars + 1, F.lit(1))
+        n_passes = F.ceil(_HASHES_PER_SLOT * n_slots * self.n_bands / n_shingles)
+        hashed = (
+            lines.dropDuplicates(["id"])
+            .select("id", _fixed_width("text").alias("wide"))
+            .withColumn("pass", F.explode(F.sequence(F.lit(0), F.least(n_passes, F.lit(2**_PASS_BITS)) - 1)))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .select("id", "pass", F.xxhash64("pass", self._shingle(wide, F.col("start"))).alias("hash"))
+        )
+        pass_shift = 64 - SLOT_BITS - _PASS_BITS
+        rank = F.col("hash").bitwiseAND(~(2**_PASS_BITS - 1 << pass_shift)).bitwiseOR(F.shiftleft("pass", pass_shift))
+        band = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self.n_bands, 16)
+        flips = (slot << 64 - SLOT_BITS for slot in range(-n_slots // 2, n_slots // 2))
+        bucket = F.xxhash64(*(F.min(F.col("rank").bitwiseXOR(flip)) for flip in flips)).alias("bucket")
+        ranked = hashed.select("id", band.alias("band"), rank.alias("rank"))
+        with settings.defaults(lines.sparkSession, _LARGE_FAST_MAP):
+            return store(ranked.groupBy("id", "band").agg(bucket).drop("band"))
+
+
+def _fixed_width(line: str) -> Column:
+    """The line as UTF-32, in which a substring costs the same wherever it starts."""
+    return F.encode(line, "UTF-32")

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
@@ -30,10 +30,22 @@ _HANDFUL = 12
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are similar if the Jaccard index of their `shingles`, arrays of distinct hashes, reaches `threshold`."""
+    """Texts are similar if the Jaccard index of their `shingles`, arrays of distinct hashes, reaches `threshold`.
+
+    An `overlap`, if given, counts `n_common` and `n_all` of two texts without handing their sets to Spark.
+    """
 
     shingles: Callable[[str], Column]
     threshold: float
+    overlap: Callable[[str, str], Column] | None = None
+
+    def with_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add the sizes of the intersection, `n_common`, and of the union, `n_all`, of `text_a` and `text_b`."""
+        if self.overlap:
+            return pairs.withColumn("counts", self.overlap("text_a", "text_b")).select("*", "counts.*")
+        sets = pairs.withColumns({f"set_{end}": self.shingles(f"text_{end}") for end in "ab"})
+        sizes = sets.withColumn("n_common", F.size(F.array_intersect("set_a", "set_b")))
+        return sizes.withColumn("n_all", F.expr("size(set_a) + size(set_b) - n_common"))
 
     def reached(self, n_common: Column, n_all: Column) -> Column:
         """Whether `n_common / n_all` reaches the threshold, in whole numbers so that a tie does."""
@@ -89,9 +101,8 @@ class _Linker:
             pairs = pairs.join(earlier, ["a", "b"], "anti")
         for end in "ab":
             pairs = pairs.join(self._texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end)
-        sets = pairs.select("a", "b", *(self._similarity.shingles(f"text_{end}").alias(f"set_{end}") for end in "ab"))
-        sizes = sets.withColumn("n_common", F.size(F.array_intersect("set_a", "set_b")))
-        similar = self._similarity.reached(F.col("n_common"), F.expr("size(set_a) + size(set_b) - n_common"))
+        sizes = self._similarity.with_counts(pairs)
+        similar = self._similarity.reached(F.col("n_common"), F.col("n_all"))
         # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
         tested, n_links = store_summing(sizes.select("a", "b", similar.alias("similar")), F.col("similar"))
         self.tested.append(tested)
@@ -117,9 +128,13 @@ def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sets = store(texts.select("id", similarity.shingles("text").alias("shingles")))
     entries = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     repeated = store(entries.groupBy("shingle").count().where("count > 1"))
-    n_no_rarer = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("count"), "shingle"))
-    ranked = entries.join(repeated, "shingle").withColumn("n_rarer", F.col("size") - n_no_rarer)
-    rarest = store(ranked.where(similarity.reached(F.expr("size - n_rarer"), F.col("size"))).drop("count"))
+    # With the logarithm of its count in its top bits, a shingle sorts by rarity as a plain number.
+    by_rarity = F.expr("shiftleft(floor(8 * log2(count)), 54) | shiftrightunsigned(shingle, 10)").alias("shingle")
+    texts = entries.join(repeated, "shingle").select("id", "size", by_rarity).repartition("id").groupBy("id")
+    lists = texts.agg(F.max("size").alias("size"), F.sort_array(F.collect_list("shingle")).alias("shingles"))
+    ranked = lists.selectExpr("id", "size", "size - size(shingles) AS n_own", "posexplode(shingles)")
+    ranked = ranked.selectExpr("col AS shingle", "id", "size", "n_own + pos AS n_rarer")
+    rarest = store(ranked.where(similarity.reached(F.expr("size - n_rarer"), F.col("size"))))
     discard(sets, repeated)
     return rarest
 

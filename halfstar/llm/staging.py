@@ -1,17 +1,22 @@
 """Keeping the disk use and the shuffles of multi-step corpus jobs small."""
 
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar import settings
+from halfstar.llm.batches import lists_of
 from halfstar.sources.scratch import materialize, materialize_observing
 
 # Once a step's result is on shared storage, no retry can need the shuffle files that produced it.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SIEVE_WORDS = 2**18
+_HASHES_PER_RANGE = 2**20
 
 
 def store(frame: DataFrame) -> DataFrame:
@@ -27,6 +32,33 @@ def store_summing(frame: DataFrame, amount: Column | int = 1) -> tuple[DataFrame
     return stored, figures["total"] or 0
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, without Spark computing or copying `value` again for each element that `use` visits."""
+    return F.transform(F.array(value), use)[0]
+
+
+def repeated_hashes(lists: DataFrame, n_hashes: int) -> DataFrame:
+    """Each `hash` that occurs more than once in a single column of arrays, which hold `n_hashes` in all.
+
+    Nearly all are unique, so they travel as arrays, one per range of hashes, instead of a row each.
+    A batch sends on no hash more than twice, so a frequent one does not swell its range.
+    """
+    n_ranges = max(1, math.ceil(n_hashes / _HASHES_PER_RANGE))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, counts = np.unique(batch[0].flatten().to_numpy(), return_counts=True)
+            hashes = hashes.repeat(np.minimum(counts, 2))
+            ranges, sizes = np.unique((hashes >> 32) * n_ranges >> 32, return_counts=True)
+            yield pa.record_batch({"range": ranges, "hashes": lists_of(hashes, sizes)})
+
+    def repeats(dealt: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(dealt["hashes"].combine_chunks().flatten().to_numpy(), return_counts=True)
+        return pa.table({"hash": hashes[counts > 1]})
+
+    return lists.mapInArrow(deal, "range LONG, hashes ARRAY<LONG>").groupBy("range").applyInArrow(repeats, "hash LONG")
+
+
 @dataclass(frozen=True)
 class Sieve:
     """A set of hashes folded into 2^24 bits, which thins the large side of a join before its shuffle.

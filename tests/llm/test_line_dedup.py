@@ -1,9 +1,12 @@
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import staging
-from halfstar.llm.line_dedup import LineMinHash, dedup_lines, drop_repeated_lines
+from halfstar.llm.line_dedup import dedup_lines, drop_repeated_lines
+from halfstar.llm.line_minhash import LineMinHash
+from halfstar.llm.line_minhash_native import NativeLineMinHash
 from tests.llm.support import bag, prose, reworded, similar_groups, survivors, table
 from tests.support import plan_of
 
@@ -23,16 +26,19 @@ ODD_ROWS = [
     (8, "\n".join(["again"] * 30_000), "again", tuple(range(1, 30_000))),
 ]
 
+either_method = pytest.mark.parametrize("method", [LineMinHash(), NativeLineMinHash()], ids=["numpy", "native"])
+
 
 def shingles_of(line):
     return {line[start : start + 8] for start in range(max(1, len(line) - 7))}
 
 
-def results(docs):
-    return bag((row.doc_id, row.text, tuple(row.removed_lines)) for row in dedup_lines(docs).collect())
+def results(docs, method):
+    return bag((row.doc_id, row.text, tuple(row.removed_lines)) for row in dedup_lines(docs, method).collect())
 
 
-def test_the_first_line_of_each_group_of_all_pairs_stays_and_no_python_runs(spark, monkeypatch):
+@either_method
+def test_the_first_line_of_each_group_of_all_pairs_stays_and_natively_no_python_runs(spark, monkeypatch, method):
     lines = {divmod(i, 5): reworded(prose(25, seed=i % 9), i % 4, seed=i) for i in range(200)}
     groups = similar_groups({place: shingles_of(line) for place, line in lines.items()}, "0.8")
     removed = {doc: tuple(no for no in range(5) if min(groups[doc, no]) != (doc, no)) for doc in range(40)}
@@ -51,13 +57,15 @@ def test_the_first_line_of_each_group_of_all_pairs_stays_and_no_python_runs(spar
         return "\n".join(lines[doc, no] for no in range(5) if no not in without)
 
     docs = table(spark, ((doc, text_of(doc)) for doc in removed))
-    assert results(docs) == bag((doc, text_of(doc, gone), gone) for doc, gone in removed.items())
-    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
+    assert results(docs, method) == bag((doc, text_of(doc, gone), gone) for doc, gone in removed.items())
+    python = "Python|Arrow|Pandas" if isinstance(method, NativeLineMinHash) else "BatchEvalPython"
+    assert plans and not re.search(f"{python}|Cartesian|NestedLoop", "".join(plans))
 
 
-def test_odd_rows_have_defined_results(spark):
+@either_method
+def test_odd_rows_have_defined_results(spark, method):
     docs = table(spark, (row[:2] for row in ODD_ROWS))
-    assert results(docs) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
+    assert results(docs, method) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
 
 
 def test_the_filter_drops_only_documents_that_lose_everything(spark):
@@ -65,17 +73,34 @@ def test_the_filter_drops_only_documents_that_lose_everything(spark):
     assert survivors(drop_repeated_lines(docs), docs) == bag((row[0], row[2]) for row in ODD_ROWS[:4])
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert dedup_lines(table(spark, [])).collect() == []
+@either_method
+def test_an_empty_table_stays_empty(spark, method):
+    assert dedup_lines(table(spark, []), method).collect() == []
+
+
+@either_method
+def test_overlaps_equal_those_of_plain_sets(spark, method):
+    lines = ["a", "ab", "12345678", "123456789", "ab" * 500, "ba" * 9, "😀" * 7, "😀" * 9, FOOTER, FOOTER[5:]]
+    pairs = spark.createDataFrame([(a, b) for a in lines for b in lines], "text_a STRING, text_b STRING")
+    for row in method.similarity.with_counts(pairs).collect():
+        first, second = shingles_of(row.text_a), shingles_of(row.text_b)
+        assert (row.n_common, row.n_all) == (len(first & second), len(first | second))
+
+
+def test_repeated_hashes_are_found_within_and_across_tasks(spark):
+    lists = spark.range(3000, numPartitions=3).select(F.array(F.xxhash64(F.col("id") % 2900), F.lit(-(2**63))))
+    expected = bag(spark.range(100).select(F.xxhash64("id"))) + bag([(-(2**63),)])
+    assert bag(staging.repeated_hashes(lists, n_hashes=10**7)) == expected
 
 
-def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark):
+@either_method
+def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, method):
     lines = []
     for pair in range(2000):
         n_shingles = (20, 60, 400)[pair % 3]
         line = prose(80, pair)[: n_shingles + 7]
         lines += [(2 * pair, line), (2 * pair + 1, line[n_shingles // 5 :])]
-    buckets = LineMinHash().buckets(spark.createDataFrame(lines, "id LONG, text STRING"))
+    buckets = method.buckets(spark.createDataFrame(lines, "id LONG, text STRING"))
     shared = {frozenset(row[1]) for row in buckets.groupBy("bucket").agg(F.collect_set("id")).collect() if row[1][1:]}
     assert all(len({member // 2 for member in members}) == 1 for members in shared)
     assert len(shared) >= 0.99 * 2000
