@@ -1,12 +1,15 @@
 """Logistic regression over hashed word grams, trained by follow-the-regularised-leader updates.
 
 The update is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013).
-Shards of the examples learn side by side, and Spark averages their states after each epoch.
+Shards of the examples learn side by side, and Spark adds up their evidence after each epoch. So that the
+sum does not overshoot, a shard steps as if all shards that have a feature met the same gradients (after Ma et al.,
+"Adding vs. averaging in distributed primal-dual optimization", 2015).
 """
 
 import functools
 import itertools
 import math
+import warnings
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -36,6 +39,10 @@ class SparseRows(NamedTuple):
     features: np.ndarray
     values: np.ndarray
 
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        """The product of each row with `weights`. No row may be empty."""
+        return np.add.reduceat(weights[self.features] * self.values, self.bounds[:-1], dtype=np.float64)
+
 
 LabelledRows = tuple[SparseRows, np.ndarray]
 
@@ -85,31 +92,34 @@ def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
 class Ftrl:
     """The optimiser. A feature's rate is `alpha / (beta + sqrt(its summed squared gradients))`.
 
-    Its state has two rows: the adjusted sums of gradients, and the sums of their squares. In each of
-    `n_epochs`, a task makes `n_passes` over its shard of about `shard_bytes` of text.
+    Its state has two rows: the adjusted sums of gradients, and the sums of their squares. In each epoch,
+    a task makes `n_passes` over its shard of about `shard_bytes` of text. The fit ends once an epoch has
+    changed the mean log loss by at most `tolerance`, and warns if that has not happened in `max_epochs`.
     """
 
     alpha: float
     beta: float
     l1: float
     l2: float
-    n_epochs: int = 3
+    max_epochs: int = 100
     n_passes: int = 3
     shard_bytes: int = 8 * 2**20
+    tolerance: float = 0.005
 
     def weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The regularised leader: exactly zero wherever the gradients sum to no more than `l1`."""
         return (np.clip(sums, -self.l1, self.l1) - sums) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray) -> None:
-        """Update `state` in place with one example after another."""
+    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray, repeats: np.ndarray | None = None) -> None:
+        """Update `state` in place with one example after another. A feature's gradients count `repeats` times."""
         for (start, end), label in zip(itertools.pairwise(rows.bounds), labels.tolist(), strict=True):
             features, values = rows.features[start:end].astype(np.intp), rows.values[start:end]
             sums, squares = state[0][features], state[1][features]
             weights = self.weights(sums, squares)
             gradient = (_sigmoid(weights @ values) - label) * values
-            new_squares = squares + gradient * gradient
-            state[0][features] = sums + gradient - (np.sqrt(new_squares) - np.sqrt(squares)) / self.alpha * weights
+            counted = gradient if repeats is None else gradient * repeats[features]
+            new_squares = squares + counted * gradient
+            state[0][features] = sums + counted - (np.sqrt(new_squares) - np.sqrt(squares)) / self.alpha * weights
             state[1][features] = new_squares
 
 
@@ -129,9 +139,7 @@ class TextClassifier:
             weights.put(*shared.value)
 
             def kernel(texts: pa.Array) -> np.ndarray:
-                rows = features.of(texts)
-                products = weights[rows.features] * rows.values
-                return _sigmoid(np.add.reduceat(products, rows.bounds[:-1], dtype=np.float64))
+                return _sigmoid(features.of(texts).times(weights))
 
             return kernel
 
@@ -168,15 +176,11 @@ def fit_classifier(
     n_shards = max(1, math.ceil(n_bytes / optimiser.shard_bytes))
     dealt = examples.withColumn("turn", F.xxhash64("doc_id")).withColumn("shard", F.pmod("turn", F.lit(n_shards)))
 
-    state = np.zeros((2, 2**features.bits), np.float32)
-    scales = np.ones_like(state[0])
     if cue_smoothing is not None:
         features = replace(features, known=_recurring_hashes(examples.where("label = 1"), features))
-        scales = _cue_scales(dealt, features, cue_smoothing)
-    for _ in range(optimiser.n_epochs):
-        start = context.broadcast((state, scales))
-        state = _over_shards(dealt, features, functools.partial(_learn_shard, optimiser, start), np.mean)
-        start.destroy()
+    counts, sharers = _count_features(dealt, features)
+    scales = np.ones_like(sharers) if cue_smoothing is None else _cue_scales(counts, cue_smoothing)
+    state = _learn_until_settled(dealt, features, optimiser, scales, sharers.clip(min=1))
     discard(examples)
 
     weights = optimiser.weights(*state) * scales
@@ -187,11 +191,33 @@ def fit_classifier(
     return TextClassifier(features, context.broadcast((columns, weights[columns])))
 
 
+def _learn_until_settled(
+    dealt: DataFrame, features: HashedGrams, optimiser: Ftrl, scales: np.ndarray, sharers: np.ndarray
+) -> np.ndarray:
+    """The optimiser's final state. `sharers` tells how many shards have each feature."""
+    state, last_loss = np.zeros((2, 2**features.bits), np.float32), math.inf
+    for _ in range(optimiser.max_epochs):
+        start = dealt.sparkSession.sparkContext.broadcast((state, scales, sharers))
+        sums = _sum_over_shards(dealt, features, functools.partial(_learn_shard, optimiser, start), state.size + 2)
+        start.destroy()
+        state, (loss, n_examples) = state + sums[:-2].reshape(state.shape), sums[-2:]
+        if abs(last_loss - loss) <= optimiser.tolerance * n_examples:
+            return state
+        last_loss = loss
+    warnings.warn(f"The loss has not settled in {optimiser.max_epochs} epochs.", RuntimeWarning, stacklevel=3)
+    return state
+
+
 def _learn_shard(optimiser: Ftrl, start: Broadcast, runs: list[LabelledRows]) -> np.ndarray:
-    state, scales = start.value[0].copy(), start.value[1]
+    """The shard's own part of the change of state, then its summed loss at the start and its number of examples."""
+    before, scales, sharers = start.value
+    runs = [(rows._replace(values=rows.values * scales[rows.features]), labels) for rows, labels in runs]
+    state, weights, loss = before.copy(), optimiser.weights(*before), 0.0
+    for rows, labels in runs:
+        loss += np.logaddexp(0, (1 - 2 * labels) * rows.times(weights)).sum()
     for rows, labels in runs * optimiser.n_passes:
-        optimiser.learn(state, rows._replace(values=rows.values * scales[rows.features]), labels)
-    return state
+        optimiser.learn(state, rows, labels, sharers)
+    return np.append((state - before) / sharers, np.float32([loss, sum(len(labels) for _, labels in runs)]))
 
 
 def _recurring_hashes(examples: DataFrame, features: HashedGrams) -> np.ndarray:
@@ -206,17 +232,22 @@ def _recurring_hashes(examples: DataFrame, features: HashedGrams) -> np.ndarray:
     return np.sort(recurring.limit(2**features.bits - 1).toArrow()["hash"].to_numpy())
 
 
-def _cue_scales(dealt: DataFrame, features: HashedGrams, smoothing: float) -> np.ndarray:
-    """The log of how much more frequent each feature is under label 1, or 0 if it is not."""
+def _count_features(dealt: DataFrame, features: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, its sums under labels 0 and 1, and the number of shards that have it."""
 
-    def count_by_label(runs: list[LabelledRows]) -> np.ndarray:
+    def count(runs: list[LabelledRows]) -> np.ndarray:
         counts = np.zeros((2, 2**features.bits), np.float32)
         for rows, labels in runs:
             cells = rows.features + (np.repeat(labels, np.diff(rows.bounds)) << features.bits)
             np.add.at(counts.ravel(), cells, rows.values)
-        return counts
+        return np.append(counts, counts.any(0))
 
-    counts = _over_shards(dealt, features, count_by_label, np.sum)
+    sums = _sum_over_shards(dealt, features, count, 3 * 2**features.bits).reshape(3, -1)
+    return sums[:2], sums[2]
+
+
+def _cue_scales(counts: np.ndarray, smoothing: float) -> np.ndarray:
+    """The log of how much more frequent each feature is under label 1, or 0 if it is not."""
     totals = 1 + counts.sum(1, keepdims=True)
     without_label, with_label = counts * (totals.sum() / totals) + smoothing
     scales = np.log(with_label / without_label).clip(min=0)
@@ -224,23 +255,24 @@ def _cue_scales(dealt: DataFrame, features: HashedGrams, smoothing: float) -> np
     return scales
 
 
-def _over_shards(
-    dealt: DataFrame, features: HashedGrams, work: Callable[[list[LabelledRows]], np.ndarray], combine: Callable
+def _sum_over_shards(
+    dealt: DataFrame, features: HashedGrams, work: Callable[[list[LabelledRows]], np.ndarray], size: int
 ) -> np.ndarray:
-    """Combine the two rows of numbers per feature that `work` makes of each shard, each block in its own task."""
-    result = np.zeros((2, 2**features.bits), np.float32)
-    block_length = result.size // _BLOCKS
+    """Add up the `size` numbers that `work` makes of each shard, each block of them in its own task."""
+    block_length = math.ceil(size / _BLOCKS)
+    result = np.zeros(_BLOCKS * block_length, np.float32)
 
     def work_on(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("turn")
         texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
         numbers = work([(features.of(texts[run]), labels[run]) for run in short_runs(texts)])
+        numbers = np.pad(numbers, (0, -size % _BLOCKS))
         blocks = {"block": np.arange(_BLOCKS), "numbers": to_vectors(numbers.reshape(-1, block_length))}
         return pa.table({"shard": pa.repeat(shard["shard"][0], _BLOCKS), **blocks})
 
     def reduce(blocks: pa.Table) -> pa.Table:
         numbers = to_matrix(blocks.sort_by("shard")["numbers"].combine_chunks(), block_length)
-        return pa.table({"block": blocks["block"][:1], "numbers": to_vectors(combine(numbers, axis=0, keepdims=True))})
+        return pa.table({"block": blocks["block"][:1], "numbers": to_vectors(numbers.sum(0, keepdims=True))})
 
     partial = dealt.groupBy("shard").applyInArrow(work_on, "shard LONG, block LONG, numbers ARRAY<FLOAT>")
     reduced = store(partial.groupBy("block").applyInArrow(reduce, "block LONG, numbers ARRAY<FLOAT>"))
@@ -248,4 +280,4 @@ def _over_shards(
     discard(reduced)
     combined = to_matrix(blocks["numbers"].combine_chunks(), block_length)
     result.reshape(-1, block_length)[blocks["block"].to_numpy()] = combined
-    return result
+    return result[:size]

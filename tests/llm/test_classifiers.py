@@ -1,4 +1,6 @@
+import math
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -6,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
+from halfstar.llm.documents import in_fold, read
 from halfstar.llm.ftrl import Ftrl, HashedGrams, labelled_examples
 from halfstar.llm.quality import fit_quality_classifier
 from halfstar.llm.toxicity import TOXICITY_OPTIMISER, fit_toxicity_classifier
@@ -39,7 +42,7 @@ def test_every_document_is_scored_and_flagged_by_its_fold(scores, large_dir, lab
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= threshold)).all()
 
 
-NOT_YET_MET = pytest.mark.xfail(strict=True, reason="Recall is 0.86: many insults are too rare in 3,000 examples.")
+NOT_YET_MET = pytest.mark.xfail(strict=True, reason="Recall is 0.85: many insults are too rare in 3,000 examples.")
 
 
 @pytest.mark.parametrize("label", ["quality", pytest.param("toxic", marks=NOT_YET_MET)])
@@ -72,6 +75,28 @@ def test_shards_learn_a_skip_gram_with_few_weights_whatever_the_layout(spark):
     assert all(round(score) == doc_id % 2 for doc_id, score in unseen)
 
 
+def test_recall_is_alike_in_one_shard_and_in_sixteen(spark, large_dir):
+    docs, labels, held_out = read(spark, large_dir), read(spark, large_dir, "labels"), in_fold(2, 4)
+    training, judged = labels.where(~held_out), docs.where(held_out).join(labels, "doc_id")
+    n_bytes = labelled_examples(docs, training, "toxic").selectExpr("sum(octet_length(text))").first()[0]
+
+    def flagged_shares(n_shards):
+        optimiser = replace(TOXICITY_OPTIMISER, shard_bytes=math.ceil(n_bytes / n_shards))
+        score = fit_toxicity_classifier(docs, training, optimiser=optimiser).score("text")
+        return judged.select("toxic", (score >= 0.3).alias("flagged")).toPandas().groupby("toxic").flagged.mean()
+
+    whole, sharded = flagged_shares(1), flagged_shares(16)
+    assert sharded[1] == pytest.approx(whole[1], abs=0.04)
+    assert sharded[0] < 0.01
+
+
+def test_a_fit_that_has_not_settled_warns(spark):
+    docs = table(spark, ((i, insult(i, "you" if i % 2 else "it")) for i in range(40)))
+    labels = table(spark, ((i, None, i % 2) for i in range(40)), LABELS)
+    with pytest.warns(RuntimeWarning, match="not settled"):
+        fit_toxicity_classifier(docs, labels, optimiser=replace(TOXICITY_OPTIMISER, max_epochs=2))
+
+
 def test_the_update_equals_the_published_one_coordinate_by_coordinate():
     optimiser, labels = Ftrl(alpha=0.5, beta=1.0, l1=0.3, l2=0.1), np.array([1, 0, 1, 1, 0, 1])
     rows = HashedGrams(((0,), (0, 1)), as_shares=True, bits=5).of(pa.array(["a b a", "b c!", "a", "", "c c", "a b"]))
