@@ -10,7 +10,7 @@ import functools
 import itertools
 import math
 import warnings
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_matrix, to_vectors
 from halfstar.llm.batches import Kernel, lists_of, map_texts, readable, short_runs
-from halfstar.llm.staging import store, store_summing
+from halfstar.llm.staging import Sieve, passes_sieve, store, store_summing
 from halfstar.llm.words import WORDS_AND_PUNCTUATION, Words
 from halfstar.sources.scratch import discard
 
@@ -53,13 +53,15 @@ class HashedGrams:
 
     Runs of punctuation count as words. Each gram of a text puts a 1 in one of 2^`bits` columns. With
     `as_shares`, one seen n times puts 1 + ln n, and the text is scaled to length 1. Column 0 is the bias.
-    If a sorted array of `known` hashes is given, each has a column to itself and other grams are ignored.
+    If a sorted array of `known` hashes is given, each has a column to itself. Other grams then count only
+    if they pass the sieve `overflow`, and are hashed into the upper half of the columns.
     """
 
     grams: tuple[tuple[int, ...], ...]
     as_shares: bool
     bits: int = 20
     known: np.ndarray | None = None
+    overflow: np.ndarray | None = None
 
     def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every gram of the texts, in their order: the number of its text and its 64-bit hash."""
@@ -67,14 +69,21 @@ class HashedGrams:
         hashes = np.column_stack([words.gram_hashes(steps) for steps in self.grams])
         return words.owners.repeat(len(self.grams)), hashes.view(np.int64).ravel()
 
+    def columns(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of each gram, or -1 if it does not count."""
+        if self.known is None:
+            return np.maximum(hashes & (2**self.bits - 1), 1)
+        places, others = np.searchsorted(self.known, hashes), -1
+        if self.overflow is not None:
+            half = 2 ** (self.bits - 1)
+            others = np.where(passes_sieve(self.overflow, hashes), half + (hashes & (half - 1)), -1)
+        return np.where(np.append(self.known, 0)[places] == hashes, 1 + places, others)
+
     def of(self, texts: pa.Array) -> SparseRows:
         """The features of whole texts. A text without words has only the bias."""
         (owners, hashes), firsts = self.hashes(texts), np.arange(len(texts) + 1) << self.bits
-        if self.known is None:
-            cells = firsts[owners] + np.maximum(hashes & (2**self.bits - 1), 1)
-        else:
-            places = np.searchsorted(self.known, hashes)
-            cells = (firsts[owners] + 1 + places)[np.append(self.known, 0)[places] == hashes]
+        columns = self.columns(hashes)
+        cells = (firsts[owners] + columns)[columns >= 0]
         cells, counts = np.unique(np.append(cells, firsts[:-1] + _BIAS), return_counts=True)
         bounds, values = np.searchsorted(cells, firsts), np.ones(len(cells), np.float32)
         if self.as_shares:
@@ -168,6 +177,7 @@ def fit_classifier(
     then used, by their whole hash, so that no long text collides with a cue by chance. Each is scaled by
     how much more frequent it is under the label (Wang and Manning, 2012), as if it had also been seen
     `cue_smoothing` times without regard to it. A rare cue thus passes the L1 threshold before noise does.
+    If more grams recur than there are columns, the rarer ones share as many further columns during the fit.
 
     Shards and their order follow from the ids, so the weights do not depend on the file layout.
     """
@@ -177,16 +187,19 @@ def fit_classifier(
     dealt = examples.withColumn("turn", F.xxhash64("doc_id")).withColumn("shard", F.pmod("turn", F.lit(n_shards)))
 
     if cue_smoothing is not None:
-        features = replace(features, known=_recurring_hashes(examples.where("label = 1"), features))
+        recurring, n_recurring = store_summing(_recurring_grams(examples.where("label = 1"), features))
+        features = _with_columns_for(recurring, n_recurring, features)
     counts, sharers = _count_features(dealt, features)
     scales = np.ones_like(sharers) if cue_smoothing is None else _cue_scales(counts, cue_smoothing)
     state = _learn_until_settled(dealt, features, optimiser, scales, sharers.clip(min=1))
     discard(examples)
 
     weights = optimiser.weights(*state) * scales
-    if features.known is not None:
-        kept = np.flatnonzero(weights[1:])
-        features, weights = replace(features, known=features.known[kept]), weights[np.append(_BIAS, 1 + kept)]
+    if cue_smoothing is not None:
+        cues = _weighted_hashes(recurring, features, weights != 0)
+        discard(recurring)
+        weights = weights[np.append(_BIAS, features.columns(cues))]
+        features = replace(features, bits=max(features.bits, len(cues).bit_length()), known=cues, overflow=None)
     columns = np.flatnonzero(weights).astype(np.int32)
     return TextClassifier(features, context.broadcast((columns, weights[columns])))
 
@@ -220,16 +233,35 @@ def _learn_shard(optimiser: Ftrl, start: Broadcast, runs: list[LabelledRows]) ->
     return np.append((state - before) / sharers, np.float32([loss, sum(len(labels) for _, labels in runs)]))
 
 
-def _recurring_hashes(examples: DataFrame, features: HashedGrams) -> np.ndarray:
-    """The sorted hashes of the grams that several examples have; the most frequent, if columns are short."""
+def _recurring_grams(examples: DataFrame, features: HashedGrams) -> DataFrame:
+    """The `hash` of every gram that several examples have, and the `count` of those."""
 
     def kernel(texts: pa.Array) -> pa.Array:
         owners, hashes = features.hashes(texts)
         return lists_of(hashes, np.bincount(owners, minlength=len(texts)))
 
     grams = examples.select(F.explode(F.array_distinct(map_texts("text", lambda: kernel, "ARRAY<LONG>"))).alias("hash"))
-    recurring = grams.groupBy("hash").count().where("count > 1").orderBy(F.desc("count"), "hash")
-    return np.sort(recurring.limit(2**features.bits - 1).toArrow()["hash"].to_numpy())
+    return grams.groupBy("hash").count().where("count > 1")
+
+
+def _with_columns_for(grams: DataFrame, n_grams: int, features: HashedGrams) -> HashedGrams:
+    """Features of bounded size in which all `grams` count: the most frequent alone, any others in shared columns."""
+    frequent = grams.orderBy(F.desc("count"), "hash").limit(2**features.bits - 1).select("hash")
+    features = replace(features, known=np.sort(frequent.toArrow()["hash"].to_numpy()))
+    if n_grams == len(features.known):
+        return features
+    others = Sieve.of(grams.join(frequent, "hash", "left_anti"), "hash")
+    return replace(features, bits=features.bits + 1, overflow=others.to_array())
+
+
+def _weighted_hashes(grams: DataFrame, features: HashedGrams, has_weight: np.ndarray) -> np.ndarray:
+    """The sorted hashes of the `grams` whose column has a weight."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(has_weight[features.columns(batch["hash"].to_numpy())])
+
+    return np.sort(grams.select("hash").mapInArrow(keep, "hash LONG").toArrow()["hash"].to_numpy())
 
 
 def _count_features(dealt: DataFrame, features: HashedGrams) -> tuple[np.ndarray, np.ndarray]:

@@ -9,10 +9,10 @@ import pytest
 
 from halfstar.llm import queries
 from halfstar.llm.documents import in_fold, read
-from halfstar.llm.ftrl import Ftrl, HashedGrams, labelled_examples
+from halfstar.llm.ftrl import Ftrl, HashedGrams, fit_classifier, labelled_examples
 from halfstar.llm.quality import fit_quality_classifier
-from halfstar.llm.toxicity import TOXICITY_OPTIMISER, fit_toxicity_classifier
-from tests.llm.support import bag, prose, table
+from halfstar.llm.toxicity import TOXICITY_FEATURES, TOXICITY_OPTIMISER, fit_toxicity_classifier
+from tests.llm.support import bag, prose, table, words
 
 LABELS = "doc_id LONG, quality INT, toxic INT"
 
@@ -97,6 +97,19 @@ def test_a_fit_that_has_not_settled_warns(spark):
         fit_toxicity_classifier(docs, labels, optimiser=replace(TOXICITY_OPTIMISER, max_epochs=2))
 
 
+def test_rare_cues_are_learned_when_everyday_grams_fill_the_columns(spark):
+    # The insults are random words, made up for the test.
+    everyday, insults = prose(90, 1), words(20, 2)
+    toxic = [f"{everyday} {word}" for word in insults]
+    docs = table(spark, enumerate(toxic * 10 + [everyday] * 600))
+    examples = labelled_examples(docs, table(spark, ((i, None, int(i < 200)) for i in range(800)), LABELS), "toxic")
+    model = fit_classifier(examples, replace(TOXICITY_FEATURES, bits=8), TOXICITY_OPTIMISER, cue_smoothing=25.0)
+    texts = table(spark, enumerate([everyday, f"{prose(50_000, 3)} {everyday}", *toxic]))
+    short, long, *scores = (row[0] for row in texts.select(model.score("text")).collect())
+    assert sum(score > 0.5 for score in scores) == 20
+    assert short == long < 0.3
+
+
 def test_the_update_equals_the_published_one_coordinate_by_coordinate():
     optimiser, labels = Ftrl(alpha=0.5, beta=1.0, l1=0.3, l2=0.1), np.array([1, 0, 1, 1, 0, 1])
     rows = HashedGrams(((0,), (0, 1)), as_shares=True, bits=5).of(pa.array(["a b a", "b c!", "a", "", "c c", "a b"]))
