@@ -4,6 +4,7 @@ Each block of queries meets each shard in one task of bounded size, and Spark me
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ from halfstar.functions.arrays import to_matrix
 from halfstar.llm.staging import store_summing
 from halfstar.operators.ordering import top_per_group
 from halfstar.operators.reshape import spread
+from halfstar.sources.scratch import discard
 
 _LEAF_SIZE = 64
 _MIN_SHARDS = 8
@@ -23,6 +25,8 @@ _BATCH_ELEMENTS = 2**22
 # Widens every bound by far more than rounding can narrow it.
 _SLACK = 1e-9
 _NO_ID = np.iinfo(np.int64).max
+_N_PROBES = 256
+_N_FACTORS = 5
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -111,15 +115,23 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 10, relaxation: float = 4.0, shard_elements: int = 2**22
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int = 10,
+    relaxation: float = 4.0,
+    shard_elements: int = 2**22,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """Each query's `k` nearest vectors with another id: `query_id`, `rank`, `vec_id` and the distance `score`.
 
     Both tables have `vec_id` and `embedding`. The triangle inequality bounds the distance to a subtree
-    from below, and the subtree is skipped if `relaxation` times that bound exceeds the k-th best distance.
-    So 1 gives the exact answer, and otherwise no listed distance is over `relaxation` times the true one
+    from below, and the subtree is skipped if a factor times that bound exceeds the k-th best distance.
+    So 1 gives the exact answer, and otherwise no listed distance is over the factor times the true one
     of its rank. A shard, like a block of queries, holds about `shard_elements` numbers at most.
 
+    What a factor misses depends on the data. It starts at `relaxation`, and is lowered, to 1 if need be,
+    until a sample of the queries shows that at least the share `min_recall` of the true neighbours is found.
+
     Ties go to the smaller id. Rows take no part if the id is null, or the vector is null, empty, zero
     or has a null or non-finite element. Of an id's several vectors, the least in array order counts.
     Only vectors of the same length are compared. A query with fewer than `k` candidates lists them all.
@@ -129,8 +141,34 @@ def nearest_neighbours(
     vectors, n_indexed = store_summing(_usable(vectors), F.size("vector"))
     queries, n_asked = store_summing(_usable(queries), F.size("vector"))
     n_shards = max(_MIN_SHARDS, math.ceil(n_indexed / shard_elements))
-    n_blocks = max(1, math.ceil(n_asked / shard_elements))
 
+    def search(asked: DataFrame, n_elements: int, factor: float) -> DataFrame:
+        return _search(asked, vectors, k, factor, n_shards, max(1, math.ceil(n_elements / shard_elements)))
+
+    if relaxation > 1:
+        probes, n_probed = store_summing(queries.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES), F.size("vector"))
+        relaxation = _safe_factor(lambda factor: search(probes, n_probed, factor), relaxation, min_recall)
+        discard(probes)
+    return search(queries, n_asked, relaxation)
+
+
+def _safe_factor(probe: Callable[[float], DataFrame], highest: float, min_recall: float) -> float:
+    """The first factor from `highest` down at which the probes' recall clears `min_recall` by three standard errors."""
+    exact = probe(1).toPandas()
+    if exact.empty:
+        return 1
+    for step in range(_N_FACTORS, 0, -1):
+        factor = highest ** (step / _N_FACTORS)
+        both = exact.merge(probe(factor).toPandas(), "left", ["query_id", "vec_id"], indicator="side")
+        recalls = (both["side"] == "both").groupby(both["query_id"]).mean()
+        if recalls.mean() - 3 * recalls.sem(ddof=0) >= min_recall:
+            return factor
+    return 1
+
+
+def _search(
+    queries: DataFrame, vectors: DataFrame, k: int, relaxation: float, n_shards: int, n_blocks: int
+) -> DataFrame:
     def one_of(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
@@ -45,6 +46,19 @@ def test_recall_on_the_supplied_embeddings(spark, large_dir):
     assert len(found) == len(expected) and len(expected & set(found)) >= 0.95 * len(expected)
 
 
+def test_recall_holds_on_vectors_where_relaxing_prunes_much(spark):
+    ids, points = np.arange(100_000), np.random.default_rng(2).normal(size=(100_000, 16)).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"vec_id": ids, "embedding": list(points)}))
+    expected = set()
+    for query_id in ids[::100]:
+        nearest = np.argpartition(np.square(points - points[query_id]).sum(1), 11)[:11]
+        expected |= {(query_id, vec_id) for vec_id in nearest if vec_id != query_id}
+    found = nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors).select("query_id", "vec_id").collect()
+    recall = len(expected & set(found)) / len(expected)
+    assert len(found) == len(expected)
+    assert recall >= 0.9
+
+
 def test_odd_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]]
     usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (11, [4.0, 4.0]), (11, [9.0, 9.0]), (12, [1.0, 0.0, 0.0])]
