@@ -1,20 +1,23 @@
 """Running NumPy over texts inside tasks, a cache-sized run of whole texts at a time."""
 
 import itertools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.compute import binary_length
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from halfstar.functions.arrays import in_chunks
+
 Kernel = Callable[[pa.Array], pa.Array | np.ndarray | Sequence]
 
 _RUN_BYTES = 2**19
 _KEPT_BYTES = 30 * 2**20
+_TALLIED_AT_ONCE = 2**22
 
 
 def readable(text: Column | str) -> Column:
@@ -23,12 +26,17 @@ def readable(text: Column | str) -> Column:
 
 
 def short_runs(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of about half a megabyte. A longer text is never cut; it makes its run longer."""
+    """Cut a batch into runs of about half a megabyte. A longer text comes last in its run, for the kernel to cut."""
     lengths = binary_length(texts).to_numpy()
     firsts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // _RUN_BYTES, prepend=-1))
     return itertools.starmap(slice, itertools.pairwise([*firsts.tolist(), len(texts)]))
 
 
+def reuse_memory() -> None:
+    """Once it has freed a block this large, glibc reuses the memory of a run instead of faulting it in anew."""
+    np.empty(_KEPT_BYTES, np.uint8)
+
+
 def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """A column computed from the `readable` texts by a kernel, which each task makes once."""
     spark_type = DataType.fromDDL(result_type)
@@ -36,8 +44,7 @@ def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type
 
     @F.arrow_udf(spark_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Once it has freed a block this large, glibc reuses the memory of a run instead of faulting it in anew.
-        np.empty(_KEPT_BYTES, np.uint8)
+        reuse_memory()
         kernel = make_kernel()
         for texts in batches:
             results = [pa.array(kernel(texts[run]), arrow_type) for run in short_runs(texts)]
@@ -46,6 +53,23 @@ def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type
     return over_texts(readable(text))
 
 
+def tally(docs: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:
+    """Each 64-bit `key` that `keys_of` finds in the runs of the `readable` texts, and its number of occurrences `n`.
+
+    Tasks count before they hand rows to Spark, so a frequent key is neither converted nor shuffled often.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
+        pieces = (keys for batch in batches for run in short_runs(batch[0]) for keys in keys_of(batch[0][run]))
+        counted = (pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "n"]) for keys in pieces)
+        for chunk in in_chunks(counted, _TALLIED_AT_ONCE):
+            yield from chunk.group_by("key", use_threads=False).aggregate([("n", "sum")]).to_batches()
+
+    partial = docs.select(readable("text")).mapInArrow(count, "key LONG, n_sum LONG")
+    return partial.groupBy("key").agg(F.sum("n_sum").alias("n"))
+
+
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """One struct per element of the equally long `fields`."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.llm.collocations import mine_collocations
+from halfstar.llm.context_mixing import fit_byte_model
+from halfstar.llm.conversation_trie import prefix_trie
 from halfstar.llm.decontamination import benchmark_overlap
 from halfstar.llm.documents import in_fold, read
 from halfstar.llm.ftrl import TextClassifier
 from halfstar.llm.language import fit_language_model
+from halfstar.llm.likelihood import count_tokens, score_texts
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.near_dedup import TensoredMinHash, near_duplicates
 from halfstar.llm.neighbours import nearest_neighbours
@@ -102,3 +106,30 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by context mixing and by token counts. A seventh is held out of both."""
+    docs, held_out = read(spark, data_dir), in_fold(2, 7)
+    counts = count_tokens(docs.where(~held_out))
+    return score_texts(docs, fit_byte_model(docs.where(~held_out)), counts).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(counts.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "n_bytes",
+        "bits_per_byte",
+    )
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str, forks: DataFrame | None = None) -> DataFrame:
+    """Every prefix of the conversations, rebuilt as `forks` says, with the words that sharing it would save."""
+    return prefix_trie(read(spark, data_dir, "conversations"), forks).report()
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words, among those that occur 30 times."""
+    return mine_collocations(read(spark, data_dir))

@@ -79,6 +79,11 @@ class Sieve:
         passes = (_word(key) == F.col("sieve_word")) & (_bit(key).bitwiseAND(F.col("sieve_bits")) != 0)
         return rows.join(F.broadcast(self.words), passes).drop(*self.words.columns)
 
+    def flag(self, rows: DataFrame, key: str, name: str) -> DataFrame:
+        """All rows, with a column `name` that tells whether their `key` may be a member."""
+        flagged = rows.join(F.broadcast(self.words), _word(key) == F.col("sieve_word"), "left")
+        return flagged.select(*rows.columns, (_bit(key).bitwiseAND(F.zeroifnull("sieve_bits")) != 0).alias(name))
+
     def to_array(self) -> np.ndarray:
         """The bits, for `passes_sieve`."""
         words, bits = self.words.toArrow(), np.zeros(_SIEVE_WORDS, np.int64)

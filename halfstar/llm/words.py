@@ -1,23 +1,27 @@
-"""Splitting texts into words and hashing runs of them, for many texts at once."""
+"""Splitting texts into words and hashing runs of them, for many texts at once and in pieces of bounded size."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
+_PIECE_BYTES = 2**19
+_REST_OF_WORD = re.compile(rb"\x01+|\x02+|")
 
-def _byte_classes(*patterns: bytes) -> bytes:
-    """For each byte the number of the first pattern that matches it, or 0 for a separator."""
-    matches = ([re.match(pattern, bytes([byte])) is not None for pattern in patterns] for byte in range(256))
-    return bytes(found.index(True) + 1 if any(found) else 0 for found in matches)
+
+def byte_classes(first: bytes, second: bytes = rb"(?!)") -> bytes:
+    """For each byte the number of the first pattern that matches it in lower case, or 0 for a separator."""
+    lowered = (bytes([byte]).lower() for byte in range(256))
+    return bytes(1 if re.match(first, byte) else 2 if re.match(second, byte) else 0 for byte in lowered)
 
 
 # Ways to split. A word is a longest run of bytes of one class; all non-ASCII characters count as letters.
-AT_WHITESPACE = _byte_classes(rb"[^\x20\x09-\x0D]")
-LETTERS_AND_DIGITS = _byte_classes(rb"[0-9a-z\x80-\xFF]")
-WORDS_AND_PUNCTUATION = _byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[!-~]")
+AT_WHITESPACE = byte_classes(rb"[^\x20\x09-\x0D]")
+LETTERS_AND_DIGITS = byte_classes(rb"[0-9a-z\x80-\xFF]")
+WORDS_AND_PUNCTUATION = byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[!-~]")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -32,38 +36,86 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end, with A-Z in lower case.
+    """The words of several texts, end to end, with A-Z in lower case. Word `i` is `letters[offsets[i]:offsets[i + 1]]`.
 
-    `counts` has an element per text. The other arrays have one per word: its `spellings` and `hashes`,
-    the number of the text that `owners` it, and how many words are `remaining` there, itself included.
+    `counts` has an element per text. Of the last text only a piece may be here: `n_before` of its words came
+    earlier, and the last `n_ahead` are a mere preview, with which the next piece will begin.
     """
 
+    letters: np.ndarray
+    offsets: np.ndarray
     counts: np.ndarray
-    spellings: pa.Array
-    hashes: np.ndarray
-    owners: np.ndarray
-    remaining: np.ndarray
+    n_before: int = 0
+    n_ahead: int = 0
 
     @classmethod
     def split(cls, texts: pa.Array, classes: bytes) -> "Words":
-        """Split non-null texts in one of the ways that this module defines."""
-        encoded = texts.cast(pa.binary()).to_pylist()
-        joined = b" ".join(encoded).lower()
-        kinds = np.frombuffer(joined.translate(classes), np.uint8)
-        inside = kinds != 0
-        begins = inside & (np.diff(kinds, prepend=np.uint8(0)) != 0)
-        ends = np.searchsorted(np.flatnonzero(begins), np.cumsum([len(text) + 1 for text in encoded]))
-        counts = np.diff(ends, prepend=0)
-
-        letters = np.frombuffer(joined, np.uint8)[inside]
-        starts = np.flatnonzero(begins[inside])
-        offsets = np.append(starts, len(letters))
-        places = np.arange(len(letters)) - np.repeat(starts, np.diff(offsets))
-        hashes = np.add.reduceat(mix((places << 8 | letters).view(np.uint64)), starts)
-
-        spellings = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-        owners = np.repeat(np.arange(len(counts)), counts)
-        return cls(counts, spellings, hashes, owners, ends[owners] - np.arange(len(starts)))
+        """Split whole non-null texts in one of the ways that this module defines."""
+        return cls(*_split(texts.cast(pa.binary()).to_pylist(), classes))
+
+    @classmethod
+    def in_pieces(cls, texts: pa.Array, classes: bytes, reach: int = 0) -> Iterator["Words"]:
+        """Split a run of `short_runs`, taking its last text, which alone can be long, half a megabyte at a time.
+
+        Every word is `own` in exactly one piece, where the `reach` words after it can be seen too.
+        """
+        *short, last = texts.cast(pa.binary()).to_pylist()
+        kinds, start, n_before, ahead = last.translate(classes), 0, 0, []
+        while True:
+            end = _REST_OF_WORD.match(kinds, start + _PIECE_BYTES).end()
+            letters, offsets, counts = _split([*short, b" ".join([*ahead, last[start:end]])], classes)
+            piece = cls(letters, offsets, counts, n_before, min(reach, counts[-1]) if end < len(last) else 0)
+            yield piece
+            if end == len(last):
+                return
+            ahead = piece.spellings[piece.own.stop :].cast(pa.large_binary()).to_pylist()
+            short, start, n_before = [b""] * len(short), end, n_before + piece.own_counts[-1]
+
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    @property
+    def own(self) -> slice:
+        """The words without the preview."""
+        return slice(len(self) - self.n_ahead)
+
+    @property
+    def own_counts(self) -> np.ndarray:
+        """`counts` without the preview."""
+        return np.append(self.counts[:-1], self.counts[-1] - self.n_ahead)
+
+    @property
+    def spellings(self) -> pa.Array:
+        """Each word as a string."""
+        return pa.LargeStringArray.from_buffers(len(self), pa.py_buffer(self.offsets), pa.py_buffer(self.letters))
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """Each word's hash: a sum over its letters, so that a huge word can be hashed in parts."""
+        hashes = np.zeros(len(self), np.uint64)
+        for low in range(0, len(self.letters), 2 * _PIECE_BYTES):
+            high = min(low + 2 * _PIECE_BYTES, len(self.letters))
+            first, end = np.searchsorted(self.offsets, low, "right") - 1, np.searchsorted(self.offsets, high)
+            bounds = self.offsets[first : end + 1].clip(low, high)
+            places = np.arange(low, high) - np.repeat(self.offsets[first:end], np.diff(bounds))
+            terms = mix((places << 8 | self.letters[low:high]).view(np.uint64))
+            hashes[first:end] += np.add.reduceat(terms, bounds[:-1] - low)
+        return hashes
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The number of each word's text."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
+    @cached_property
+    def remaining(self) -> np.ndarray:
+        """How many words of its text can be seen from each word on, itself included."""
+        return np.cumsum(self.counts)[self.owners] - np.arange(len(self))
+
+    @property
+    def positions(self) -> np.ndarray:
+        """Each word's number within its whole text, from 0."""
+        return self.counts[self.owners] - self.remaining + self.n_before * (self.owners == len(self.counts) - 1)
 
     def gram_hashes(self, steps: Iterable[int]) -> np.ndarray:
         """For each word, the hash of the words that lie `steps` after it: (0, 1) a bigram, (0, 2) a skip-gram.
@@ -75,7 +127,12 @@ class Words:
             grams = mix(grams + np.roll(self.hashes, -step) * (self.remaining > step) + np.uint64(step))
         return grams
 
-    @property
-    def positions(self) -> np.ndarray:
-        """Each word's number within its text, from 0."""
-        return self.counts[self.owners] - self.remaining
+
+def _split(texts: list[bytes], classes: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    joined = b" ".join(texts).lower()
+    kinds = np.frombuffer(joined.translate(classes), np.uint8)
+    inside = kinds != 0
+    begins = inside & (np.diff(kinds, prepend=np.uint8(0)) != 0)
+    ends = np.searchsorted(np.flatnonzero(begins), np.cumsum([len(text) + 1 for text in texts]))
+    letters = np.frombuffer(joined, np.uint8)[inside]
+    return letters, np.append(np.flatnonzero(begins[inside]), len(letters)), np.diff(ends, prepend=0)

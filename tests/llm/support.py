@@ -3,12 +3,14 @@
 import itertools
 import random
 import string
+import tracemalloc
 from collections import Counter
-from collections.abc import Hashable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
 from fractions import Fraction
 
 import duckdb
 import pyarrow as pa
+import pytest
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,28 @@ def reworded(text: str, n_changes: int, seed: int) -> str:
     return " ".join(changed)
 
 
+def huge_text(kind: str) -> str:
+    """20 MB of `prose`, of one-letter `words`, or of `hex` digits without a blank."""
+    unit = {"prose": f"Über {prose(200_000, seed=0)}.\n", "words": "a b ", "hex": "0123456789abcdef"}[kind]
+    return (unit * (1 + 20_000_000 // len(unit)))[:20_000_000]
+
+
+any_huge_text = pytest.mark.parametrize("kind", ["prose", "words", "hex"])
+
+
+def within_300_mb[Result](kernel: Callable[[pa.Array], Result], text: str) -> Result:
+    """The kernel's result for one text, once it is seen to need less than 300 MB in Python, NumPy and Arrow."""
+    texts, arrow_before = pa.array([text]), pa.default_memory_pool().max_memory()
+    tracemalloc.start()
+    try:
+        result = kernel(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak + pa.default_memory_pool().max_memory() - arrow_before < 300e6
+    return result
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id LONG, text STRING") -> DataFrame:
     """The rows, followed by columns whose names clash with the operators' own."""
     given = spark.createDataFrame(list(rows), schema)

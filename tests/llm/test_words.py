@@ -1,4 +1,6 @@
 import re
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import map_texts, short_runs
+from halfstar.llm import words
+from halfstar.llm.batches import map_texts, short_runs, tally
 from halfstar.llm.staging import Sieve, passes_sieve
 from halfstar.llm.words import AT_WHITESPACE, LETTERS_AND_DIGITS, WORDS_AND_PUNCTUATION, Words
 
@@ -32,6 +35,28 @@ def test_words_and_their_pairs_hash_alike_exactly_if_they_are_spelled_alike(patt
     assert len(set(pairs)) == len(set(hashes)) == len(set(zip(pairs, hashes)))
 
 
+@pytest.mark.parametrize("classes", WAYS_TO_SPLIT.values(), ids=["whitespace", "letters", "punctuation"])
+@settings(max_examples=150)
+@given(texts=st.lists(st.text("abB1É😀  \n.", max_size=60), min_size=1, max_size=3), piece_bytes=st.integers(1, 12))
+def test_pieces_of_any_size_give_the_grams_of_the_whole_texts(classes, texts, piece_bytes):
+    def described(piece):
+        return list(zip(piece.owners, piece.positions, piece.gram_hashes((0, 1, 3)), piece.spellings))[piece.own]
+
+    whole = Words.split(pa.array(texts), classes)
+    expected = described(whole)
+    with mock.patch.object(words, "_PIECE_BYTES", piece_bytes):
+        pieces = list(Words.in_pieces(pa.array(texts), classes, reach=3))
+        assert [word for piece in pieces for word in described(piece)] == expected
+    assert sum(piece.own_counts for piece in pieces).tolist() == whole.counts.tolist()
+
+
+def test_a_tally_adds_up_the_keys_of_all_tasks(spark):
+    texts = ["a" * (number % 7) for number in range(100)] + [None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text STRING")
+    lengths = tally(docs, lambda run: [np.array([len(text) for text in run.to_pylist()])])
+    assert dict(lengths.collect()) == Counter(len(text or "") for text in texts)
+
+
 def test_runs_cover_a_batch_without_cutting_a_text():
     texts = pa.array(["", "a" * 400_000, "b" * 2_000_000, "", "c"])
     assert [(run.start, run.stop) for run in short_runs(texts)] == [(0, 3), (3, 5)]
