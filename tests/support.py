@@ -145,6 +145,13 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the session's tasks have written to shuffle files so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def largest_partition(frame: DataFrame) -> int:
     """The most rows that one task of the frame's last stage holds."""
     parts = frame.withColumn("part", F.spark_partition_id()).toArrow()["part"].to_pylist()
