@@ -9,7 +9,7 @@ from pyarrow.compute import binary_length
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType
 
 from halfstar.functions.arrays import in_chunks
 
@@ -40,19 +40,42 @@ def reuse_memory() -> None:
 def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """A column computed from the `readable` texts by a kernel, which each task makes once."""
     spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reuse_memory()
         kernel = make_kernel()
         for texts in batches:
-            results = [pa.array(kernel(texts[run]), arrow_type) for run in short_runs(texts)]
-            yield pa.chunked_array(results, arrow_type).combine_chunks()
+            yield _run_by_run(kernel, texts, to_arrow_type(spark_type))
 
     return over_texts(readable(text))
 
 
+def map_text_arrays(texts: Column, kernel: Kernel, result_type: str) -> Column:
+    """Like `map_texts`, for each element of a non-null array of texts."""
+    spark_type = DataType.fromDDL(result_type)
+
+    @F.arrow_udf(ArrayType(spark_type))
+    def over_arrays(arrays: pa.Array) -> pa.Array:
+        return lists_of(_run_by_run(kernel, arrays.flatten(), to_arrow_type(spark_type)), arrays.value_lengths())
+
+    return over_arrays(F.transform(texts, readable))
+
+
+def _run_by_run(kernel: Kernel, texts: pa.Array, result_type: pa.DataType) -> pa.Array:
+    reuse_memory()
+    results = [pa.array(kernel(texts[run]), result_type) for run in short_runs(texts)]
+    return pa.chunked_array(results, result_type).combine_chunks()
+
+
+def texts_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Array]]:
+    """Each `lang` of each batch, with its `text`s there."""
+    reuse_memory()
+    for batch in batches:
+        rows = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))}).group_by("lang", use_threads=False)
+        for lang, own_rows in zip(*rows.aggregate([("row", "list")]).columns):
+            yield lang, batch["text"].take(own_rows.values)
+
+
 def tally(docs: DataFrame, keys_of: Callable[[pa.Array], Iterable[np.ndarray]]) -> DataFrame:
     """Each 64-bit `key` that `keys_of` finds in the runs of the `readable` texts, and its number of occurrences `n`.
 

@@ -1,8 +1,7 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on the executors.
 
 Lines are compared by their sets of character shingles. MinHash bands name the candidates, their exact
-Jaccard index links them, and one line of each component stays. With `NativeLineMinHash` as the method,
-no Python runs on the executors.
+Jaccard index links them, and one line of each component stays.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,63 +9,105 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.documents import boxed, document_key, text_key
 from halfstar.llm.line_minhash import LineMinHash
-from halfstar.llm.linking import similar_components
+from halfstar.llm.linking import candidate_families, link_families
 from halfstar.llm.staging import Sieve, computed_once, store
 from halfstar.sources.scratch import discard
 
 
+def dedup_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
+    """For each row: `doc_id`, its `text` without repeated lines, and the numbers from 0 of its `removed_lines`.
+
+    Lines end at line feeds and are compared without surrounding ASCII white space; those with nothing else always
+    stay. Of each component of equal or linked lines only the first stays: in the document with the least id, rows
+    without an id coming last, and there the earliest. Between texts with the same id their hash decides, and of
+    rows that repeat both, one keeps its lines. A null text stays null, and one that loses every line becomes empty.
+    A line that has a candidate takes about 100 bytes of heap per character while it is compared.
+    """
+    rows = _with_repeats(docs.select("doc_id", "text"), method).withColumn("copy", F.expr("explode(sequence(1, n))"))
+    filled = F.transform(F.split("row.text", "\n"), lambda line, number: F.when(_trimmed(line) != "", number))
+    removed = F.coalesce(F.when(F.col("copy") > 1, F.array_compact(filled)), "removed")
+    rows = rows.withColumn("removed", removed)
+    return rows.select("row.doc_id", _remaining_text().alias("text"), F.col("removed").alias("removed_lines"))
+
+
+def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
+    """The rows with the `text` that `dedup_lines` leaves them, without those of which it leaves only white space.
+
+    Of rows that repeat both id and text, at most one stays.
+    """
+    shortened = F.col("row").withField("text", _remaining_text())
+
+    def unless_emptied(row: Column) -> Column:
+        return (F.size("removed") == 0) | (_trimmed(row.text) != "")
+
+    # Unlike a `where`, this does not make Catalyst shorten each text twice.
+    return _with_repeats(docs, method).select(F.inline(F.filter(F.array(shortened), unless_emptied)))
+
+
+def texts_before(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The `text_key` of each text that `drop_repeated_lines` has shortened, with its former `text` in `originals`.
+
+    A line stays in only one place, so any line of a text tells which row it came from, even if ids repeat or are
+    null. A text that came from no row of `originals` is not listed.
+    """
+    marks = store(_occurrences(docs).groupBy("place.document").agg(F.min("id").alias("id")))
+    sources = Sieve.of(marks, "id").sift(_occurrences(originals), "id").select("id", "place.document.*").alias("old")
+    origins = store(
+        marks.select("id", "document.*")
+        .alias("new")
+        .join(sources, F.expr("new.id = old.id AND new.doc_id <=> old.doc_id"))
+        .groupBy("new.text_key")
+        .agg(F.min("old.text_key").alias("origin"))
+        .where("text_key != origin")
+    )
+    texts = Sieve.of(origins, "origin").sift(originals.select(text_key().alias("origin"), "text"), "origin")
+    before = store(texts.dropDuplicates(["origin"]).join(origins, "origin").select("text_key", "text"))
+    discard(marks, origins)
+    return before
+
+
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The non-blank lines: `id`, `text`, and the `place` (`document`, `line_no`) where each stands."""
     keyed = docs.select(document_key(text_key()), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    trimmed = lines.withColumn("text", F.trim("text")).where(~F.col("text").isin("", "\r"))
+    trimmed = lines.withColumn("text", _trimmed(F.col("text"))).where("text != ''")
     return trimmed.select(text_key().alias("id"), "text", F.struct("document", "line_no").alias("place"))
 
 
 def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
-    """For each `document` that loses lines, their numbers `removed`."""
-    lines = _occurrences(docs).select("id", "text")
-    buckets = method.buckets(lines)
-    components = similar_components(buckets, lines, method.similarity)
-    discard(buckets)
-
-    places = store(_occurrences(docs).select("id", "place"))
-    firsts = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n_places"))
-    contested = firsts.join(components, "id", "left").where("n_places > 1 OR component IS NOT NULL")
-    contested = store(contested.select("id", "first", F.coalesce("component", "id").alias("component")))
-    keepers = store(contested.groupBy("component").agg(F.min("first").alias("keeper")))
-    judged = Sieve.of(contested, "id").sift(places, "id").join(contested.join(keepers, "component"), "id")
-    losers = judged.where("place != keeper").select("place.*")
-    repeats = store(losers.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
-    discard(places, contested, keepers)
+    """For each `document` that loses lines, their numbers `removed`.
+
+    The corpus is read once for the signatures, and once for the few lines that repeat or have a candidate.
+    """
+    signatures = method.signatures(_occurrences(docs))
+    families = candidate_families(signatures.select("id", F.explode("buckets").alias("bucket")))
+    contested = signatures.where("is_repeated").select("id").union(families.select("id"))
+    occurrences = store(Sieve.of(contested, "id").sift(_occurrences(docs), "id"))
+    discard(signatures)
+
+    labelled = occurrences.join(link_families(families, occurrences, method.similarity), "id", "left")
+    places = store(labelled.select("place", F.coalesce("component", "id").alias("component")))
+    keepers = store(places.groupBy("component").agg(F.min("place").alias("keeper")))
+    losers = places.join(keepers, "component").where("place != keeper").select("place.*")
+    repeats = store(losers.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    discard(families, occurrences, places, keepers)
     return repeats
 
 
-def _without_repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
-    """Each input `row`, with its new `text` and the numbers of the lines `removed`."""
+def _with_repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
+    """One `row` of each document, their number `n`, and the numbers of the lines to be `removed`."""
+    documents = boxed(docs).groupBy("document").agg(F.any_value("row").alias("row"), F.count("*").alias("n"))
+    rows = documents.join(_repeats(docs, method), "document", "left")
+    return rows.withColumn("removed", F.coalesce("removed", F.array()))
 
+
+def _remaining_text() -> Column:
     def kept(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
-    text = F.when(F.isnull("removed"), F.col("row.text")).otherwise(computed_once(F.split("row.text", "\n"), kept))
-    removed = F.coalesce(F.sort_array("removed"), F.array())
-    rows = boxed(docs).join(_repeats(docs, method), "document", "left")
-    return rows.select("row", text.alias("text"), removed.alias("removed"))
-
-
-def dedup_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
-    """For each row: `doc_id`, its `text` without repeated lines, and the numbers from 0 of its `removed_lines`.
-
-    Lines end at line feeds and are compared without surrounding blanks. Of each component of equal or
-    linked lines only the first stays: in the document with the least id, rows without an id coming last,
-    and there the earliest. Between texts with the same id their hash decides. Blank lines always stay.
-    A null text stays null, and one that loses every line becomes empty.
-    """
-    return _without_repeats(docs, method).selectExpr("row.doc_id", "text", "removed AS removed_lines")
-
-
-def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
-    """The rows with the `text` that `dedup_lines` leaves them, without those of which it leaves only white space."""
-    rows = _without_repeats(docs, method).where((F.size("removed") == 0) | F.col("text").rlike(r"\S"))
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return F.when(F.size("removed") == 0, F.col("row.text")).otherwise(computed_once(F.split("row.text", "\n"), kept))

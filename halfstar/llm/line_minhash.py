@@ -1,27 +1,25 @@
-"""MinHash signatures and exact overlaps of lines, from their character shingles.
+"""MinHash signatures and shingle sets of lines, from built-in functions alone.
 
-The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, into one
-of the slots, and each slot keeps its least hash. A slot that stays empty gets a permutation of its own.
+The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, into one of
+the slots, and each slot keeps its least hash. A short line is hashed in further passes of lower priority until
+its slots are filled (Dahlgaard, Knudsen and Thorup, 2017).
 """
 
-import functools
-import itertools
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyarrow.compute import split_pattern
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import to_vectors
-from halfstar.llm.batches import lists_of, map_texts, struct_of
-from halfstar.llm.linking import Similarity
-from halfstar.llm.staging import Sieve, repeated_hashes, store, store_summing
-from halfstar.llm.words import mix
-from halfstar.sources.scratch import discard
+from halfstar import settings
+from halfstar.llm.staging import computed_once, store
+from halfstar.llm.tiles import Similarity
 
-SLOT_BITS = 2
+_CHARACTER_BYTES = 4
+_SLOT_BITS = 2
+_PASS_BITS = 10
+_HASHES_PER_SLOT = 3
+# Lets the bands of many more lines fit the generated first-level hash map of the aggregate.
+_LARGE_FAST_MAP = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -38,81 +36,58 @@ class LineMinHash:
 
     @property
     def similarity(self) -> Similarity:
-        """The exact test of two lines."""
-        return Similarity(self.shingles, self.threshold, self.overlap)
+        """The exact test of lines."""
+        return Similarity(lambda lines: F.transform(lines, self.shingles), self.threshold)
 
-    def shingles(self, line: str) -> Column:
+    def shingles(self, line: Column) -> Column:
         """The array of a line's distinct shingle hashes."""
-        n_chars = self.shingle_chars
-
-        def kernel(lines: pa.Array) -> pa.Array:
-            hashes, sizes = _distinct(*_hashes(lines, n_chars))
-            return lists_of(hashes.view(np.int64), sizes)
-
-        return map_texts(line, lambda: kernel, "ARRAY<LONG>")
-
-    def overlap(self, line: str, other: str) -> Column:
-        """A struct of the number of shingles that both lines have, `n_common`, and that either has, `n_all`."""
-        n_chars = self.shingle_chars
-
-        def kernel(pairs: pa.Array) -> pa.Array:
-            hashes, sizes = _distinct(*_hashes(split_pattern(pairs, "\n").flatten(), n_chars))
-            n_together = sizes.reshape(-1, 2).sum(1)
-            _, n_all = _distinct(hashes, n_together)
-            return struct_of(n_common=n_together - n_all, n_all=n_all)
-
-        return map_texts(F.concat_ws("\n", line, other), lambda: kernel, "n_common LONG, n_all LONG")
-
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """A stored table of `id` and `bucket`, with the bands of `lines` (`id`, `text`) that another id has too."""
-        kernel = functools.partial(_bands, n_chars=self.shingle_chars, n_bands=self.n_bands)
-        banded = lines.select("id", map_texts("text", lambda: kernel, "ARRAY<LONG>").alias("bands"))
-        banded, n_hashes = store_summing(banded.distinct(), self.n_bands)
-        shared = store(repeated_hashes(banded.select("bands"), n_hashes).toDF("bucket"))
-        candidates = Sieve.of(shared, "bucket").sift(banded.select("id", F.explode("bands").alias("bucket")), "bucket")
-        buckets = store(candidates.join(shared, "bucket", "semi").select("id", "bucket"))
-        discard(banded, shared)
-        return buckets
-
-
-def _hashes(lines: pa.Array, n_chars: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles of the lines, end to end, and how many each line has."""
-    padded = [line.ljust(n_chars, "\n") for line in lines.to_pylist()]
-    hashes, width = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), 1
-    while width < n_chars:
-        step = min(width, n_chars - width)
-        widened = hashes[:-step] * (mix(np.array([width], np.uint64)) | np.uint64(1))
-        widened += hashes[step:]
-        hashes, width = widened, width + step
-    bounds = itertools.pairwise(itertools.accumulate(map(len, padded), initial=0))
-    inside = [hashes[first : end - width + 1] for first, end in bounds]
-    return mix(np.concatenate(inside)), np.array([len(shingles) for shingles in inside])
-
-
-def _bands(lines: pa.Array, n_chars: int, n_bands: int) -> pa.Array:
-    """For each line, the hashes of the bands of its signature."""
-    (hashes, sizes), n_slots = _hashes(lines, n_chars), n_bands << SLOT_BITS
-    cells = np.repeat(np.arange(len(lines)) * n_slots, sizes)
-    cells += hashes.astype(np.uint16) // np.uint16(-(-(2**16) // n_slots))
-    empty = np.iinfo(np.uint64).max
-    minima = np.full((len(lines), n_slots), empty, np.uint64)
-    np.minimum.at(minima.ravel(), cells, hashes)
-
-    firsts = np.cumsum(sizes) - sizes
-    for slot, multiplier in enumerate(mix(np.arange(n_slots, dtype=np.uint64)) | np.uint64(1)):
-        lacking = np.flatnonzero(minima[:, slot] == empty)
-        lengths = sizes[lacking]
-        starts = np.cumsum(lengths) - lengths
-        theirs = hashes[np.arange(lengths.sum()) + np.repeat(firsts[lacking] - starts, lengths)]
-        minima[lacking, slot] = np.minimum.reduceat(theirs * multiplier, starts)
-    return to_vectors(mix(minima).reshape(len(lines), n_bands, -1).sum(2).view(np.int64))
-
-
-def _distinct(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of consecutive non-empty groups, and how many each has. Sorts the groups in place."""
-    bounds = np.append(0, np.cumsum(sizes))
-    for first, end in itertools.pairwise(bounds.tolist()):
-        hashes[first:end].sort()
-    is_new = np.append(True, hashes[1:] != hashes[:-1])
-    is_new[bounds[:-1]] = True
-    return hashes[is_new], np.add.reduceat(is_new, bounds[:-1], dtype=np.int64)
+
+        def hashes(wide: Column) -> Column:
+            return F.transform(self._starts(wide), lambda start: F.xxhash64(self._shingle(wide, start)))
+
+        return F.array_distinct(computed_once(_fixed_width(line), hashes))
+
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """Store, for each distinct one of `lines` (`id`, `text`), whether it `is_repeated` and its `buckets`.
+
+        A hash's top bits name its slot within the band, and the next ones hold its pass. Flipping top bits
+        brings each slot to the front in turn, so plain minima read the slots off, and an empty slot
+        borrows from another. Distinct lines are partitioned by id, so their shingles are never shuffled.
+        """
+        wide, n_slots = F.col("wide"), 2**_SLOT_BITS
+        n_shingles = F.greatest(F.length(wide) / _CHARACTER_BYTES - self.shingle_chars + 1, F.lit(1))
+        n_passes = F.least(F.ceil(_HASHES_PER_SLOT * n_slots * self.n_bands / n_shingles), F.lit(2**_PASS_BITS))
+        hashed = (
+            lines.groupBy("id")
+            .agg(_fixed_width(F.any_value("text")).alias("wide"), (F.count("*") > 1).alias("is_repeated"))
+            .withColumn("pass", F.explode(F.sequence(F.lit(0), n_passes - 1)))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .withColumn("hash", F.xxhash64("pass", self._shingle(wide, F.col("start"))))
+        )
+        pass_shift = 64 - _SLOT_BITS - _PASS_BITS
+        rank = F.col("hash").bitwiseAND(~(2**_PASS_BITS - 1 << pass_shift)).bitwiseOR(F.shiftleft("pass", pass_shift))
+        band = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self.n_bands, 16)
+        flips = (slot << 64 - _SLOT_BITS for slot in range(-n_slots // 2, n_slots // 2))
+        bucket = F.xxhash64(*(F.min(F.col("rank").bitwiseXOR(flip)) for flip in flips))
+        buckets = (F.max(F.when(F.col("band") == number, F.col("bucket"))) for number in range(self.n_bands))
+        signatures = (
+            hashed.withColumns({"band": band, "rank": rank})
+            .groupBy("id", "is_repeated", "band")
+            .agg(bucket.alias("bucket"))
+            .groupBy("id", "is_repeated")
+            .agg(F.array(*(F.coalesce(value, "id") for value in buckets)).alias("buckets"))
+        )
+        with settings.defaults(lines.sparkSession, _LARGE_FAST_MAP):
+            return store(signatures)
+
+    def _starts(self, wide: Column) -> Column:
+        last = F.length(wide) - self.shingle_chars * _CHARACTER_BYTES + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
+
+    def _shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _CHARACTER_BYTES)
+
+
+def _fixed_width(line: Column) -> Column:
+    """The line as UTF-32, in which a substring costs the same wherever it starts."""
+    return F.encode(line, "UTF-32")

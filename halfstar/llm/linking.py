@@ -1,171 +1,192 @@
-"""From MinHash buckets to the components of truly similar texts, without pairing all of a bucket.
+"""From MinHash buckets to the components of truly similar texts, without a row for each pair of candidates.
 
-Most pairs of a bucket need no test: if both texts are already connected, it cannot change a component.
+Texts that buckets connect form a *family*, which travels in blocks of a few texts. Each text is shingled there.
 
-1. Each member is tested against its bucket's least id. That settles nearly every bucket.
-2. If a handful of members still spans several components, the pairs across those are tested.
-3. The members of larger such buckets are indexed by their rarest shingles, of which any two similar texts
-   share one (the prefix and position filters of Xiao et al., 2008). Under each such shingle, all are
-   tested against the most typical text, which connects a large family.
-4. Whatever pairs of different components the filters still allow are tested.
+1. A family that fits one block is settled on the spot by the union-find of `tiles`.
+2. In a larger family, each text is reduced to its difference from the family's centre, the shingles that most
+   members have. Two differences are exactly as far apart as the two sets. Most members of a family of copies are
+   so close to the centre that the sizes of their differences alone link them to the closest one.
+3. Any further link needs shared differences. Texts are grouped by their rarest ones (the prefix and position
+   filters of Xiao et al., 2008), and tested against the most central text of each group.
+4. What the groups still leave open is settled in tiles of bounded size.
 
-Every test is the exact Jaccard similarity of the whole sets, and no link inside a bucket is lost.
-Each join is between stored tables, so that adaptive execution can split a hot bucket or shingle.
+Every link has the exact Jaccard similarity of the whole sets, and none within a family is lost. Only the last step
+can cost more than in proportion to a family, if many members nearly reach the threshold with each other.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
-from halfstar.llm.staging import Sieve, store, store_summing
+from halfstar.llm.staging import Sieve, computed_once, store, store_summing
+from halfstar.llm.tiles import Similarity, links_in_blocks, links_in_groups, parity_bitmap
 from halfstar.sources.scratch import discard
 
-# Up to this many members, testing what a bucket leaves open costs less than indexing their shingles.
-_HANDFUL = 12
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are similar if the Jaccard index of their `shingles`, arrays of distinct hashes, reaches `threshold`.
-
-    An `overlap`, if given, counts `n_common` and `n_all` of two texts without handing their sets to Spark.
-    """
-
-    shingles: Callable[[str], Column]
-    threshold: float
-    overlap: Callable[[str, str], Column] | None = None
-
-    def with_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add the sizes of the intersection, `n_common`, and of the union, `n_all`, of `text_a` and `text_b`."""
-        if self.overlap:
-            return pairs.withColumn("counts", self.overlap("text_a", "text_b")).select("*", "counts.*")
-        sets = pairs.withColumns({f"set_{end}": self.shingles(f"text_{end}") for end in "ab"})
-        sizes = sets.withColumn("n_common", F.size(F.array_intersect("set_a", "set_b")))
-        return sizes.withColumn("n_all", F.expr("size(set_a) + size(set_b) - n_common"))
-
-    def reached(self, n_common: Column, n_all: Column) -> Column:
-        """Whether `n_common / n_all` reaches the threshold, in whole numbers so that a tie does."""
-        numerator, denominator = Fraction(str(self.threshold)).limit_denominator().as_integer_ratio()
-        return n_common.cast("long") * denominator >= n_all.cast("long") * numerator
+_BLOCK_TEXTS = 16
+_BLOCK_BYTES = 2**19
 
 
 def similar_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`id` and `component` of every text that is similar to another one in one of its buckets.
+    """`id` and `component`, the least id that it can reach, of every text that is similar to one of its family.
 
     `buckets` has distinct rows of `id` and `bucket`, both 64-bit hashes, and is read twice. `texts` has
     `id` and `text`, may repeat rows, and is read once.
     """
+    families = candidate_families(buckets)
+    candidates = store(Sieve.of(families, "id").sift(texts, "id"))
+    components = link_families(families, candidates, similarity)
+    discard(families, candidates)
+    return components
+
+
+def candidate_families(buckets: DataFrame) -> DataFrame:
+    """`id` and `component` of the texts that share a bucket, as if every such pair were similar."""
     sizes = buckets.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n_members"))
-    shared = store(sizes.where("n_members > 1"))
-    members = store(Sieve.of(shared, "bucket").sift(buckets, "bucket").join(shared, "bucket"))
-    texts = store(Sieve.of(members, "id").sift(texts, "id").dropDuplicates(["id"]).join(members, "id", "semi"))
-
-    linker = _Linker(texts, similarity)
-    linker.test(members.where("id != pivot").selectExpr("id AS a", "pivot AS b"))
-
-    labelled = _with_component(members.where("n_members > 2"), linker.components)
-    mixed = store(labelled.groupBy("bucket").agg(_is_mixed()).where("is_mixed"))
-    is_crowded = F.col("n_members") > _HANDFUL
-    unsettled, n_crowded = store_summing(labelled.join(mixed, "bucket", "semi"), is_crowded)
-    discard(shared, members, mixed)
-    open_pairs = _among_few(unsettled.where(~is_crowded).where("id != pivot"))
-    if n_crowded:
-        rarest = _rarest_shingles(texts.join(unsettled.where(is_crowded), "id", "semi"), similarity)
-        entries = _still_open(rarest, linker.components, similarity)
-        linker.test(_with_centres(entries, similarity))
-        last_entries = _still_open(entries, linker.components, similarity)
-        linker.test(open_pairs.union(_across_components(last_entries, similarity)))
-        discard(rarest, entries, last_entries)
-    else:
-        linker.test(open_pairs)
-    discard(texts, unsettled, *linker.tested)
-    return linker.components
-
-
-class _Linker:
-    """Tests pairs of texts, each once, and keeps the `components` of those that proved similar."""
-
-    def __init__(self, texts: DataFrame, similarity: Similarity) -> None:
-        self._texts, self._similarity = texts, similarity
-        self.components = texts.selectExpr("id", "id AS component").limit(0)
-        self.tested: list[DataFrame] = []
-
-    def test(self, pairs: DataFrame) -> None:
-        """Compare the whole sets of each new pair of ids `a` and `b`."""
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        for earlier in self.tested:
-            pairs = pairs.join(earlier, ["a", "b"], "anti")
-        for end in "ab":
-            pairs = pairs.join(self._texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end)
-        sizes = self._similarity.with_counts(pairs)
-        similar = self._similarity.reached(F.col("n_common"), F.col("n_all"))
-        # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
-        tested, n_links = store_summing(sizes.select("a", "b", similar.alias("similar")), F.col("similar"))
-        self.tested.append(tested)
-        if n_links:
-            self.components = connected_components(tested.where("similar").select("a", "b").union(self.components))
-
-
-def _among_few(members: DataFrame) -> DataFrame:
-    others = members.selectExpr("bucket", "id AS b", "component AS other_component")
-    return members.join(others, "bucket").where("component < other_component").selectExpr("id AS a", "b")
-
-
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-
-
-def _is_mixed() -> Column:
-    return (F.min("component") < F.max("component")).alias("is_mixed")
-
-
-def _rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles that can be a text's rarest in common with a similar one: `shingle`, `id`, `size`, `n_rarer`."""
-    sets = store(texts.select("id", similarity.shingles("text").alias("shingles")))
-    entries = sets.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    repeated = store(entries.groupBy("shingle").count().where("count > 1"))
-    # With the logarithm of its count in its top bits, a shingle sorts by rarity as a plain number.
-    by_rarity = F.expr("shiftleft(floor(8 * log2(count)), 54) | shiftrightunsigned(shingle, 10)").alias("shingle")
-    texts = entries.join(repeated, "shingle").select("id", "size", by_rarity).repartition("id").groupBy("id")
-    lists = texts.agg(F.max("size").alias("size"), F.sort_array(F.collect_list("shingle")).alias("shingles"))
-    ranked = lists.selectExpr("id", "size", "size - size(shingles) AS n_own", "posexplode(shingles)")
-    ranked = ranked.selectExpr("col AS shingle", "id", "size", "n_own + pos AS n_rarer")
-    rarest = store(ranked.where(similarity.reached(F.expr("size - n_rarer"), F.col("size"))))
-    discard(sets, repeated)
-    return rarest
-
-
-def _may_be_similar(similarity: Similarity) -> Column:
-    """Whether two entries can be similar if their shingle is the rarest that they have in common."""
-    n_common = F.expr("least(size - n_rarer, other.size - other.n_rarer)")
-    return similarity.reached(n_common, F.expr("size + other.size") - n_common)
-
-
-def _still_open(entries: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries that may yet link two components, each with the `centre` of its shingle."""
-    labelled = _with_component(entries.select("shingle", "id", "size", "n_rarer"), components)
-    centre = F.min(F.struct("n_rarer", "size", "id", "component")).alias("centre")
-    lists = labelled.groupBy("shingle").agg(centre, F.min("size").alias("least_size"), _is_mixed())
-    lists = store(lists.where("is_mixed"))
-    least_union = F.expr("greatest(size + centre.n_rarer, least_size + n_rarer)")
-    hopeful = labelled.join(lists, "shingle").where(similarity.reached(F.expr("size - n_rarer"), least_union))
-    still_open = store(hopeful.drop("least_size", "is_mixed"))
-    discard(lists)
+    shared = store(sizes.where("n_members > 1").drop("n_members"))
+    members = Sieve.of(shared, "bucket").sift(buckets, "bucket").join(shared, "bucket")
+    spokes = store(members.where("id != pivot").selectExpr("id AS a", "pivot AS b").distinct())
+    families = connected_components(spokes)
+    discard(shared, spokes)
+    return families
+
+
+def link_families(families: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The second half of `similar_components`. It reads `texts` twice, so they should be stored and few."""
+    blocks, n_divided = _blocks(families.withColumnRenamed("component", "family"), texts)
+    links = store(links_in_blocks(_with_sets(blocks.where("n_blocks = 1"), similarity), similarity))
+    components = links.union(links.select("b", "b").distinct()).toDF("id", "component")
+    if n_divided:
+        differences = _differences(blocks.where("n_blocks > 1"), similarity)
+        components = components.union(_link_differences(differences, similarity))
+        discard(differences)
+    discard(blocks)
+    return components
+
+
+def _blocks(families: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+    """The `members` of each `family` and `block`, and how many blocks are not a whole family."""
+    weight = F.least(F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS)), F.lit(0.5))
+    weights = texts.groupBy("id").agg(F.max(weight).alias("weight")).join(families, "id")
+    large = store(weights.groupBy("family").agg(F.ceil(F.sum("weight")).alias("n_blocks")).where("n_blocks > 1"))
+    placed = families.join(large, "family", "left").fillna({"n_blocks": 1})
+    blocks = (
+        texts.select("id", "text")
+        .dropDuplicates(["id"])
+        .join(placed, "id")
+        .groupBy("family", "n_blocks", F.expr("pmod(id ^ family, n_blocks) AS block"))
+        .agg(F.collect_list(F.struct("id", "text")).alias("members"))
+    )
+    stored = store_summing(blocks, F.col("n_blocks") > 1)
+    discard(large)
+    return stored
+
+
+def _with_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    return blocks.withColumns({"ids": F.col("members.id"), "sets": similarity.shingle_sets(F.col("members.text"))})
+
+
+def _differences(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's `family`, `id`, `size`, `difference` from the centre, and `need`.
+
+    The first block, which is never empty, votes on the centre. Any centre would give the same links.
+    """
+
+    def majority(ordered: Column) -> Column:
+        half = F.shiftright(F.size("ids"), 1)
+        return F.array_distinct(F.filter(ordered, lambda shingle, place: F.get(ordered, place + half) == shingle))
+
+    centre = computed_once(F.sort_array(F.flatten("sets")), majority).alias("centre")
+    centres = store(_with_sets(blocks.where("block = 0"), similarity).select("family", centre))
+    members = F.expr("""inline(zip_with(ids, sets, (id, own) -> struct(
+        id, size(own) AS size, array_except(own, centre) || array_except(centre, own) AS difference)))""")
+    reduced = _with_sets(blocks.join(centres, "family"), similarity).select("family", members)
+    differences = store(reduced.withColumn("need", similarity.need(F.col("size"), F.size("difference"))))
+    discard(centres)
+    return differences
+
+
+def _link_differences(differences: DataFrame, similarity: Similarity) -> DataFrame:
+    hub, most_need = F.min(F.struct("need", "id")).alias("hub"), F.max("need").alias("most_need")
+    hubs = store(differences.groupBy("family").agg(hub, most_need))
+    with_hubs = differences.join(hubs, "family")
+    components = store(with_hubs.where("need + hub.need <= 0").selectExpr("id", "hub.id AS component"))
+    profiles = _profiles(with_hubs.where("most_need + hub.need > 0"), similarity)
+
+    entries = _still_open(_rarest(profiles, similarity), components)
+    links = store(_links_to_centres(entries, profiles, similarity))
+    components = connected_components(links.union(components))
+    last_entries = _still_open(entries, components)
+    if not last_entries.isEmpty():
+        components = connected_components(store(links_in_groups(last_entries, profiles, similarity)).union(components))
+    discard(hubs, profiles, entries, links, last_entries)
+    return components
+
+
+def _profiles(differences: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per text, the `tokens` of its difference that others have too, their `bitmap`, and their `groups` by rarity.
+
+    A group is named after the set of texts that have a token, so the shingles of one edit form one group.
+    """
+    least_common = similarity.least_common(F.col("size"), F.size("difference"), F.col("hub.need")).alias("least_common")
+    tokens = differences.select("id", "need", least_common, "family", F.explode("difference").alias("token"))
+    tokens = store(tokens.withColumn("token", F.expr("token ^ family")).drop("family"))
+    # With the logarithm of its size in its top bits, a group sorts by rarity as a plain number.
+    group = F.expr("shiftleft(floor(8 * log2(count(*))), 54) | shiftrightunsigned(bit_xor(xxhash64(id)), 10) AS group")
+    shared = store(tokens.groupBy("token").agg(group, F.count("*").alias("n")).where("n > 1").drop("n"))
+    profiles = store(
+        Sieve.of(shared, "token")
+        .sift(tokens, "token")
+        .join(shared, "token")
+        .repartition("id")
+        .groupBy("id", "need", "least_common")
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            parity_bitmap("token").alias("bitmap"),
+            F.sort_array(F.collect_list("group")).alias("groups"),
+        )
+    )
+    discard(tokens, shared)
+    return profiles
+
+
+def _rarest(profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """An entry for each `group` that can be the rarest that a text shares with a similar one, with its `slack` then."""
+    n_left = F.col("n_tokens") - F.col("place")
+    return (
+        profiles.selectExpr("*", "size(groups) AS n_tokens", "posexplode(groups) AS (place, group)")
+        .where((n_left >= F.col("least_common")) & F.expr("NOT group <=> get(groups, place - 1)"))
+        .withColumn("slack", similarity.worth(n_left) - F.col("need"))
+    )
+
+
+def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries that may yet link two components, each with its group's `centre` and whether it is `inside` that."""
+    labelled = entries.select("group", "id", "n_tokens", "need", "slack").join(components, "id", "left")
+    labelled = store(labelled.withColumn("component", F.coalesce("component", "id")))
+    centre = F.min(F.struct("need", "id", "slack", "component")).alias("centre")
+    groups = labelled.groupBy("group").agg(centre, (F.min("component") < F.max("component")).alias("is_mixed"))
+    centres = store(groups.where("is_mixed").drop("is_mixed"))
+    mixed = store(labelled.join(centres, "group").withColumn("inside", F.expr("component = centre.component")))
+    bounds = store(
+        mixed.groupBy("group").agg(
+            F.expr("struct(min(need) AS need, max(slack) AS slack) AS anyone"),
+            F.expr("struct(min(if(inside, NULL, need)) AS need, max(if(inside, NULL, slack)) AS slack) AS outsider"),
+        )
+    )
+    hopeful = mixed.join(bounds, "group").where(_may_reach(F.expr("if(inside, outsider, anyone)")))
+    still_open = store(hopeful.drop("anyone", "outsider"))
+    discard(labelled, centres, mixed, bounds)
     return still_open
 
 
-def _with_centres(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    outsiders = entries.where("component != centre.component").withColumnRenamed("centre", "other")
-    return outsiders.where(_may_be_similar(similarity)).selectExpr("id AS a", "other.id AS b")
+def _may_reach(other: Column) -> Column:
+    return (F.col("slack") >= other.need) & (other.slack >= F.col("need"))
 
 
-def _across_components(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Of two entries in different components, one is outside the centre's; so that one is never paired in itself."""
-    outsiders = entries.where("component != centre.component")
-    others = entries.select("shingle", F.struct("n_rarer", "size", "id", "component").alias("other"))
-    paired = outsiders.join(others, "shingle").where("component != other.component")
-    return paired.where(_may_be_similar(similarity)).selectExpr("id AS a", "other.id AS b")
+def _links_to_centres(entries: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+    pairs = entries.where(~F.col("inside") & _may_reach(F.col("centre")))
+    pairs = pairs.selectExpr("id AS a", "centre.id AS b", "need + centre.need AS need").distinct()
+    for end in "ab":
+        pairs = pairs.join(profiles.selectExpr(f"id AS {end}", f"tokens AS tokens_{end}"), end)
+    n_common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    return pairs.where(similarity.worth(n_common) >= F.col("need")).select("a", "b")

@@ -10,15 +10,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_vectors
-from halfstar.llm.batches import lists_of, map_texts, struct_of
+from halfstar.llm.batches import lists_of, map_text_arrays, map_texts, struct_of
+from halfstar.llm.components import connected_components
 from halfstar.llm.documents import boxed, document_key, text_key
-from halfstar.llm.linking import Similarity, similar_components
+from halfstar.llm.linking import similar_components
 from halfstar.llm.staging import Sieve, store
+from halfstar.llm.tiles import Similarity
 from halfstar.llm.words import AT_WHITESPACE, Words, mix
+from halfstar.operators.reshape import union_all
 from halfstar.sources.scratch import discard
 
 
@@ -41,38 +44,38 @@ class TensoredMinHash:
         differs = 1 - self.threshold**self.hashes_per_half
         return math.ceil(math.log(self.miss_rate / 2, differs)) if differs else 1
 
-    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct shingle hashes of the texts, end to end, and how many each has."""
-        words = Words.split(texts, AT_WHITESPACE)
-        grams, sets = words.gram_hashes(range(self.shingle_words)), []
-        for first, end in itertools.pairwise([0, *np.cumsum(words.counts).tolist()]):
-            ordered = np.sort(grams[first:end][: max(1, end - first - self.shingle_words + 1)])
-            sets.append(np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))
-        return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
-
-    def shingles(self, text: str) -> Column:
-        """The array of a text's distinct shingle hashes."""
-
-        def kernel(texts: pa.Array) -> pa.Array:
-            hashes, sizes = self._shingle_sets(texts)
-            return lists_of(hashes.view(np.int64), sizes)
-
-        return map_texts(text, lambda: kernel, "ARRAY<LONG>")
-
-    def sketch(self, text: str) -> Column:
-        """A struct of `n_shingles` and `halves`: the half-keys of one collection, then those of the other."""
-        n_halves = 2 * self.collection_size
+    @property
+    def similarity(self) -> Similarity:
+        """The exact test of documents."""
+        return Similarity(lambda texts: map_text_arrays(texts, self.shingle_sets, "ARRAY<LONG>"), self.threshold)
+
+    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's distinct shingle hashes. A long text takes about 40 bytes per shingle, and little else."""
+        parts = [[] for _ in range(len(texts))]
+        for words in Words.in_pieces(texts, AT_WHITESPACE, self.shingle_words - 1):
+            begins = ((words.remaining >= self.shingle_words) | (words.positions == 0))[words.own]
+            grams = words.gram_hashes(range(self.shingle_words))[words.own][begins]
+            bounds = np.searchsorted(words.owners[words.own][begins], np.arange(len(texts) + 1))
+            for own, (first, end) in zip(parts, itertools.pairwise(bounds.tolist())):
+                own.append(_distinct(grams[first:end]))
+        sets = [own[0] if len(own) == 1 else _distinct(np.concatenate(own)) for own in parts]
+        return lists_of(np.concatenate(sets).view(np.int64), [len(shingles) for shingles in sets])
+
+    def sketches(self, texts: pa.Array) -> pa.Array:
+        """Each text's `n_shingles` and `halves`: the half-keys of one collection, then those of the other."""
+        n_halves, sets = 2 * self.collection_size, self.shingle_sets(texts)
+        hashes, sizes = sets.values.to_numpy().view(np.uint64), sets.value_lengths().to_numpy().astype(np.int64)
         multipliers = mix(np.arange(n_halves * self.hashes_per_half, dtype=np.uint64)) | np.uint64(1)
+        firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
+        minima = np.zeros((len(texts), len(multipliers)), np.uint64)
+        minima[sizes > 0] = np.column_stack([np.minimum.reduceat(hashes * odd, firsts) for odd in multipliers])
+        halves = mix(minima).reshape(len(texts), n_halves, -1).sum(2)
+        return struct_of(n_shingles=sizes, halves=to_vectors(halves.view(np.int64)))
 
-        def kernel(texts: pa.Array) -> pa.Array:
-            hashes, sizes = self._shingle_sets(texts)
-            firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
-            minima = np.zeros((len(texts), len(multipliers)), np.uint64)
-            minima[sizes > 0] = np.column_stack([np.minimum.reduceat(hashes * odd, firsts) for odd in multipliers])
-            halves = mix(minima).reshape(len(texts), n_halves, -1).sum(2)
-            return struct_of(n_shingles=sizes, halves=to_vectors(halves.view(np.int64)))
 
-        return map_texts(text, lambda: kernel, "n_shingles LONG, halves ARRAY<LONG>")
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return np.append(ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
 def _table_keys(sketches: DataFrame, collection_size: int) -> DataFrame:
@@ -96,17 +99,21 @@ def _table_keys(sketches: DataFrame, collection_size: int) -> DataFrame:
     return pairs.select("id", F.xxhash64("first", "second").alias("bucket"))
 
 
-def _leaders(docs: DataFrame, method: TensoredMinHash) -> DataFrame:
+def _leaders(docs: DataFrame, method: TensoredMinHash, earlier: DataFrame | None = None) -> DataFrame:
     """For each row: its key `document`, `n_shingles`, and the key of its component's first document, `leader`."""
-    sketched = docs.select("doc_id", text_key(), method.sketch("text").alias("sketch"))
-    sketches = store(sketched.select("doc_id", "text_key", "sketch.*"))
-    components = similar_components(
-        _table_keys(sketches, method.collection_size),
-        docs.select(text_key().alias("id"), "text"),
-        Similarity(method.shingles, method.threshold),
-    )
+    texts = docs.select("doc_id", "text", F.lit(None).cast("long").alias("became"))
+    if earlier is not None:
+        texts = union_all([texts, earlier.selectExpr("text", "text_key AS became")])
+    sketch = map_texts("text", lambda: method.sketches, "n_shingles LONG, halves ARRAY<LONG>")
+    sketches = store(texts.withColumn("sketch", sketch).select("doc_id", text_key(), "became", "sketch.*"))
+    buckets = _table_keys(sketches, method.collection_size)
+    components = similar_components(buckets, texts.select(text_key().alias("id"), "text"), method.similarity)
+    if earlier is not None:
+        revisions = sketches.where("became IS NOT NULL AND n_shingles > 0").selectExpr("text_key AS a", "became AS b")
+        components = connected_components(revisions.union(components))
+
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "text_key")).alias("component")
-    labelled = sketches.join(components.withColumnRenamed("id", "text_key"), "text_key", "left")
+    labelled = sketches.where("became IS NULL").join(components.withColumnRenamed("id", "text_key"), "text_key", "left")
     labelled = store(labelled.select(document_key(F.col("text_key")), "n_shingles", component))
     discard(sketches)
     groups = labelled.groupBy("component").agg(F.min("document").alias("leader"), F.count("*").alias("n_rows"))
@@ -124,10 +131,15 @@ def near_duplicates(docs: DataFrame, method: TensoredMinHash = TensoredMinHash()
     return _leaders(docs, method).selectExpr("document.doc_id", "n_shingles", "leader.doc_id AS component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, method: TensoredMinHash = TensoredMinHash()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, method: TensoredMinHash = TensoredMinHash(), earlier: DataFrame | None = None
+) -> DataFrame:
     """One row of each component of `near_duplicates`: that with the least id, rows without an id coming last.
 
     Between texts with the same id their hash decides, and of rows that repeat both, one stays.
+
+    Where cleaning has already cut the shared parts out of near copies, pass their `earlier` texts: the `text_key`
+    that a row has now, and the `text` that it had. Two rows are then linked if any of their texts are.
     """
-    followers = store(_leaders(docs, method).where("document != leader").select("document").distinct())
+    followers = store(_leaders(docs, method, earlier).where("document != leader").select("document").distinct())
     return boxed(docs).dropDuplicates(["document"]).join(followers, "document", "anti").select("row.*")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import in_chunks
-from halfstar.llm.batches import lists_of, readable, reuse_memory, short_runs
+from halfstar.llm.batches import lists_of, readable, reuse_memory, short_runs, texts_by_language
 from halfstar.llm.language import UNDETERMINED
 from halfstar.llm.staging import Sieve, passes_sieve, store, store_summing
 from halfstar.llm.words import AT_WHITESPACE, Words, byte_classes, mix
@@ -96,22 +96,19 @@ def words_with_room(texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]
 
 def _blocks(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for about a million words of one language, as `numbers` into its blank-separated `vocabulary`."""
-    reuse_memory()
-    for batch in batches:
-        rows = pa.table({"lang": batch["lang"], "row": np.arange(len(batch))}).group_by("lang", use_threads=False)
-        for lang, own_rows in zip(*rows.aggregate([("row", "list")]).columns):
-            for words in in_chunks(words_with_room(batch["text"].take(own_rows.values), max_words), _BLOCK_WORDS):
-                encoded, room = words["word"].combine_chunks().dictionary_encode(), words["room"].to_numpy()
-                vocabulary = lists_of(encoded.dictionary.cast(pa.string()), [len(encoded.dictionary)])
-                yield pa.record_batch(
-                    {
-                        "lang": [lang],
-                        "n_words": [np.count_nonzero(room)],
-                        "vocabulary": compute.binary_join(vocabulary, " "),
-                        "numbers": [encoded.indices.to_numpy().tobytes()],
-                        "room": [room.tobytes()],
-                    }
-                )
+    for lang, texts in texts_by_language(batches):
+        for words in in_chunks(words_with_room(texts, max_words), _BLOCK_WORDS):
+            encoded, room = words["word"].combine_chunks().dictionary_encode(), words["room"].to_numpy()
+            vocabulary = lists_of(encoded.dictionary.cast(pa.string()), [len(encoded.dictionary)])
+            yield pa.record_batch(
+                {
+                    "lang": [lang],
+                    "n_words": [np.count_nonzero(room)],
+                    "vocabulary": compute.binary_join(vocabulary, " "),
+                    "numbers": [encoded.indices.to_numpy().tobytes()],
+                    "room": [room.tobytes()],
+                }
+            )
 
 
 def fingerprints(word_hashes: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:

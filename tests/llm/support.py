@@ -1,6 +1,5 @@
 """Made-up texts, and slow but plain versions of what the operators compute."""
 
-import itertools
 import random
 import string
 import tracemalloc
@@ -9,6 +8,7 @@ from collections.abc import Callable, Hashable, Iterable, Mapping
 from fractions import Fraction
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -42,6 +42,12 @@ def reworded(text: str, n_changes: int, seed: int) -> str:
     return " ".join(changed)
 
 
+def form_letters(n_letters: int, n_gaps: int, phrase_words: int) -> list[str]:
+    """Texts of the same phrases, each of which is followed by one of three words."""
+    rng, gaps = random.Random(0), [(prose(phrase_words, seed), words(3, 1000 + seed)) for seed in range(n_gaps)]
+    return [" ".join(f"{phrase} {rng.choice(fillings)}" for phrase, fillings in gaps) for _ in range(n_letters)]
+
+
 def huge_text(kind: str) -> str:
     """20 MB of `prose`, of one-letter `words`, or of `hex` digits without a blank."""
     unit = {"prose": f"Über {prose(200_000, seed=0)}.\n", "words": "a b ", "hex": "0123456789abcdef"}[kind]
@@ -85,11 +91,16 @@ def survivors(filtered: DataFrame, docs: DataFrame) -> Counter:
 
 def similar_groups(sets: Mapping[Hashable, set], threshold: str) -> dict[Hashable, frozenset]:
     """Each key's connected component, from testing all pairs of sets."""
-    groups = {key: frozenset([key]) for key in sets}
-    for a, b in itertools.combinations(sets, 2):
-        n_common = len(sets[a] & sets[b])
-        if n_common and n_common >= Fraction(threshold) * len(sets[a] | sets[b]):
-            merged = groups[a] | groups[b]
+    keys, columns = list(sets), {item: number for number, item in enumerate(set().union(*sets.values()))}
+    has = np.zeros((len(keys), len(columns)), np.float32)
+    for row, key in enumerate(keys):
+        has[row, [columns[item] for item in sets[key]]] = 1
+    (top, bottom), n_common = Fraction(threshold).as_integer_ratio(), has @ has.T
+    similar = (n_common > 0) & (bottom * n_common >= top * (has.sum(1) + has.sum(1)[:, None] - n_common))
+    groups = {key: frozenset([key]) for key in keys}
+    for a, b in np.argwhere(np.triu(similar, 1)).tolist():
+        if keys[b] not in groups[keys[a]]:
+            merged = groups[keys[a]] | groups[keys[b]]
             groups.update(dict.fromkeys(merged, merged))
     return groups
 

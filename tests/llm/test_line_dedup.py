@@ -1,13 +1,13 @@
+import itertools
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import staging
-from halfstar.llm.line_dedup import dedup_lines, drop_repeated_lines
+from halfstar.llm import queries, staging
+from halfstar.llm.documents import text_key
+from halfstar.llm.line_dedup import dedup_lines, drop_repeated_lines, texts_before
 from halfstar.llm.line_minhash import LineMinHash
-from halfstar.llm.line_minhash_native import NativeLineMinHash
-from tests.llm.support import bag, prose, reworded, similar_groups, survivors, table
+from tests.llm.support import bag, form_letters, prose, reworded, similar_groups, survivors, table
 from tests.support import plan_of
 
 LONG, FOOTER = prose(40_000, seed=1), f"Über {prose(30, seed=2)} 😀"
@@ -21,28 +21,29 @@ ODD_ROWS = [
     (5, LONG, LONG, ()),
     (6, f"OK\n{reworded(LONG, 500, seed=0)}", "OK", (1,)),
     (7, "twice\nok", "twice", (1,)),
-    (7, "twice\nok", "twice", (1,)),
+    (7, "twice\nok", "", (0, 1)),
     (7, "ok\nthe same id", "the same id", (0,)),
     (8, "\n".join(["again"] * 30_000), "again", tuple(range(1, 30_000))),
+    (9, "\t\n\t\n \r\n\tok\r", "\t\n\t\n \r", (3,)),
+    *[(10, None, None, ())] * 2,
 ]
 
-either_method = pytest.mark.parametrize("method", [LineMinHash(), NativeLineMinHash()], ids=["numpy", "native"])
-
 
 def shingles_of(line):
     return {line[start : start + 8] for start in range(max(1, len(line) - 7))}
 
 
-def results(docs, method):
-    return bag((row.doc_id, row.text, tuple(row.removed_lines)) for row in dedup_lines(docs, method).collect())
+def results(deduplicated):
+    return bag((row.doc_id, row.text, tuple(row.removed_lines)) for row in deduplicated.collect())
 
 
-@either_method
-def test_the_first_line_of_each_group_of_all_pairs_stays_and_natively_no_python_runs(spark, monkeypatch, method):
-    lines = {divmod(i, 5): reworded(prose(25, seed=i % 9), i % 4, seed=i) for i in range(200)}
+def test_the_job_keeps_the_first_line_of_each_group_of_all_pairs_and_runs_no_python(spark, monkeypatch, tmp_path):
+    texts = [reworded(prose(25, seed=i % 9), i % 4, seed=i) for i in range(200)] + form_letters(250, 12, 4)
+    lines = {divmod(i, 5): text for i, text in enumerate(texts)}
     groups = similar_groups({place: shingles_of(line) for place, line in lines.items()}, "0.8")
-    removed = {doc: tuple(no for no in range(5) if min(groups[doc, no]) != (doc, no)) for doc in range(40)}
-    assert 80 < sum(map(len, removed.values())) < 160
+    removed = {doc: tuple(no for no in range(5) if min(groups[doc, no]) != (doc, no)) for doc in range(90)}
+    assert 80 < sum(len(removed[doc]) for doc in range(40)) < 160
+    assert 30 < sum(len(removed[doc]) for doc in range(40, 90)) < 220
 
     plans = []
     for name in ("materialize", "materialize_observing"):
@@ -56,51 +57,48 @@ def test_the_first_line_of_each_group_of_all_pairs_stays_and_natively_no_python_
     def text_of(doc, without=()):
         return "\n".join(lines[doc, no] for no in range(5) if no not in without)
 
-    docs = table(spark, ((doc, text_of(doc)) for doc in removed))
-    assert results(docs, method) == bag((doc, text_of(doc, gone), gone) for doc, gone in removed.items())
-    python = "Python|Arrow|Pandas" if isinstance(method, NativeLineMinHash) else "BatchEvalPython"
-    assert plans and not re.search(f"{python}|Cartesian|NestedLoop", "".join(plans))
+    table(spark, ((doc, text_of(doc)) for doc in removed)).write.parquet(str(tmp_path / "documents.parquet"))
+    deduplicated = queries.deduplicated_lines(spark, str(tmp_path))
+    assert results(deduplicated) == bag((doc, text_of(doc, gone), gone) for doc, gone in removed.items())
+    assert plans and not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(deduplicated).join(plans))
 
 
-@either_method
-def test_odd_rows_have_defined_results(spark, method):
+def test_odd_rows_have_defined_results(spark):
     docs = table(spark, (row[:2] for row in ODD_ROWS))
-    assert results(docs, method) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
+    assert results(dedup_lines(docs)) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
 
 
-def test_the_filter_drops_only_documents_that_lose_everything(spark):
-    docs = table(spark, (row[:2] for row in ODD_ROWS[:5]))
-    assert survivors(drop_repeated_lines(docs), docs) == bag((row[0], row[2]) for row in ODD_ROWS[:4])
+def test_the_filter_drops_only_documents_that_lose_everything_and_the_others_can_be_traced_back(spark):
+    rows = [*ODD_ROWS[:5], *ODD_ROWS[7:10]]
+    docs = table(spark, (row[:2] for row in rows))
+    kept = staging.store(drop_repeated_lines(docs))
+    assert survivors(kept, docs) == bag((doc_id, text) for doc_id, _, text, removed in rows if text or not removed)
 
+    traced = kept.union(table(spark, [(3, "a text from elsewhere")]))
+    before = texts_before(traced, docs).join(traced.select(text_key(), F.col("text").alias("now")), "text_key")
+    assert bag(before.drop("text_key")) == bag((old, text) for _, old, text, removed in rows if text and removed)
 
-@either_method
-def test_an_empty_table_stays_empty(spark, method):
-    assert dedup_lines(table(spark, []), method).collect() == []
 
+def test_an_empty_table_stays_empty(spark):
+    assert dedup_lines(table(spark, [])).collect() == []
 
-@either_method
-def test_overlaps_equal_those_of_plain_sets(spark, method):
-    lines = ["a", "ab", "12345678", "123456789", "ab" * 500, "ba" * 9, "😀" * 7, "😀" * 9, FOOTER, FOOTER[5:]]
-    pairs = spark.createDataFrame([(a, b) for a in lines for b in lines], "text_a STRING, text_b STRING")
-    for row in method.similarity.with_counts(pairs).collect():
-        first, second = shingles_of(row.text_a), shingles_of(row.text_b)
-        assert (row.n_common, row.n_all) == (len(first & second), len(first | second))
 
-
-def test_repeated_hashes_are_found_within_and_across_tasks(spark):
-    lists = spark.range(3000, numPartitions=3).select(F.array(F.xxhash64(F.col("id") % 2900), F.lit(-(2**63))))
-    expected = bag(spark.range(100).select(F.xxhash64("id"))) + bag([(-(2**63),)])
-    assert bag(staging.repeated_hashes(lists, n_hashes=10**7)) == expected
+def test_overlaps_equal_those_of_plain_sets(spark):
+    lines = ["a", "ab", "12345678", "123456789", "ab" * 500, "ba" * 9, "😀" * 7, "😀" * 9, FOOTER, FOOTER[5:]]
+    (sets,) = spark.range(1).select(LineMinHash().similarity.shingle_sets(F.lit(lines))).first()
+    assert [*map(len, sets)] == [len(shingles_of(line)) for line in lines]
+    for (line, hashes), (other, other_hashes) in itertools.combinations(zip(lines, sets), 2):
+        assert len({*hashes} & {*other_hashes}) == len(shingles_of(line) & shingles_of(other))
 
 
-@either_method
-def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, method):
+def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark):
     lines = []
     for pair in range(2000):
         n_shingles = (20, 60, 400)[pair % 3]
         line = prose(80, pair)[: n_shingles + 7]
         lines += [(2 * pair, line), (2 * pair + 1, line[n_shingles // 5 :])]
-    buckets = method.buckets(spark.createDataFrame(lines, "id LONG, text STRING"))
+    signatures = LineMinHash().signatures(spark.createDataFrame(lines, "id LONG, text STRING"))
+    buckets = signatures.withColumn("bucket", F.explode("buckets"))
     shared = {frozenset(row[1]) for row in buckets.groupBy("bucket").agg(F.collect_set("id")).collect() if row[1][1:]}
     assert all(len({member // 2 for member in members}) == 1 for members in shared)
     assert len(shared) >= 0.99 * 2000

@@ -1,23 +1,32 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm import linking
 from halfstar.llm.components import connected_components
-from halfstar.llm.linking import Similarity, similar_components
-from tests.llm.support import prose, reworded, similar_groups
+from halfstar.llm.linking import similar_components
+from halfstar.llm.tiles import Similarity, links_in_blocks
+from tests.llm.support import prose, reworded, similar_groups, words
 from tests.support import as_if_large
 
-SAME_WORDS = Similarity(lambda text: F.array_distinct(F.transform(F.split(text, " "), lambda w: F.xxhash64(w))), 0.8)
 
+def word_hashes(text):
+    return F.array_distinct(F.transform(F.split(text, " "), lambda word: F.xxhash64(word)))
 
-def components_in_one_bucket(spark, texts):
+
+def same_words(threshold):
+    return Similarity(lambda texts: F.transform(texts, word_hashes), float(threshold))
+
+
+def components_in_one_bucket(spark, texts, threshold="0.8"):
     rows = spark.createDataFrame(list(enumerate(texts)), "id LONG, text STRING")
-    return dict(similar_components(rows.select("id", F.lit(2**40).alias("bucket")), rows, SAME_WORDS).collect())
+    buckets = rows.select("id", F.lit(2**40).alias("bucket"))
+    return dict(similar_components(buckets, rows, same_words(threshold)).collect())
 
 
-def components_of_all_pairs(texts):
-    groups = similar_groups({number: set(text.split()) for number, text in enumerate(texts)}, "0.8")
+def components_of_all_pairs(texts, threshold="0.8"):
+    groups = similar_groups({number: set(text.split()) for number, text in enumerate(texts)}, threshold)
     return {number: min(group) for number, group in groups.items() if len(group) > 1}
 
 
@@ -28,6 +37,17 @@ def test_a_long_shuffled_chain_a_hub_and_repeated_links(spark):
     assert dict(connected_components(spark.createDataFrame(links, "a LONG, b LONG")).collect()) == expected
 
 
+def test_the_union_find_of_a_block_finds_the_components_of_all_its_pairs(spark):
+    rng, blocks, expected = random.Random(0), [], {}
+    for first in range(0, 6000, 20):
+        ids = rng.sample(range(first, first + 20), rng.randint(2, 20))
+        sets = {number: set(rng.sample(range(10), rng.randint(4, 8))) for number in ids}
+        blocks.append((ids, [*map(list, sets.values())]))
+        expected |= {number: min(group) for number, group in similar_groups(sets, "0.8").items() if number > min(group)}
+    rows = spark.createDataFrame(blocks, "ids ARRAY<LONG>, sets ARRAY<ARRAY<LONG>>")
+    assert len(expected) > 200 and sorted(links_in_blocks(rows, same_words(0.8)).collect()) == sorted(expected.items())
+
+
 def test_no_link_is_lost_in_a_bucket_of_strangers_families_and_chains(spark):
     texts = [prose(40, seed=1)]
     for seed in range(90):
@@ -37,23 +57,35 @@ def test_no_link_is_lost_in_a_bucket_of_strangers_families_and_chains(spark):
         texts.append(reworded(texts[-1], 4, 100 + seed))
     expected = components_of_all_pairs(texts)
     assert 40 < len(expected) < len(texts) - 10
-    with as_if_large(spark):
+    with as_if_large(spark, group_rows=3):
         assert components_in_one_bucket(spark, texts) == expected
 
 
+@pytest.mark.parametrize(("threshold", "n_common", "n_optional"), [("0.8", 6, 22), ("0.5", 0, 50)])
+def test_no_link_is_lost_among_sets_of_all_sizes_around_a_centre(spark, threshold, n_common, n_optional):
+    rng, common, optional = random.Random(0), words(n_common, seed=1), words(n_optional, seed=2)
+    texts = [" ".join(common[rng.randrange(2) :] + rng.sample(optional, rng.randint(1, 14))) for _ in range(500)]
+    expected = components_of_all_pairs(texts, threshold)
+    assert len(set(expected.values())) > 15
+    with as_if_large(spark, group_rows=8):
+        assert components_in_one_bucket(spark, texts, threshold) == expected
+
+
 def test_a_pair_is_found_beside_a_stranger_with_the_least_id(spark):
     assert components_in_one_bucket(spark, [prose(20, seed=1), prose(20, seed=2), prose(21, seed=2)]) == {1: 1, 2: 1}
 
 
 def test_a_large_family_is_linked_with_a_few_tests_per_member(spark, monkeypatch):
-    n_tested, test = [], linking._Linker.test
+    left_open, still_open = [], linking._still_open
 
-    def counting(linker, pairs):
-        test(linker, pairs)
-        n_tested.append(linker.tested[-1].count())
+    def recording(entries, components):
+        entries = still_open(entries, components)
+        left_open.append(entries.select("group", "inside").toPandas())
+        return entries
 
-    monkeypatch.setattr(linking._Linker, "test", counting)
+    monkeypatch.setattr(linking, "_still_open", recording)
     original = prose(50, seed=2)
     texts = [prose(50, seed=1), *(reworded(original, 1 + seed % 8, seed) for seed in range(400)), original]
     assert components_in_one_bucket(spark, texts) == components_of_all_pairs(texts)
-    assert sum(n_tested) < 3 * len(texts)
+    for_centres, for_tiles = left_open
+    assert len(for_centres) + (for_tiles.groupby("group").size() ** 2).sum() < 3 * len(texts)

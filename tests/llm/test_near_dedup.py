@@ -1,8 +1,25 @@
+import math
+
+import pandas as pd
+
 from halfstar.llm import queries
 from halfstar.llm.near_dedup import TensoredMinHash, drop_near_duplicates, near_duplicates
 from halfstar.llm.near_dedup_sql import NEAR_DUPLICATE_GROUPS
-from tests.llm.support import bag, prose, reworded, run_sql, similar_groups, survivors, table, words
-from tests.support import assert_same_rows
+from tests.llm.support import (
+    any_huge_text,
+    bag,
+    form_letters,
+    huge_text,
+    prose,
+    reworded,
+    run_sql,
+    similar_groups,
+    survivors,
+    table,
+    within_300_mb,
+    words,
+)
+from tests.support import assert_same_rows, shuffled_bytes
 
 LONG, PLAIN, NAMELESS = prose(60_000, seed=1), prose(60, seed=2), prose(60, seed=3)
 ODD_ROWS = [
@@ -36,6 +53,26 @@ def test_groups_equal_those_of_all_pairs_around_the_threshold(spark):
     assert bag(near_duplicates(table(spark, enumerate(texts)))) == bag((i, len(sets[i]), min(groups[i])) for i in sets)
 
 
+def test_form_letters_get_the_groups_of_all_pairs_without_a_shuffle_per_pair(spark, tmp_path):
+    texts = form_letters(3000, n_gaps=20, phrase_words=12)
+    sets = {i: set(zip(*(text.split()[step:] for step in range(3)))) for i, text in enumerate(texts)}
+    leaders = {i: min(group) for i, group in similar_groups(sets, "0.85").items()}
+    assert 10 < len(set(leaders.values())) < 1000
+
+    pd.DataFrame({"doc_id": range(len(texts)), "text": texts}).to_parquet(tmp_path / "documents.parquet")
+    before = shuffled_bytes(spark)
+    found = bag(queries.near_duplicate_groups(spark, str(tmp_path)))
+    assert found == bag((i, len(sets[i]), leaders[i], i == leaders[i]) for i in sets)
+    assert shuffled_bytes(spark) - before < 8 * math.comb(len(texts), 2)
+
+
+@any_huge_text
+def test_a_huge_text_is_sketched_whole_in_bounded_memory(kind):
+    (n_shingles,) = within_300_mb(TensoredMinHash().sketches, huge_text(kind)).field("n_shingles").to_pylist()
+    # The prose repeats after 200,001 words, and ends in the middle of one.
+    assert n_shingles == {"prose": 200_002, "words": 2, "hex": 1}[kind]
+
+
 def test_odd_rows_have_defined_groups(spark):
     alone = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (9, 2, 9), (None, 56, None)]
     linked = [(5, 1, 5), (6, 1, 5), (7, 59_996, 7), (8, 59_996, 7), (9, 56, 9), (9, 56, 9), (None, 57, 9)]
