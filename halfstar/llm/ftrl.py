@@ -1,9 +1,9 @@
 """Logistic regression over hashed word grams, trained by follow-the-regularised-leader updates.
 
 The update is FTRL-Proximal (McMahan et al., "Ad click prediction: a view from the trenches", 2013).
-Shards of the examples learn side by side, and Spark adds up their evidence after each epoch. So that the
-sum does not overshoot, a shard steps as if all shards that have a feature met the same gradients (after Ma et al.,
-"Adding vs. averaging in distributed primal-dual optimization", 2015).
+A fixed number of shards of the examples learn side by side, and Spark adds up their evidence after each epoch.
+So that the sum does not overshoot, a shard steps as if all shards that have a feature met the same gradients
+(after Ma et al., "Adding vs. averaging in distributed primal-dual optimization", 2015).
 """
 
 import functools
@@ -12,7 +12,6 @@ import math
 import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,77 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.arrays import to_matrix, to_vectors
-from halfstar.llm.batches import Kernel, lists_of, map_texts, readable, short_runs
-from halfstar.llm.staging import Sieve, passes_sieve, store, store_summing
-from halfstar.llm.words import WORDS_AND_PUNCTUATION, Words
+from halfstar.llm.batches import Kernel, lists_of, map_texts, readable, reuse_memory, short_runs
+from halfstar.llm.hashed_grams import BIAS, HashedGrams, SparseRows
+from halfstar.llm.staging import store
 from halfstar.sources.scratch import discard
 
 MAX_EXAMPLES = 20_000
 
-_BLOCKS = 16
-_BIAS = 0
-
-
-class SparseRows(NamedTuple):
-    """A sparse matrix with a row per text. Row `i` has the entries from `bounds[i]` to `bounds[i + 1]`."""
-
-    bounds: np.ndarray
-    features: np.ndarray
-    values: np.ndarray
-
-    def times(self, weights: np.ndarray) -> np.ndarray:
-        """The product of each row with `weights`. No row may be empty."""
-        return np.add.reduceat(weights[self.features] * self.values, self.bounds[:-1], dtype=np.float64)
-
-
-LabelledRows = tuple[SparseRows, np.ndarray]
-
-
-@dataclass(frozen=True)
-class HashedGrams:
-    """Which word `grams` describe a text, as steps from a word: (0, 1) is a bigram, (0, 2) a skip-gram.
-
-    Runs of punctuation count as words. Each gram of a text puts a 1 in one of 2^`bits` columns. With
-    `as_shares`, one seen n times puts 1 + ln n, and the text is scaled to length 1. Column 0 is the bias.
-    If a sorted array of `known` hashes is given, each has a column to itself. Other grams then count only
-    if they pass the sieve `overflow`, and are hashed into the upper half of the columns.
-    """
-
-    grams: tuple[tuple[int, ...], ...]
-    as_shares: bool
-    bits: int = 20
-    known: np.ndarray | None = None
-    overflow: np.ndarray | None = None
-
-    def hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """For every gram of the texts, in their order: the number of its text and its 64-bit hash."""
-        words = Words.split(texts, WORDS_AND_PUNCTUATION)
-        hashes = np.column_stack([words.gram_hashes(steps) for steps in self.grams])
-        return words.owners.repeat(len(self.grams)), hashes.view(np.int64).ravel()
-
-    def columns(self, hashes: np.ndarray) -> np.ndarray:
-        """The column of each gram, or -1 if it does not count."""
-        if self.known is None:
-            return np.maximum(hashes & (2**self.bits - 1), 1)
-        places, others = np.searchsorted(self.known, hashes), -1
-        if self.overflow is not None:
-            half = 2 ** (self.bits - 1)
-            others = np.where(passes_sieve(self.overflow, hashes), half + (hashes & (half - 1)), -1)
-        return np.where(np.append(self.known, 0)[places] == hashes, 1 + places, others)
-
-    def of(self, texts: pa.Array) -> SparseRows:
-        """The features of whole texts. A text without words has only the bias."""
-        (owners, hashes), firsts = self.hashes(texts), np.arange(len(texts) + 1) << self.bits
-        columns = self.columns(hashes)
-        cells = (firsts[owners] + columns)[columns >= 0]
-        cells, counts = np.unique(np.append(cells, firsts[:-1] + _BIAS), return_counts=True)
-        bounds, values = np.searchsorted(cells, firsts), np.ones(len(cells), np.float32)
-        if self.as_shares:
-            values += np.log(counts, dtype=np.float32)
-            values /= np.repeat(np.sqrt(np.add.reduceat(values * values, bounds[:-1])), np.diff(bounds))
-            values[bounds[:-1]] = 1
-        return SparseRows(bounds, (cells & (2**self.bits - 1)).astype(np.int32), values)
+LabelledRuns = Iterator[tuple[SparseRows, np.ndarray]]
 
 
 def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
@@ -101,35 +37,53 @@ def _sigmoid(margin: np.ndarray | float) -> np.ndarray:
 class Ftrl:
     """The optimiser. A feature's rate is `alpha / (beta + sqrt(its summed squared gradients))`.
 
-    Its state has two rows: the adjusted sums of gradients, and the sums of their squares. In each epoch,
-    a task makes `n_passes` over its shard of about `shard_bytes` of text. The fit ends once an epoch has
-    changed the mean log loss by at most `tolerance`, and warns if that has not happened in `max_epochs`.
+    Its state has two rows: the adjusted sums of gradients, and the sums of their squares. In each epoch, every one
+    of `n_shards` tasks streams its examples once. The fit ends when an epoch has changed the mean log loss by at
+    most `tolerance`, and warns if that has not happened in `max_epochs`.
+
+    Where a label shows in rare cues, give a `cue_smoothing`. Each column is then scaled by the log of how much more
+    frequent it is under one label than under the other (Wang and Manning, 2012), as if it had also been seen that
+    often without regard to them. A rare cue thus passes the L1 threshold before noise does.
     """
 
     alpha: float
     beta: float
     l1: float
     l2: float
+    cue_smoothing: float | None = None
+    n_shards: int = 8
     max_epochs: int = 100
-    n_passes: int = 3
-    shard_bytes: int = 8 * 2**20
     tolerance: float = 0.005
 
     def weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The regularised leader: exactly zero wherever the gradients sum to no more than `l1`."""
         return (np.clip(sums, -self.l1, self.l1) - sums) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray, repeats: np.ndarray | None = None) -> None:
-        """Update `state` in place with one example after another. A feature's gradients count `repeats` times."""
+    def scales(self, counts: np.ndarray) -> np.ndarray:
+        """The scale of each column, given its sums under labels 0 and 1."""
+        if self.cue_smoothing is None:
+            return np.ones_like(counts[0])
+        n_examples = 1 + counts[:, [BIAS]]
+        without_label, with_label = counts * (n_examples.sum() / n_examples) + self.cue_smoothing
+        scales = np.abs(np.log(with_label / without_label))
+        scales[BIAS] = 1
+        return scales
+
+    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray, repeats: np.ndarray) -> float:
+        """Update `state` with one example after another, and sum their losses. Gradients count `repeats` times."""
+        loss = 0.0
         for (start, end), label in zip(itertools.pairwise(rows.bounds), labels.tolist(), strict=True):
-            features, values = rows.features[start:end].astype(np.intp), rows.values[start:end]
+            features, values = rows.features[start:end], rows.values[start:end]
             sums, squares = state[0][features], state[1][features]
             weights = self.weights(sums, squares)
-            gradient = (_sigmoid(weights @ values) - label) * values
-            counted = gradient if repeats is None else gradient * repeats[features]
+            margin = float((weights * values).sum())
+            gradient = float(_sigmoid(margin) - label) * values
+            counted = gradient * repeats[features]
             new_squares = squares + counted * gradient
             state[0][features] = sums + counted - (np.sqrt(new_squares) - np.sqrt(squares)) / self.alpha * weights
             state[1][features] = new_squares
+            loss += np.logaddexp(0, -margin if label else margin)
+        return loss
 
 
 @dataclass(frozen=True)
@@ -146,11 +100,7 @@ class TextClassifier:
         def make_kernel() -> Kernel:
             weights = np.zeros(2**features.bits, np.float32)
             weights.put(*shared.value)
-
-            def kernel(texts: pa.Array) -> np.ndarray:
-                return _sigmoid(features.of(texts).times(weights))
-
-            return kernel
+            return lambda texts: _sigmoid(features.of(texts).times(weights))
 
         return map_texts(text, make_kernel, "DOUBLE")
 
@@ -168,148 +118,89 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, max_exampl
     return matched.groupBy("doc_id", "label").agg(readable(F.min("text")).alias("text"))
 
 
-def fit_classifier(
-    examples: DataFrame, features: HashedGrams, optimiser: Ftrl, cue_smoothing: float | None = None
-) -> TextClassifier:
+def fit_classifier(examples: DataFrame, features: HashedGrams, optimiser: Ftrl, refit: bool = False) -> TextClassifier:
     """Fit on the result of `labelled_examples`. Without any, every text scores 0.5.
 
-    Where label 1 shows in rare cues, give a `cue_smoothing`. Only grams that recur under that label are
-    then used, by their whole hash, so that no long text collides with a cue by chance. Each is scaled by
-    how much more frequent it is under the label (Wang and Manning, 2012), as if it had also been seen
-    `cue_smoothing` times without regard to it. A rare cue thus passes the L1 threshold before noise does.
-    If more grams recur than there are columns, the rarer ones share as many further columns during the fit.
+    A long text hits some weighted columns by chance. To prevent that, `refit` learns once more from the grams in
+    the columns that L1 has left a weight, spread over all columns by other bits of their hashes.
 
-    Shards and their order follow from the ids, so the weights do not depend on the file layout.
+    Shards and their order follow from the ids, so the weights do not depend on the file layout or the texts' size.
     """
-    context = examples.sparkSession.sparkContext
-    examples, n_bytes = store_summing(examples, F.octet_length("text"))
-    n_shards = max(1, math.ceil(n_bytes / optimiser.shard_bytes))
-    dealt = examples.withColumn("turn", F.xxhash64("doc_id")).withColumn("shard", F.pmod("turn", F.lit(n_shards)))
-
-    if cue_smoothing is not None:
-        recurring, n_recurring = store_summing(_recurring_grams(examples.where("label = 1"), features))
-        features = _with_columns_for(recurring, n_recurring, features)
-    counts, sharers = _count_features(dealt, features)
-    scales = np.ones_like(sharers) if cue_smoothing is None else _cue_scales(counts, cue_smoothing)
-    state = _learn_until_settled(dealt, features, optimiser, scales, sharers.clip(min=1))
+    examples = store(examples.select(F.xxhash64("doc_id").alias("turn"), "label", "text"))
+    weights = _fit_weights(examples, features, optimiser)
+    if refit:
+        features = replace(features, within=np.flatnonzero(weights))
+        weights = _fit_weights(examples, features, optimiser)
     discard(examples)
-
-    weights = optimiser.weights(*state) * scales
-    if cue_smoothing is not None:
-        cues = _weighted_hashes(recurring, features, weights != 0)
-        discard(recurring)
-        weights = weights[np.append(_BIAS, features.columns(cues))]
-        features = replace(features, bits=max(features.bits, len(cues).bit_length()), known=cues, overflow=None)
     columns = np.flatnonzero(weights).astype(np.int32)
-    return TextClassifier(features, context.broadcast((columns, weights[columns])))
+    return TextClassifier(features, examples.sparkSession.sparkContext.broadcast((columns, weights[columns])))
 
 
-def _learn_until_settled(
-    dealt: DataFrame, features: HashedGrams, optimiser: Ftrl, scales: np.ndarray, sharers: np.ndarray
-) -> np.ndarray:
-    """The optimiser's final state. `sharers` tells how many shards have each feature."""
-    state, last_loss = np.zeros((2, 2**features.bits), np.float32), math.inf
+def _fit_weights(examples: DataFrame, features: HashedGrams, optimiser: Ftrl) -> np.ndarray:
+    n_columns = 2**features.bits
+    sum_over_shards = functools.partial(_sum_over_shards, examples, features, optimiser.n_shards)
+    counts = sum_over_shards(functools.partial(_count_shard, n_columns), 3 * n_columns).reshape(3, -1)
+    scales, sharers = optimiser.scales(counts[:2]), counts[2].clip(min=1)
+
+    state, last_loss = np.zeros((2, n_columns), np.float32), math.inf
     for _ in range(optimiser.max_epochs):
-        start = dealt.sparkSession.sparkContext.broadcast((state, scales, sharers))
-        sums = _sum_over_shards(dealt, features, functools.partial(_learn_shard, optimiser, start), state.size + 2)
+        start = examples.sparkSession.sparkContext.broadcast((state, scales, sharers))
+        sums = sum_over_shards(functools.partial(_learn_shard, optimiser, start), state.size + 2)
         start.destroy()
         state, (loss, n_examples) = state + sums[:-2].reshape(state.shape), sums[-2:]
         if abs(last_loss - loss) <= optimiser.tolerance * n_examples:
-            return state
+            break
         last_loss = loss
-    warnings.warn(f"The loss has not settled in {optimiser.max_epochs} epochs.", RuntimeWarning, stacklevel=3)
-    return state
+    else:
+        warnings.warn(f"The loss has not settled in {optimiser.max_epochs} epochs.", RuntimeWarning, stacklevel=3)
+    return optimiser.weights(*state) * scales
 
 
-def _learn_shard(optimiser: Ftrl, start: Broadcast, runs: list[LabelledRows]) -> np.ndarray:
-    """The shard's own part of the change of state, then its summed loss at the start and its number of examples."""
-    before, scales, sharers = start.value
-    runs = [(rows._replace(values=rows.values * scales[rows.features]), labels) for rows, labels in runs]
-    state, weights, loss = before.copy(), optimiser.weights(*before), 0.0
+def _count_shard(n_columns: int, runs: LabelledRuns) -> np.ndarray:
+    """For each column, its sums under labels 0 and 1, and then whether the shard has it."""
+    counts = np.zeros((2, n_columns), np.float32)
     for rows, labels in runs:
-        loss += np.logaddexp(0, (1 - 2 * labels) * rows.times(weights)).sum()
-    for rows, labels in runs * optimiser.n_passes:
-        optimiser.learn(state, rows, labels, sharers)
-    return np.append((state - before) / sharers, np.float32([loss, sum(len(labels) for _, labels in runs)]))
-
-
-def _recurring_grams(examples: DataFrame, features: HashedGrams) -> DataFrame:
-    """The `hash` of every gram that several examples have, and the `count` of those."""
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        owners, hashes = features.hashes(texts)
-        return lists_of(hashes, np.bincount(owners, minlength=len(texts)))
-
-    grams = examples.select(F.explode(F.array_distinct(map_texts("text", lambda: kernel, "ARRAY<LONG>"))).alias("hash"))
-    return grams.groupBy("hash").count().where("count > 1")
-
-
-def _with_columns_for(grams: DataFrame, n_grams: int, features: HashedGrams) -> HashedGrams:
-    """Features of bounded size in which all `grams` count: the most frequent alone, any others in shared columns."""
-    frequent = grams.orderBy(F.desc("count"), "hash").limit(2**features.bits - 1).select("hash")
-    features = replace(features, known=np.sort(frequent.toArrow()["hash"].to_numpy()))
-    if n_grams == len(features.known):
-        return features
-    others = Sieve.of(grams.join(frequent, "hash", "left_anti"), "hash")
-    return replace(features, bits=features.bits + 1, overflow=others.to_array())
-
-
-def _weighted_hashes(grams: DataFrame, features: HashedGrams, has_weight: np.ndarray) -> np.ndarray:
-    """The sorted hashes of the `grams` whose column has a weight."""
+        np.add.at(counts.ravel(), rows.features + n_columns * np.repeat(labels, np.diff(rows.bounds)), rows.values)
+    return np.append(counts, counts.any(0))
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(has_weight[features.columns(batch["hash"].to_numpy())])
 
-    return np.sort(grams.select("hash").mapInArrow(keep, "hash LONG").toArrow()["hash"].to_numpy())
-
-
-def _count_features(dealt: DataFrame, features: HashedGrams) -> tuple[np.ndarray, np.ndarray]:
-    """For each feature, its sums under labels 0 and 1, and the number of shards that have it."""
-
-    def count(runs: list[LabelledRows]) -> np.ndarray:
-        counts = np.zeros((2, 2**features.bits), np.float32)
-        for rows, labels in runs:
-            cells = rows.features + (np.repeat(labels, np.diff(rows.bounds)) << features.bits)
-            np.add.at(counts.ravel(), cells, rows.values)
-        return np.append(counts, counts.any(0))
-
-    sums = _sum_over_shards(dealt, features, count, 3 * 2**features.bits).reshape(3, -1)
-    return sums[:2], sums[2]
-
-
-def _cue_scales(counts: np.ndarray, smoothing: float) -> np.ndarray:
-    """The log of how much more frequent each feature is under label 1, or 0 if it is not."""
-    totals = 1 + counts.sum(1, keepdims=True)
-    without_label, with_label = counts * (totals.sum() / totals) + smoothing
-    scales = np.log(with_label / without_label).clip(min=0)
-    scales[_BIAS] = 1
-    return scales
+def _learn_shard(optimiser: Ftrl, start: Broadcast, runs: LabelledRuns) -> np.ndarray:
+    """The shard's own part of the change of state, then its summed loss and its number of examples."""
+    before, scales, sharers = start.value
+    state, loss, n_examples = before.copy(), 0.0, 0
+    for rows, labels in runs:
+        loss += optimiser.learn(state, rows._replace(values=rows.values * scales[rows.features]), labels, sharers)
+        n_examples += len(labels)
+    return np.append((state - before) / sharers, np.float32([loss, n_examples]))
 
 
 def _sum_over_shards(
-    dealt: DataFrame, features: HashedGrams, work: Callable[[list[LabelledRows]], np.ndarray], size: int
+    examples: DataFrame, features: HashedGrams, n_shards: int, work: Callable[[LabelledRuns], np.ndarray], size: int
 ) -> np.ndarray:
-    """Add up the `size` numbers that `work` makes of each shard, each block of them in its own task."""
-    block_length = math.ceil(size / _BLOCKS)
-    result = np.zeros(_BLOCKS * block_length, np.float32)
-
-    def work_on(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("turn")
-        texts, labels = shard["text"].combine_chunks(), shard["label"].to_numpy()
-        numbers = work([(features.of(texts[run]), labels[run]) for run in short_runs(texts)])
-        numbers = np.pad(numbers, (0, -size % _BLOCKS))
-        blocks = {"block": np.arange(_BLOCKS), "numbers": to_vectors(numbers.reshape(-1, block_length))}
-        return pa.table({"shard": pa.repeat(shard["shard"][0], _BLOCKS), **blocks})
-
-    def reduce(blocks: pa.Table) -> pa.Table:
-        numbers = to_matrix(blocks.sort_by("shard")["numbers"].combine_chunks(), block_length)
-        return pa.table({"block": blocks["block"][:1], "numbers": to_vectors(numbers.sum(0, keepdims=True))})
-
-    partial = dealt.groupBy("shard").applyInArrow(work_on, "shard LONG, block LONG, numbers ARRAY<FLOAT>")
-    reduced = store(partial.groupBy("block").applyInArrow(reduce, "block LONG, numbers ARRAY<FLOAT>"))
-    blocks = reduced.toArrow()
+    """Add up the `size` numbers that `work` makes of each shard. The non-zero ones are shuffled, in blocks."""
+    n_blocks = 4 * int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_length, sparse = math.ceil(size / n_blocks), "places ARRAY<INT>, numbers ARRAY<FLOAT>"
+
+    def work_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_memory()
+        runs = (batch[run] for batch in batches for run in short_runs(batch["text"]))
+        numbers = work((features.of(run["text"]), run["label"].to_numpy()) for run in runs)
+        places = np.flatnonzero(numbers).astype(np.int32)
+        blocks, sizes = np.unique(places // block_length, return_counts=True)
+        lists = {"places": lists_of(places, sizes), "numbers": lists_of(numbers[places], sizes)}
+        yield pa.record_batch({"block": blocks, **lists})
+
+    def reduce(parts: pa.Table) -> pa.Table:
+        parts, first = parts.sort_by("shard"), parts["block"][0].as_py() * block_length
+        places, numbers = (parts[name].combine_chunks().flatten().to_numpy() for name in ("places", "numbers"))
+        sums = np.bincount(places - first, numbers).astype(np.float32)
+        filled = np.flatnonzero(sums).astype(np.int32)
+        return pa.table({"places": [first + filled], "numbers": [sums[filled]]})
+
+    shards = examples.repartitionById(n_shards, F.pmod("turn", F.lit(n_shards)).cast("int"))
+    parts = shards.sortWithinPartitions("turn").mapInArrow(work_on, f"block INT, {sparse}")
+    reduced = store(parts.withColumn("shard", F.spark_partition_id()).groupBy("block").applyInArrow(reduce, sparse))
+    result = np.zeros(size, np.float32)
+    result.put(*(column.combine_chunks().flatten().to_numpy() for column in reduced.toArrow().columns))
     discard(reduced)
-    combined = to_matrix(blocks["numbers"].combine_chunks(), block_length)
-    result.reshape(-1, block_length)[blocks["block"].to_numpy()] = combined
-    return result[:size]
+    return result

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, HashedGrams, TextClassifier, fit_classifier, labelled_examples
+from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, TextClassifier, fit_classifier, labelled_examples
+from halfstar.llm.hashed_grams import HashedGrams
 
 # Junk shows in proportions, such as too many symbols or too few function words, whatever the length.
 QUALITY_FEATURES = HashedGrams(grams=((0,), (0, 1)), as_shares=True)
-QUALITY_OPTIMISER = Ftrl(alpha=30.0, beta=1.0, l1=0.02, l2=0.001)
+QUALITY_OPTIMISER = Ftrl(alpha=6.0, beta=0.1, l1=0.1, l2=0.001)
 
 
 def fit_quality_classifier(

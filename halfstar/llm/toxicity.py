@@ -2,22 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, HashedGrams, TextClassifier, fit_classifier, labelled_examples
+from halfstar.llm.ftrl import MAX_EXAMPLES, Ftrl, TextClassifier, fit_classifier, labelled_examples
+from halfstar.llm.hashed_grams import HashedGrams
 
 # One insult makes a long text toxic too, so grams count by presence. Skip-grams see past an inserted word.
-TOXICITY_FEATURES = HashedGrams(grams=((0,), (0, 1), (0, 2)), as_shares=False, bits=19)
-TOXICITY_OPTIMISER = Ftrl(alpha=1.0, beta=0.02, l1=0.8, l2=0.0)
-# Most insults occur in only a few of the examples, so grams are scaled by how strongly they point to the label.
-_CUE_SMOOTHING = 25.0
+TOXICITY_FEATURES = HashedGrams(grams=((0,), (0, 1), (0, 2)), as_shares=False)
+# Most insults occur in only a few of the examples, so columns are scaled by how strongly they point to a label.
+TOXICITY_OPTIMISER = Ftrl(alpha=2.0, beta=0.02, l1=3.0, l2=0.0, cue_smoothing=10.0)
 
 
 def fit_toxicity_classifier(
     docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, optimiser: Ftrl = TOXICITY_OPTIMISER
 ) -> TextClassifier:
-    """Learn `labels.toxic` from the words, pairs and skip-grams of at most `max_examples` labelled documents.
+    """Learn `labels.toxic` from all words, pairs and skip-grams of at most `max_examples` labelled documents.
 
     `labelled_examples` says what becomes of missing, repeated and conflicting labels, and
     `TextClassifier.score` what becomes of null and empty texts.
     """
     examples = labelled_examples(docs, labels, "toxic", max_examples)
-    return fit_classifier(examples, TOXICITY_FEATURES, optimiser, _CUE_SMOOTHING)
+    return fit_classifier(examples, TOXICITY_FEATURES, optimiser, refit=True)

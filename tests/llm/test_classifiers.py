@@ -1,20 +1,26 @@
 import math
 import zlib
+from collections import Counter, defaultdict
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.llm import queries
 from halfstar.llm.documents import in_fold, read
-from halfstar.llm.ftrl import Ftrl, HashedGrams, fit_classifier, labelled_examples
-from halfstar.llm.quality import fit_quality_classifier
+from halfstar.llm.ftrl import Ftrl, labelled_examples
+from halfstar.llm.hashed_grams import HashedGrams
+from halfstar.llm.quality import QUALITY_FEATURES, QUALITY_OPTIMISER, fit_quality_classifier
 from halfstar.llm.toxicity import TOXICITY_FEATURES, TOXICITY_OPTIMISER, fit_toxicity_classifier
-from tests.llm.support import bag, prose, table, words
+from halfstar.llm.words import WORDS_AND_PUNCTUATION, Words
+from tests.llm.support import any_huge_text, bag, huge_text, prose, table, within_300_mb, words
 
 LABELS = "doc_id LONG, quality INT, toxic INT"
+JOBS = {"quality": queries.quality_scores, "toxic": queries.toxicity_scores}
 
 
 def insult(seed, target):
@@ -25,8 +31,7 @@ def insult(seed, target):
 @pytest.fixture(scope="module")
 def scores(spark, large_dir):
     """Per label, the scores of all supplied documents."""
-    jobs = {"quality": queries.quality_scores, "toxic": queries.toxicity_scores}
-    return {label: job(spark, large_dir).toPandas() for label, job in jobs.items()}
+    return {label: job(spark, large_dir).toPandas() for label, job in JOBS.items()}
 
 
 def held_out_recalls(scores, data_dir, label):
@@ -42,35 +47,38 @@ def test_every_document_is_scored_and_flagged_by_its_fold(scores, large_dir, lab
     assert scored.score.between(0, 1).all() and (scored.predicted == (scored.score >= threshold)).all()
 
 
-NOT_YET_MET = pytest.mark.xfail(strict=True, reason="Recall is 0.85: many insults are too rare in 3,000 examples.")
-
-
-@pytest.mark.parametrize("label", ["quality", pytest.param("toxic", marks=NOT_YET_MET)])
+@pytest.mark.parametrize("label", ["quality", "toxic"])
 def test_both_classes_are_recognised_in_held_out_documents(scores, large_dir, label):
     assert held_out_recalls(scores, large_dir, label).min() > 0.88
 
 
 def test_most_toxic_documents_and_almost_no_clean_ones_are_flagged(scores, large_dir):
     clean, toxic = held_out_recalls(scores, large_dir, "toxic")
-    assert clean > 0.99 and toxic > 0.84
+    assert clean > 0.99 and toxic > 0.88
+
 
+def test_a_score_just_on_the_threshold_is_flagged(spark):
+    docs = spark.createDataFrame([(1, 0.3), (2, math.nextafter(0.3, 0))], "doc_id LONG, text DOUBLE")
+    scored = queries.scored_documents(docs, SimpleNamespace(score=F.col), F.lit(False), 0.3)
+    assert [row.predicted for row in scored.collect()] == [1, 0]
 
-def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
-    before = queries.quality_scores(spark, small_dir)
+
+@pytest.mark.parametrize("label", JOBS)
+def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path, label):
+    before = JOBS[label](spark, small_dir)
     labels = pd.read_parquet(f"{small_dir}/labels.parquet")
-    labels.loc[labels.doc_id.isin(before.where("held_out").toPandas().doc_id), "quality"] ^= 1
+    labels.loc[labels.doc_id.isin(before.where("held_out").toPandas().doc_id), label] ^= 1
     labels.to_parquet(tmp_path / "labels.parquet")
     pd.read_parquet(f"{small_dir}/documents.parquet")[::-1].to_parquet(tmp_path / "documents.parquet", index=False)
-    assert bag(queries.quality_scores(spark, str(tmp_path))) == bag(before)
+    assert bag(JOBS[label](spark, str(tmp_path))) == bag(before)
 
 
 def test_shards_learn_a_skip_gram_with_few_weights_whatever_the_layout(spark):
     docs = table(spark, ((i, insult(i, "you" if i % 2 else "it")) for i in range(700)))
     labels = table(spark, ((i, None, i % 2) for i in range(600)), LABELS)
-    in_shards = Ftrl(**vars(TOXICITY_OPTIMISER) | {"shard_bytes": 30_000})
-    models = [fit_toxicity_classifier(rows, labels, optimiser=in_shards) for rows in (docs, docs.repartition(5))]
+    models = [fit_toxicity_classifier(rows, labels) for rows in (docs, docs.repartition(5))]
     np.testing.assert_array_equal(models[0].weights.value, models[1].weights.value)
-    assert len(models[0].weights.value[0]) < 20
+    assert len(models[0].weights.value[0]) < 20 and min(models[0].weights.value[1][1:]) < -1
     unseen = docs.where("doc_id >= 600").select("doc_id", models[0].score("text")).collect()
     assert all(round(score) == doc_id % 2 for doc_id, score in unseen)
 
@@ -78,10 +86,9 @@ def test_shards_learn_a_skip_gram_with_few_weights_whatever_the_layout(spark):
 def test_recall_is_alike_in_one_shard_and_in_sixteen(spark, large_dir):
     docs, labels, held_out = read(spark, large_dir), read(spark, large_dir, "labels"), in_fold(2, 4)
     training, judged = labels.where(~held_out), docs.where(held_out).join(labels, "doc_id")
-    n_bytes = labelled_examples(docs, training, "toxic").selectExpr("sum(octet_length(text))").first()[0]
 
     def flagged_shares(n_shards):
-        optimiser = replace(TOXICITY_OPTIMISER, shard_bytes=math.ceil(n_bytes / n_shards))
+        optimiser = replace(TOXICITY_OPTIMISER, n_shards=n_shards)
         score = fit_toxicity_classifier(docs, training, optimiser=optimiser).score("text")
         return judged.select("toxic", (score >= 0.3).alias("flagged")).toPandas().groupby("toxic").flagged.mean()
 
@@ -97,13 +104,12 @@ def test_a_fit_that_has_not_settled_warns(spark):
         fit_toxicity_classifier(docs, labels, optimiser=replace(TOXICITY_OPTIMISER, max_epochs=2))
 
 
-def test_rare_cues_are_learned_when_everyday_grams_fill_the_columns(spark):
+def test_rare_cues_are_learned_among_everyday_grams_and_a_long_text_hits_none_by_chance(spark):
     # The insults are random words, made up for the test.
     everyday, insults = prose(90, 1), words(20, 2)
     toxic = [f"{everyday} {word}" for word in insults]
     docs = table(spark, enumerate(toxic * 10 + [everyday] * 600))
-    examples = labelled_examples(docs, table(spark, ((i, None, int(i < 200)) for i in range(800)), LABELS), "toxic")
-    model = fit_classifier(examples, replace(TOXICITY_FEATURES, bits=8), TOXICITY_OPTIMISER, cue_smoothing=25.0)
+    model = fit_toxicity_classifier(docs, table(spark, ((i, None, int(i < 200)) for i in range(800)), LABELS))
     texts = table(spark, enumerate([everyday, f"{prose(50_000, 3)} {everyday}", *toxic]))
     short, long, *scores = (row[0] for row in texts.select(model.score("text")).collect())
     assert sum(score > 0.5 for score in scores) == 20
@@ -114,7 +120,7 @@ def test_the_update_equals_the_published_one_coordinate_by_coordinate():
     optimiser, labels = Ftrl(alpha=0.5, beta=1.0, l1=0.3, l2=0.1), np.array([1, 0, 1, 1, 0, 1])
     rows = HashedGrams(((0,), (0, 1)), as_shares=True, bits=5).of(pa.array(["a b a", "b c!", "a", "", "c c", "a b"]))
     state, (z, n) = np.zeros((2, 32)), np.zeros((2, 32))
-    optimiser.learn(state, rows, labels)
+    optimiser.learn(state, rows, labels, repeats=np.ones(32))
     for start, end, label in zip(rows.bounds, rows.bounds[1:], labels):
         x = dict(zip(rows.features[start:end], rows.values[start:end].tolist()))
         w = {i: 0 if abs(z[i]) <= 0.3 else (np.sign(z[i]) * 0.3 - z[i]) / ((1 + n[i] ** 0.5) / 0.5 + 0.1) for i in x}
@@ -125,6 +131,92 @@ def test_the_update_equals_the_published_one_coordinate_by_coordinate():
     np.testing.assert_allclose(state, [z, n], atol=1e-12)
 
 
+def plain_features(text, features, within=None):
+    split, n_columns = Words.split(pa.array([text]), WORDS_AND_PUNCTUATION), 2**features.bits
+    hashes = [value for steps in features.grams for value in split.gram_hashes(steps).tolist()]
+    if within is not None:
+        hashes = [value // n_columns for value in hashes if max(value % n_columns, 1) in within]
+    counts = Counter([0, *(max(value % n_columns, 1) for value in hashes)])
+    if not features.as_shares:
+        return dict.fromkeys(counts, 1.0)
+    length = math.hypot(*(1 + math.log(n) for n in counts.values()))
+    return {column: (1 + math.log(n)) / length for column, n in counts.items()} | {0: 1.0}
+
+
+def plain_fit(shards, optimiser):
+    """The non-zero weights, one coordinate at a time, from lists of (features, label)."""
+    counts, scales = [Counter(), Counter()], {}
+    for x, label in (example for shard in shards for example in shard):
+        counts[label].update(x)
+    sharers = Counter(i for shard in shards for i in {i for x, _ in shard for i in x})
+    for i in sharers:
+        low, high = (count[i] * (2 + counts[0][0] + counts[1][0]) / (1 + count[0]) for count in counts)
+        smoothing = optimiser.cue_smoothing
+        scales[i] = abs(math.log((high + smoothing) / (low + smoothing))) if i and smoothing else 1
+
+    def weight(z, n):
+        rate = 1 / ((optimiser.beta + math.sqrt(n)) / optimiser.alpha + optimiser.l2)
+        return 0 if abs(z) <= optimiser.l1 else (math.copysign(optimiser.l1, z) - z) * rate
+
+    sums, squares, losses = defaultdict(float), defaultdict(float), [math.inf, -math.inf]
+    while abs(losses[-1] - losses[-2]) > optimiser.tolerance * sum(map(len, shards)):
+        old_sums, old_squares = sums.copy(), squares.copy()
+        losses.append(0)
+        for shard in shards:
+            z, n = old_sums.copy(), old_squares.copy()
+            for x, label in shard:
+                w = {i: weight(z[i], n[i]) for i in x}
+                margin = sum(w[i] * x[i] * scales[i] for i in x)
+                losses[-1] += math.log1p(math.exp(margin)) - label * margin
+                for i in x:
+                    g = (1 / (1 + math.exp(-margin)) - label) * x[i] * scales[i]
+                    sigma = (math.sqrt(n[i] + sharers[i] * g * g) - math.sqrt(n[i])) / optimiser.alpha
+                    z[i], n[i] = z[i] + sharers[i] * g - sigma * w[i], n[i] + sharers[i] * g * g
+            for i in z:
+                sums[i] += (z[i] - old_sums[i]) / sharers[i]
+                squares[i] += (n[i] - old_squares[i]) / sharers[i]
+    return {i: w for i in sums if (w := weight(sums[i], squares[i]) * scales[i])}
+
+
+@pytest.mark.parametrize(
+    ("fit", "features", "optimiser", "n_fits"),
+    [
+        (fit_quality_classifier, QUALITY_FEATURES, QUALITY_OPTIMISER, 1),
+        (fit_toxicity_classifier, TOXICITY_FEATURES, TOXICITY_OPTIMISER, 2),
+    ],
+    ids=["quality", "toxic"],
+)
+def test_all_scores_equal_those_of_a_plain_fit_of_the_same_shards(spark, fit, features, optimiser, n_fits):
+    texts = [insult(i % 90, "it" if i % 4 else "you") for i in range(260)]
+    marks = {i: int((i % 4 == 0) != (i % 23 == 0)) for i in range(200)}
+    docs = table(spark, enumerate(texts))
+    model = fit(docs, table(spark, ((i, mark, mark) for i, mark in marks.items()), LABELS))
+    found = docs.select(F.xxhash64("doc_id"), model.score("text")).collect()
+
+    turns, weights = sorted((found[i][0], i) for i in marks), None
+    for _ in range(n_fits):
+        rows = [plain_features(text, features, weights) for text in texts]
+        shards = [[(rows[i], marks[i]) for turn, i in turns if turn % 8 == shard] for shard in range(8)]
+        weights = plain_fit(shards, optimiser)
+    expected = [1 / (1 + math.exp(-sum(weights.get(i, 0) * x[i] for i in x))) for x in rows]
+    assert [score for _, score in found] == pytest.approx(expected, abs=1e-4) and np.ptp(expected) > 0.5
+
+
+def test_a_text_of_several_pieces_has_the_features_of_the_whole():
+    text = f"{prose(90_000, seed=1)}! " * 2
+    rows = QUALITY_FEATURES.of(pa.array(["a short one", text]))
+    found = dict(zip(rows.features[rows.bounds[1] :].tolist(), rows.values[rows.bounds[1] :].tolist()))
+    expected = plain_features(text, QUALITY_FEATURES)
+    assert found.keys() == expected.keys()
+    np.testing.assert_allclose([*found.values()], [expected[column] for column in found], rtol=1e-4)
+
+
+@any_huge_text
+def test_the_features_of_a_huge_text_take_bounded_memory(kind):
+    n_features = len(within_300_mb(TOXICITY_FEATURES.of, huge_text(kind)).features)
+    assert n_features == {"prose": pytest.approx(457_000, rel=0.01), "words": 10, "hex": 4}[kind]
+
+
 def test_odd_labels_give_one_example_per_id_up_to_the_bound(spark):
     docs = table(spark, [(1, "b"), (1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d"), (None, "e")])
     labels = table(spark, [(1, 0, 0), (1, 1, 0), (2, 0, 0), (3, None, 0), (4, 7, 0), (None, 1, 0)], LABELS)
