@@ -6,6 +6,7 @@ corpus and the benchmark misses no shared window. Each hit is then extended to t
 it, which are compared word for word, and overlapping windows are merged into spans.
 """
 
+import functools
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -19,6 +20,8 @@ from halfstar.llm.staging import Sieve, passes_sieve, store
 from halfstar.llm.words import LETTERS_AND_DIGITS, Words
 from halfstar.sources.scratch import discard
 
+Picker = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
+
 WINDOW_WORDS = 10
 
 _GRAM_WORDS = 6
@@ -32,33 +35,37 @@ def winnow(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     for step in range(1, width - gram_words + 1):
         least = np.minimum(least, np.roll(grams, -step))
     is_window = words.remaining >= width
-    like_next = (words.remaining > width) & (least == np.roll(least, -1))
+    is_window[words.own.stop :] = False
+    like_next = (words.remaining > width) & np.roll(is_window, -1) & (least == np.roll(least, -1))
     firsts = np.flatnonzero(is_window & ~np.roll(like_next, 1))
     return least[firsts], firsts, np.flatnonzero(is_window & ~like_next)
 
 
-def _winnowed(widths: Sequence[int], wanted: Callable[[np.ndarray, np.ndarray, int], np.ndarray]) -> Column:
-    """A text's word count and fingerprints, each with the stretch of `words` that its windows cover.
+def winnow_texts(widths: Sequence[int], wanted: Picker, texts: pa.Array) -> pa.Array:
+    """Each text's word count and fingerprints, each with the stretch of `words` that its windows cover.
 
-    `wanted` picks among the fingerprints, given them, the word counts of their texts and the width.
+    `wanted` picks among the fingerprints, given them, the words that their texts are known to have, and the width.
     """
-
-    def kernel(texts: pa.Array) -> pa.Array:
-        words, chosen = Words.split(texts, LETTERS_AND_DIGITS), [np.empty((4, 0), np.int64)]
+    n_words, n_prints, found = 0, 0, []
+    for words in Words.in_pieces(texts, LETTERS_AND_DIGITS, max(widths, default=1) - 1):
+        positions, chosen = words.positions, [np.empty((4, 0), np.int64)]
         for width in widths:
             prints, firsts, lasts = winnow(words, width)
-            keep = wanted(prints, words.counts[words.owners[firsts]], width)
+            keep = wanted(prints, positions[firsts] + words.remaining[firsts], width)
             chosen.append(np.stack([firsts[keep], lasts[keep] + width, prints[keep], np.full(keep.sum(), width)]))
         chosen = np.hstack(chosen)
         firsts, ends, prints, window_widths = chosen[:, np.argsort(chosen[0], kind="stable")]
         lengths = ends - firsts
         covered = np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
         stretches = lists_of(words.spellings.take(covered).cast(pa.string()), lengths)
-        found = struct_of(fingerprint=prints, width=window_widths, start=words.positions[firsts], words=stretches)
-        per_text = np.bincount(words.owners[firsts], minlength=len(texts))
-        return struct_of(n_words=words.counts, prints=lists_of(found, per_text))
+        found.append(struct_of(fingerprint=prints, width=window_widths, start=positions[firsts], words=stretches))
+        n_words += words.own_counts
+        n_prints += np.bincount(words.owners[firsts], minlength=len(texts))
+    return struct_of(n_words=n_words, prints=lists_of(pa.concat_arrays(found), n_prints))
+
 
-    return map_texts("text", lambda: kernel, _WINNOWED).alias("winnowed")
+def _winnowed(widths: Sequence[int], wanted: Picker) -> Column:
+    return map_texts("text", lambda: functools.partial(winnow_texts, widths, wanted), _WINNOWED).alias("winnowed")
 
 
 def _extended(prints: DataFrame) -> DataFrame:
@@ -111,6 +118,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     Null and wordless texts and items match nothing. An item id is listed once, however many rows have
     it; an item without an id hits words but is not listed. An empty benchmark hits nothing.
+    A long text is read in pieces, so only its hits take memory in proportion to its length.
     """
     scanned, shared, items = _search(docs, benchmark, window_words)
     named = shared.select("text_key", "window").distinct().join(items, "window")

@@ -1,7 +1,8 @@
 """Finding credentials in texts: a keyword prefilter, anchored patterns at its hits, then checksums.
 
 One Aho-Corasick pass finds every place where a secret could begin. It reads a folded copy of the text,
-in lower case and with every hexadecimal digit as `0`, so that a run of such digits is a keyword too.
+in lower case, with every hexadecimal digit as `0` so that a run of such digits is a keyword too, and with
+a blank for all that is neither letter nor digit.
 """
 
 import hashlib
@@ -9,7 +10,7 @@ import re
 import string
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,7 +19,8 @@ from pyspark.sql import Column
 
 from halfstar.llm.batches import Kernel, map_texts
 
-_FOLD = bytes(ord("0") if chr(byte) in string.hexdigits else byte for byte in range(256)).lower()
+_FOLD = re.sub(rb"[^0g-z]", b" ", re.sub(rb"[1-9a-f]", b"0", bytes(range(256)).lower()))
+_WINDOW_CHARACTERS = 2**16
 _BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 _BASE58 = "".join(digit for digit in _BASE62 if digit not in "0IOl")
 
@@ -33,7 +35,10 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. Every valid match of `pattern` must begin with one of the `keywords`, once folded."""
+    """A kind of secret. Every valid match of `pattern` must begin with one of the `keywords`, once folded.
+
+    A blank at the start of a keyword stands for the character before the match, or for the start of the text.
+    """
 
     kind: str
     keywords: tuple[str, ...]
@@ -83,7 +88,7 @@ CHECKSUM_RULES = (
     Rule("wallet_key", ("xprv",), rf"xprv[{_BASE58}]{{107}}{_WORD_END}", _passes_base58check),
     Rule(
         "card",
-        ("0" * 15, "0000 0000 0000 0000", "0000-0000-0000-0000"),
+        (" " + "0" * 15, " 0000 0000 0000 0000"),
         rf"(?<![A-Za-z0-9.])[2-6](?:\d{{14,15}}|\d{{3}}([ -])\d{{4}}\1\d{{4}}\1\d{{4}}){_WORD_END}",
         _passes_luhn,
     ),
@@ -103,21 +108,28 @@ class Scanner:
                 triggered[_folded(keyword)].append(number)
         self._automaton = ahocorasick.Automaton()
         for keyword, numbers in triggered.items():
-            self._automaton.add_word(keyword, (len(keyword), numbers))
+            self._automaton.add_word(keyword, (len(keyword.removeprefix(" ")), numbers))
         self._automaton.make_automaton()
+        self._view_length = 1 + _WINDOW_CHARACTERS + max(map(len, triggered))
 
     def scan(self, text: str) -> list[Span]:
         """The secrets of one text, as `secret_spans` describes them."""
-        found = self._automaton.iter(_folded(text))
-        hits = sorted((last + 1 - length, number) for last, (length, numbers) in found for number in numbers)
         spans, resume_at = [], [0] * len(self._rules)
-        for start, number in hits:
+        for start, number in self._hits(text):
             if start >= resume_at[number] and (match := self._patterns[number].match(text, start)):
                 resume_at[number] = match.end()
                 if self._rules[number].is_valid(match):
                     spans.append(Span(self._rules[number].kind, *match.span()))
         return spans
 
+    def _hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where a match could start and the rule's number, in that order. Only one window's hits are held at a time."""
+        for low in range(0, len(text), _WINDOW_CHARACTERS):
+            view = text[low - 1 : low - 1 + self._view_length] if low else f" {text[: self._view_length]}"
+            found = self._automaton.iter(_folded(view))
+            hits = ((low + last - length, number) for last, (length, numbers) in found for number in numbers)
+            yield from sorted(hit for hit in hits if low <= hit[0] < low + _WINDOW_CHARACTERS)
+
 
 def _folded(text: str) -> str:
     """The prefilter's view of a text, with one character for each code point."""
@@ -129,7 +141,7 @@ def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
 
     A span is a whole match, so that of an assignment includes its name. Each kind's matches are taken
     from the left without overlap, and invalid ones are then dropped. Kinds may overlap one another.
-    A null or empty text gives an empty array.
+    A null or empty text gives an empty array. A long one takes no more memory than a few copies of itself.
     """
 
     def make_kernel() -> Kernel:

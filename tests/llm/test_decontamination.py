@@ -1,13 +1,17 @@
+import functools
+import hashlib
 import random
+import re
 
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from halfstar.llm import queries
-from halfstar.llm.decontamination import benchmark_overlap, drop_contaminated, winnow
+from halfstar.llm.decontamination import benchmark_overlap, drop_contaminated, winnow, winnow_texts
 from halfstar.llm.decontamination_sql import BENCHMARK_OVERLAP
 from halfstar.llm.words import LETTERS_AND_DIGITS, Words
-from tests.llm.support import bag, prose, run_sql, survivors, table, words
+from tests.llm.support import any_huge_text, bag, huge_text, prose, run_sql, survivors, table, within_300_mb, words
 from tests.support import as_if_large, assert_same_rows
 
 ITEMS = "item_id LONG, text STRING"
@@ -76,3 +80,33 @@ def test_the_filter_keeps_exactly_the_rows_without_a_hit(spark):
 def test_either_table_may_be_empty(spark):
     assert overlaps(table(spark, []), table(spark, ODD_ITEMS, ITEMS)) == bag([])
     assert overlaps(table(spark, [(1, "a b")]), table(spark, [], ITEMS)) == bag([(1, 2, 0, (), ())])
+
+
+def test_the_digest_lists_the_items_that_a_plain_search_finds(spark, small_dir):
+    def spelled(name, key):
+        texts = pd.read_parquet(f"{small_dir}/{name}.parquet").set_index(key).text
+        return {number: re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode().lower()) for number, text in texts.items()}
+
+    def windows(text, width):
+        return set(zip(*(text[step:] for step in range(width))))
+
+    docs, items = spelled("documents", "doc_id"), spelled("benchmark", "item_id")
+    items = {str(item_id): (min(10, len(item)), windows(item, min(10, len(item)))) for item_id, item in items.items()}
+    report = queries.contamination_report(spark, small_dir).collect()
+    assert len(report) == len(docs) and any(row.n_items for row in report)
+    for row in report:
+        own = functools.cache(functools.partial(windows, docs[row.doc_id]))
+        found = sorted(item_id for item_id, (width, theirs) in items.items() if theirs & own(width))
+        assert (row.n_items, row.items_sha256) == (len(found), hashlib.sha256(",".join(found).encode()).hexdigest())
+
+
+def test_a_passage_that_runs_through_several_pieces_of_a_long_text_is_one_span(spark):
+    item = prose(7, seed=1)
+    docs, benchmark = table(spark, [(1, f"own {f'{item} ' * 25_000}own")]), table(spark, [(1, f"{item} " * 3)], ITEMS)
+    assert overlaps(docs, benchmark) == bag([(1, 175_002, 175_000, ((1, 175_001),), (1,))])
+
+
+@any_huge_text
+def test_a_huge_text_is_winnowed_whole_in_bounded_memory(kind):
+    kernel = functools.partial(winnow_texts, [3, 10], lambda prints, *_: prints % 1009 == 0)
+    assert within_300_mb(kernel, huge_text(kind)).field("n_words").to_pylist() == [len(huge_text(kind).split())]
