@@ -1,107 +1,152 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
+import functools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import map_texts, readable, short_runs, struct_of
+from halfstar.llm.batches import map_texts, readable, short_runs, struct_of, texts_by_language
+from halfstar.llm.staging import store
+from halfstar.sources.scratch import discard
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LONGEST_GRAM = 4
 _BUCKET_BITS = 16
+_SPARE_BUCKET = 2**_BUCKET_BITS
+_PIECE_CHARACTERS = 2**19
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_BLANK_OTHER_ASCII = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+# The blanks around a text are written as control characters, by which the texts of a run are told apart.
+_OPENING, _CLOSING, _BLANK = b"\x01\x00 "
+_BLANK_OTHER_ASCII = bytes(byte if byte > 127 or chr(byte).isalpha() else _BLANK for byte in range(256))
 
 
-def _gram_buckets(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the n-grams that start at each character, a row per n, and each text's first column.
+def gram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Piece by piece: the buckets of the n-grams from each character, a row per n, and how many columns each text has.
 
-    Only words count: ASCII digits, punctuation and white space become single blanks. Each text ends in
-    enough blanks that none of its n-grams depends on the next text.
+    Only words count: ASCII digits, punctuation and white space become single blanks. Each text ends in enough
+    blanks that none of its n-grams depends on the next text. Those that start there go to a spare bucket.
     """
-    spelled = (b" ".join(text.lower().encode().translate(_BLANK_OTHER_ASCII).split()).decode() for text in texts)
-    padded = [f" {words}{' ' * _LONGEST_GRAM}" for words in spelled]
-    characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    bounds = np.cumsum([0, *map(len, padded)])
+    opening, closing = bytes([_OPENING]), bytes([_CLOSING] * _LONGEST_GRAM)
+    lowered = compute.utf8_lower(texts).cast(pa.binary()).to_pylist()
+    data = b"".join(opening + text.translate(_BLANK_OTHER_ASCII).strip() + closing for text in lowered)
+    is_blank = np.frombuffer(data, np.uint8) == _BLANK
+    spelled = str(np.frombuffer(data, np.uint8)[~(is_blank & np.roll(is_blank, 1))], "utf-8")
+
+    starts = []
+    for low in range(0, len(spelled), _PIECE_CHARACTERS):
+        characters = np.frombuffer(spelled[low : low + _PIECE_CHARACTERS + _LONGEST_GRAM].encode("utf-32-le"), "<u4")
+        own, blanked = characters[:_PIECE_CHARACTERS], np.maximum(characters, _BLANK)
+        buckets, hashes = np.empty((_LONGEST_GRAM, len(own)), np.int64), np.zeros(len(own), np.uint64)
+        for step in range(_LONGEST_GRAM):
+            hashes = (hashes + np.roll(blanked, -step)[: len(own)]) * _HASH_MULTIPLIER
+            buckets[step] = hashes >> np.uint64(64 - _BUCKET_BITS)
+        buckets[:, np.flatnonzero(own == _CLOSING)] = _SPARE_BUCKET
+        starts.extend(low + np.flatnonzero(own == _OPENING))
+        bounds = np.pad(starts, (0, len(texts) + 1 - len(starts)), constant_values=low + len(own))
+        yield buckets, np.diff(bounds.clip(min=low))
+
+
+class LanguageBlock(NamedTuple):
+    """Some `languages` in alphabetical order, each with its prior and a row of log-probabilities."""
+
+    languages: list[str]
+    log_priors: np.ndarray
+    log_probabilities: np.ndarray
 
-    buckets = np.empty((_LONGEST_GRAM, len(characters)), np.int64)
-    hashes = np.zeros(len(characters), np.uint64)
-    for step in range(_LONGEST_GRAM):
-        hashes = (hashes + np.roll(characters, -step)) * _HASH_MULTIPLIER
-        buckets[step] = hashes >> np.uint64(64 - _BUCKET_BITS)
-    # The n-grams that start in the closing blanks go to a spare bucket, which has no weight.
-    buckets[:, (bounds[1:, None] - np.arange(1, _LONGEST_GRAM + 1)).ravel()] = 2**_BUCKET_BITS
-    return buckets, bounds[:-1]
+    def likeliest(self, texts: pa.Array) -> pa.Array:
+        """Per text: the likeliest `lang`, null if there is no letter, its `log_joint`, and all joints over that one."""
+        joint = self.log_priors[:, None].repeat(len(texts), 1)
+        for buckets, sizes in gram_buckets(texts):
+            firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
+            by_character = (row.take(buckets).sum(0) for row in self.log_probabilities)
+            joint[:, sizes > 0] += [np.add.reduceat(sums, firsts, dtype=np.float64) for sums in by_character]
+        has_letter = np.array([any(map(str.isalpha, text)) for text in texts.to_pylist()])
+        lang = pa.array(self.languages).take(pa.array(joint.argmax(0), mask=~has_letter))
+        return struct_of(lang=lang, log_joint=joint.max(0), mass=np.exp(joint - joint.max(0)).sum(0))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned `languages` in alphabetical order, with a row of broadcast log-probabilities for each."""
-
-    languages: tuple[str, ...]
-    log_priors: np.ndarray
-    log_probabilities: Broadcast
+    """The stored `counts` (`lang`, `bucket`, `n`) of any number of languages; the spare bucket counts their texts.
 
-    def predict(self, text: Column | str) -> Column:
-        """A struct of the likeliest language `lang_pred` of the whole text and its probability `score`.
+    They are broadcast and scored `block_languages` at a time, which take 256 KB each. Between blocks the rows are
+    stored, so that no task holds two. No result depends on the size of the blocks.
+    """
 
-        Ties go to the first language. A text that is null or has no letter is `und` with score 0, as
-        is every text if nothing was learned.
-        """
-        names, log_priors, shared = pa.array([*self.languages, UNDETERMINED]), self.log_priors, self.log_probabilities
+    counts: DataFrame
+    smoothing: float
+    block_languages: int = 128
 
-        def kernel(batch: pa.Array) -> pa.Array:
-            texts = batch.to_pylist()
-            best, score = np.full(len(texts), len(log_priors)), np.zeros(len(texts))
-            lettered = [i for i, text in enumerate(texts) if any(map(str.isalpha, text))]
-            if lettered and len(log_priors):
-                buckets, firsts = _gram_buckets([texts[i] for i in lettered])
-                sums = [np.add.reduceat(row.take(buckets).sum(0), firsts, dtype=np.float64) for row in shared.value]
-                joint = log_priors[:, None] + sums
-                best[lettered] = joint.argmax(0)
-                score[lettered] = 1 / np.exp(joint - joint.max(0)).sum(0)
-            return struct_of(lang_pred=names.take(best), score=score)
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """Each input `row` as a struct, the likeliest language `lang_pred` of its whole text, and its `score`.
 
-        return map_texts(text, lambda: kernel, "lang_pred STRING, score DOUBLE")
+        The score is that language's probability, and ties go to the first language. A text that is null or has
+        no letter is `und` with score 0, as is every text if nothing was learned. A long text is read in pieces.
+        """
+        nothing = F.lit(None).cast("STRUCT<lang: STRING, log_joint: DOUBLE, mass: DOUBLE>")
+        judged, stored = docs.select(F.struct("*").alias("row"), nothing.alias("best")), []
+        for number, block in enumerate(self.blocks()):
+            if number:
+                judged = store(judged)
+                discard(*stored)
+                stored = [judged]
+            judged = judged.withColumn("new", self._likeliest(block, "row.text")).select("row", _better_of_both())
+        lang_pred = F.coalesce("best.lang", F.lit(UNDETERMINED)).alias("lang_pred")
+        return judged.select("row", lang_pred, F.expr("if(best.lang IS NULL, 0, 1 / best.mass) AS score"))
+
+    def blocks(self) -> Iterator[LanguageBlock]:
+        """The model, one block after another."""
+        rest = sizes = self.counts.where(F.col("bucket") == _SPARE_BUCKET).select("lang", "n")
+        while n_texts := dict(rest.orderBy("lang").take(self.block_languages)):
+            languages = list(n_texts)
+            row = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+            cells = self.counts.where(F.col("lang").isin(languages)).select(row, "bucket", "n").toArrow()
+            counts = np.full((len(languages), _SPARE_BUCKET + 1), float(self.smoothing))
+            counts[cells[0].to_numpy(), cells["bucket"].to_numpy()] += cells["n"].to_numpy()
+            log_probabilities = np.log(counts / counts[:, :-1].sum(1, keepdims=True)).astype(np.float32)
+            log_probabilities[:, _SPARE_BUCKET] = 0
+            yield LanguageBlock(languages, np.log(list(n_texts.values())), log_probabilities)
+            rest = sizes.where(F.col("lang") > languages[-1])
+
+    def _likeliest(self, block: LanguageBlock, text: str) -> Column:
+        shared = self.counts.sparkSession.sparkContext.broadcast(tuple(block))
+        result_type = "lang STRING, log_joint DOUBLE, mass DOUBLE"
+        return map_texts(text, lambda: LanguageBlock(*shared.value).likeliest, result_type)
+
+
+def _better_of_both() -> Column:
+    """The result over the languages of both `best` and `new`."""
+
+    def winning(one: str, other: str) -> Column:
+        added = F.expr(f"{one}.mass + zeroifnull({other}.mass * exp({other}.log_joint - {one}.log_joint))")
+        return F.col(one).withField("mass", added)
+
+    stays = F.expr("best.log_joint >= new.log_joint")
+    return F.when(stays, winning("best", "new")).otherwise(winning("new", "best")).alias("best")
 
 
 def fit_language_model(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
-    """Count the 1- to 4-grams of all rows that have both `text` and `lang`. Repeated rows count each time.
-
-    The model takes 256 KB per language. More than `MAX_LANGUAGES` of them are refused, which bounds
-    the counts that are collected and the matrix that is broadcast.
-    """
-    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", readable("text").alias("text"))
-    n_documents = dict(labelled.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(n_documents) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} different values.")
-    numbers = {language: number for number, language in enumerate(n_documents)}
-    shape = (len(numbers), 2**_BUCKET_BITS + 1)
+    """Count the 1- to 4-grams of all rows that have both `text` and `lang`. Repeated rows count each time."""
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64).ravel()
-        for batch in batches:
-            for run in short_runs(batch["text"]):
-                buckets, firsts = _gram_buckets(batch["text"][run].to_pylist())
-                rows = [numbers[language] * shape[1] for language in batch["lang"][run].to_pylist()]
-                np.add.at(counts, (buckets + np.repeat(rows, np.diff(firsts, append=buckets.shape[1]))).ravel(), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    totals = labelled.mapInArrow(count_grams, "cell LONG, n LONG").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.full(shape, float(smoothing))
-    counts.ravel()[totals["cell"].to_numpy()] += totals["n"].to_numpy()
-    log_probabilities = np.log(counts / counts[:, :-1].sum(1, keepdims=True)).astype(np.float32)
-    log_probabilities[:, -1] = 0
-    shared = docs.sparkSession.sparkContext.broadcast(log_probabilities)
-    return LanguageModel(tuple(numbers), np.log(list(n_documents.values())), shared)
+        for lang, texts in texts_by_language(batches):
+            pieces = (buckets.ravel() for run in short_runs(texts) for buckets, _ in gram_buckets(texts[run]))
+            counts = sum(map(functools.partial(np.bincount, minlength=_SPARE_BUCKET + 1), pieces))
+            counts[_SPARE_BUCKET] = len(texts)
+            buckets = np.flatnonzero(counts).astype(np.int32)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(buckets)), "bucket": buckets, "n": counts[buckets]})
+
+    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    labelled = labelled.select(readable("lang").alias("lang"), readable("text").alias("text"))
+    counts = labelled.mapInArrow(count_grams, "lang STRING, bucket INT, n LONG").groupBy("lang", "bucket")
+    return LanguageModel(store(counts.agg(F.sum("n").alias("n"))), smoothing)
 
 
 def keep_identified(
@@ -109,8 +154,11 @@ def keep_identified(
 ) -> DataFrame:
     """The rows that are, with probability `min_score` or more, in one of `languages` (default: any learned).
 
-    Null, empty and letterless texts always go.
+    Null, empty and letterless texts always go. Where a row's `lang` is null, it becomes the language found.
     """
-    wanted = [language for language in model.languages if languages is None or language in languages]
-    judged = docs.select(F.struct("*").alias("row"), model.predict("text").alias("found"))
-    return judged.where(F.col("found.lang_pred").isin(wanted) & (F.col("found.score") >= min_score)).select("row.*")
+    kept = model.identify(docs).where((F.col("score") >= min_score) & (F.col("score") > 0))
+    if languages is not None:
+        kept = kept.where(F.col("lang_pred").isin(*languages))
+    if "lang" in docs.columns:
+        kept = kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
+    return kept.select("row.*")

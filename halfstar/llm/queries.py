@@ -17,7 +17,8 @@ from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.packing import pack_sequences
 from halfstar.llm.quality import fit_quality_classifier
 from halfstar.llm.secrets import SHAPE_RULES, redaction_edits, secret_spans
-from halfstar.llm.token_trees import count_after_edits, index_texts
+from halfstar.llm.staging import store
+from halfstar.llm.token_trees import count_after_edits, extend_index, index_texts, read_index
 from halfstar.llm.tokenizer import broadcast_vocabulary, token_count
 from halfstar.llm.toxicity import fit_toxicity_classifier
 
@@ -27,7 +28,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read(spark, data_dir)).withColumn("n_removed", F.size("removed_lines"))
 
 
-def _scored(docs: DataFrame, classifier: TextClassifier, held_out: Column, threshold: float) -> DataFrame:
+def scored_documents(docs: DataFrame, classifier: TextClassifier, held_out: Column, threshold: float) -> DataFrame:
+    """Every document's `score`, and whether that reaches `threshold`."""
     scored = docs.select("doc_id", held_out.alias("held_out"), classifier.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -35,20 +37,22 @@ def _scored(docs: DataFrame, classifier: TextClassifier, held_out: Column, thres
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good. A third of the labels is held out to judge the scores by."""
     docs, held_out = read(spark, data_dir), in_fold(1, 3)
-    return _scored(docs, fit_quality_classifier(docs, read(spark, data_dir, "labels").where(~held_out)), held_out, 0.5)
+    classifier = fit_quality_classifier(docs, read(spark, data_dir, "labels").where(~held_out))
+    return scored_documents(docs, classifier, held_out, 0.5)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, flagged from 0.3. A quarter of the labels is held out."""
     docs, held_out = read(spark, data_dir), in_fold(2, 4)
-    return _scored(docs, fit_toxicity_classifier(docs, read(spark, data_dir, "labels").where(~held_out)), held_out, 0.3)
+    classifier = fit_toxicity_classifier(docs, read(spark, data_dir, "labels").where(~held_out))
+    return scored_documents(docs, classifier, held_out, 0.3)
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from two thirds of the documents so that the rest can judge it."""
     docs, held_out = read(spark, data_dir), in_fold(1, 3)
-    found = fit_language_model(docs.where(~held_out)).predict("text").alias("found")
-    return docs.select("doc_id", held_out.alias("held_out"), found).select("doc_id", "held_out", "found.*")
+    found = fit_language_model(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return found.select("row.doc_id", "*").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,11 +67,22 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str |
     return pack_sequences(read(spark, data_dir).select("doc_id", n_tokens))
 
 
-def redacted_token_counts(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Every document's token count as it is and with its secrets blotted out, encoding only those places twice."""
+def redacted_token_counts(
+    spark: SparkSession, data_dir: str, vocabulary_path: str | None = None, index_dir: str | None = None
+) -> DataFrame:
+    """Every document's token count as it is and with its secrets blotted out, encoding only those places twice.
+
+    Given an `index_dir`, the trees of all texts, redacted ones included, are kept there, and no later run
+    encodes those texts again.
+    """
     docs, vocabulary = read(spark, data_dir), broadcast_vocabulary(spark, vocabulary_path)
     edited = docs.select("doc_id", "text", redaction_edits("text").alias("edits"))
-    return count_after_edits(edited, index_texts(docs, vocabulary), vocabulary).drop("text", "text_key", "tree")
+    if index_dir is None:
+        return count_after_edits(edited, None, vocabulary).drop("text", "text_key", "tree")
+    index = index_texts(docs, vocabulary, read_index(spark, index_dir))
+    counted = store(count_after_edits(edited, index, vocabulary).drop("text"))
+    extend_index(index_dir, index.union(counted.select("text_key", "tree")))
+    return counted.drop("text_key", "tree")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

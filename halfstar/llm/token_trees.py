@@ -12,15 +12,16 @@ from collections.abc import Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from halfstar.llm.batches import Kernel, lists_of, map_texts, readable, struct_of
 from halfstar.llm.documents import text_key
-from halfstar.llm.staging import store
+from halfstar.llm.staging import Sieve, store
 from halfstar.llm.tokenizer import TokenCounter
+from halfstar.sources import files
 
 _SEGMENTS_PER_LEAF = 32
 _TREE = "STRUCT<chars: ARRAY<INT>, tokens: ARRAY<INT>>"
@@ -117,8 +118,23 @@ def _disjoint(edits: Iterable[Mapping | None], length: int) -> list[tuple[int, i
     return disjoint
 
 
-def index_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """`text_key` and `tree` of every distinct text: the table to keep between runs. It holds no text."""
+def read_index(spark: SparkSession, index_dir: str) -> DataFrame:
+    """The trees that earlier runs have kept in a folder; none if it does not exist yet."""
+    paths = [index_dir] if files.exists(spark, index_dir) else []
+    return spark.read.schema(f"text_key LONG, tree {_TREE}").parquet(*paths)
+
+
+def extend_index(index_dir: str, trees: DataFrame) -> None:
+    """Append the trees that the folder lacks. An index belongs to one vocabulary, and to one writer at a time.
+
+    A run that stops halfway only leaves some trees to the next.
+    """
+    distinct = trees.where("tree IS NOT NULL").select("text_key", "tree").dropDuplicates(["text_key"])
+    distinct.join(read_index(trees.sparkSession, index_dir), "text_key", "anti").write.parquet(index_dir, "append")
+
+
+def index_texts(docs: DataFrame, vocabulary: Broadcast, known: DataFrame | None = None) -> DataFrame:
+    """`text_key` and `tree` of every distinct text, without the text. Those in the index `known` are not encoded."""
 
     def make_kernel() -> Kernel:
         counter = TokenCounter(vocabulary.value)
@@ -131,11 +147,19 @@ def index_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
         return kernel
 
-    trees = docs.select(text_key(), map_texts("text", make_kernel, _TREE).alias("tree"))
-    return store(trees.dropDuplicates(["text_key"]))
+    def trees_of(texts: DataFrame) -> DataFrame:
+        trees = texts.select("text_key", map_texts("text", make_kernel, _TREE).alias("tree"))
+        return trees.dropDuplicates(["text_key"])
+
+    texts = docs.select(text_key(), "text")
+    if known is None:
+        return store(trees_of(texts))
+    missing = store(texts.select("text_key").distinct().join(known, "text_key", "anti"))
+    added = trees_of(Sieve.of(missing, "text_key").sift(texts, "text_key")).join(missing, "text_key", "semi")
+    return store(added).union(known.select("text_key", "tree"))
 
 
-def count_after_edits(docs: DataFrame, index: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def count_after_edits(docs: DataFrame, index: DataFrame | None, vocabulary: Broadcast) -> DataFrame:
     """Apply each row's `edits`, an array of (`start`, `end`, `replacement`), and count its tokens from the `index`.
 
     Returns a row per row: `doc_id`, `n_tokens_before`, `n_tokens`, `n_edits` and `n_chars_encoded`. Edited
@@ -144,7 +168,7 @@ def count_after_edits(docs: DataFrame, index: DataFrame, vocabulary: Broadcast)
     Positions are code points of the text before any edit, without `end`, and are clipped to it. Edits
     apply in the order of their positions, ties as listed; one that overlaps an earlier one starts where
     that ends. An edit without positions does nothing, a null replacement deletes, and a null text is
-    empty. A text that the index lacks is left alone and has null counts.
+    empty. The texts that the index lacks, or all without one, are indexed first.
     """
     result_type = DataType.fromDDL(f"text STRING, tree {_TREE}, n_chars_encoded LONG")
 
@@ -165,7 +189,7 @@ def count_after_edits(docs: DataFrame, index: DataFrame, vocabulary: Broadcast)
     job = F.when((n_edits > 0) & F.col("tree").isNotNull(), F.struct("text", "edits", "tree"))
     before = F.col("tree.tokens")[_ROOT].cast("long")
     return (
-        rows.join(index.select("text_key", "tree"), "text_key", "left")
+        rows.join(index_texts(docs, vocabulary, index), "text_key", "left")
         .withColumn("new", apply_edits(job))
         .select(
             "doc_id",

@@ -29,9 +29,19 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 _LONGEST_UNSPLIT = 500_000
 
 
+def vocabulary_file(path: str | None = None) -> str:
+    """An existing tiktoken rank file: `path`, or `DEFAULT_VOCABULARY` in the folder that `TOKENIZER_DIR` names."""
+    if path is None and "TOKENIZER_DIR" in os.environ:
+        path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    if path is None or not os.path.isfile(path):
+        advice = f"Pass the path of a tiktoken rank file, or set TOKENIZER_DIR to a folder with {DEFAULT_VOCABULARY}."
+        raise FileNotFoundError(f"{path} is not a file. {advice}" if path else advice)
+    return path
+
+
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
-    """Read a tiktoken rank file; by default `DEFAULT_VOCABULARY` in the folder that `TOKENIZER_DIR` names."""
-    lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
+    """Read the `vocabulary_file`."""
+    lines = Path(vocabulary_file(path)).read_bytes().splitlines()
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 

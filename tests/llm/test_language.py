@@ -1,13 +1,15 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from halfstar.llm import queries
-from halfstar.llm.language import MAX_LANGUAGES, fit_language_model, keep_identified
-from tests.llm.support import bag, survivors, table
+from halfstar.llm import language, queries
+from halfstar.llm.language import fit_language_model, keep_identified
+from tests.llm.support import any_huge_text, bag, huge_text, prose, survivors, table, within_300_mb
 
 DOCS = "doc_id LONG, text STRING, lang STRING"
 TAUGHT = [(1, "the thin thing then", "en"), (2, "Мама мыла раму", "ru"), (2, "Мама мыла раму", "ru")]
@@ -15,7 +17,7 @@ ODD_ROWS = [(3, None, "en"), (4, "", None), (5, "12 + ½ = ?", None), (None, "М
 
 
 def predictions(spark, model, texts):
-    return [tuple(row[0]) for row in table(spark, enumerate(texts)).select(model.predict("text")).collect()]
+    return [row[1:] for row in sorted(model.identify(table(spark, enumerate(texts))).collect())]
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
@@ -49,7 +51,8 @@ def test_odd_texts_have_defined_predictions(spark):
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
     docs = table(spark, [(1, "same", "sv"), (2, "same", "da")], DOCS)
     model = fit_language_model(docs)
-    assert predictions(spark, model, ["same"]) == [("da", 0.5)]
+    for blocked in (model, replace(model, block_languages=1)):
+        assert predictions(spark, blocked, ["same"]) == [("da", 0.5)]
     assert keep_identified(docs, model).isEmpty()
 
 
@@ -57,7 +60,8 @@ def test_the_filter_keeps_identified_texts_in_the_wanted_languages(spark):
     docs = table(spark, TAUGHT + ODD_ROWS, DOCS)
     model, identified = fit_language_model(docs), [row[:2] for row in (*TAUGHT, ODD_ROWS[3])]
     assert survivors(keep_identified(docs, model), docs) == bag(identified)
-    assert survivors(keep_identified(docs, model, languages=["ru"]), docs) == bag(identified[1:])
+    russian = keep_identified(docs, model, languages=["ru"])
+    assert survivors(russian, docs) == bag(identified[1:]) and {row.lang for row in russian.collect()} == {"ru"}
 
 
 def test_nothing_is_identified_after_learning_from_an_empty_table(spark):
@@ -66,6 +70,39 @@ def test_nothing_is_identified_after_learning_from_an_empty_table(spark):
     assert predictions(spark, model, []) == []
 
 
-def test_a_column_that_cannot_be_languages_is_refused(spark):
-    with pytest.raises(ValueError, match="different values"):
-        fit_language_model(table(spark, ((i, "text", str(i)) for i in range(MAX_LANGUAGES + 1)), DOCS))
+def test_three_hundred_languages_are_all_learned_and_blocks_change_no_score(spark):
+    model = fit_language_model(table(spark, ((i, prose(60, seed=i), f"l{i}") for i in range(300)), DOCS))
+    texts = [*(prose(12, seed=i) for i in range(300)), None, "a", "some other words"]
+    in_blocks, at_once = (predictions(spark, replace(model, block_languages=n), texts) for n in (128, 300))
+    assert [lang for lang, _ in in_blocks[:301]] == [*(f"l{i}" for i in range(300)), "und"]
+    assert in_blocks == [(lang, pytest.approx(score)) for lang, score in at_once] and in_blocks[301][1] < 0.5
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, small_dir, tmp_path):
+    docs = pd.read_parquet(f"{small_dir}/documents.parquet")
+    docs["text"] = docs.text.str[:12]
+    docs.to_parquet(tmp_path / "documents.parquet")
+    before = queries.language_predictions(spark, str(tmp_path)).collect()
+    docs.loc[docs.doc_id.isin([row.doc_id for row in before if row.held_out]), "lang"] = "xx"
+    (tmp_path / "relabelled").mkdir()
+    docs[::-1].to_parquet(tmp_path / "relabelled/documents.parquet", index=False)
+    assert bag(queries.language_predictions(spark, str(tmp_path / "relabelled"))) == bag(before)
+
+
+@pytest.fixture(scope="module")
+def block(spark):
+    return next(fit_language_model(table(spark, TAUGHT, DOCS)).blocks())
+
+
+@pytest.mark.parametrize("piece_characters", [1, 3, 7])
+def test_pieces_of_any_size_give_the_result_of_the_whole_texts(block, monkeypatch, piece_characters):
+    texts = pa.array(["The thing,  then", "", "МАМА 😀 мыла", "1 2", "thin"])
+    whole = block.likeliest(texts).to_pylist()
+    monkeypatch.setattr(language, "_PIECE_CHARACTERS", piece_characters)
+    assert block.likeliest(texts).to_pylist() == [*map(pytest.approx, whole)]
+
+
+@any_huge_text
+def test_a_huge_text_is_identified_in_bounded_memory(block, kind):
+    (found,) = within_300_mb(block.likeliest, huge_text(kind)).to_pylist()
+    assert found["lang"] in block.languages and found["log_joint"] < -10**8

@@ -1,7 +1,10 @@
 import pandas as pd
+import pytest
 
 import corpus_pipeline
 from halfstar.llm import queries
+from halfstar.llm.documents import read
+from halfstar.llm.near_dedup import near_duplicates
 from halfstar.llm.staging import store
 from tests.llm.support import bag, prose, survivors, table, whole_text_encoding
 
@@ -16,19 +19,23 @@ def test_each_stage_removes_its_own_kind_of_document_and_nothing_else(spark, tmp
     copied, with_footer, without_footer = (6, clean[0][1]), (7, f"own words\n{footer}."), (7, "own words")
     rewrapped = (8, "\n".join(" ".join(article.split()[start : start + 20]) for start in range(0, 200, 20)))
     leaked = (9, f"{prose(40, seed=6)} {question}")
+    verses = [prose(20, seed) for seed in range(10, 31)]
+    clean.append((10, "\n".join(verses[:20])))
+    one_line_changed, changed_line = (11, "\n".join([*verses[:9], verses[20], *verses[10:20]])), (11, verses[20])
     expected = [
-        [*clean, clean[2], copied, with_footer, rewrapped, leaked],
-        [*clean, clean[2], without_footer, rewrapped, leaked],
+        [*clean, clean[2], copied, with_footer, rewrapped, leaked, one_line_changed],
+        [*clean, without_footer, rewrapped, leaked, changed_line],
         [*clean, without_footer, leaked],
         [*clean, without_footer],
     ]
 
     rows = [(i, text, None if i == 7 else "xx", None, None) for i, text in expected[0] + unidentified]
     docs = table(spark, rows, DOCS)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     for (_, stage), kept in zip(corpus_pipeline.STAGES, expected):
         before, docs = docs, store(stage(spark, docs, str(tmp_path)))
         assert survivors(docs, before) == bag(kept)
-    assert docs.where("NOT n_chars <=> length(text)").isEmpty()
+    assert docs.where("lang IS NULL OR NOT n_chars <=> length(text)").isEmpty()
 
     pieces, encoding = corpus_pipeline.pack(spark, docs, str(tmp_path)), whole_text_encoding()
     n_tokens = [(doc_id, len(encoding.encode_ordinary(text))) for doc_id, text in expected[-1]]
@@ -39,8 +46,10 @@ def test_the_supplied_corpus_loses_its_copies_and_keeps_most_else(spark, small_d
     docs = pd.read_parquet(f"{small_dir}/documents.parquet").sort_values("doc_id")
     packed = docs.doc_id.isin(corpus_pipeline.run(spark, small_dir).toPandas().doc_id)
     leaks = queries.contamination_report(spark, small_dir).where("contaminated").toPandas().doc_id
-    unwanted = docs.text.duplicated() | docs.doc_id.isin(leaks)
-    assert unwanted.any() and not packed[unwanted].any()
+    copies = near_duplicates(read(spark, small_dir)).where("doc_id != component_id").toPandas().doc_id
+    assert len(copies) > docs.text.duplicated().sum() > 0
+    unwanted = docs.doc_id.isin(copies) | docs.doc_id.isin(leaks)
+    assert not packed[unwanted].any()
     assert packed[~unwanted].mean() > 0.9
 
 
@@ -48,3 +57,16 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id LONG, text STRING").write.parquet(str(tmp_path / "benchmark.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_only_the_wanted_languages_are_packed(spark, tmp_path):
+    rows = [(1, "the thin thing then", "en", None, None), (2, "Мама мыла раму", "ru", None, None)]
+    spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), languages=["ru"]).collect()] == [2]
+
+
+def test_a_missing_vocabulary_is_reported_before_anything_is_read(spark, monkeypatch, tmp_path):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    for path in (None, str(tmp_path / "absent.tiktoken")):
+        with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+            corpus_pipeline.run(spark, str(tmp_path), vocabulary_path=path)

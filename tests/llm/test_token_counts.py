@@ -1,3 +1,4 @@
+import base64
 import random
 
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm import queries, token_trees
 from halfstar.llm.secrets import redaction_edits
-from halfstar.llm.token_trees import TokenTree, count_after_edits, index_texts
+from halfstar.llm.token_trees import TokenTree, count_after_edits, index_texts, read_index
 from halfstar.llm.tokenizer import TokenCounter, broadcast_vocabulary, read_ranks
 from tests.llm.support import bag, prose, table, whole_text_encoding
 
@@ -96,9 +97,27 @@ def test_odd_rows_and_edits_have_defined_counts(spark, count):
     assert count_after_edits(again, edited, vocabulary).first().n_tokens == count("a newer text")
 
 
-def test_an_empty_index_knows_no_text(spark):
+def test_a_text_that_the_index_lacks_is_indexed_first(spark, count):
     empty, vocabulary = table(spark, [], EDITED), broadcast_vocabulary(spark)
     index = index_texts(empty, vocabulary)
     assert count_after_edits(empty, index, vocabulary).collect() == []
-    unknown = table(spark, [(1, "a", [(0, 1, "b")])], EDITED)
-    assert count_after_edits(unknown, index, vocabulary).first().n_tokens is None
+    unknown = table(spark, [(1, "a", [(0, 1, "b and c")])], EDITED)
+    assert count_after_edits(unknown, index, vocabulary).first()[1:3] == (count("a"), count("b and c"))
+
+
+def test_a_later_run_encodes_only_the_texts_that_are_new(spark, tmp_path, count):
+    def counted(folder, texts, vocabulary_path=None):
+        table(spark, enumerate(texts)).write.parquet(str(tmp_path / folder / "documents.parquet"))
+        rows = queries.redacted_token_counts(spark, str(tmp_path / folder), vocabulary_path, str(tmp_path / "index"))
+        return [row.n_tokens_before for row in sorted(rows.collect())]
+
+    # The password is made up for the test.
+    first = ["some plain words", "my password=opensesame here"]
+    assert counted("first", first) == [*map(count, first)]
+
+    # Under a vocabulary of single bytes, a text that is encoded again shows by having one token per byte.
+    single_bytes = tmp_path / "bytes.tiktoken"
+    single_bytes.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(bytes([byte])), byte) for byte in range(256)))
+    second = ["some plain words", "my [REDACTED] here", "a new text"]
+    assert counted("second", second, str(single_bytes)) == [*map(count, second[:2]), len(second[2])]
+    assert read_index(spark, str(tmp_path / "index")).count() == 4
