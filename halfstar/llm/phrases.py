@@ -4,13 +4,13 @@
 2. For each length in turn, prefix polynomials give every n-gram of a block its fingerprint. A block sends each
    distinct n-gram once, as its fingerprint, its count and a pointer to an occurrence. A shuffle adds up the counts.
 3. Only the pointers of frequent fingerprints return to their blocks, where the phrases are read off.
+4. Those are counted again by their text.
 
 Occurrences are compared word for word within a block, and as text between blocks. A collision can thus only make
 a rare phrase be read off in vain; it never changes a count.
 """
 
 import functools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import compute
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import in_chunks
@@ -34,9 +34,9 @@ _WORDS_AND_BREAKS = byte_classes(rb"[^.,;:!?\x20\x09-\x0D]", rb"[.,;:!?\x0A-\x0D
 _BLOCK_WORDS = 2**20
 _RANGE_WORDS = 2**20
 _BASE = 0x2545F4914F6CDD1D
-_ENTRY = np.dtype([("fingerprint", "<u8"), ("count", "<u4"), ("start", "<u4")])
-_BLOCK = "lang STRING, n_words LONG, vocabulary STRING, numbers BINARY, room BINARY"
-_POINTERS = "block LONG, entries BINARY, fingerprints ARRAY<LONG>"
+_ENTRIES = "range INT, block LONG, fingerprints ARRAY<INT>, counts ARRAY<INT>, starts ARRAY<INT>"
+_SPELLED = "range INT, lang STRING, n_words INT, phrases STRING, counts ARRAY<INT>"
+_PHRASES = "lang STRING, phrase STRING, n_words INT, count LONG"
 
 
 @dataclass(frozen=True)
@@ -55,29 +55,28 @@ def count_phrases(docs: DataFrame, min_count: int, max_words: int, fingerprint_b
     null text is empty. Long texts are divided among blocks. No result depends on `fingerprint_bits`.
     """
     texts = docs.select(readable(F.coalesce("lang", F.lit(UNDETERMINED))).alias("lang"), readable("text").alias("text"))
-    blocks = texts.mapInArrow(functools.partial(_blocks, max_words), _BLOCK)
+    blocks = texts.mapInArrow(functools.partial(_blocks, max_words), "lang STRING, n_words LONG, words BINARY")
     blocks = blocks.withColumns({"block": F.monotonically_increasing_id(), "seed": F.xxhash64("lang")})
     blocks, n_words = store_summing(blocks, F.col("n_words"))
-    n_ranges = math.ceil(n_words / _RANGE_WORDS) + 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = n_tasks * (1 + n_words // (n_tasks * _RANGE_WORDS))
+
+    def by_range(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_tasks, "range").groupBy("range")
 
     pointers, shorter = [], None
     for length in range(1, max_words + 1):
         if pointers:
             frequent = pointers[-1].select(F.explode("fingerprints").alias("fingerprint"))
             shorter = docs.sparkSession.sparkContext.broadcast(Sieve.of(frequent, "fingerprint").to_array())
-        deal = functools.partial(_deal_entries, length, fingerprint_bits, shorter, n_ranges)
-        ranges = blocks.mapInArrow(deal, "range LONG, block LONG, entries BINARY").groupBy("range")
-        kept = ranges.applyInArrow(lambda dealt: _frequent_entries(dealt, min_count), _POINTERS)
+        dealt = blocks.mapInArrow(functools.partial(_deal, length, fingerprint_bits, shorter, n_ranges), _ENTRIES)
+        kept = by_range(dealt).applyInArrow(lambda entries: _frequent_entries(entries, min_count), _ENTRIES)
         pointers.append(store(kept.withColumn("length", F.lit(length))))
 
-    returned = blocks.drop("room").groupBy("block").cogroup(union_all(pointers).drop("fingerprints").groupBy("block"))
-    counts = (
-        returned.applyInArrow(_read_phrases, "lang STRING, phrase STRING, n_words INT, count LONG")
-        .groupBy("lang", "phrase", "n_words")
-        .agg(F.sum("count").alias("count"))
-    )
-    totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    counted = PhraseCounts(store(counts.where(F.col("count") >= min_count)), store(totals))
+    returned = blocks.groupBy("block").cogroup(union_all(pointers).drop("fingerprints").groupBy("block"))
+    spelled = by_range(returned.applyInArrow(_read_phrases, _SPELLED))
+    phrases = store(spelled.applyInArrow(lambda entries: _frequent_phrases(entries, min_count), _PHRASES))
+    counted = PhraseCounts(phrases, store(blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))))
     discard(blocks, *pointers)
     return counted
 
@@ -95,20 +94,20 @@ def words_with_room(texts: pa.Array, max_words: int) -> Iterator[pa.RecordBatch]
 
 
 def _blocks(max_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for about a million words of one language, as `numbers` into its blank-separated `vocabulary`."""
+    """A row for about a million `words` of one language, as a compressed Arrow table with a dictionary."""
     for lang, texts in texts_by_language(batches):
-        for words in in_chunks(words_with_room(texts, max_words), _BLOCK_WORDS):
-            encoded, room = words["word"].combine_chunks().dictionary_encode(), words["room"].to_numpy()
-            vocabulary = lists_of(encoded.dictionary.cast(pa.string()), [len(encoded.dictionary)])
-            yield pa.record_batch(
-                {
-                    "lang": [lang],
-                    "n_words": [np.count_nonzero(room)],
-                    "vocabulary": compute.binary_join(vocabulary, " "),
-                    "numbers": [encoded.indices.to_numpy().tobytes()],
-                    "room": [room.tobytes()],
-                }
-            )
+        for chunk in in_chunks(words_with_room(texts, max_words), _BLOCK_WORDS):
+            words, room = (column.combine_chunks() for column in chunk.columns)
+            block, packed = pa.record_batch({"word": words.dictionary_encode(), "room": room}), pa.BufferOutputStream()
+            options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+            with pa.ipc.new_stream(packed, block.schema, options=options) as stream:
+                stream.write_batch(block)
+            row = {"lang": lang, "n_words": np.count_nonzero(room), "words": packed.getvalue().to_pybytes()}
+            yield pa.RecordBatch.from_pylist([row])
+
+
+def _unpacked(words: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(words.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
 def fingerprints(word_hashes: np.ndarray, lengths: list[int]) -> Iterator[np.ndarray]:
@@ -120,13 +119,18 @@ def fingerprints(word_hashes: np.ndarray, lengths: list[int]) -> Iterator[np.nda
         yield differences * inverses[: len(differences)]
 
 
-def _entries(block: dict, length: int, bits: int, shorter: np.ndarray | None) -> np.ndarray:
-    """A block's n-grams by fingerprint. One can be frequent only if both its `shorter` parts pass that sieve."""
-    numbers, room = np.frombuffer(block["numbers"], np.int32), np.frombuffer(block["room"], np.uint8)
-    word_hashes = Words.split(pa.array([block["vocabulary"]]), AT_WHITESPACE).hashes + np.uint64(block["seed"] % 2**64)
+def _entries(
+    block: pa.RecordBatch, seed: int, length: int, bits: int, shorter: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ascending fingerprints of a block's distinct n-grams, their counts, and where each starts.
+
+    An n-gram can be frequent only if both its parts of one word less pass the sieve of the frequent `shorter` ones.
+    """
+    numbers = block["word"].indices.to_numpy()
+    word_hashes = Words.split(block["word"].dictionary, AT_WHITESPACE).hashes + np.uint64(seed % 2**64)
     polynomials = fingerprints(word_hashes[numbers], [length, length - 1])
     scrambled = (mix(values >> np.uint64(64 - bits)) for values in polynomials)
-    whole, starts = next(scrambled), np.flatnonzero(room >= length)
+    whole, starts = next(scrambled), np.flatnonzero(block["room"].to_numpy() >= length)
     if shorter is not None:
         passes = passes_sieve(shorter, next(scrambled).view(np.int64))
         starts = starts[passes[starts] & passes[starts + 1]]
@@ -134,57 +138,65 @@ def _entries(block: dict, length: int, bits: int, shorter: np.ndarray | None) ->
     starts = starts[np.argsort(whole[starts])]
     differs = (np.diff(numbers[starts + step], prepend=-1) != 0 for step in range(length))
     firsts = np.flatnonzero(functools.reduce(np.logical_or, differs))
-    return np.rec.fromarrays([whole[starts[firsts]], np.diff(firsts, append=len(starts)), starts[firsts]], _ENTRY)
+    return whole[starts[firsts]], np.diff(firsts, append=len(starts)), starts[firsts]
 
 
-def _deal_entries(
+def _deal(
     length: int, bits: int, shorter: Broadcast | None, n_ranges: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The entries travel packed, in a row per block and range of fingerprints."""
+    """A row of entries per block and range. The upper half of a fingerprint picks its range, and the lower travels."""
     reuse_memory()
     for batch in batches:
-        for row in range(len(batch)):
-            (block,) = batch.slice(row, 1).to_pylist()
-            entries = _entries(block, length, bits, shorter and shorter.value)
-            ranges, sizes = np.unique((entries["fingerprint"] >> 32) * n_ranges >> 32, return_counts=True)
-            origin = np.full(len(ranges), block["block"])
-            yield pa.record_batch({"range": ranges.view(np.int64), "block": origin, "entries": _packed(entries, sizes)})
+        for block, seed, words in zip(batch["block"], batch["seed"].to_pylist(), batch["words"]):
+            entries = _entries(_unpacked(words), seed, length, bits, shorter and shorter.value)
+            ranges, sizes = np.unique((entries[0] >> 32) * n_ranges >> 32, return_counts=True)
+            lists = [lists_of(values.astype(np.int32), sizes) for values in entries]
+            yield _entry_rows(ranges.astype(np.int32), pa.repeat(block, len(ranges)), *lists)
+
+
+def _entry_rows(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["range", "block", "fingerprints", "counts", "starts"])
 
 
 def _frequent_entries(dealt: pa.Table, min_count: int) -> pa.Table:
-    """The entries of one range whose fingerprint is frequent in the corpus, and each such fingerprint once."""
-    entries, rows = _unpacked(dealt["entries"])
-    order = np.argsort(entries["fingerprint"])
-    ordered = entries["fingerprint"][order]
-    firsts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    is_frequent = np.add.reduceat(entries["count"][order], firsts, dtype=np.int64) >= min_count
+    """The counts and pointers of one range whose fingerprint is frequent, and each such fingerprint just once."""
+    ranges, blocks, *lists = (column.combine_chunks() for column in dealt.columns)
+    prints, counts, starts = (values.flatten().to_numpy() for values in lists)
+    order, rows = np.argsort(prints), lists[0].value_parent_indices().to_numpy()
+    firsts = np.flatnonzero(np.diff(prints[order], prepend=2**32))
+    is_frequent = np.add.reduceat(counts[order], firsts, dtype=np.int64) >= min_count
     kept = np.sort(order[is_frequent.repeat(np.diff(firsts, append=len(order)))])
     listed = np.sort(order[firsts[is_frequent]])
     n_kept, n_listed = (np.bincount(rows[chosen], minlength=len(dealt)) for chosen in (kept, listed))
-    distinct = lists_of(entries["fingerprint"][listed].view(np.int64), n_listed)
-    result = {"block": dealt["block"], "entries": _packed(entries[kept], n_kept), "fingerprints": distinct}
-    return pa.table(result).filter(n_kept > 0)
+    lists = lists_of(prints[listed], n_listed), lists_of(counts[kept], n_kept), lists_of(starts[kept], n_kept)
+    return pa.table(_entry_rows(ranges, blocks, *lists).filter(n_kept > 0))
 
 
 def _read_phrases(block: pa.Table, pointers: pa.Table) -> pa.Table:
-    """The text and the count of each phrase that the pointers into one block name."""
-    entries, rows = _unpacked(pointers["entries"])
-    lengths = pointers["length"].to_numpy()[rows]
-    places = np.arange(lengths.sum()) + np.repeat(entries["start"] - (np.cumsum(lengths) - lengths), lengths)
-    vocabulary = compute.split_pattern(block["vocabulary"].combine_chunks(), " ").flatten()
-    words = vocabulary.take(np.frombuffer(block["numbers"][0].as_buffer(), np.int32)[places])
-    phrases = compute.binary_join(lists_of(words, lengths), " ")
-    found = {"phrase": phrases, "n_words": lengths, "count": entries["count"].astype(np.int64)}
-    return pa.table({"lang": pa.repeat(block["lang"][0], len(phrases)), **found})
-
-
-def _packed(entries: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Consecutive groups of entries as one binary value each."""
-    offsets = (np.append(0, np.cumsum(sizes)) * _ENTRY.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(entries)])
-
-
-def _unpacked(values: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries of `_packed` values, and the number of the value that each came from."""
-    sizes = compute.binary_length(values).to_numpy() // _ENTRY.itemsize
-    return np.frombuffer(b"".join(values.to_pylist()), _ENTRY), np.repeat(np.arange(len(sizes)), sizes)
+    """The pointers into one block, with a line of text in place of each start."""
+    starts, words = pointers["starts"].combine_chunks(), _unpacked(block["words"][0])["word"]
+    lengths = pointers["length"].to_numpy().repeat(starts.value_lengths())
+    places = np.arange(lengths.sum()) + np.repeat(starts.flatten().to_numpy() + lengths - np.cumsum(lengths), lengths)
+    phrases = compute.binary_join(lists_of(words.take(places).cast(pa.string()), lengths), " ")
+    return pa.table(
+        {
+            "range": pointers["range"],
+            "lang": pa.repeat(block["lang"][0], len(pointers)),
+            "n_words": pointers["length"],
+            "phrases": compute.binary_join(lists_of(phrases, starts.value_lengths()), "\n"),
+            "counts": pointers["counts"],
+        }
+    )
+
+
+def _frequent_phrases(spelled: pa.Table, min_count: int) -> pa.Table:
+    """Count the phrases of one range again by their text, which parts those whose fingerprints collided."""
+    counts = spelled["counts"].combine_chunks()
+    entries = (
+        spelled.select(["lang", "n_words"])
+        .take(counts.value_parent_indices())
+        .append_column("phrase", compute.list_flatten(compute.split_pattern(spelled["phrases"], "\n")))
+        .append_column("count", counts.flatten())
+    )
+    totals = entries.group_by(["lang", "phrase", "n_words"], use_threads=False).aggregate([("count", "sum")])
+    return totals.filter(totals["count_sum"].to_numpy() >= min_count).rename_columns({"count_sum": "count"})
