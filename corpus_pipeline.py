@@ -4,37 +4,45 @@ Each stage takes (spark, docs, sf_dir). All but the last return the surviving ro
 that they came with. The operators' docstrings say what becomes of odd rows; an empty table stays empty.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.decontamination import drop_contaminated
 from halfstar.llm.documents import read
 from halfstar.llm.language import fit_language_model, keep_identified
-from halfstar.llm.line_dedup import drop_repeated_lines
-from halfstar.llm.line_minhash_native import NativeLineMinHash
+from halfstar.llm.line_dedup import drop_repeated_lines, texts_before
 from halfstar.llm.near_dedup import drop_near_duplicates
 from halfstar.llm.packing import pack_sequences
 from halfstar.llm.staging import store
-from halfstar.llm.tokenizer import broadcast_vocabulary, token_count
+from halfstar.llm.tokenizer import broadcast_vocabulary, token_count, vocabulary_file
 from halfstar.sources.scratch import discard
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are clearly in a language that `lang` names; null and letterless ones go.
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep the texts that are clearly in one of `languages`, by default in any that the column `lang` names.
 
-    A row whose own `lang` is null is judged like any other. If no row has one, nothing can be identified.
+    Null and letterless texts go. A row whose own `lang` is null is judged like any other, and gets the language
+    found. If no row has one, nothing can be identified.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), languages=languages)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of equal or similar lines, and recount `n_chars`. Documents left blank go."""
-    return drop_repeated_lines(docs, NativeLineMinHash()).withColumn("n_chars", F.length("text").cast("long"))
+    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents linked at 80% of their five-word shingles. Wordless ones stay."""
-    return drop_near_duplicates(docs)
+    """Keep one of each group of documents linked at 80% of their five-word shingles. Wordless ones stay.
+
+    Of a near copy, line dedup leaves only the few lines that differ. So documents are compared both as they
+    are now and as they stand in `documents`.
+    """
+    return drop_near_duplicates(docs, earlier=texts_before(docs, read(spark, sf_dir)))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +50,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Place every token in a training sequence; a row per piece. Null and empty texts have no piece."""
-    return pack_sequences(docs.select("doc_id", token_count("text", broadcast_vocabulary(spark)).alias("n_tokens")))
+    n_tokens = token_count("text", broadcast_vocabulary(spark, vocabulary_path))
+    return pack_sequences(docs.select("doc_id", n_tokens.alias("n_tokens")))
 
 
 STAGES = [
@@ -56,10 +65,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet and read again by the next stage."""
+def run(
+    spark: SparkSession, sf_dir: str, languages: Sequence[str] | None = None, vocabulary_path: str | None = None
+) -> DataFrame:
+    """Apply the stages to `documents`. Each result is written as Parquet and read again by the next stage.
+
+    Only texts in `languages` are kept, if given. A missing vocabulary is reported before any stage runs.
+    """
+    options = {identify_language: {"languages": languages}, pack: {"vocabulary_path": vocabulary_file(vocabulary_path)}}
     docs = read(spark, sf_dir)
     for _, stage in STAGES:
-        superseded, docs = docs, store(stage(spark, docs, sf_dir))
+        superseded, docs = docs, store(stage(spark, docs, sf_dir, **options.get(stage, {})))
         discard(superseded)
     return docs
