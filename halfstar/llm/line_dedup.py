@@ -17,14 +17,14 @@ from halfstar.sources.scratch import discard
 def dedup_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFrame:
     """For each row: `doc_id`, its `text` without repeated lines, and the numbers from 0 of its `removed_lines`.
 
-    Lines end at line feeds and are compared without surrounding ASCII white space; those with nothing else always
+    Lines end at line feeds and are compared without surrounding blanks; those of ASCII white space alone always
     stay. Of each component of equal or linked lines only the first stays: in the document with the least id, rows
     without an id coming last, and there the earliest. Between texts with the same id their hash decides, and of
     rows that repeat both, one keeps its lines. A null text stays null, and one that loses every line becomes empty.
     A line that has a candidate takes about 100 bytes of heap per character while it is compared.
     """
     rows = _with_repeats(docs.select("doc_id", "text"), method).withColumn("copy", F.expr("explode(sequence(1, n))"))
-    filled = F.transform(F.split("row.text", "\n"), lambda line, number: F.when(_trimmed(line) != "", number))
+    filled = F.transform(F.split("row.text", "\n"), lambda line, number: F.when(_is_filled(line), number))
     removed = F.coalesce(F.when(F.col("copy") > 1, F.array_compact(filled)), "removed")
     rows = rows.withColumn("removed", removed)
     return rows.select("row.doc_id", _remaining_text().alias("text"), F.col("removed").alias("removed_lines"))
@@ -38,7 +38,7 @@ def drop_repeated_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) ->
     shortened = F.col("row").withField("text", _remaining_text())
 
     def unless_emptied(row: Column) -> Column:
-        return (F.size("removed") == 0) | (_trimmed(row.text) != "")
+        return (F.size("removed") == 0) | _is_filled(row.text)
 
     # Unlike a `where`, this does not make Catalyst shorten each text twice.
     return _with_repeats(docs, method).select(F.inline(F.filter(F.array(shortened), unless_emptied)))
@@ -66,15 +66,15 @@ def texts_before(docs: DataFrame, originals: DataFrame) -> DataFrame:
     return before
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\n\v\f\r"))
+def _is_filled(text: Column) -> Column:
+    return F.ltrim(text, F.lit(" \t\n\v\f\r")) != ""
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
     """The non-blank lines: `id`, `text`, and the `place` (`document`, `line_no`) where each stands."""
     keyed = docs.select(document_key(text_key()), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    trimmed = lines.withColumn("text", _trimmed(F.col("text"))).where("text != ''")
+    trimmed = lines.where(_is_filled(F.col("text"))).withColumn("text", F.trim("text"))
     return trimmed.select(text_key().alias("id"), "text", F.struct("document", "line_no").alias("place"))
 
 

@@ -1,14 +1,13 @@
 """From MinHash buckets to the components of truly similar texts, without a row for each pair of candidates.
 
-Texts that buckets connect form a *family*, which travels in blocks of a few texts. Each text is shingled there.
+Texts that buckets connect form a *family*. A text travels to its family once, and is shingled there.
 
-1. A family that fits one block is settled on the spot by the union-find of `tiles`.
+1. A family of a handful of texts is settled on the spot, by a single test or by the union-find of `tiles`.
 2. In a larger family, each text is reduced to its difference from the family's centre, the shingles that most
    members have. Two differences are exactly as far apart as the two sets. Most members of a family of copies are
    so close to the centre that the sizes of their differences alone link them to the closest one.
-3. Any further link needs shared differences. Texts are grouped by their rarest ones (the prefix and position
-   filters of Xiao et al., 2008), and tested against the most central text of each group.
-4. What the groups still leave open is settled in tiles of bounded size.
+3. Any further link needs shared differences, which are compared in tiles of bounded size. A family that exceeds
+   one tile goes through the `prefix_filter` first.
 
 Every link has the exact Jaccard similarity of the whole sets, and none within a family is lost. Only the last step
 can cost more than in proportion to a family, if many members nearly reach the threshold with each other.
@@ -18,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.components import connected_components
+from halfstar.llm.prefix_filter import narrow_down
 from halfstar.llm.staging import Sieve, computed_once, store, store_summing
-from halfstar.llm.tiles import Similarity, links_in_blocks, links_in_groups, parity_bitmap
+from halfstar.llm.tiles import Similarity, links_in_groups, links_in_rows, parity_bitmap, side_members
 from halfstar.sources.scratch import discard
 
-_BLOCK_TEXTS = 16
-_BLOCK_BYTES = 2**19
+_HANDFUL = 12
 
 
 def similar_components(buckets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -33,9 +32,8 @@ def similar_components(buckets: DataFrame, texts: DataFrame, similarity: Similar
     `id` and `text`, may repeat rows, and is read once.
     """
     families = candidate_families(buckets)
-    candidates = store(Sieve.of(families, "id").sift(texts, "id"))
-    components = link_families(families, candidates, similarity)
-    discard(families, candidates)
+    components = link_families(families, texts, similarity)
+    discard(families)
     return components
 
 
@@ -51,56 +49,61 @@ def candidate_families(buckets: DataFrame) -> DataFrame:
 
 
 def link_families(families: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The second half of `similar_components`. It reads `texts` twice, so they should be stored and few."""
-    blocks, n_divided = _blocks(families.withColumnRenamed("component", "family"), texts)
-    links = store(links_in_blocks(_with_sets(blocks.where("n_blocks = 1"), similarity), similarity))
+    """The second half of `similar_components`."""
+    sizes = store(families.groupBy("component").agg(F.count("*").alias("n_members")))
+    sized = families.join(sizes, "component").withColumnRenamed("component", "family")
+    candidates = Sieve.of(families, "id").sift(texts.select("id", "text"), "id").dropDuplicates(["id"])
+    is_large = F.col("n_members") > _HANDFUL
+    members, n_in_large = store_summing(candidates.join(sized, "id"), is_large)
+
+    handfuls = _sets(members.where("n_members > 2").where(~is_large), similarity)
+    links = _couples(members.where("n_members = 2"), similarity).union(store(links_in_rows(handfuls, similarity)))
     components = links.union(links.select("b", "b").distinct()).toDF("id", "component")
-    if n_divided:
-        differences = _differences(blocks.where("n_blocks > 1"), similarity)
+    if n_in_large:
+        differences = _differences(members.where(is_large), similarity)
         components = components.union(_link_differences(differences, similarity))
         discard(differences)
-    discard(blocks)
+    discard(sizes, members)
     return components
 
 
-def _blocks(families: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
-    """The `members` of each `family` and `block`, and how many blocks are not a whole family."""
-    weight = F.least(F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / _BLOCK_TEXTS)), F.lit(0.5))
-    weights = texts.groupBy("id").agg(F.max(weight).alias("weight")).join(families, "id")
-    large = store(weights.groupBy("family").agg(F.ceil(F.sum("weight")).alias("n_blocks")).where("n_blocks > 1"))
-    placed = families.join(large, "family", "left").fillna({"n_blocks": 1})
-    blocks = (
-        texts.select("id", "text")
-        .dropDuplicates(["id"])
-        .join(placed, "id")
-        .groupBy("family", "n_blocks", F.expr("pmod(id ^ family, n_blocks) AS block"))
-        .agg(F.collect_list(F.struct("id", "text")).alias("members"))
-    )
-    stored = store_summing(blocks, F.col("n_blocks") > 1)
-    discard(large)
-    return stored
+def _couples(members: DataFrame, similarity: Similarity) -> DataFrame:
+    firsts = members.where("id = family").selectExpr("family", "text AS first_text")
+    pairs = members.where("id != family").join(firsts, "family")
+    sets = pairs.withColumns({"own": similarity.shingles("text"), "first": similarity.shingles("first_text")})
+    need = sum(similarity.need(F.size(name), F.size(name)) for name in ("own", "first"))
+    similar = (similarity.worth(F.size(F.array_intersect("own", "first"))) >= need).alias("similar")
+    # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
+    return store(sets.select("id", "family", similar)).where("similar").selectExpr("id AS a", "family AS b")
 
 
-def _with_sets(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    return blocks.withColumns({"ids": F.col("members.id"), "sets": similarity.shingle_sets(F.col("members.text"))})
+def _sets(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per `family` with the `sets` (`id`, `shingles`) of a handful of members. Only their texts are shuffled."""
+    shingled = members.repartition("family").withColumn("shingles", similarity.shingles("text"))
+    return shingled.groupBy("family").agg(F.collect_list(F.struct("id", "shingles")).alias("sets"))
 
 
-def _differences(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text's `family`, `id`, `size`, `difference` from the centre, and `need`.
+def _differences(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with its `size`, its `difference` from the centre, and its `need`, in place of its text.
 
-    The first block, which is never empty, votes on the centre. Any centre would give the same links.
+    A handful of members, the first always among them, vote on the centre. Any centre would give the same links.
     """
 
     def majority(ordered: Column) -> Column:
-        half = F.shiftright(F.size("ids"), 1)
-        return F.array_distinct(F.filter(ordered, lambda shingle, place: F.get(ordered, place + half) == shingle))
-
-    centre = computed_once(F.sort_array(F.flatten("sets")), majority).alias("centre")
-    centres = store(_with_sets(blocks.where("block = 0"), similarity).select("family", centre))
-    members = F.expr("""inline(zip_with(ids, sets, (id, own) -> struct(
-        id, size(own) AS size, array_except(own, centre) || array_except(centre, own) AS difference)))""")
-    reduced = _with_sets(blocks.join(centres, "family"), similarity).select("family", members)
-    differences = store(reduced.withColumn("need", similarity.need(F.col("size"), F.size("difference"))))
+        half = F.shiftright(F.size("sets"), 1)
+        return F.filter(ordered, lambda shingle, place: F.get(ordered, place + half) == shingle)
+
+    voters = _sets(members.where(f"pmod(id ^ family, ceil(n_members / {_HANDFUL})) = 0"), similarity)
+    centre = F.array_distinct(computed_once(F.sort_array(F.flatten("sets.shingles")), majority))
+    centres = store(voters.select("family", centre.alias("centre")))
+    reduced = (
+        members.join(centres, "family")
+        .withColumn("own", similarity.shingles("text"))
+        .selectExpr("*", "size(own) AS size", "array_except(own, centre) || array_except(centre, own) AS difference")
+        .withColumn("n_different", F.size("difference"))
+        .withColumn("need", similarity.need(F.col("size"), F.col("n_different")))
+    )
+    differences = store(reduced.drop("text", "own", "centre"))
     discard(centres)
     return differences
 
@@ -108,85 +111,42 @@ def _differences(blocks: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_differences(differences: DataFrame, similarity: Similarity) -> DataFrame:
     hub, most_need = F.min(F.struct("need", "id")).alias("hub"), F.max("need").alias("most_need")
     hubs = store(differences.groupBy("family").agg(hub, most_need))
-    with_hubs = differences.join(hubs, "family")
-    components = store(with_hubs.where("need + hub.need <= 0").selectExpr("id", "hub.id AS component"))
-    profiles = _profiles(with_hubs.where("most_need + hub.need > 0"), similarity)
-
-    entries = _still_open(_rarest(profiles, similarity), components)
-    links = store(_links_to_centres(entries, profiles, similarity))
+    members = differences.join(hubs, "family").withColumn("inside", F.expr("need + hub.need <= 0"))
+    components = store(members.where("inside").selectExpr("id", "hub.id AS component"))
+
+    fits_tile = F.col("n_members") <= 2 * side_members(differences.sparkSession)
+    profiles, n_beyond = store_summing(_profiles(members.where("most_need + hub.need > 0")), ~fits_tile)
+    entries = profiles.where(fits_tile).select(
+        F.col("family").alias("group"),
+        "id",
+        F.expr("if(inside, hub.id, id) AS component"),
+        "inside",
+        "n_tokens",
+        "need",
+        (similarity.worth(F.col("n_tokens")) - F.col("need")).alias("slack"),
+    )
+    if n_beyond:
+        components, narrowed = narrow_down(profiles.where(~fits_tile), components, similarity)
+        entries = entries.unionByName(narrowed)
+    links = store(links_in_groups(entries, profiles, similarity))
     components = connected_components(links.union(components))
-    last_entries = _still_open(entries, components)
-    if not last_entries.isEmpty():
-        components = connected_components(store(links_in_groups(last_entries, profiles, similarity)).union(components))
-    discard(hubs, profiles, entries, links, last_entries)
+    discard(hubs, profiles, links)
     return components
 
 
-def _profiles(differences: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per text, the `tokens` of its difference that others have too, their `bitmap`, and their `groups` by rarity.
+def _profiles(differences: DataFrame) -> DataFrame:
+    """Add the `tokens` of each difference that others have too, their `bitmap`, and their `groups` by rarity.
 
     A group is named after the set of texts that have a token, so the shingles of one edit form one group.
     """
-    least_common = similarity.least_common(F.col("size"), F.size("difference"), F.col("hub.need")).alias("least_common")
-    tokens = differences.select("id", "need", least_common, "family", F.explode("difference").alias("token"))
-    tokens = store(tokens.withColumn("token", F.expr("token ^ family")).drop("family"))
+    tokens = differences.withColumn("token", F.explode("difference")).selectExpr("id", "token ^ family AS token")
     # With the logarithm of its size in its top bits, a group sorts by rarity as a plain number.
     group = F.expr("shiftleft(floor(8 * log2(count(*))), 54) | shiftrightunsigned(bit_xor(xxhash64(id)), 10) AS group")
     shared = store(tokens.groupBy("token").agg(group, F.count("*").alias("n")).where("n > 1").drop("n"))
-    profiles = store(
-        Sieve.of(shared, "token")
-        .sift(tokens, "token")
-        .join(shared, "token")
-        .repartition("id")
-        .groupBy("id", "need", "least_common")
-        .agg(
-            F.collect_list("token").alias("tokens"),
-            parity_bitmap("token").alias("bitmap"),
-            F.sort_array(F.collect_list("group")).alias("groups"),
-        )
-    )
-    discard(tokens, shared)
-    return profiles
-
-
-def _rarest(profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """An entry for each `group` that can be the rarest that a text shares with a similar one, with its `slack` then."""
-    n_left = F.col("n_tokens") - F.col("place")
-    return (
-        profiles.selectExpr("*", "size(groups) AS n_tokens", "posexplode(groups) AS (place, group)")
-        .where((n_left >= F.col("least_common")) & F.expr("NOT group <=> get(groups, place - 1)"))
-        .withColumn("slack", similarity.worth(n_left) - F.col("need"))
+    lists = tokens.join(shared, "token").repartition("id").groupBy("id")
+    lists = lists.agg(
+        F.collect_list("token").alias("tokens"),
+        parity_bitmap("token").alias("bitmap"),
+        F.sort_array(F.collect_list("group")).alias("groups"),
     )
-
-
-def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
-    """The entries that may yet link two components, each with its group's `centre` and whether it is `inside` that."""
-    labelled = entries.select("group", "id", "n_tokens", "need", "slack").join(components, "id", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "id")))
-    centre = F.min(F.struct("need", "id", "slack", "component")).alias("centre")
-    groups = labelled.groupBy("group").agg(centre, (F.min("component") < F.max("component")).alias("is_mixed"))
-    centres = store(groups.where("is_mixed").drop("is_mixed"))
-    mixed = store(labelled.join(centres, "group").withColumn("inside", F.expr("component = centre.component")))
-    bounds = store(
-        mixed.groupBy("group").agg(
-            F.expr("struct(min(need) AS need, max(slack) AS slack) AS anyone"),
-            F.expr("struct(min(if(inside, NULL, need)) AS need, max(if(inside, NULL, slack)) AS slack) AS outsider"),
-        )
-    )
-    hopeful = mixed.join(bounds, "group").where(_may_reach(F.expr("if(inside, outsider, anyone)")))
-    still_open = store(hopeful.drop("anyone", "outsider"))
-    discard(labelled, centres, mixed, bounds)
-    return still_open
-
-
-def _may_reach(other: Column) -> Column:
-    return (F.col("slack") >= other.need) & (other.slack >= F.col("need"))
-
-
-def _links_to_centres(entries: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = entries.where(~F.col("inside") & _may_reach(F.col("centre")))
-    pairs = pairs.selectExpr("id AS a", "centre.id AS b", "need + centre.need AS need").distinct()
-    for end in "ab":
-        pairs = pairs.join(profiles.selectExpr(f"id AS {end}", f"tokens AS tokens_{end}"), end)
-    n_common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.where(similarity.worth(n_common) >= F.col("need")).select("a", "b")
+    return lists.join(differences.drop("difference"), "id").withColumn("n_tokens", F.size("tokens"))

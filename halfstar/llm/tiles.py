@@ -4,33 +4,35 @@ Everything here is a built-in function. A pair that is already connected is skip
 of links leaves the row.
 """
 
+import functools
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar import settings
 from halfstar.operators.reshape import spread
 
 _SIDE_MEMBERS = 512
-_SIDE_TOKENS = 2**17
-_BITMAP_WORDS = 4
+_SIDE_TOKENS = 2**18
+# A bitmap has a few coarse words, which turn strangers away at little cost, and then the fine ones.
+_COARSE_WORDS, _FINE_WORDS = 4, 16
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Texts are similar if the Jaccard index of their shingles reaches `threshold`.
 
-    `shingle_sets` maps an array of texts to their arrays of distinct hashes, none of them empty.
+    `shingles` maps the name of a text column to its arrays of distinct hashes, none of them empty.
 
     The test is restated in whole numbers, so that a tie passes, and for *tokens*: a set's shingles, or its
     difference from any common centre. Two sets are similar exactly if the `worth` of their common tokens
     covers the `need` of both. What the most tokens that a set can share leave beyond its own need is its *slack*.
     """
 
-    shingle_sets: Callable[[Column], Column]
+    shingles: Callable[[str], Column]
     threshold: float
 
     @property
@@ -53,21 +55,28 @@ class Similarity:
         return F.greatest(by_need, n_tokens - F.ceil(size.cast("long") * (bottom - top) / top))
 
 
+def side_members(spark: SparkSession) -> int:
+    """About how many sets one side of a tile holds at most."""
+    return min(_SIDE_MEMBERS, settings.group_rows(spark))
+
+
 def parity_bitmap(token: str) -> Column:
-    """An aggregate that folds tokens into 256 parity bits. Two sets differ in at least as many tokens as bits."""
-    bit, word = F.expr(f"shiftleft(1L, int({token} & 63))"), F.pmod(F.shiftright(token, 6), F.lit(_BITMAP_WORDS))
-    return F.array(*(F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_BITMAP_WORDS)))
+    """An aggregate that folds tokens into parity bits. Two sets differ in at least as many tokens as bits."""
+    bit, word = F.expr(f"shiftleft(1L, int({token} & 63))"), F.shiftright(token, 6).bitwiseAND(_FINE_WORDS - 1)
+    fine = [F.bit_xor(F.when(word == number, bit).otherwise(0)) for number in range(_FINE_WORDS)]
+    coarse = (functools.reduce(type(bit).bitwiseXOR, fine[number::_COARSE_WORDS]) for number in range(_COARSE_WORDS))
+    return F.array(*coarse, *fine)
 
 
-def links_in_blocks(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """Within each row of two or more `ids` and their `sets`: a link from each id `a` to the least `b` it reaches."""
+def links_in_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Within each row of two or more `sets` (`id`, `shingles`): a link from each id `a` to the least `b` it reaches."""
 
-    def member(label: Column, tokens: Column) -> Column:
-        need = similarity.need(F.size(tokens), F.size(tokens))
-        slack = similarity.worth(F.size(tokens)) - need
-        return F.struct(label.alias("label"), need.alias("need"), slack.alias("slack"), tokens.alias("tokens"))
+    def member(one: Column) -> Column:
+        need = similarity.need(F.size(one.shingles), F.size(one.shingles))
+        slack = similarity.worth(F.size(one.shingles)) - need
+        return F.struct(one.id.alias("label"), need.alias("need"), slack.alias("slack"), one.shingles.alias("tokens"))
 
-    tiles = blocks.select(F.zip_with("ids", "sets", member).alias("members"), F.lit(None).cast("int").alias("n_left"))
+    tiles = rows.select(F.transform("sets", member).alias("members"), F.lit(None).cast("int").alias("n_left"))
     return tiles.select(_spanning_links(lambda a, b: _within_reach(a, b) & _similar(a, b, similarity)))
 
 
@@ -78,8 +87,7 @@ def links_in_groups(entries: DataFrame, profiles: DataFrame, similarity: Similar
     per group; `profiles` has each id's `tokens` and `bitmap`. A group is cut into sides of bounded size, and every
     two sides meet in a tile, unless both are inside.
     """
-    side_members = min(_SIDE_MEMBERS, settings.group_rows(entries.sparkSession))
-    weight = F.least(F.greatest(F.col("n_tokens") / _SIDE_TOKENS, F.lit(1 / side_members)), F.lit(1))
+    weight = F.expr(f"least(greatest(n_tokens / {_SIDE_TOKENS}, 1 / {side_members(entries.sparkSession)}), 1)")
     n_outer, n_inner = (F.ceil(F.sum(weight * (F.col("inside") == inside).cast("int"))) for inside in (False, True))
     side = F.expr("if(inside, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS side")
     member = F.struct(F.col("component").alias("label"), "need", "slack", "tokens", "bitmap")
@@ -100,9 +108,12 @@ def links_in_groups(entries: DataFrame, profiles: DataFrame, similarity: Similar
     )
 
     def similar(a: Column, b: Column) -> Column:
-        n_flipped = sum(F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in range(_BITMAP_WORDS))
-        at_most = F.shiftright(F.size(a.tokens) + F.size(b.tokens) - n_flipped, 1)
-        return _within_reach(a, b) & (similarity.worth(at_most) >= a.need + b.need) & _similar(a, b, similarity)
+        def bits_allow(words: range) -> Column:
+            n_flipped = sum(F.bit_count(a.bitmap[word].bitwiseXOR(b.bitmap[word])) for word in words)
+            return similarity.worth(F.shiftright(F.size(a.tokens) + F.size(b.tokens) - n_flipped, 1)) >= a.need + b.need
+
+        coarse, fine = bits_allow(range(_COARSE_WORDS)), bits_allow(range(_COARSE_WORDS, _COARSE_WORDS + _FINE_WORDS))
+        return _within_reach(a, b) & coarse & fine & _similar(a, b, similarity)
 
     return tiles.select(_spanning_links(similar))
 
@@ -112,7 +123,8 @@ def _within_reach(a: Column, b: Column) -> Column:
 
 
 def _similar(a: Column, b: Column, similarity: Similarity) -> Column:
-    return similarity.worth(F.size(F.array_intersect(a.tokens, b.tokens))) >= a.need + b.need
+    n_common = F.size(a.tokens) + F.size(b.tokens) - F.size(F.array_union(a.tokens, b.tokens))
+    return similarity.worth(n_common) >= a.need + b.need
 
 
 def _spanning_links(similar: Callable[[Column, Column], Column]) -> Column:

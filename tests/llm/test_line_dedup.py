@@ -24,7 +24,7 @@ ODD_ROWS = [
     (7, "twice\nok", "", (0, 1)),
     (7, "ok\nthe same id", "the same id", (0,)),
     (8, "\n".join(["again"] * 30_000), "again", tuple(range(1, 30_000))),
-    (9, "\t\n\t\n \r\n\tok\r", "\t\n\t\n \r", (3,)),
+    (9, "\t\n\t\n \r\n \r\nok", "\t\n\t\n \r\n \r", (4,)),
     *[(10, None, None, ())] * 2,
 ]
 
@@ -85,7 +85,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_overlaps_equal_those_of_plain_sets(spark):
     lines = ["a", "ab", "12345678", "123456789", "ab" * 500, "ba" * 9, "😀" * 7, "😀" * 9, FOOTER, FOOTER[5:]]
-    (sets,) = spark.range(1).select(LineMinHash().similarity.shingle_sets(F.lit(lines))).first()
+    sets = [row[0] for row in table(spark, enumerate(lines)).select(LineMinHash().shingles("text")).collect()]
     assert [*map(len, sets)] == [len(shingles_of(line)) for line in lines]
     for (line, hashes), (other, other_hashes) in itertools.combinations(zip(lines, sets), 2):
         assert len({*hashes} & {*other_hashes}) == len(shingles_of(line) & shingles_of(other))
@@ -95,7 +95,7 @@ def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not
     lines = []
     for pair in range(2000):
         n_shingles = (20, 60, 400)[pair % 3]
-        line = prose(80, pair)[: n_shingles + 7]
+        line = prose(80, pair).replace("a", "a😀é"[pair // 3 % 3])[: n_shingles + 7]
         lines += [(2 * pair, line), (2 * pair + 1, line[n_shingles // 5 :])]
     signatures = LineMinHash().signatures(spark.createDataFrame(lines, "id LONG, text STRING"))
     buckets = signatures.withColumn("bucket", F.explode("buckets"))

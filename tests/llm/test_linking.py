@@ -3,10 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import linking
+from halfstar.llm import prefix_filter
 from halfstar.llm.components import connected_components
 from halfstar.llm.linking import similar_components
-from halfstar.llm.tiles import Similarity, links_in_blocks
+from halfstar.llm.tiles import Similarity, links_in_rows
 from tests.llm.support import prose, reworded, similar_groups, words
 from tests.support import as_if_large
 
@@ -16,7 +16,7 @@ def word_hashes(text):
 
 
 def same_words(threshold):
-    return Similarity(lambda texts: F.transform(texts, word_hashes), float(threshold))
+    return Similarity(word_hashes, float(threshold))
 
 
 def components_in_one_bucket(spark, texts, threshold="0.8"):
@@ -37,15 +37,15 @@ def test_a_long_shuffled_chain_a_hub_and_repeated_links(spark):
     assert dict(connected_components(spark.createDataFrame(links, "a LONG, b LONG")).collect()) == expected
 
 
-def test_the_union_find_of_a_block_finds_the_components_of_all_its_pairs(spark):
-    rng, blocks, expected = random.Random(0), [], {}
+def test_the_union_find_of_a_row_finds_the_components_of_all_its_pairs(spark):
+    rng, families, expected = random.Random(0), [], {}
     for first in range(0, 6000, 20):
         ids = rng.sample(range(first, first + 20), rng.randint(2, 20))
         sets = {number: set(rng.sample(range(10), rng.randint(4, 8))) for number in ids}
-        blocks.append((ids, [*map(list, sets.values())]))
+        families.append(([(number, list(shingles)) for number, shingles in sets.items()],))
         expected |= {number: min(group) for number, group in similar_groups(sets, "0.8").items() if number > min(group)}
-    rows = spark.createDataFrame(blocks, "ids ARRAY<LONG>, sets ARRAY<ARRAY<LONG>>")
-    assert len(expected) > 200 and sorted(links_in_blocks(rows, same_words(0.8)).collect()) == sorted(expected.items())
+    rows = spark.createDataFrame(families, "sets ARRAY<STRUCT<id: LONG, shingles: ARRAY<LONG>>>")
+    assert len(expected) > 200 and sorted(links_in_rows(rows, same_words(0.8)).collect()) == sorted(expected.items())
 
 
 def test_no_link_is_lost_in_a_bucket_of_strangers_families_and_chains(spark):
@@ -76,16 +76,17 @@ def test_a_pair_is_found_beside_a_stranger_with_the_least_id(spark):
 
 
 def test_a_large_family_is_linked_with_a_few_tests_per_member(spark, monkeypatch):
-    left_open, still_open = [], linking._still_open
+    left_open, still_open = [], prefix_filter._still_open
 
     def recording(entries, components):
         entries = still_open(entries, components)
         left_open.append(entries.select("group", "inside").toPandas())
         return entries
 
-    monkeypatch.setattr(linking, "_still_open", recording)
+    monkeypatch.setattr(prefix_filter, "_still_open", recording)
     original = prose(50, seed=2)
     texts = [prose(50, seed=1), *(reworded(original, 1 + seed % 8, seed) for seed in range(400)), original]
-    assert components_in_one_bucket(spark, texts) == components_of_all_pairs(texts)
+    with as_if_large(spark):
+        assert components_in_one_bucket(spark, texts) == components_of_all_pairs(texts)
     for_centres, for_tiles = left_open
     assert len(for_centres) + (for_tiles.groupby("group").size() ** 2).sum() < 3 * len(texts)
