@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from halfstar.llm.components import connected_components
 from halfstar.llm.staging import store
 from halfstar.llm.tiles import Similarity, side_members
+from halfstar.operators.ordering import top_per_group
+from halfstar.operators.reshape import one_row_each
 from halfstar.sources.scratch import discard
 
 
@@ -39,21 +41,34 @@ def _rarest(profiles: DataFrame, similarity: Similarity) -> DataFrame:
 def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
     """The entries that may yet link two components, each with its group's `centre` and whether it is `inside` that."""
     labelled = entries.select("family", "group", "id", "n_tokens", "need", "slack").join(components, "id", "left")
-    labelled = store(labelled.withColumn("component", F.coalesce("component", "id")))
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    bounds = store(_group_bounds(labelled))
+    best_of_others = F.expr("""struct(
+        if(component = centre.component, next_need, centre.need) AS need,
+        if(component = widest.component, next_slack, widest.slack) AS slack)""")
+    hopeful = labelled.join(bounds, "group").where(_may_reach(best_of_others))
+    still_open = store(hopeful.selectExpr(*labelled.columns, "centre", "component = centre.component AS inside"))
+    discard(bounds)
+    return still_open
+
+
+def _group_bounds(labelled: DataFrame) -> DataFrame:
+    """Per group of several components: the two with the least need, and the two with the most slack."""
     centre = F.min(F.struct("need", "id", "slack", "component")).alias("centre")
-    groups = labelled.groupBy("group").agg(centre, (F.min("component") < F.max("component")).alias("is_mixed"))
-    centres = store(groups.where("is_mixed").drop("is_mixed"))
-    mixed = store(labelled.join(centres, "group").withColumn("inside", F.expr("component = centre.component")))
-    bounds = store(
-        mixed.groupBy("group").agg(
-            F.expr("struct(min(need) AS need, max(slack) AS slack) AS anyone"),
-            F.expr("struct(min(if(inside, NULL, need)) AS need, max(if(inside, NULL, slack)) AS slack) AS outsider"),
-        )
+    parts = labelled.groupBy("group", "component").agg(centre, F.max("slack").alias("slack"))
+    both_orders = one_row_each([{"by": "need", "key": F.col("centre.need")}, {"by": "slack", "key": -F.col("slack")}])
+    leading = top_per_group(parts.select("*", both_orders), ["group", "by"], ["key", "component"], 2)
+
+    def at(by: str, position: int, value: str) -> Column:
+        return F.expr(f"max({value}) FILTER (WHERE by = '{by}' AND position = {position})")
+
+    bounds = leading.groupBy("group").agg(
+        at("need", 1, "centre").alias("centre"),
+        at("need", 2, "centre.need").alias("next_need"),
+        at("slack", 1, "struct(slack, component)").alias("widest"),
+        at("slack", 2, "slack").alias("next_slack"),
     )
-    hopeful = mixed.join(bounds, "group").where(_may_reach(F.expr("if(inside, outsider, anyone)")))
-    still_open = store(hopeful.drop("anyone", "outsider"))
-    discard(labelled, centres, mixed, bounds)
-    return still_open
+    return bounds.where("next_need IS NOT NULL")
 
 
 def _may_reach(other: Column) -> Column:

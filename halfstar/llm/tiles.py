@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar import settings
+from halfstar.llm.staging import store
 from halfstar.operators.reshape import spread
 
 _SIDE_MEMBERS = 512
@@ -92,7 +93,7 @@ def links_in_groups(entries: DataFrame, profiles: DataFrame, similarity: Similar
     side = F.expr("if(inside, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS side")
     member = F.struct(F.col("component").alias("label"), "need", "slack", "tokens", "bitmap")
     sides = (
-        entries.join(entries.groupBy("group").agg(n_outer.alias("n_outer"), n_inner.alias("n_inner")), "group")
+        entries.join(store(entries.groupBy("group").agg(n_outer.alias("n_outer"), n_inner.alias("n_inner"))), "group")
         .join(profiles.select("id", "tokens", "bitmap"), "id")
         .groupBy("group", side, F.expr("n_outer + if(inside, 0, n_inner) AS n_partners"))
         .agg(F.collect_list(member).alias("members"))
