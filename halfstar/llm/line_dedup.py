@@ -1,7 +1,8 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs on the executors.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Lines are compared by their sets of character shingles. MinHash bands name the candidates, their exact
-Jaccard index links them, and one line of each component stays.
+Jaccard index links them, and one line of each component stays. With the default method no Python runs on
+the executors; `NumpyLineMinHash` takes less CPU time.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ def dedup_lines(docs: DataFrame, method: LineMinHash = LineMinHash()) -> DataFra
     stay. Of each component of equal or linked lines only the first stays: in the document with the least id, rows
     without an id coming last, and there the earliest. Between texts with the same id their hash decides, and of
     rows that repeat both, one keeps its lines. A null text stays null, and one that loses every line becomes empty.
-    A line that has a candidate takes about 100 bytes of heap per character while it is compared.
+    A line that has a candidate takes about 100 bytes per character while it is compared.
     """
     rows = _with_repeats(docs.select("doc_id", "text"), method).withColumn("copy", F.expr("explode(sequence(1, n))"))
     filled = F.transform(F.split("row.text", "\n"), lambda line, number: F.when(_is_filled(line), number))
@@ -84,7 +85,7 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     The corpus is read once for the signatures, and once for the few lines that repeat or have a candidate.
     """
     signatures = method.signatures(_occurrences(docs))
-    families = candidate_families(signatures.select("id", F.explode("buckets").alias("bucket")))
+    families = candidate_families(method.bucket_rows(signatures))
     contested = signatures.where("is_repeated").select("id").union(families.select("id"))
     occurrences = store(Sieve.of(contested, "id").sift(_occurrences(docs), "id"))
     discard(signatures)
@@ -100,8 +101,10 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
 
 def _with_repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     """One `row` of each document, their number `n`, and the numbers of the lines to be `removed`."""
-    documents = boxed(docs).groupBy("document").agg(F.any_value("row").alias("row"), F.count("*").alias("n"))
-    rows = documents.join(_repeats(docs, method), "document", "left")
+    repeats = _repeats(docs, method)
+    # Only with exactly the stored key's type does the join reuse the aggregate's shuffle.
+    documents = boxed(docs).groupBy(F.col("document").cast(repeats.schema["document"].dataType).alias("document"))
+    rows = documents.agg(F.any_value("row").alias("row"), F.count("*").alias("n")).join(repeats, "document", "left")
     return rows.withColumn("removed", F.coalesce("removed", F.array()))
 
 

@@ -14,7 +14,9 @@ from halfstar import settings
 from halfstar.llm.staging import computed_once, store
 from halfstar.llm.tiles import Similarity
 
-_SLOT_BITS = 2
+SLOT_BITS = 2
+
+_CHARACTER_BYTES = 4
 _PASS_BITS = 10
 _HASHES_PER_SLOT = 3
 # Lets the bands of many more lines fit the generated first-level hash map of the aggregate.
@@ -42,9 +44,9 @@ class LineMinHash:
         """The array of a line's distinct shingle hashes."""
 
         def hashes(wide: Column) -> Column:
-            return F.transform(self._starts(wide, 4), lambda start: F.xxhash64(self._shingle(wide, 4, start)))
+            return F.transform(self._starts(wide), lambda start: F.xxhash64(self._shingle(wide, start)))
 
-        return F.array_distinct(computed_once(F.encode(line, "UTF-32"), hashes))
+        return F.array_distinct(computed_once(_fixed_width(line), hashes))
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Store, for each distinct one of `lines` (`id`, `text`), whether it `is_repeated` and its `buckets`.
@@ -53,21 +55,20 @@ class LineMinHash:
         brings each slot to the front in turn, so plain minima read the slots off, and an empty slot
         borrows from another. Distinct lines are partitioned by id, so their shingles are never shuffled.
         """
-        wide, n_slots = F.col("wide"), 2**_SLOT_BITS
-        n_shingles = F.greatest(F.length(wide) / 2 - self.shingle_chars + 1, F.lit(1))
+        wide, n_slots = F.col("wide"), 2**SLOT_BITS
+        n_shingles = F.greatest(F.length(wide) / _CHARACTER_BYTES - self.shingle_chars + 1, F.lit(1))
         n_passes = F.least(F.ceil(_HASHES_PER_SLOT * n_slots * self.n_bands / n_shingles), F.lit(2**_PASS_BITS))
         hashed = (
             lines.groupBy("id")
-            .agg(F.any_value("text").alias("text"), (F.count("*") > 1).alias("is_repeated"))
-            .transform(_with_two_bytes_per_character)
+            .agg(_fixed_width(F.any_value("text")).alias("wide"), (F.count("*") > 1).alias("is_repeated"))
             .withColumn("pass", F.explode(F.sequence(F.lit(0), n_passes - 1)))
-            .withColumn("start", F.explode(self._starts(wide, 2)))
-            .withColumn("hash", F.xxhash64("pass", self._shingle(wide, 2, F.col("start"))))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .withColumn("hash", F.xxhash64("pass", self._shingle(wide, F.col("start"))))
         )
-        pass_shift = 64 - _SLOT_BITS - _PASS_BITS
+        pass_shift = 64 - SLOT_BITS - _PASS_BITS
         rank = F.col("hash").bitwiseAND(~(2**_PASS_BITS - 1 << pass_shift)).bitwiseOR(F.shiftleft("pass", pass_shift))
         band = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self.n_bands, 16)
-        flips = (slot << 64 - _SLOT_BITS for slot in range(-n_slots // 2, n_slots // 2))
+        flips = (slot << 64 - SLOT_BITS for slot in range(-n_slots // 2, n_slots // 2))
         bucket = F.xxhash64(*(F.min(F.col("rank").bitwiseXOR(flip)) for flip in flips))
         buckets = (F.max(F.when(F.col("band") == number, F.col("bucket"))) for number in range(self.n_bands))
         signatures = (
@@ -80,20 +81,18 @@ class LineMinHash:
         with settings.defaults(lines.sparkSession, _LARGE_FAST_MAP):
             return store(signatures)
 
-    def _starts(self, wide: Column, width: int) -> Column:
-        """Where shingles start in a line of `width` bytes per character, in which any substring costs the same."""
-        return F.sequence(F.lit(1), F.greatest(F.length(wide) - self.shingle_chars * width + 1, F.lit(1)), F.lit(width))
+    def bucket_rows(self, signatures: DataFrame) -> DataFrame:
+        """`id` and `bucket` for at least those buckets that several lines have."""
+        return signatures.select("id", F.explode("buckets").alias("bucket"))
 
-    def _shingle(self, wide: Column, width: int, start: Column) -> Column:
-        return F.substring(wide, start, self.shingle_chars * width)
+    def _starts(self, wide: Column) -> Column:
+        last = F.length(wide) - self.shingle_chars * _CHARACTER_BYTES + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER_BYTES))
 
+    def _shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _CHARACTER_BYTES)
 
-def _with_two_bytes_per_character(lines: DataFrame) -> DataFrame:
-    """Add `wide`. Copying its substrings is most of a signature's cost, so it is kept as narrow as it can be.
 
-    The rare characters that need more all look alike in it. The exact test tells them apart again.
-    """
-    folded = F.encode(F.regexp_replace("text", r"[^\x{0}-\x{FFFF}]", "\N{REPLACEMENT CHARACTER}"), "UTF-16LE")
-    encoded = lines.withColumn("encoded", F.encode("text", "UTF-16LE"))
-    fits = F.length("encoded") == 2 * F.length("text")
-    return encoded.withColumn("wide", F.when(fits, F.col("encoded")).otherwise(folded))
+def _fixed_width(line: Column | str) -> Column:
+    """The line as UTF-32, in which a substring costs the same wherever it starts."""
+    return F.encode(line, "UTF-32")

@@ -1,13 +1,26 @@
 import itertools
 import re
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import queries, staging
+from halfstar.llm import line_minhash_numpy, queries, staging
 from halfstar.llm.documents import text_key
 from halfstar.llm.line_dedup import dedup_lines, drop_repeated_lines, texts_before
 from halfstar.llm.line_minhash import LineMinHash
-from tests.llm.support import bag, form_letters, prose, reworded, similar_groups, survivors, table
+from halfstar.llm.line_minhash_numpy import NumpyLineMinHash, band_hashes, repeated_hashes
+from tests.llm.support import (
+    bag,
+    form_letters,
+    huge_text,
+    prose,
+    reworded,
+    similar_groups,
+    survivors,
+    table,
+    within_300_mb,
+)
 from tests.support import plan_of
 
 LONG, FOOTER = prose(40_000, seed=1), f"Über {prose(30, seed=2)} 😀"
@@ -28,6 +41,8 @@ ODD_ROWS = [
     *[(10, None, None, ())] * 2,
 ]
 
+either_method = pytest.mark.parametrize("method", [NumpyLineMinHash(), LineMinHash()], ids=["numpy", "native"])
+
 
 def shingles_of(line):
     return {line[start : start + 8] for start in range(max(1, len(line) - 7))}
@@ -37,7 +52,10 @@ def results(deduplicated):
     return bag((row.doc_id, row.text, tuple(row.removed_lines)) for row in deduplicated.collect())
 
 
-def test_the_job_keeps_the_first_line_of_each_group_of_all_pairs_and_runs_no_python(spark, monkeypatch, tmp_path):
+@either_method
+def test_the_first_line_of_each_group_of_all_pairs_stays_and_natively_no_python_runs(
+    spark, monkeypatch, tmp_path, method
+):
     texts = [reworded(prose(25, seed=i % 9), i % 4, seed=i) for i in range(200)] + form_letters(250, 12, 4)
     lines = {divmod(i, 5): text for i, text in enumerate(texts)}
     groups = similar_groups({place: shingles_of(line) for place, line in lines.items()}, "0.8")
@@ -58,14 +76,16 @@ def test_the_job_keeps_the_first_line_of_each_group_of_all_pairs_and_runs_no_pyt
         return "\n".join(lines[doc, no] for no in range(5) if no not in without)
 
     table(spark, ((doc, text_of(doc)) for doc in removed)).write.parquet(str(tmp_path / "documents.parquet"))
-    deduplicated = queries.deduplicated_lines(spark, str(tmp_path))
+    deduplicated = queries.deduplicated_lines(spark, str(tmp_path), method)
     assert results(deduplicated) == bag((doc, text_of(doc, gone), gone) for doc, gone in removed.items())
-    assert plans and not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan_of(deduplicated).join(plans))
+    python = "BatchEvalPython" if isinstance(method, NumpyLineMinHash) else "Python|Arrow|Pandas"
+    assert plans and not re.search(f"{python}|RDD|Cartesian|NestedLoop", plan_of(deduplicated).join(plans))
 
 
-def test_odd_rows_have_defined_results(spark):
+@either_method
+def test_odd_rows_have_defined_results(spark, method):
     docs = table(spark, (row[:2] for row in ODD_ROWS))
-    assert results(dedup_lines(docs)) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
+    assert results(dedup_lines(docs, method)) == bag((doc_id, text, removed) for doc_id, _, text, removed in ODD_ROWS)
 
 
 def test_the_filter_drops_only_documents_that_lose_everything_and_the_others_can_be_traced_back(spark):
@@ -79,26 +99,43 @@ def test_the_filter_drops_only_documents_that_lose_everything_and_the_others_can
     assert bag(before.drop("text_key")) == bag((old, text) for _, old, text, removed in rows if text and removed)
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert dedup_lines(table(spark, [])).collect() == []
+@either_method
+def test_an_empty_table_stays_empty(spark, method):
+    assert dedup_lines(table(spark, []), method).collect() == []
 
 
-def test_overlaps_equal_those_of_plain_sets(spark):
+@either_method
+def test_overlaps_equal_those_of_plain_sets(spark, method):
     lines = ["a", "ab", "12345678", "123456789", "ab" * 500, "ba" * 9, "😀" * 7, "😀" * 9, FOOTER, FOOTER[5:]]
-    sets = [row[0] for row in table(spark, enumerate(lines)).select(LineMinHash().shingles("text")).collect()]
+    sets = [row[0] for row in table(spark, enumerate(lines)).select(method.shingles("text")).collect()]
     assert [*map(len, sets)] == [len(shingles_of(line)) for line in lines]
     for (line, hashes), (other, other_hashes) in itertools.combinations(zip(lines, sets), 2):
         assert len({*hashes} & {*other_hashes}) == len(shingles_of(line) & shingles_of(other))
 
 
-def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark):
+def test_repeated_hashes_are_found_within_and_across_tasks(spark):
+    lists = spark.range(3000, numPartitions=3).select(F.array(F.xxhash64(F.col("id") % 2900), F.lit(-(2**63))))
+    expected = bag(spark.range(100).select(F.xxhash64("id"))) + bag([(-(2**63),)])
+    assert bag(repeated_hashes(lists, n_lists=10**7, length=2)) == expected
+
+
+def test_a_signature_is_the_same_in_pieces_so_a_huge_line_takes_bounded_memory(monkeypatch):
+    within_300_mb(lambda lines: band_hashes(lines, 8, 10), huge_text("hex"))
+    runs = [pa.array(["short", FOOTER[:length]]) for length in (1, 8, 9, 13, 14, 60, 500)]
+    whole = [band_hashes(lines, 8, 10) for lines in runs]
+    monkeypatch.setattr(line_minhash_numpy, "_PIECE_CHARACTERS", 5)
+    assert [band_hashes(lines, 8, 10) for lines in runs] == whole
+
+
+@either_method
+def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not(spark, method):
     lines = []
     for pair in range(2000):
         n_shingles = (20, 60, 400)[pair % 3]
         line = prose(80, pair).replace("a", "a😀é"[pair // 3 % 3])[: n_shingles + 7]
         lines += [(2 * pair, line), (2 * pair + 1, line[n_shingles // 5 :])]
-    signatures = LineMinHash().signatures(spark.createDataFrame(lines, "id LONG, text STRING"))
-    buckets = signatures.withColumn("bucket", F.explode("buckets"))
+    signatures = method.signatures(spark.createDataFrame(lines, "id LONG, text STRING"))
+    buckets = method.bucket_rows(signatures)
     shared = {frozenset(row[1]) for row in buckets.groupBy("bucket").agg(F.collect_set("id")).collect() if row[1][1:]}
     assert all(len({member // 2 for member in members}) == 1 for members in shared)
     assert len(shared) >= 0.99 * 2000
