@@ -3,14 +3,17 @@
 Each block of queries meets each shard in one task of bounded size, and Spark merges the shards' lists.
 """
 
+import itertools
 import math
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from halfstar.functions.arrays import to_matrix
 from halfstar.llm.staging import store_summing
@@ -27,6 +30,7 @@ _SLACK = 1e-9
 _NO_ID = np.iinfo(np.int64).max
 _N_PROBES = 256
 _N_FACTORS = 5
+_FOUND = pa.schema({"factor": pa.float64(), "query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -142,24 +146,22 @@ def nearest_neighbours(
     queries, n_asked = store_summing(_usable(queries), F.size("vector"))
     n_shards = max(_MIN_SHARDS, math.ceil(n_indexed / shard_elements))
 
-    def search(asked: DataFrame, n_elements: int, factor: float) -> DataFrame:
-        return _search(asked, vectors, k, factor, n_shards, max(1, math.ceil(n_elements / shard_elements)))
+    def search(asked: DataFrame, n_elements: int, factors: Sequence[float]) -> DataFrame:
+        return _search(asked, vectors, k, factors, n_shards, max(1, math.ceil(n_elements / shard_elements)))
 
     if relaxation > 1:
         probes, n_probed = store_summing(queries.orderBy(F.xxhash64("id"), "id").limit(_N_PROBES), F.size("vector"))
-        relaxation = _safe_factor(lambda factor: search(probes, n_probed, factor), relaxation, min_recall)
+        factors = [relaxation ** (step / _N_FACTORS) for step in range(_N_FACTORS + 1)]
+        relaxation = _safe_factor(search(probes, n_probed, factors).toPandas(), min_recall)
         discard(probes)
-    return search(queries, n_asked, relaxation)
+    return search(queries, n_asked, [relaxation]).drop("factor")
 
 
-def _safe_factor(probe: Callable[[float], DataFrame], highest: float, min_recall: float) -> float:
-    """The first factor from `highest` down at which the probes' recall clears `min_recall` by three standard errors."""
-    exact = probe(1).toPandas()
-    if exact.empty:
-        return 1
-    for step in range(_N_FACTORS, 0, -1):
-        factor = highest ** (step / _N_FACTORS)
-        both = exact.merge(probe(factor).toPandas(), "left", ["query_id", "vec_id"], indicator="side")
+def _safe_factor(probed: pd.DataFrame, min_recall: float) -> float:
+    """The highest factor at which the probes' recall clears `min_recall` by three standard errors."""
+    exact = probed[probed["factor"] == 1]
+    for factor, found in reversed(list(probed.groupby("factor"))):
+        both = exact.merge(found, "left", ["query_id", "vec_id"], indicator="side")
         recalls = (both["side"] == "both").groupby(both["query_id"]).mean()
         if recalls.mean() - 3 * recalls.sem(ddof=0) >= min_recall:
             return factor
@@ -167,8 +169,10 @@ def _safe_factor(probe: Callable[[float], DataFrame], highest: float, min_recall
 
 
 def _search(
-    queries: DataFrame, vectors: DataFrame, k: int, relaxation: float, n_shards: int, n_blocks: int
+    queries: DataFrame, vectors: DataFrame, k: int, factors: Sequence[float], n_shards: int, n_blocks: int
 ) -> DataFrame:
+    """The lists at each `factor`, from one shuffle of the vectors and one tree per tile."""
+
     def one_of(n: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
 
@@ -180,22 +184,23 @@ def _search(
         return spread(placed, "length", "shard", "block").groupBy("length", "shard", "block")
 
     def search_tile(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        lists = [pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()]
+        lists = [_FOUND.empty_table()]
         if len(asked) and len(indexed):
             tree, (ids, points) = build_tree(*_as_arrays(indexed)), _as_arrays(asked)
-            for batch in np.array_split(np.arange(len(ids)), math.ceil(points.size * _LEAF_SIZE / _BATCH_ELEMENTS)):
-                search = TreeSearch(ids[batch], points[batch], k, relaxation).run(tree)
+            batches = np.array_split(np.arange(len(ids)), math.ceil(points.size * _LEAF_SIZE / _BATCH_ELEMENTS))
+            for batch, factor in itertools.product(batches, factors):
+                search = TreeSearch(ids[batch], points[batch], k, factor).run(tree)
                 found = np.nonzero(np.isfinite(search.distances))
                 columns = [ids[batch][found[0]], search.ids[found], search.distances[found]]
-                lists.append(pa.table(columns, schema=lists[0].schema))
+                lists.append(pa.table([np.full(len(found[0]), float(factor)), *columns], schema=_FOUND))
         return pa.concat_tables(lists)
 
     tiles = in_tiles(queries, each_of(n_shards), one_of(n_blocks)).cogroup(
         in_tiles(vectors, one_of(n_shards), each_of(n_blocks))
     )
-    found = tiles.applyInArrow(search_tile, "query_id LONG, vec_id LONG, score DOUBLE")
-    nearest = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
-    return nearest.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    found = tiles.applyInArrow(search_tile, from_arrow_schema(_FOUND))
+    nearest = top_per_group(found, ["factor", "query_id"], ["score", "vec_id"], k)
+    return nearest.select("factor", "query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
 def _as_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
