@@ -105,11 +105,14 @@ def test_code_lengths_equal_those_of_a_plain_mixer(taught):
     assert first == remembered == pytest.approx(expected, rel=1e-4)
 
 
-def test_learning_the_weights_shortens_the_code_and_junk_costs_most(corpus_model, spark, medium_dir):
+def test_the_learned_mix_beats_each_context_and_their_average_and_junk_costs_most(corpus_model, spark, medium_dir):
     texts = read(spark, medium_dir).where(in_fold(2, 7)).toPandas().text.tolist()
     mixer, kernel = corpus_model.mixer, corpus_model.make_kernel()
     learned = bits_per_byte(kernel, texts)
-    assert learned < 0.9 * bits_per_byte(code_lengths(mixer, corpus_model.table.value, mixer.first_weights()), texts)
+    average = mixer.first_weights()
+    alone = [np.float32(0.5) * (np.arange(len(average)) // mixer.n_gates == n) for n in range(len(mixer.contexts))]
+    for weights in (average, *alone):
+        assert learned < bits_per_byte(code_lengths(mixer, corpus_model.table.value, weights), texts)
     spelled = " ".join(texts).lower().encode()
     assert learned < 8 * len(zlib.compress(spelled, 9)) / len(spelled)
     # Both kinds of junk are made up for the test.

@@ -62,6 +62,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
 def test_only_the_wanted_languages_are_packed(spark, tmp_path):
     rows = [(1, "the thin thing then", "en", None, None), (2, "Мама мыла раму", "ru", None, None)]
     spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
+    pd.DataFrame({"item_id": [1], "text": ["a question"]}).to_parquet(tmp_path / "benchmark.parquet")
     assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path), languages=["ru"]).collect()] == [2]
 
 
