@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.lookup import Dimension
@@ -61,8 +62,9 @@ def test_the_share_of_pairs_scored_falls_as_the_catalog_grows(spark):
     assert shares[1] < shares[0] / 2
 
 
-def test_a_flood_of_equal_items_is_not_searched_through(spark):
-    with as_if_large(spark, group_rows=50):
+@pytest.mark.parametrize("group_rows", [50, 10_000], ids=["between subtrees", "within one"])
+def test_a_flood_of_equal_items_is_not_searched_through(spark, group_rows):
+    with as_if_large(spark, group_rows):
         found = search(spark, np.ones((5, 2)), np.ones((2000, 2)), np.zeros(2000), [(0, 1)], k=2)
     assert [row.item for row in sorted(found.best.collect())] == [0, 2] + [0, 1] * 4
     assert found.n_scored < 0.1 * 5 * 2000
