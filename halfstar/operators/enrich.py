@@ -26,9 +26,9 @@ def release_years(movies: DataFrame, year: Column | None = None) -> Dimension:
     return Dimension.measure(movies.select("movie_id", year.alias("released")), "movie_id")
 
 
-def with_year_and_month(rows: DataFrame, years: Dimension, like: DataFrame | None = None) -> DataFrame:
+def with_year_and_month(rows: DataFrame, years: Dimension) -> DataFrame:
     """Add the two calendar terms of the effect models: `released` and the UTC `month` name."""
-    return attach(rows, years, like=like).withColumn("month", month_name())
+    return attach(rows, years).withColumn("month", month_name())
 
 
 def with_time_columns(rows: DataFrame) -> DataFrame:

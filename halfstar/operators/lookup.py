@@ -116,8 +116,7 @@ def attach(rows: DataFrame, *dimensions: Dimension, how: str = "left", like: Dat
     """Add the columns of each dimension to `rows`. Null keys match each other.
 
     Rows without a match get nulls (`how="left"`), are dropped ("inner") or are alone kept ("anti").
-    Busy keys are looked for in `rows`. A stream cannot be searched, so it passes `like`, a batch of
-    rows whose keys are distributed in the same way.
+    Busy keys are looked for in `rows`, or in `like`: rows that cost less and whose keys are distributed alike.
     """
     searched = rows if like is None else like
     for dimension in dimensions:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.models.effects import DEFAULT_LAM, fit_effects, overall_mean, shrunk_effect, shrunk_mean, store_sums
-from halfstar.operators.lookup import Dimension
-from halfstar.sources.scratch import materialize, scratch_path
-from halfstar.sources.tables import PAIR, read_rated
+from halfstar.models.effects import DEFAULT_LAM, fit_effects, overall_mean, shrunk_effect, store_sums
+from halfstar.sources.scratch import scratch_path
+from halfstar.sources.tables import read_rated
 from halfstar.streaming.feed import delivered_ratings, deployed_model, rating_events
-from halfstar.streaming.sinks import KeyedTable, on_changes, run_streams
+from halfstar.streaming.sinks import AppendedTable, KeyedTable, on_changes, run_streams
+from halfstar.streaming.standing import standing_changes
 
 
 def _movie_tallies(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -38,9 +38,14 @@ def stream_movie_effects(
     return read_movie_effects(spark, output_dir)
 
 
-def user_effects_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def _user_changes(spark: SparkSession, output_dir: str) -> AppendedTable:
+    return AppendedTable(spark, output_dir, "user_effects", "user_id BIGINT, n BIGINT, total DOUBLE")
+
+
+def read_user_effects(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that `stream_user_effects` keeps: `user_id`, `n_movies` and `effect`."""
-    return KeyedTable(spark, f"{output_dir}/user_effects", ("user_id",))
+    per_user = _user_changes(spark, output_dir).read().groupBy("user_id")
+    return per_user.agg(F.sum("n").alias("n_movies"), (F.sum("total") / (F.sum("n") + DEFAULT_LAM)).alias("effect"))
 
 
 def stream_user_effects(
@@ -48,23 +53,17 @@ def stream_user_effects(
 ) -> DataFrame:
     """Keep users' recent effects current against the archive's fixed movie effects.
 
-    Only a user's latest rating of a movie stands. That is a maximum per pair, which repeated events
-    cannot disturb and which spreads a busy user over many state partitions. Each batch recomputes
-    just the users it touched, reading only their parts of the standing ratings.
+    Only a user's latest rating of a movie stands. Spark's state holds that rating per pair, which spreads a busy
+    user over many partitions, and tells how each batch changes it. The batch appends what that adds to its users'
+    sums, so it reads and writes nothing of the other pairs and users. `read_user_effects` derives the effects.
     """
     output_dir = output_dir or scratch_path(spark)
     movies = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir), ["movie_id"]))
-    standing = KeyedTable(spark, f"{output_dir}/standing_ratings", PAIR)
-    effects = user_effects_table(spark, output_dir)
-
-    def update(changes: DataFrame, batch_id: int) -> None:
-        changed = materialize(changes.select(*PAIR, "latest.rating"))
-        standing.update(changed, batch_id)
-        touched = Dimension.store(changed.select("user_id").distinct(), "user_id")
-        per_user = movies.with_residual(standing.read(only=touched)).groupBy("user_id")
-        effects.update(per_user.agg(F.count("*").alias("n_movies"), shrunk_mean("residual").alias("effect")), batch_id)
-
-    latest = F.max(F.struct("ts_epoch", "event_id", "rating")).alias("latest")
-    pairs = delivered_ratings(spark, data_dir).groupBy(*PAIR).agg(latest)
-    run_streams(spark, on_changes(pairs, output_dir, "user_effects", update), every=every)
-    return effects.read()
+
+    def per_user(changes: DataFrame) -> DataFrame:
+        total = F.sum(F.col("stars") - F.col("n") * movies.prediction()).alias("total")
+        return movies.with_effects(changes).groupBy("user_id").agg(F.sum("n").alias("n"), total)
+
+    changes = standing_changes(delivered_ratings(spark, data_dir))
+    run_streams(spark, _user_changes(spark, output_dir).fed_by(changes, per_user), every=every)
+    return read_user_effects(spark, output_dir)

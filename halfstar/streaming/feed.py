@@ -18,23 +18,23 @@ def delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's events with a finite rating, each once.
-
-    There is no watermark, because the collector sets no limit on how late an event or a repeat can
-    be. The state holds one id per event.
-    """
-    delivered = delivered_ratings(spark, data_dir)
-    return delivered.mapInArrow(_drop_nearby_copies, delivered.schema).dropDuplicates(["event_id"])
+    """The feed's events with a finite rating, each once."""
+    return each_once(delivered_ratings(spark, data_dir), "event_id")
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out repeats before the shuffle, which would send a flood of one event to a single task.
+def each_once(stream: DataFrame, key: str) -> DataFrame:
+    """The first row to arrive of each non-null `key`.
 
-    Spark does this by itself in batch queries, but not in streams.
+    There is no watermark, because nothing limits how late a row or a repeat can be. The state holds every key.
     """
-    for batch in batches:
-        _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Unlike in a batch query, Spark would shuffle a flood of one row to a single task without thinning it."""
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
 
 
 def deployed_model(spark: SparkSession, output_dir: str, fit: Callable[[], EffectModel]) -> EffectModel:

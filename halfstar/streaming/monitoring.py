@@ -3,31 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.errors import RMSE_GOAL, root_mean_square
+from halfstar.functions.errors import RMSE_GOAL
 from halfstar.functions.times import DAY, calendar_date, instant
-from halfstar.models.effects import fit_effects
+from halfstar.models.effects import EffectModel, fit_effects
 from halfstar.operators.enrich import with_entries
+from halfstar.operators.lookup import attach
 from halfstar.operators.ordering import top_per_group
-from halfstar.operators.reshape import one_row_each
-from halfstar.sources.releases import current_release
-from halfstar.sources.scratch import scratch_path
+from halfstar.operators.reshape import each_side
+from halfstar.sources.releases import Release, current_release, is_published
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import read_rated, read_table
 from halfstar.streaming.feed import deployed_model, rating_events
-from halfstar.streaming.sinks import KeyedTable, on_changes, publish_to, run_streams
+from halfstar.streaming.sinks import KeyedTable, on_changes, release_batches, run_streams
 
 TREND_DAYS = 7
 TREND_LENGTH = 10
 
 
-def _scored_events(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Each new rating with the deployed baseline's `residual`, and whether its user or movie is new."""
-    baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
-    events = rating_events(spark, data_dir)
-    return baseline.with_effects(events, like=read_table(spark, data_dir, "rating_feed")).select(
-        *events.columns,
-        (F.col("rating") - baseline.prediction()).alias("residual"),
-        F.col("user_id_n").isNull().alias("new_user"),
-        F.col("movie_id_n").isNull().alias("new_movie"),
+def _daily_sums(events: DataFrame, baseline: EffectModel) -> DataFrame:
+    residual = F.col("rating") - baseline.prediction()
+    delay_micros = F.try_subtract(F.unix_micros("received_at"), F.unix_micros(instant()))
+    return (
+        baseline.with_effects(events)
+        .groupBy(calendar_date().alias("rating_date"))
+        .agg(
+            F.count("*").alias("n"),
+            F.count_if(baseline.n_unseen() > 0).alias("n_cold"),
+            F.count_if(delay_micros > DAY * 10**6).alias("n_late"),
+            F.sum(residual).alias("errors"),
+            F.sum(residual * residual).alias("squares"),
+        )
     )
 
 
@@ -36,55 +41,58 @@ def stream_daily_error(
 ) -> DataFrame:
     """Watch the deployed baseline's error on new ratings day by day, against the goal.
 
-    Days are those on which the ratings were given, so a late event corrects its own day. Each batch
-    publishes the table `daily_errors`, which is returned.
+    Days are those on which the ratings were given, so a late event corrects its own day. Each batch adds to
+    the table `daily_sums` and publishes `daily_errors`, which is returned.
     """
     output_dir = output_dir or scratch_path(spark)
-    delay_micros = F.try_subtract(F.unix_micros("received_at"), F.unix_micros(instant()))
-    days = (
-        _scored_events(spark, data_dir, output_dir)
-        .groupBy(calendar_date().alias("rating_date"))
-        .agg(
-            F.count("*").alias("n"),
-            F.count_if(F.col("new_user") | F.col("new_movie")).alias("n_cold"),
-            F.count_if(delay_micros > DAY * 10**6).alias("n_late"),
-            F.avg("residual").alias("mean_error"),
-            root_mean_square(F.col("residual")).alias("rmse"),
-        )
-        .withColumn("above_goal", F.col("rmse") > RMSE_GOAL)
-    )
-    run_streams(spark, publish_to(days, output_dir, "daily_errors"), every=every)
+    baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
+
+    def add_up(events: DataFrame, release: Release) -> None:
+        sums = _daily_sums(events, baseline)
+        if is_published(spark, output_dir):
+            sums = sums.unionByName(current_release(spark, output_dir).read("daily_sums"))
+        sums = release.write("daily_sums", sums.groupBy("rating_date").sum().toDF(*sums.columns))
+        errors = sums.selectExpr("* EXCEPT (errors, squares)", "errors / n AS mean_error", "sqrt(squares / n) AS rmse")
+        release.write("daily_errors", errors.withColumn("above_goal", F.col("rmse") > RMSE_GOAL))
+
+    run_streams(spark, release_batches(rating_events(spark, data_dir), output_dir, add_up), every=every)
     return current_release(spark, output_dir).read("daily_errors")
 
 
 def cold_ids_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The table that `stream_cold_start_watch` keeps, by `side` and `id`."""
-    return KeyedTable(spark, f"{output_dir}/cold_ids", ("side", "id"))
+    """The table that `stream_cold_start_watch` keeps, by `id` and `side`."""
+    return KeyedTable(spark, f"{output_dir}/cold_ids", ("id", "side"))
 
 
 def stream_cold_start_watch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track the users and movies in new ratings that the model does not know, to tell when to refit."""
+    """Track the users and movies in new ratings that the model does not know, to tell when to refit.
+
+    Events are added up per id before the model is consulted, so even a sudden hit is looked up as one row.
+    """
     output_dir = output_dir or scratch_path(spark)
-    sides = one_row_each(
-        {"side": side, "id": F.col(f"{side}_id"), "is_new": F.col(f"new_{side}")} for side in ("user", "movie")
-    )
-    cold = (
-        _scored_events(spark, data_dir, output_dir)
-        .select("rating", "ts_epoch", sides)
-        .where("is_new")
-        .groupBy("side", "id")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.avg("rating").alias("mean_rating"),
-            F.min("ts_epoch").alias("first_ts"),
-            F.max("ts_epoch").alias("last_ts"),
-        )
-    )
+    baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
     table = cold_ids_table(spark, output_dir)
-    run_streams(spark, on_changes(cold, output_dir, "cold_ids", table.update), every=every)
-    return table.read()
+
+    def record_cold(changes: DataFrame, batch_id: int) -> None:
+        changes = materialize(changes)
+
+        def cold(side: str) -> DataFrame:
+            known = baseline.effects[f"{side}_id"].select().renamed(**{f"{side}_id": "id"})
+            return attach(changes.where(F.col("side") == side), known, how="anti")
+
+        table.update(cold("user").union(cold("movie")), batch_id)
+
+    per_id = rating_events(spark, data_dir).select("rating", "ts_epoch", each_side()).groupBy("side", "id")
+    activity = per_id.agg(
+        F.count("*").alias("n_events"),
+        F.avg("rating").alias("mean_rating"),
+        F.min("ts_epoch").alias("first_ts"),
+        F.max("ts_epoch").alias("last_ts"),
+    )
+    run_streams(spark, on_changes(activity, output_dir, "cold_ids", record_cold), every=every)
+    return table.read().select(*activity.columns)
 
 
 def _contenders(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from halfstar.functions.times import WEEK
 from halfstar.models.effects import ALL_TERMS, EffectModel, fit_effects
 from halfstar.operators.enrich import release_years, with_year_and_month
-from halfstar.operators.lookup import Dimension, busy_keys, with_every_salt, with_salt
-from halfstar.operators.reshape import spread, union_all
-from halfstar.operators.upsert import MergedTable
+from halfstar.operators.lookup import Dimension
 from halfstar.sources.releases import Release, publish_once
-from halfstar.sources.scratch import materialize, scratch_path
+from halfstar.sources.scratch import scratch_path
 from halfstar.sources.tables import PAIR, read_rated, read_table, stream_table
-from halfstar.streaming.feed import delivered_ratings, deployed_model
-from halfstar.streaming.sinks import append_to, on_arrivals, read_appended, run_streams
+from halfstar.streaming.feed import deployed_model, each_once, rating_events
+from halfstar.streaming.sinks import AppendedTable, run_streams
+
+_ANSWER = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, n_unseen INT, pred DOUBLE"
+_OUTCOME = (
+    "request_id BIGINT, event_id BIGINT, user_id BIGINT, movie_id BIGINT, wait_seconds BIGINT, rating DOUBLE,"
+    " pred DOUBLE"
+)
+# Part of the join's keys, so a stream can only be resumed with the number that it was started with.
+_SALTS_PER_SIDE = 4
 
 
 def stream_predictions(
@@ -23,7 +29,7 @@ def stream_predictions(
 
     An unknown user, movie, year or month adds nothing, so every request gets a prediction.
     `n_unseen` tells how many of the four were unknown. The release years are stored with the model,
-    so a later edit of the catalog changes no answer.
+    so a later edit of the catalog changes no answer. Busy keys are measured in each batch.
     """
     output_dir = output_dir or scratch_path(spark)
 
@@ -34,36 +40,14 @@ def stream_predictions(
 
     deployed = publish_once(spark, f"{output_dir}/deployed", deploy)
     model, years = EffectModel.load(deployed), Dimension.measure(deployed.read("release_years"), "movie_id")
-    so_far = with_year_and_month(read_table(spark, data_dir, "score_requests"), years)
-    requests = with_year_and_month(stream_table(spark, data_dir, "score_requests"), years, like=so_far)
-    answers = model.with_effects(requests, like=so_far).select(
-        "request_id", *PAIR, model.n_unseen().alias("n_unseen"), model.prediction().alias("pred")
-    )
-    run_streams(spark, append_to(answers, output_dir, "answers"), every=every)
-    return read_appended(spark, output_dir, "answers", answers.schema)
-
-
-def _salt_apart(divided: DataFrame, repeated: DataFrame, busy: Dimension, row_id: str) -> list[DataFrame]:
-    """Divide one side's busy pairs by `row_id`, and repeat the other side's rows for each share."""
-    sides = with_salt(divided, busy, F.hash(row_id)), with_every_salt(repeated, busy)
-    return [side.withColumnRenamed("_salt", f"{row_id}_salt") for side in sides]
-
 
-def _matches(asking: DataFrame, rating: DataFrame, busy: list[Dimension]) -> DataFrame:
-    """The requests among `asking` with their events among `rating`.
+    def answer(requests: DataFrame) -> DataFrame:
+        scored = model.with_effects(with_year_and_month(requests, years))
+        return scored.select("request_id", *PAIR, model.n_unseen().alias("n_unseen"), model.prediction().alias("pred"))
 
-    The join key includes the week, so a pair that is asked for and rated all the time is compared only
-    with its neighbours in time. `busy` has the pairs with a flood of requests, then those with one of events.
-    """
-    week = F.floor(F.col("ts_epoch") / WEEK)
-    requests = asking.where("is_request").selectExpr("id AS request_id", *PAIR, "ts_epoch")
-    requests = requests.withColumn("week", F.explode(F.array(week, week + 1))).withColumnRenamed("ts_epoch", "asked")
-    events = rating.where("NOT is_request").withColumn("week", week).withColumnRenamed("id", "event_id")
-    requests, events = _salt_apart(requests, events, busy[0], "request_id")
-    events, requests = _salt_apart(events, requests, busy[1], "event_id")
-    keys, wait = [*PAIR, "week", "event_id_salt", "request_id_salt"], F.try_subtract("ts_epoch", "asked")
-    matches = spread(requests, *keys).join(spread(events, *keys), keys).where(wait.between(0, WEEK))
-    return matches.select("request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating")
+    answers = AppendedTable(spark, output_dir, "answers", _ANSWER)
+    run_streams(spark, answers.fed_by(stream_table(spark, data_dir, "score_requests"), answer), every=every)
+    return answers.read()
 
 
 def stream_request_outcomes(
@@ -71,32 +55,32 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match each served prediction with the ratings that its user gives the movie within a week.
 
-    Either side may arrive first, and however late or often. Each batch is added to the table `history`
-    and joined with its own pairs' rows there. Busy pairs are measured anew every time, so one that floods
-    long after the start is divided among tasks too. Matches are appended to the table `outcomes`.
+    Either side may arrive first, and however late or often, so Spark's join of the two streams has no watermark.
+    Matches are appended to the table `outcomes`.
     """
     output_dir = output_dir or scratch_path(spark)
     baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
-    history = MergedTable(spark, f"{output_dir}/history", (*PAIR, "is_request", "id"))
-    outcomes = MergedTable(spark, f"{output_dir}/outcomes", ("request_id", "event_id"))
-
-    def follow_up(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(batch.distinct())
-        history.merge(arrived)
-        known = materialize(history.read(only=Dimension.store(arrived.select(*PAIR).distinct(), *PAIR)))
-        sides = [known.where("is_request"), known.where("NOT is_request")]
-        busy = [busy_keys(side, *PAIR) for side in sides]
-        matches = _matches(arrived, known, busy).union(_matches(known, arrived, busy))
-        scored = baseline.with_effects(matches, like=known)
-        outcomes.merge(scored.select(*matches.columns, baseline.prediction().alias("pred")))
-
-    requests, events = stream_table(spark, data_dir, "score_requests"), delivered_ratings(spark, data_dir)
-    both = union_all(
-        [
-            requests.selectExpr(*PAIR, "true AS is_request", "request_id AS id", "ts_epoch"),
-            events.selectExpr(*PAIR, "false AS is_request", "event_id AS id", "ts_epoch", "rating"),
-        ]
-    )
-    usable = both.where("user_id IS NOT NULL AND ts_epoch IS NOT NULL")
-    run_streams(spark, on_arrivals(usable, output_dir, "outcomes", follow_up), every=every)
+    requests = each_once(stream_table(spark, data_dir, "score_requests").dropna(), "request_id")
+    matches = _matches(requests, rating_events(spark, data_dir).where("ts_epoch IS NOT NULL"))
+    outcomes = AppendedTable(spark, output_dir, "outcomes", _OUTCOME)
+    run_streams(spark, outcomes.fed_by(matches, baseline.predict), every=every)
     return outcomes.read()
+
+
+def _matches(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """The requests with their events.
+
+    The key includes the week, so a pair that is asked for and rated all the time is compared only with its
+    neighbours in time. It also has a salt from each side, so a flood on either is divided whenever it comes.
+    """
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        divided = rows.withColumn(f"{own}_salt", F.pmod(F.hash(f"{own}_id"), F.lit(_SALTS_PER_SIDE)))
+        return divided.withColumn(f"{other}_salt", F.explode(F.lit(list(range(_SALTS_PER_SIDE)))))
+
+    week = F.floor(F.col("ts_epoch") / WEEK)
+    asking = requests.withColumn("week", F.explode(F.array(week, week + 1))).withColumnRenamed("ts_epoch", "asked")
+    keys, wait = [*PAIR, "week", "request_salt", "event_salt"], F.try_subtract("ts_epoch", "asked")
+    joined = salted(asking, "request", "event").join(salted(events.withColumn("week", week), "event", "request"), keys)
+    matches = joined.where(wait.between(0, WEEK))
+    return matches.select("request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating")

@@ -9,11 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from halfstar import settings
-from halfstar.operators.lookup import Dimension
 from halfstar.operators.upsert import MergedTable
 from halfstar.sources import files
-from halfstar.sources.releases import publish
-from halfstar.sources.scratch import scratch_scope
+from halfstar.sources.releases import Release, current_release, is_published, publish, published_releases
+from halfstar.sources.scratch import materialize, scratch_scope
 
 # Events may be repeated or late without limit, so state is never evicted and must not live on the heap.
 STATE_OPTIONS = {
@@ -24,8 +23,8 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
 BatchHandler = Callable[[DataFrame, int], None]
+Filler = Callable[[DataFrame, Release], None]
 
 
 def _writer(stream: DataFrame, output_dir: str, name: str, mode: str) -> DataStreamWriter:
@@ -53,26 +52,49 @@ def read_appended(spark: SparkSession, output_dir: str, name: str, schema: Struc
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
 
-def publish_to(
-    aggregates: DataFrame, output_dir: str, name: str, finish: Transform = lambda table: table
-) -> DataStreamWriter:
-    """After each batch, publish `finish` of the complete aggregation as the table `name` of a release."""
+def on_changes(aggregates: DataFrame, output_dir: str, name: str, handle: BatchHandler) -> DataStreamWriter:
+    """Call `handle` with the groups that each batch changed, and with the batch's number."""
+    return _writer(aggregates, output_dir, name, "update").foreachBatch(_without_leftovers(handle))
+
 
-    def write(table: DataFrame, _batch_id: int) -> None:
-        with publish(table.sparkSession, output_dir) as release:
-            release.write(name, finish(table))
+def release_batches(stream: DataFrame, output_dir: str, fill: Filler, replaces: bool = True) -> DataStreamWriter:
+    """Let `fill` write each batch's rows into a new release in `output_dir`, exactly once even across a crash.
 
-    return _writer(aggregates, output_dir, name, "complete").foreachBatch(_without_leftovers(write))
+    It gets them as a stored table, so it can measure the batch's own busy keys before it looks anything up.
+    """
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that is published already has to run, for Spark to rebuild its state.
+        spark, rows, marker = batch.sparkSession, materialize(batch), f"_BATCH_{batch_id}"
+        if not (is_published(spark, output_dir) and current_release(spark, output_dir).has(marker)):
+            with publish(spark, output_dir, replaces) as release:
+                fill(rows, release)
+                files.create_marker(spark, release.path(marker))
 
-def on_changes(aggregates: DataFrame, output_dir: str, name: str, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with the groups that each batch changed, and with the batch's number."""
-    return _writer(aggregates, output_dir, name, "update").foreachBatch(_without_leftovers(handle))
+    return _writer(stream, output_dir, "releases", "append").foreachBatch(_without_leftovers(handle))
+
+
+@dataclass(frozen=True)
+class AppendedTable:
+    """A plain Parquet table `name` to which each batch adds a release in `output_dir`. Nothing is rewritten."""
+
+    spark: SparkSession
+    output_dir: str
+    name: str
+    schema: str
+
+    def fed_by(self, stream: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+        """Append `finish` of each batch."""
+
+        def append(rows: DataFrame, release: Release) -> None:
+            release.write(self.name, finish(rows))
 
+        return release_batches(stream, self.output_dir, append, replaces=False)
 
-def on_arrivals(stream: DataFrame, output_dir: str, name: str, handle: BatchHandler) -> DataStreamWriter:
-    """Call `handle` with the rows of each batch, and with its number. After a crash the last batch comes again."""
-    return _writer(stream, output_dir, name, "append").foreachBatch(_without_leftovers(handle))
+    def read(self) -> DataFrame:
+        """The rows of all completed batches; none before the first."""
+        paths = (release.path(self.name) for release in published_releases(self.spark, self.output_dir))
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 @dataclass(frozen=True)
@@ -92,9 +114,9 @@ class KeyedTable:
         latest = F.struct(version, *changes.drop(*self.keys).columns).alias("latest")
         self._stored.merge(changes.select(*self.keys, latest))
 
-    def read(self, only: Dimension | None = None) -> DataFrame:
-        """The current table, or `only` the rows with some values of its leading keys."""
-        return self._stored.read(only).select(*self.keys, "latest.*").drop("batch_id")
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._stored.read().select(*self.keys, "latest.*").drop("batch_id")
 
     @property
     def _stored(self) -> MergedTable:

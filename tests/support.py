@@ -33,12 +33,12 @@ def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def add_file(data_dir: Path | str, name: str, table: pa.Table) -> None:
+def add_file(data_dir: Path | str, name: str, table: pa.Table, row_group_size: int | None = None) -> None:
     """Add one more file to the table `name`. It appears complete, as a running stream requires."""
     folder = Path(data_dir, f"{name}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     final = folder / f"part-{len(list(folder.iterdir()))}.parquet"
-    pq.write_table(table, folder / ".incoming")
+    pq.write_table(table, folder / ".incoming", row_group_size)
     (folder / ".incoming").rename(final)
 
 

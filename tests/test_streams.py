@@ -3,21 +3,26 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from halfstar import settings, streaming
+from halfstar import streaming
+from halfstar.operators import lookup
 from halfstar.sources.releases import current_release
+from halfstar.sources.scratch import materialize
 from halfstar.sources.tables import SCHEMAS
-from halfstar.streaming import serving, sinks
+from halfstar.streaming import sinks
 from tests.awkward import FEED_START
 from tests.statements import STATEMENTS
 from tests.support import (
     add_file,
     arrow_table,
+    as_if_large,
     assert_same_rows,
     largest_partition,
     run_sql,
@@ -49,6 +54,21 @@ def forget_last_commit(output_dir: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def running(spark, job, data_dir: str, output_dir: str):
+    """Keep a job running, caught up, during the block. Yields its query and the future of its result."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(job, spark, data_dir, output_dir, "1 second")
+        while not spark.streams.active and not outcome.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            yield query, outcome
+        finally:
+            query.stop()
+
+
 @pytest.fixture
 def data_dir(awkward_dir, tmp_path):
     """A data folder with the static tables, in which nothing has arrived yet."""
@@ -75,19 +95,53 @@ def test_a_pair_that_floods_after_the_start_is_divided_among_tasks(spark, tmp_pa
     events = [(number, 1, 2, 4.0, 1000 + number, FEED_START) for number in range(40)]
     requests = [(number, 1, 2, 900 + number) for number in range(30)]
     data_dir = write_tables(tmp_path, ratings=[(1, 2, 3.0, 0)], rating_feed=events[:1], score_requests=requests[:1])
-    largest_tasks, match = [], serving._matches
+    task_sizes = []
 
-    def measuring(*arguments):
-        largest_tasks.append(largest_partition(match(*arguments)))
-        return match(*arguments)
+    def measuring(matches):
+        stored = materialize(matches.withColumn("task", F.spark_partition_id()))
+        task_sizes.extend(size for _, size in stored.groupBy("task").count().collect())
+        return stored.drop("task")
 
-    monkeypatch.setattr(serving, "_matches", measuring)
-    with session_options(spark, {settings.GROUP_ROWS: 5}):
-        job(spark, data_dir, output_dir)
-        add_file(data_dir, "rating_feed", arrow_table("rating_feed", events))
-        add_file(data_dir, "score_requests", arrow_table("score_requests", requests[1:]))
-        assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, STATEMENTS[job]))
-    assert max(largest_tasks) < 0.6 * 40 * 30
+    monkeypatch.setattr(sinks, "materialize", measuring)
+    job(spark, data_dir, output_dir)
+    add_file(data_dir, "rating_feed", arrow_table("rating_feed", events))
+    add_file(data_dir, "score_requests", arrow_table("score_requests", requests))
+    assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, f"SELECT DISTINCT * FROM ({STATEMENTS[job]})"))
+    assert sum(task_sizes) == 40 * 30 and max(task_sizes) < 0.6 * 40 * 30
+
+
+@pytest.mark.parametrize("name", ["stream_predictions", "stream_daily_error", "stream_cold_start_watch"])
+def test_a_movie_that_turns_into_a_hit_while_the_stream_runs_fills_no_single_task(spark, tmp_path, monkeypatch, name):
+    job, largest_tasks, join = getattr(streaming, name), [], lookup._join_salted
+    events = [(number, number, 7, 4.0, 1000, FEED_START) for number in range(601)]
+    tables = {"rating_feed": events, "score_requests": [(*event[:3], 1000) for event in events]}
+    table = "score_requests" if name == "stream_predictions" else "rating_feed"
+    data_dir = write_tables(tmp_path, ratings=[(1, 7, 3.0, 0), (2, 8, 5.0, 0)], **{table: tables[table][:1]})
+
+    def measuring(rows, dimension, busy, how):
+        if dimension.keys in [("movie_id",), ("id",)]:
+            largest_tasks.append(largest_partition(join(rows, dimension, busy, "left")))
+        return join(rows, dimension, busy, how)
+
+    monkeypatch.setattr(lookup, "_join_salted", measuring)
+    many_tasks = {"spark.sql.shuffle.partitions": 6, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with as_if_large(spark), session_options(spark, many_tasks | {"spark.sql.files.maxPartitionBytes": 2000}):
+        with running(spark, job, data_dir, str(tmp_path / "out")) as (query, outcome):
+            add_file(data_dir, table, arrow_table(table, tables[table][1:]), row_group_size=20)
+            query.processAllAvailable()
+    assert_same_rows(outcome.result(), run_sql(data_dir, STATEMENTS[job]))
+    assert max(largest_tasks) < 0.6 * 600
+
+
+def test_a_batch_of_one_event_writes_one_user_however_many_there_are(spark, tmp_path):
+    job, output_dir = streaming.stream_user_effects, str(tmp_path / "out")
+    events = [(number, number % 100, number % 7, 1.0 + number % 5, 1000, FEED_START) for number in range(500)]
+    data_dir = write_tables(tmp_path, ratings=[(1, 2, 3.0, 0), (1, 3, 5.0, 0)], rating_feed=events)
+    job(spark, data_dir, output_dir)
+    replacing, stale = (500, 3, 3, 0.5, 1001, FEED_START), (501, 4, 4, 0.5, None, FEED_START)
+    add_file(data_dir, "rating_feed", arrow_table("rating_feed", [replacing, stale, *events[:50]]))
+    assert_same_rows(job(spark, data_dir, output_dir), run_sql(data_dir, STATEMENTS[job]))
+    assert current_release(spark, output_dir).read("user_effects").collect() == [(3, 0, 0.5 - 4.0)]
 
 
 def test_a_batch_of_one_event_writes_one_movie(spark, tmp_path):
@@ -122,17 +176,9 @@ def test_every_line_ends_up_in_the_ratings_or_in_the_quarantine(spark, awkward_d
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, awkward_dir, data_dir, tmp_path):
     job = streaming.stream_movie_effects
     deliver(awkward_dir, data_dir, 0, 2)
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job, spark, str(data_dir), str(tmp_path / "out"), "1 second")
-        while not spark.streams.active and not running.done():
-            time.sleep(0.1)
-        (query,) = spark.streams.active
-        try:
-            query.processAllAvailable()
-            deliver(awkward_dir, data_dir, 1, 2)
-            query.processAllAvailable()
-            assert not running.done()
-        finally:
-            query.stop()
-        assert_same_rows(running.result(), run_sql(awkward_dir, STATEMENTS[job]))
+    with running(spark, job, str(data_dir), str(tmp_path / "out")) as (query, outcome):
+        deliver(awkward_dir, data_dir, 1, 2)
+        query.processAllAvailable()
+        assert not outcome.done()
+    assert_same_rows(outcome.result(), run_sql(awkward_dir, STATEMENTS[job]))
     assert all(spark.conf.get(key, None) is None for key in sinks.STATE_OPTIONS)
