@@ -11,7 +11,7 @@ from halfstar.concurrency import run_concurrently
 from halfstar.functions.errors import RMSE_GOAL, least_error, rmse
 from halfstar.models.effects import ALL_TERMS, fit_effects
 from halfstar.models.leaderboard import compare_models
-from halfstar.models.sweep import LAM_GRID, sweep
+from halfstar.models.sweep import sweep
 from halfstar.operators.enrich import enrich
 from halfstar.operators.holdout import Shares, Splits, draw_splits, split_off_validation, three_way_split
 from halfstar.operators.profile import section_counts, section_headline
@@ -74,14 +74,17 @@ def _publish_leaderboard(
     return leaderboard
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 1, validation_share: float = 0.1
+) -> DataFrame:
     """Count the development ratings in total and per movie, user, star value, release year and month.
 
-    Validation rows are left out, so that nothing seen here can shape the models they will judge.
+    Validation rows are left out, so that nothing seen here can shape the models they will judge. With the same
+    seed and share, they are those of `model_leaderboard`.
     Publishes each section, largest count first, and the headline figures under `exploration/`.
     """
     movies = read_table(spark, data_dir, "movies")
-    development, _ = split_off_validation(read_rated(spark, data_dir))
+    development, _ = split_off_validation(read_rated(spark, data_dir), seed, Fraction(str(validation_share)))
     enriched = enrich(development.select(*RATING_COLUMNS), movies)
     with publish(spark, output_dir) as release:
         return _write_exploration(enriched, movies.select("movie_id", "title"), release)
@@ -108,13 +111,23 @@ def model_leaderboard(
     return _publish_leaderboard(spark, data_dir, output_dir, draw, _lam_grid(max_lam, lam_step))
 
 
-def leak_free_leaderboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def leak_free_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seed: int = 1,
+    validation_share: float = 0.1,
+    test_share: float = 0.2,
+    max_lam: float = 10.0,
+    lam_step: float = 0.25,
+) -> DataFrame:
     """The same comparison as `model_leaderboard`, with cold hold-out rows moved instead of copied.
 
     Copied rows are predicted by a model that has seen them, which flatters the unshrunk models most.
     """
-    draw = functools.partial(three_way_split, read_rated(spark, data_dir), "move")
-    return _publish_leaderboard(spark, data_dir, output_dir, draw, LAM_GRID)
+    shares = Shares.of(validation_share, test_share)
+    draw = functools.partial(three_way_split, read_rated(spark, data_dir), "move", seed, shares)
+    return _publish_leaderboard(spark, data_dir, output_dir, draw, _lam_grid(max_lam, lam_step))
 
 
 def archive_to_final_score(
