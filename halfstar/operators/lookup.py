@@ -170,6 +170,21 @@ class RepeatedLookup:
         busy, placed = self._layouts[keys]
         return _join(placed, with_every_salt(dimension.frame, busy), keys, dimension.has_null_key, how).drop("_salt")
 
+    def attach_and_gather(self, dimension: Dimension, key: str, busy: Dimension) -> DataFrame:
+        """An inner `attach`, and a `gather` by another `key`.
+
+        If the table is broadcast, the bare rows are gathered once and cached, so its columns are never shuffled.
+        """
+        if not dimension.fits_broadcast:
+            return gather(self.attach(dimension, how="inner"), key, busy)
+        with self._laying_out:
+            if (key,) not in self._layouts:
+                gathered = gather(self._rows, key, busy).persist(StorageLevel.DISK_ONLY)
+                # Spark relies on the partitioning of a cache only once it is filled.
+                gathered.count()
+                self._layouts[key,] = busy, gathered
+        return attach(self._layouts[key,][1], dimension, how="inner")
+
 
 def gather(rows: DataFrame, key: str, busy: Dimension | None = None) -> DataFrame:
     """Bring each key's rows into one partition, or a busy key's into several, ahead of a wide aggregate.

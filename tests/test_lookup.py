@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from halfstar import settings
 from halfstar.operators.fanout import fan_out
-from halfstar.operators.lookup import Dimension, RepeatedLookup, attach, gather
+from halfstar.operators.lookup import Dimension, RepeatedLookup, attach, busy_keys, gather
 from halfstar.sources.scratch import materialize
 from tests.support import as_if_large, assert_same_rows, largest_partition, plan_of, session_options
 
@@ -64,6 +64,16 @@ def test_a_repeated_lookup_shuffles_only_the_table_after_the_first_time(spark, n
         assert cache and "Exchange" not in above_the_rows
 
 
+def test_rows_are_gathered_once_for_all_lookups_in_a_small_table(spark, names):
+    rows = materialize(spark.range(4000).selectExpr("id AS key", "id % 50 AS owner"))
+    with RepeatedLookup(rows) as lookup:
+        gathered = lookup.attach_and_gather(names, "owner", busy_keys(rows, "owner"))
+        last_names = gathered.groupBy("owner").agg(F.max("name"))
+        above_the_rows, cache, _ = plan_of(last_names).partition("InMemoryTableScan")
+        assert cache and "Exchange" not in above_the_rows
+        assert_same_rows(last_names, attach(rows, names, how="inner").groupBy("owner").agg(F.max("name")))
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_fanning_out_equals_a_join(spark, either_route, how):
     rows = spark.range(40, numPartitions=4).selectExpr("if(id < 25, 1, id) AS key", "id")
