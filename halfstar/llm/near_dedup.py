@@ -79,10 +79,12 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def _table_keys(sketches: DataFrame, collection_size: int) -> DataFrame:
-    """`id` and `bucket` of distinct texts. A half-key that no other text has is in no shared key, and is left out."""
+    """`id` and `bucket` of distinct texts. A half-key that only one document's texts have is left out."""
     distinct = sketches.where("n_shingles > 0").dropDuplicates(["text_key"])
-    halves = distinct.select(F.col("text_key").alias("id"), F.posexplode("halves").alias("number", "half"))
-    repeated = store(halves.groupBy("half").count().where("count > 1").select("half"))
+    halves = distinct.select(F.col("text_key").alias("id"), "became", F.posexplode("halves").alias("number", "half"))
+    owner = F.coalesce("became", "id")
+    is_shared = (F.min(owner) < F.max(owner)).alias("is_shared")
+    repeated = store(halves.groupBy("half").agg(is_shared).where("is_shared").select("half"))
     in_first = F.col("number") < collection_size
     collections = store(
         Sieve.of(repeated, "half")
