@@ -40,19 +40,33 @@ def reuse_memory() -> None:
 def map_texts(text: Column | str, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
     """A column computed from the `readable` texts by a kernel, which each task makes once."""
     spark_type = DataType.fromDDL(result_type)
-    arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reuse_memory()
         kernel = make_kernel()
-        for texts in batches:
-            results = [pa.array(kernel(texts[run]), arrow_type) for run in short_runs(texts)]
-            yield pa.chunked_array(results, arrow_type).combine_chunks()
+        return (_run_by_run(kernel, texts, spark_type) for texts in batches)
 
     return over_texts(readable(text))
 
 
+def apply_to_texts(text: Column | str, kernel: Kernel, result_type: str) -> Column:
+    """`map_texts` for a kernel that needs no set-up. Several such columns share one Python worker and its memory."""
+    spark_type = DataType.fromDDL(result_type)
+
+    @F.arrow_udf(spark_type)
+    def over_texts(texts: pa.Array) -> pa.Array:
+        return _run_by_run(kernel, texts, spark_type)
+
+    return over_texts(readable(text))
+
+
+def _run_by_run(kernel: Kernel, texts: pa.Array, spark_type: DataType) -> pa.Array:
+    reuse_memory()
+    arrow_type = to_arrow_type(spark_type)
+    results = [pa.array(kernel(texts[run]), arrow_type) for run in short_runs(texts)]
+    return pa.chunked_array(results, arrow_type).combine_chunks()
+
+
 def texts_by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Array]]:
     """Each `lang` of each batch, with its `text`s there."""
     reuse_memory()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import in_chunks, to_vectors
-from halfstar.llm.batches import lists_of, map_texts
+from halfstar.llm.batches import apply_to_texts, lists_of, map_texts
 from halfstar.llm.line_minhash import SLOT_BITS, LineMinHash
 from halfstar.llm.staging import Sieve, store
 from halfstar.llm.words import mix
@@ -31,7 +31,7 @@ class NumpyLineMinHash(LineMinHash):
             hashes, sizes = _distinct(*_hashes(lines.to_pylist(), n_chars))
             return lists_of(hashes.view(np.int64), sizes)
 
-        return map_texts(line, lambda: kernel, "ARRAY<LONG>")
+        return apply_to_texts(line, kernel, "ARRAY<LONG>")
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """Store, for each distinct one of `lines` (`id`, `text`), whether it `is_repeated` and its `buckets`."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import to_vectors
-from halfstar.llm.batches import lists_of, map_texts, struct_of
+from halfstar.llm.batches import apply_to_texts, lists_of, map_texts, struct_of
 from halfstar.llm.components import connected_components
 from halfstar.llm.documents import boxed, document_key, text_key
 from halfstar.llm.linking import similar_components
@@ -47,7 +47,7 @@ class TensoredMinHash:
     @property
     def similarity(self) -> Similarity:
         """The exact test of documents."""
-        return Similarity(lambda text: map_texts(text, lambda: self.shingle_sets, "ARRAY<LONG>"), self.threshold)
+        return Similarity(lambda text: apply_to_texts(text, self.shingle_sets, "ARRAY<LONG>"), self.threshold)
 
     def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
         """Each text's distinct shingle hashes. A long text takes about 40 bytes per shingle, and little else."""
