@@ -156,9 +156,10 @@ def keep_identified(
 
     Null, empty and letterless texts always go. Where a row's `lang` is null, it becomes the language found.
     """
-    kept = model.identify(docs).where((F.col("score") >= min_score) & (F.col("score") > 0))
+    row, stays = F.col("row"), (F.col("score") >= min_score) & (F.col("score") > 0)
     if languages is not None:
-        kept = kept.where(F.col("lang_pred").isin(*languages))
+        stays &= F.col("lang_pred").isin(list(languages))
     if "lang" in docs.columns:
-        kept = kept.withColumn("row", F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")))
-    return kept.select("row.*")
+        row = row.withField("lang", F.coalesce("row.lang", "lang_pred"))
+    # Unlike a `where`, this does not make Catalyst identify each text twice.
+    return model.identify(docs).select(F.inline(F.when(stays, F.array(row))))

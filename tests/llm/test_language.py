@@ -10,6 +10,7 @@ import pytest
 from halfstar.llm import language, queries
 from halfstar.llm.language import fit_language_model, keep_identified
 from tests.llm.support import any_huge_text, bag, huge_text, prose, survivors, table, within_300_mb
+from tests.support import plan_of
 
 DOCS = "doc_id LONG, text STRING, lang STRING"
 TAUGHT = [(1, "the thin thing then", "en"), (2, "Мама мыла раму", "ru"), (2, "Мама мыла раму", "ru")]
@@ -62,6 +63,7 @@ def test_the_filter_keeps_identified_texts_in_the_wanted_languages(spark):
     assert survivors(keep_identified(docs, model), docs) == bag(identified)
     russian = keep_identified(docs, model, languages=["ru"])
     assert survivors(russian, docs) == bag(identified[1:]) and {row.lang for row in russian.collect()} == {"ru"}
+    assert plan_of(keep_identified(docs, model)).count("ArrowEvalPython") == 1
 
 
 def test_nothing_is_identified_after_learning_from_an_empty_table(spark):
