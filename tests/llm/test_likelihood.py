@@ -13,7 +13,7 @@ from halfstar.llm import queries
 from halfstar.llm.context_mixing import ContextMixer, code_lengths, fit_byte_model
 from halfstar.llm.documents import in_fold, read
 from halfstar.llm.likelihood import count_tokens, look_up_words, score_texts
-from tests.llm.support import any_huge_text, huge_text, prose, table, within_300_mb
+from tests.llm.support import any_huge_text, huge_text, table, within_300_mb
 from tests.support import session_options
 
 ONE_PASS = ContextMixer(n_shards=2, n_epochs=1)
