@@ -18,12 +18,14 @@ from halfstar.sources.scratch import discard
 
 def narrow_down(profiles: DataFrame, components: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The `components` with the links found on the way, and the entries that are left for `links_in_groups`."""
-    entries = _still_open(_rarest(profiles, similarity), components)
+    entries = _still_open(_rarest(profiles, similarity))
     links = store(_links_to_centres(entries, profiles, similarity))
     components = connected_components(links.union(components))
-    last_entries = _still_open(entries, components)
+    relabelled = entries.drop("component", "centre", "inside").join(components, "id", "left")
+    relabelled = store(relabelled.withColumn("component", F.coalesce("component", "id")))
+    last_entries = _still_open(relabelled)
     coarsened = _coarsened(last_entries)
-    discard(entries, links, last_entries)
+    discard(entries, links, relabelled, last_entries)
     return components, coarsened
 
 
@@ -35,13 +37,12 @@ def _rarest(profiles: DataFrame, similarity: Similarity) -> DataFrame:
         profiles.select("*", F.posexplode(F.slice("groups", 1, n_rarest)).alias("place", "group"))
         .where("NOT group <=> get(groups, place - 1)")
         .withColumn("slack", similarity.worth(F.expr("n_tokens - place")) - F.col("need"))
+        .selectExpr("family", "group", "id", "n_tokens", "need", "slack", "if(inside, hub.id, id) AS component")
     )
 
 
-def _still_open(entries: DataFrame, components: DataFrame) -> DataFrame:
+def _still_open(labelled: DataFrame) -> DataFrame:
     """The entries that may yet link two components, each with its group's `centre` and whether it is `inside` that."""
-    labelled = entries.select("family", "group", "id", "n_tokens", "need", "slack").join(components, "id", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     bounds = store(_group_bounds(labelled))
     best_of_others = F.expr("""struct(
         if(component = centre.component, next_need, centre.need) AS need,

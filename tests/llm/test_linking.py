@@ -78,8 +78,8 @@ def test_a_pair_is_found_beside_a_stranger_with_the_least_id(spark):
 def test_a_large_family_is_linked_with_a_few_tests_per_member(spark, monkeypatch):
     left_open, still_open = [], prefix_filter._still_open
 
-    def recording(entries, components):
-        entries = still_open(entries, components)
+    def recording(labelled):
+        entries = still_open(labelled)
         left_open.append(entries.select("group", "inside").toPandas())
         return entries
 
