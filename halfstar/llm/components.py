@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar import settings
 from halfstar.llm.staging import store, store_summing
 from halfstar.operators.reshape import one_row_each
 from halfstar.sources.scratch import discard
@@ -17,12 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes are only aggregated and looked up, so Spark can split the links of a hub among tasks.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+    # Links never become more. A few of them should not cost every round a file per shuffle partition.
+    n_files = 1 + links.count() // settings.group_rows(links.sparkSession)
     while True:
         both_ends = one_row_each({"id": F.col(a), "other": F.col(b)} for a, b in (("high", "low"), ("low", "high")))
         nodes = edges.select(both_ends).groupBy("id").agg(F.min("other").alias("least"), F.max("other").alias("most"))
         # In a star, every node is either the root or has a single neighbour.
         nodes = nodes.selectExpr("id", "least(id, least) AS parent", "least < id AND least < most AS unsettled")
-        parents, n_unsettled = store_summing(nodes, F.col("unsettled"))
+        parents, n_unsettled = store_summing(nodes.coalesce(n_files), F.col("unsettled"))
         if n_unsettled == 0:
             discard(edges)
             return parents.select("id", F.col("parent").alias("component"))
@@ -33,5 +36,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = moved.selectExpr(
             "if(low = above_high, high, greatest(above_high, above_low)) AS high", "least(above_high, above_low) AS low"
         )
-        superseded, edges = edges, store(moved.where("high != low").distinct())
+        superseded, edges = edges, store(moved.where("high != low").distinct().coalesce(n_files))
         discard(superseded, parents)
