@@ -85,10 +85,11 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     The corpus is read once for the signatures, and once for the few lines that repeat or have a candidate.
     """
     signatures = method.signatures(_occurrences(docs))
-    families = candidate_families(method.bucket_rows(signatures))
+    candidates = method.candidates(signatures)
+    families = candidate_families(candidates)
     contested = signatures.where("is_repeated").select("id").union(families.select("id"))
     occurrences = store(Sieve.of(contested, "id").sift(_occurrences(docs), "id"))
-    discard(signatures)
+    discard(signatures, candidates)
 
     labelled = occurrences.join(link_families(families, occurrences, method.similarity), "id", "left")
     places = store(labelled.select("place", F.coalesce("component", "id").alias("component")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.arrays import in_chunks, to_vectors
 from halfstar.llm.batches import apply_to_texts, lists_of, map_texts
-from halfstar.llm.line_minhash import SLOT_BITS, LineMinHash
+from halfstar.llm.line_minhash import BAND_SKETCH_BITS, SKETCH_BITS, SLOT_BITS, LineMinHash
 from halfstar.llm.staging import Sieve, store
 from halfstar.llm.words import mix
 
@@ -40,7 +40,7 @@ class NumpyLineMinHash(LineMinHash):
         return store(banded.groupBy("id", "buckets").agg((F.count("*") > 1).alias("is_repeated")))
 
     def bucket_rows(self, signatures: DataFrame) -> DataFrame:
-        """`id` and `bucket` for the buckets that several lines have, and few others."""
+        """`id`, `sketch` and `bucket` for the buckets that several lines have, and few others."""
         repeated = repeated_hashes(signatures.select("buckets"), signatures.count(), self.n_bands)
         return store(Sieve.of(repeated, "hash").sift(super().bucket_rows(signatures), "bucket"))
 
@@ -91,7 +91,9 @@ def band_hashes(lines: pa.Array, n_chars: int, n_bands: int) -> pa.Array:
     minima = _slot_minima([*short, next(pieces)], n_chars, n_slots)
     for piece in pieces:
         minima[-1:] = np.minimum(minima[-1:], _slot_minima([piece], n_chars, n_slots))
-    return to_vectors(mix(minima).reshape(len(lines), n_bands, -1).sum(2).view(np.int64))
+    slots = mix(minima).reshape(len(lines), n_bands, -1)
+    sketches = (slots >> 64 - SKETCH_BITS << np.arange(0, BAND_SKETCH_BITS, SKETCH_BITS, np.uint64)).sum(2)
+    return to_vectors((slots.sum(2) << BAND_SKETCH_BITS | sketches).view(np.int64))
 
 
 def _slot_minima(lines: list[str], n_chars: int, n_slots: int) -> np.ndarray:

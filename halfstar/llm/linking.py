@@ -128,7 +128,7 @@ def _link_differences(differences: DataFrame, similarity: Similarity) -> DataFra
     if n_beyond:
         components, narrowed = narrow_down(profiles.where(~fits_tile), components, similarity)
         entries = entries.unionByName(narrowed)
-    links = store(links_in_groups(entries, profiles, similarity))
+    links = links_in_groups(entries, profiles, similarity)
     components = connected_components(links.union(components))
     discard(hubs, profiles, links)
     return components

@@ -5,6 +5,7 @@ of links leaves the row.
 """
 
 import functools
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
@@ -13,13 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar import settings
-from halfstar.llm.staging import store
-from halfstar.operators.reshape import spread
+from halfstar.llm.staging import store, store_summing
+from halfstar.operators.reshape import spread, union_all
+from halfstar.sources.scratch import discard
 
 _SIDE_MEMBERS = 512
 _SIDE_TOKENS = 2**18
 # A bitmap has a few coarse words, which turn strangers away at little cost, and then the fine ones.
 _COARSE_WORDS, _FINE_WORDS = 4, 16
+# The tiles of one wave hold this many copies of the profiles, or this many 64-bit words if that is more.
+_WAVE_COPIES, _WAVE_WORDS = 2, 2**25
 
 
 @dataclass(frozen=True)
@@ -82,22 +86,48 @@ def links_in_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def links_in_groups(entries: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links `a`, `b` that join all the components which have similar members in one group.
+    """Store links `a`, `b` that join all the components which have similar members in one group.
 
     `entries` has `group`, `id`, `component`, `n_tokens`, `need`, `slack` and `inside`, which marks one component
-    per group; `profiles` has each id's `tokens` and `bitmap`. A group is cut into sides of bounded size, and every
-    two sides meet in a tile, unless both are inside.
+    per group; `profiles` has each id's `tokens`, `n_tokens` and `bitmap`. A group is cut into sides of bounded size,
+    and every two sides meet in a tile, unless both are inside. The tiles can be many times larger than the profiles,
+    so they are shuffled in waves, of which only one is on disk at a time.
     """
     weight = F.expr(f"least(greatest(n_tokens / {_SIDE_TOKENS}, 1 / {side_members(entries.sparkSession)}), 1)")
     n_outer, n_inner = (F.ceil(F.sum(weight * (F.col("inside") == inside).cast("int"))) for inside in (False, True))
-    side = F.expr("if(inside, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS side")
+    words = F.col("n_tokens") + _COARSE_WORDS + _FINE_WORDS
+    copied = n_outer * F.sum(words) + n_inner * F.sum(F.when(F.col("inside"), 0).otherwise(words))
+    groups = entries.groupBy("group").agg(n_outer.alias("n_outer"), n_inner.alias("n_inner"), copied.alias("copied"))
+    groups, n_copied = store_summing(groups, F.col("copied"))
+    n_waves = 1
+    if n_copied > _WAVE_WORDS:
+        n_waves = math.ceil(n_copied / max(_WAVE_WORDS, _WAVE_COPIES * profiles.agg(F.sum(words)).first()[0]))
+
+    placed = entries.join(groups, "group").selectExpr(
+        *entries.columns,
+        "if(inside, n_outer + pmod(xxhash64(id), n_inner), pmod(xxhash64(id), n_outer)) AS side",
+        "n_outer + if(inside, 0, n_inner) AS n_partners",
+    )
+    waves = [store(_links_in_wave(placed, profiles, similarity, wave, n_waves)) for wave in range(n_waves)]
+    discard(groups)
+    if n_waves == 1:
+        return waves[0]
+    links = store(union_all(waves).distinct())
+    discard(*waves)
+    return links
+
+
+def _links_in_wave(
+    entries: DataFrame, profiles: DataFrame, similarity: Similarity, wave: int, n_waves: int
+) -> DataFrame:
+    is_due = f"pmod(xxhash64(group, least(side, partner), greatest(side, partner)), {n_waves}) = {wave}"
     member = F.struct(F.col("component").alias("label"), "need", "slack", "tokens", "bitmap")
     sides = (
-        entries.join(store(entries.groupBy("group").agg(n_outer.alias("n_outer"), n_inner.alias("n_inner"))), "group")
+        entries.where(f"exists(sequence(0, n_partners - 1), partner -> {is_due})")
         .join(profiles.select("id", "tokens", "bitmap"), "id")
-        .groupBy("group", side, F.expr("n_outer + if(inside, 0, n_inner) AS n_partners"))
+        .groupBy("group", "side", "n_partners")
         .agg(F.collect_list(member).alias("members"))
-        .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
+        .withColumn("partner", F.expr(f"explode(filter(sequence(0, n_partners - 1), partner -> {is_due}))"))
         .selectExpr("group", "least(side, partner) AS low", "greatest(side, partner) AS high", "members")
     )
     tiles = (

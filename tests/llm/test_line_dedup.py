@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import line_minhash_numpy, queries, staging
+from halfstar.llm import line_dedup, line_minhash, line_minhash_numpy, queries, staging
 from halfstar.llm.documents import text_key
 from halfstar.llm.line_dedup import dedup_lines, drop_repeated_lines, texts_before
 from halfstar.llm.line_minhash import LineMinHash
@@ -139,3 +139,27 @@ def test_short_and_long_pairs_at_the_threshold_share_a_band_and_strangers_do_not
     shared = {frozenset(row[1]) for row in buckets.groupBy("bucket").agg(F.collect_set("id")).collect() if row[1][1:]}
     assert all(len({member // 2 for member in members}) == 1 for members in shared)
     assert len(shared) >= 0.99 * 2000
+
+
+@either_method
+def test_lines_that_share_only_a_stock_phrase_form_no_family(spark, monkeypatch, method):
+    lines = [f"{prose(6, seed % 20)} {prose(14, seed)}" for seed in range(20, 4020)]
+    docs = table(spark, enumerate([*lines, *(f"{line}!" for line in lines[:10])]))
+    n_candidates, link_families = [], line_dedup.link_families
+
+    def recording(families, *arguments):
+        n_candidates.append(families.count())
+        return link_families(families, *arguments)
+
+    monkeypatch.setattr(line_dedup, "link_families", recording)
+    emptied = dedup_lines(docs, method).where("text = ''")
+    assert sorted(row.doc_id for row in emptied.collect()) == list(range(4000, 4010))
+    assert n_candidates[0] < 40
+
+
+def test_every_line_of_a_crowded_bucket_stays_a_candidate(spark, monkeypatch):
+    buckets = F.array(F.lit(7).cast("long"), *(F.xxhash64("id", F.lit(band)) for band in range(9)))
+    signatures = spark.range(20).withColumn("buckets", buckets)
+    assert LineMinHash().candidates(signatures).isEmpty()
+    monkeypatch.setattr(line_minhash, "_SKETCHED_MEMBERS", 19)
+    assert bag(LineMinHash().candidates(signatures)) == bag((line, 7) for line in range(20))

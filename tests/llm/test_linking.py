@@ -3,12 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import prefix_filter
+from halfstar.llm import prefix_filter, tiles
 from halfstar.llm.components import connected_components
 from halfstar.llm.linking import similar_components
 from halfstar.llm.tiles import Similarity, links_in_rows
 from tests.llm.support import prose, reworded, similar_groups, words
-from tests.support import as_if_large
+from tests.support import as_if_large, shuffled_bytes
 
 
 def word_hashes(text):
@@ -90,3 +90,25 @@ def test_a_large_family_is_linked_with_a_few_tests_per_member(spark, monkeypatch
         assert components_in_one_bucket(spark, texts) == components_of_all_pairs(texts)
     for_centres, for_tiles = left_open
     assert len(for_centres) + (for_tiles.groupby("group").size() ** 2).sum() < 3 * len(texts)
+
+
+def test_many_tiles_are_shuffled_a_share_at_a_time(spark, monkeypatch):
+    similarity, shuffled, store = same_words(0.8), [], tiles.store
+
+    def measuring(frame):
+        before, stored = shuffled_bytes(spark), store(frame)
+        shuffled.append(shuffled_bytes(spark) - before)
+        return stored
+
+    tokens = spark.range(80 * 100).selectExpr("id % 80 AS id", "xxhash64(id % 40, id DIV 80) AS token")
+    lists = F.collect_list("token").alias("tokens"), tiles.parity_bitmap("token").alias("bitmap")
+    profiles = store(tokens.groupBy("id").agg(*lists).withColumn("n_tokens", F.size("tokens")))
+    need = similarity.need(F.col("n_tokens"), F.col("n_tokens"))
+    entries = profiles.selectExpr("0L AS group", "id", "id AS component", "n_tokens", "false AS inside")
+    entries = entries.withColumns({"need": need, "slack": similarity.worth(F.col("n_tokens")) - need})
+    monkeypatch.setattr(tiles, "store", measuring)
+    monkeypatch.setattr(tiles, "_WAVE_WORDS", 1)
+    with as_if_large(spark, group_rows=8):
+        links = tiles.links_in_groups(entries, profiles, similarity)
+    assert set(links.collect()) == {(number + 40, number) for number in range(40)}
+    assert max(shuffled) < 0.4 * sum(shuffled)
