@@ -13,7 +13,6 @@ from halfstar.llm.language import fit_language_model
 from halfstar.llm.likelihood import count_tokens, score_texts
 from halfstar.llm.line_dedup import dedup_lines
 from halfstar.llm.line_minhash import LineMinHash
-from halfstar.llm.line_minhash_numpy import NumpyLineMinHash
 from halfstar.llm.near_dedup import TensoredMinHash, near_duplicates
 from halfstar.llm.neighbours import nearest_neighbours
 from halfstar.llm.packing import pack_sequences
@@ -25,7 +24,7 @@ from halfstar.llm.tokenizer import broadcast_vocabulary, token_count
 from halfstar.llm.toxicity import fit_toxicity_classifier
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, method: LineMinHash = NumpyLineMinHash()) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, method: LineMinHash = LineMinHash()) -> DataFrame:
     """Every document without the lines that repeat an earlier line exactly or nearly."""
     return dedup_lines(read(spark, data_dir), method).withColumn("n_removed", F.size("removed_lines"))
 

@@ -163,3 +163,12 @@ def test_every_line_of_a_crowded_bucket_stays_a_candidate(spark, monkeypatch):
     assert LineMinHash().candidates(signatures).isEmpty()
     monkeypatch.setattr(line_minhash, "_SKETCHED_MEMBERS", 19)
     assert bag(LineMinHash().candidates(signatures)) == bag((line, 7) for line in range(20))
+
+
+def test_the_job_uses_built_in_functions_unless_told_otherwise(spark, tmp_path, monkeypatch):
+    def naming_the_method(docs, method):
+        return docs.select(F.array(F.lit(type(method).__name__)).alias("removed_lines"))
+
+    monkeypatch.setattr(queries, "dedup_lines", naming_the_method)
+    spark.range(1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert queries.deduplicated_lines(spark, str(tmp_path)).first().removed_lines == ["LineMinHash"]
