@@ -1,16 +1,25 @@
-"""Each user's standing rating of each movie, kept in Spark's state, as a stream of its changes."""
+"""Each user's standing rating of each movie, kept in Spark's state, as a stream of its changes.
+
+Spark calls Python once for each group of its state. Pairs are therefore hashed into buckets, and a call
+settles a whole bucket.
+"""
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from halfstar.sources.tables import PAIR
 
+_KEY = ["has_user", "has_movie", *PAIR]
 _VERSION = ["has_time", "time", "event_id", "rating"]
-_STATE = "has_time BOOLEAN, time BIGINT, event_id BIGINT, rating DOUBLE"
-_CHANGE = "user_id BIGINT, movie_id BIGINT, n BIGINT, stars DOUBLE"
+_RECORD = np.dtype(list(zip([*_KEY, *_VERSION], ["?", "?", "<i8", "<i8", "?", "<i8", "<i8", "<f8"])))
+_CHANGE = "has_user BOOLEAN, has_movie BOOLEAN, user_id BIGINT, movie_id BIGINT, n BIGINT, stars DOUBLE"
+# The key of the state, so a stream can only be resumed with the number that it was started with.
+_N_BUCKETS = 4096
 
 
 def standing_changes(events: DataFrame) -> DataFrame:
@@ -19,22 +28,40 @@ def standing_changes(events: DataFrame) -> DataFrame:
     The latest has the greatest `ts_epoch`, null lowest, then the greatest `event_id`. Repeats change nothing.
     """
     dated = events.selectExpr(
-        *PAIR, "ts_epoch IS NOT NULL AS has_time", "zeroifnull(ts_epoch) AS time", "event_id", "rating"
+        *(f"{side}_id IS NOT NULL AS has_{side}" for side in ("user", "movie")),
+        *(f"zeroifnull({key}) AS {key}" for key in PAIR),
+        "ts_epoch IS NOT NULL AS has_time",
+        "zeroifnull(ts_epoch) AS time",
+        "event_id",
+        "rating",
     )
-    pairs = dated.mapInPandas(_latest_nearby, dated.schema).groupBy(*PAIR)
-    return pairs.applyInPandasWithState(_change, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
+    bucket = F.pmod(F.xxhash64(*PAIR), F.lit(_N_BUCKETS))
+    buckets = dated.mapInPandas(_latest_nearby, dated.schema).withColumn("bucket", bucket).groupBy("bucket")
+    changes = buckets.applyInPandasWithState(_changes, _CHANGE, "records BINARY", "append", GroupStateTimeout.NoTimeout)
+    ids = (f"if(has_{side}, {side}_id, NULL) AS {side}_id" for side in ("user", "movie"))
+    return changes.selectExpr(*ids, "n", "stars")
 
 
 def _latest_nearby(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Thin out a pair's events before the shuffle, which would send a flood of them to a single task."""
     for events in batches:
-        yield events.sort_values(_VERSION).drop_duplicates(list(PAIR), keep="last")
+        yield events.sort_values(_VERSION).drop_duplicates(_KEY, keep="last")
+
 
+def _changes(_bucket: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = np.frombuffer(state.get[0] if state.exists else b"", _RECORD)
+    arrived = (np.rec.fromarrays([events[name].to_numpy() for name in _RECORD.names], _RECORD) for events in batches)
+    # The sort is stable, so a standing record comes after its own repeats, and stays.
+    records = np.concatenate([*arrived, before])
+    order = np.lexsort([records[name] for name in reversed(_RECORD.names)])
+    records, stood = records[order], order >= len(records) - len(before)
 
-def _change(pair: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    latest = max(max(zip(*(events[name].tolist() for name in _VERSION))) for events in batches)
-    before = state.getOption
-    if before is None or latest > before:
-        state.update(latest)
-        change = (0, latest[-1] - before[-1]) if before else (1, latest[-1])
-        yield pd.DataFrame([(*pair, *change)], columns=[*PAIR, "n", "stars"])
+    is_latest = np.append(records[_KEY][:-1] != records[_KEY][1:], True)
+    latest, changed = records[is_latest], ~stood[is_latest]
+    if changed.any():
+        state.update((latest.tobytes(),))
+        n, stars = np.ones(len(latest), np.int64), latest["rating"].copy()
+        known = (np.cumsum(is_latest) - is_latest)[stood]
+        n[known] = 0
+        stars[known] -= records["rating"][stood]
+        yield pd.DataFrame({key: latest[key][changed] for key in _KEY} | {"n": n[changed], "stars": stars[changed]})
