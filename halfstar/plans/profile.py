@@ -9,6 +9,7 @@ from halfstar.functions.stars import finite_rating, nan_as_null, star_kind
 from halfstar.functions.times import month_name
 from halfstar.functions.titles import genre_list, release_year
 from halfstar.operators.enrich import with_catalog, with_entries
+from halfstar.operators.lookup import summarize_by
 from halfstar.operators.ordering import top_overall, with_position
 from halfstar.operators.profile import cross_counts, headline_figures, long_tail, mean_rating
 from halfstar.operators.reshape import one_row_each
@@ -120,18 +121,22 @@ def rating_cross_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare genres by volume and by level and spread of ratings. A rating counts for each genre."""
     ratings, movies = read_rated(spark, data_dir), read_table(spark, data_dir, "movies")
+    listed = with_catalog(ratings, movies, genre_list().alias("genres"))
     by_rating = (
-        with_catalog(ratings, movies, genre_list().alias("genres"))
-        .withColumn("genre", F.explode_outer("genres"))
+        listed.withColumn("genre", F.explode_outer("genres"))
         .groupBy("genre")
         .agg(
             F.count("*").alias("n_ratings"),
-            F.count_distinct("user_id").alias("n_users"),
             F.avg("rating").alias("mean_rating"),
             F.stddev_samp("rating").alias("sd_rating"),
         )
     )
-    # Counted on the catalog, because a second distinct count above would triple the rows.
+
+    def genres_seen(rows: DataFrame) -> DataFrame:
+        return rows.select("user_id", F.explode_outer("genres").alias("seen_genre")).distinct()
+
+    seen = summarize_by(listed, "user_id", genres_seen, like=ratings)
+    by_user = seen.groupBy("seen_genre").agg(F.count("*").alias("n_users"))
     by_movie = (
         ratings.select("movie_id")
         .distinct()
@@ -140,5 +145,5 @@ def genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("listed_genre")
         .agg(F.count("*").alias("n_movies"))
     )
-    profile = by_rating.join(by_movie, F.expr("genre <=> listed_genre"))
+    profile = by_rating.join(by_movie, F.expr("genre <=> listed_genre")).join(by_user, F.expr("genre <=> seen_genre"))
     return profile.select("genre", "n_ratings", "n_movies", "n_users", "mean_rating", "sd_rating")
