@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.stars import finite_rating
+from halfstar.operators.lookup import summarize_by
 from halfstar.operators.reshape import one_row_each, union_all
 from halfstar.sources.tables import PAIR
 
@@ -82,13 +83,13 @@ def cross_counts(ratings: DataFrame, columns: Sequence[str]) -> DataFrame:
         for number, subset in enumerate(subsets)
     )
     dims = F.lit([",".join(subset) or "all" for subset in subsets])[F.col("subset")]
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy("user_id", *columns).agg(F.count("*").alias("n")).select("user_id", "n", variants)
+        return cells.groupBy("user_id", "subset", *columns).agg(F.sum("n").alias("n"))
+
     return (
-        ratings.groupBy("user_id", *columns)
-        .agg(F.count("*").alias("n"))
-        .repartition("user_id")
-        .select("user_id", "n", variants)
-        .groupBy("user_id", "subset", *columns)
-        .agg(F.sum("n").alias("n"))
+        summarize_by(ratings, "user_id", per_user)
         .groupBy("subset", *columns)
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_users"))
         .select(dims.alias("dims"), *columns, "n", "n_users")
