@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from halfstar.functions.times import WEEK
 from halfstar.models.effects import ALL_TERMS, EffectModel, fit_effects
 from halfstar.operators.enrich import release_years, with_year_and_month
-from halfstar.operators.lookup import Dimension
+from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.reshape import spread, union_all
 from halfstar.sources.releases import Release, publish_once
-from halfstar.sources.scratch import scratch_path
+from halfstar.sources.scratch import materialize, scratch_path
 from halfstar.sources.tables import PAIR, read_rated, read_table, stream_table
-from halfstar.streaming.feed import deployed_model, each_once, rating_events
+from halfstar.streaming.feed import delivered_ratings, deployed_model
 from halfstar.streaming.sinks import AppendedTable, run_streams
 
 _ANSWER = "request_id BIGINT, user_id BIGINT, movie_id BIGINT, n_unseen INT, pred DOUBLE"
@@ -18,7 +19,6 @@ _OUTCOME = (
     "request_id BIGINT, event_id BIGINT, user_id BIGINT, movie_id BIGINT, wait_seconds BIGINT, rating DOUBLE,"
     " pred DOUBLE"
 )
-# Part of the join's keys, so a stream can only be resumed with the number that it was started with.
 _SALTS_PER_SIDE = 4
 
 
@@ -55,18 +55,32 @@ def stream_request_outcomes(
 ) -> DataFrame:
     """Match each served prediction with the ratings that its user gives the movie within a week.
 
-    Either side may arrive first, and however late or often, so Spark's join of the two streams has no watermark.
-    Matches are appended to the table `outcomes`.
+    Either side may arrive first, and however late or often, so both are kept for good in the table `arrivals`.
+    A batch scans it for the pairs that it touches. Matches are appended to the table `outcomes`.
     """
     output_dir = output_dir or scratch_path(spark)
     baseline = deployed_model(spark, output_dir, lambda: fit_effects(read_rated(spark, data_dir)))
-    requests = each_once(stream_table(spark, data_dir, "score_requests").dropna(), "request_id")
-    matches = _matches(requests, rating_events(spark, data_dir).where("ts_epoch IS NOT NULL"))
+    requests = stream_table(spark, data_dir, "score_requests").dropna()
+    events = delivered_ratings(spark, data_dir).where("ts_epoch IS NOT NULL").drop("received_at")
     outcomes = AppendedTable(spark, output_dir, "outcomes", _OUTCOME)
-    run_streams(spark, outcomes.fed_by(matches, baseline.predict), every=every)
+    both, ids = union_all([requests, events]), ("request_id", "event_id")
+    run_streams(spark, outcomes.fed_by_matches(both, ids, _new_matches, baseline.predict), every=every)
     return outcomes.read()
 
 
+def _new_matches(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The matches whose request or event is `new`. Only the rows of pairs that have both kinds are salted."""
+    touched = Dimension.store(new.select(*PAIR).distinct(), *PAIR)
+    older = attach(earlier, touched, how="inner")
+    rows = union_all([new.withColumn("is_new", F.lit(True)), older.withColumn("is_new", F.lit(False))])
+    kinds = rows.groupBy(*PAIR).agg(F.expr("count(request_id) BETWEEN 1 AND count(*) - 1 AS has_both"))
+    rows = materialize(attach(rows, Dimension.store(kinds.where("has_both"), *PAIR).select(), how="inner"))
+    requests = rows.where("request_id IS NOT NULL").drop("event_id", "rating")
+    events = rows.where("request_id IS NULL").drop("request_id")
+    of_new_requests = _matches(requests.where("is_new"), events)
+    return of_new_requests.union(_matches(requests.where("NOT is_new"), events.where("is_new")))
+
+
 def _matches(requests: DataFrame, events: DataFrame) -> DataFrame:
     """The requests with their events.
 
@@ -81,6 +95,6 @@ def _matches(requests: DataFrame, events: DataFrame) -> DataFrame:
     week = F.floor(F.col("ts_epoch") / WEEK)
     asking = requests.withColumn("week", F.explode(F.array(week, week + 1))).withColumnRenamed("ts_epoch", "asked")
     keys, wait = [*PAIR, "week", "request_salt", "event_salt"], F.try_subtract("ts_epoch", "asked")
-    joined = salted(asking, "request", "event").join(salted(events.withColumn("week", week), "event", "request"), keys)
-    matches = joined.where(wait.between(0, WEEK))
+    asking, rated = salted(asking, "request", "event"), salted(events.withColumn("week", week), "event", "request")
+    matches = spread(asking, *keys).join(spread(rated, *keys), keys).where(wait.between(0, WEEK))
     return matches.select("request_id", "event_id", *PAIR, wait.alias("wait_seconds"), "rating")
