@@ -27,13 +27,15 @@ def headline_figures(ratings: DataFrame) -> DataFrame:
         "n_five": F.count_if(F.col("rating") == 5),
         "total": F.sum(finite_rating()),
     }
-    per_pair = ratings.groupBy(*PAIR).agg(*(count.alias(name) for name, count in counts.items()))
-    overall = per_pair.agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
-        F.count_distinct("movie_id").alias("n_movies"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count("*").alias("n_pairs"),
-    )
+
+    def per_user(rows: DataFrame) -> DataFrame:
+        pairs = rows.groupBy(*PAIR).agg(*(count.alias(name) for name, count in counts.items()))
+        sums = (F.sum(name).alias(name) for name in counts)
+        return pairs.groupBy("user_id").agg(*sums, F.count("*").alias("n_pairs"), F.lit(1).alias("n_users"))
+
+    movies = ratings.select("movie_id").distinct().select(F.lit(1).alias("n_movies"))
+    parts = union_all([summarize_by(ratings, "user_id", per_user).drop("user_id"), movies])
+    overall = parts.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts.columns))
     return overall.selectExpr(
         "n_rows",
         "n_rated",
