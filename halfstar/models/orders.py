@@ -1,19 +1,27 @@
 """The error of an effect model for every order in which its terms can be fitted.
 
-An effect depends only on the terms fitted before it, so orders that start alike share effects. All
-effects at the same depth are fitted in one pass: four terms take four passes, not 24 times four.
+An effect depends only on the terms fitted before it, so orders that start alike share effects. Putting one more
+term just before it lowers an effect by the shrunk mean of that term's effects. Each depth therefore needs only the
+effects of the depth before, and the ratings stay where they were laid out.
+
+The training errors need no pass of their own: an effect e, fitted on n rows, lowers their squared error
+by e * e * (n + 2 * lam).
 """
 
+import functools
 import itertools
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import map_concurrently
 from halfstar.functions.errors import root_mean_square
 from halfstar.models.effects import ALL_TERMS, DEFAULT_LAM, fit_effects, shrunk_mean
-from halfstar.operators.lookup import Dimension, attach
+from halfstar.operators.lookup import Dimension, RepeatedLookup, attach
 from halfstar.operators.reshape import one_row_each, union_all
+from halfstar.sources.scratch import discard, materialize_observing
 
 Path = tuple[str, ...]
 
@@ -22,24 +30,35 @@ def order_errors(
     train: DataFrame, probe: DataFrame, terms: Sequence[str] = ALL_TERMS, lam: float = DEFAULT_LAM
 ) -> DataFrame:
     """One row per `effect_order` with its `train_rmse` and `probe_rmse`; unseen groups add nothing."""
-    deviation = (F.col("rating") - fit_effects(train, terms=()).mean_column).alias("deviation")
-    train, probe = (rows.select(*terms, deviation) for rows in (train, probe))
-    fitted, tables = None, []
-    for depth in range(1, len(terms) + 1):
-        fitted = _fit_depth(attach(train, *tables), fitted, terms, depth, lam)
-        tables = [_term_table(fitted, terms, term, depth) for term in terms]
-
-    orders = list(itertools.permutations(terms))
-    parts = union_all([train.withColumn("is_train", F.lit(True)), probe.withColumn("is_train", F.lit(False))])
-    errors = F.array(*(root_mean_square(F.expr(_residual(order))) for order in orders))
-    by_part = attach(parts, *tables).groupBy("is_train").agg(errors.alias("errors"))
-    both = by_part.selectExpr("max(if(is_train, errors, NULL)) AS train", "max(if(is_train, NULL, errors)) AS probe")
-    return both.select(
-        one_row_each(
-            {"effect_order": ",".join(order), "train_rmse": F.col("train")[i], "probe_rmse": F.col("probe")[i]}
-            for i, order in enumerate(orders)
-        )
+    spark, average = train.sparkSession, fit_effects(train, terms=())
+    deviation = (F.col("rating") - average.mean_column).alias("deviation")
+    # Their origin lets a layout spread identical rows.
+    rows, figures = materialize_observing(
+        train.select(*terms, deviation, F.spark_partition_id().alias("_origin")),
+        squares=F.expr("sum(deviation * deviation)"),
     )
+    with RepeatedLookup(rows.drop("deviation")) as lookup:
+        depths = [map_concurrently(spark, functools.partial(_fit_first, rows, lam), terms)]
+        for depth in range(2, len(terms) + 1):
+            fit_next = functools.partial(_fit_next, lookup, dict(zip(terms, depths[-1])), depth, lam)
+            depths.append(map_concurrently(spark, fit_next, terms))
+    discard(rows)
+    gains = {name: gain for table in itertools.chain(*depths) for name, gain in table.totals.items()}
+
+    def errors(order: Path) -> dict:
+        names = [_effect_name(order[:end]) for end in range(1, len(order) + 1)]
+        train_rmse = None
+        if average.n_rows:
+            train_rmse = math.sqrt(max(figures["squares"] - sum(gains[name] for name in names), 0) / average.n_rows)
+        residual = F.expr(" - ".join(["deviation", *(f"coalesce({name}, 0D)" for name in names)]))
+        return {
+            "effect_order": ",".join(order),
+            "train_rmse": F.lit(train_rmse).cast("double"),
+            "probe_rmse": root_mean_square(residual),
+        }
+
+    scored = attach(probe.select(*terms, deviation), *map(_all_effects, zip(*depths)))
+    return scored.select(one_row_each(map(errors, itertools.permutations(terms))))
 
 
 def _effect_name(path: Path) -> str:
@@ -47,40 +66,52 @@ def _effect_name(path: Path) -> str:
     return "effect_of_" + "_then_".join(path)
 
 
-def _residual(path: Path) -> str:
-    effects = (f"coalesce({_effect_name(path[:end])}, 0D)" for end in range(1, len(path) + 1))
-    return " - ".join(["deviation", *effects])
+def _effect_names(table: Dimension) -> list[str]:
+    return table.frame.drop(*table.keys, "n").columns
+
+
+def _fit_first(rows: DataFrame, lam: float, term: str) -> Dimension:
+    groups = rows.groupBy(term).agg(F.count("*").alias("n"), shrunk_mean("deviation", lam).alias("effect"))
+    return _store_effects(groups, term, {(term,): F.col("effect")}, lam)
+
 
+def _fit_next(rows: RepeatedLookup, earlier: Mapping[str, Dimension], depth: int, lam: float, term: str) -> Dimension:
+    """The effects of `term` on all paths of this `depth`, from each term's effects one depth `earlier`."""
 
-def _paths_to(term: str, terms: Sequence[str], depth: int) -> list[Path]:
-    """The paths of up to `depth` terms that end in `term`, shortest first. Every term has as many."""
-    paths = (path for length in range(1, depth + 1) for path in itertools.permutations(terms, length))
-    return [path for path in paths if path[-1] == term]
+    def means(table: Dimension) -> list[Column]:
+        return [shrunk_mean(name, lam).alias(name) for name in _effect_names(table)]
 
+    others = [table.select(*_effect_names(table)) for other, table in earlier.items() if other != term]
+    small, large = ([table for table in others if table.fits_broadcast == fits] for fits in (True, False))
+    # Small tables come to the layout of the term, in which a group is reduced to one row before any shuffle.
+    own = (F.max(name).alias(name) for name in ("n", *_effect_names(earlier[term])))
+    near = attach(rows.attach(earlier[term]), *small).groupBy(term).agg(*own, *itertools.chain(*map(means, small)))
+    far = (rows.attach_for_sums(table).groupBy(term).agg(*means(table)) for table in large)
+    effects = {
+        path: F.col(_effect_name((*path[:-2], term))) - F.col(_effect_name(path[:-1]))
+        for path in itertools.permutations(earlier, depth)
+        if path[-1] == term
+    }
+    return _store_effects(_side_by_side([near, *far], term), term, effects, lam)
 
-def _fit_depth(rows: DataFrame, earlier: Dimension | None, terms: Sequence[str], depth: int, lam: float) -> Dimension:
-    """Add the effects at `depth` to the `earlier` ones, which `rows` already carry.
 
-    All terms share one table, in which `slot_i` is the effect for a term's i-th path.
-    """
+def _store_effects(groups: DataFrame, term: str, effects: Mapping[Path, Column], lam: float) -> Dimension:
+    """Store each group's `n` and `effects`. The `totals` tell by how much each effect lowers the squared error."""
+    names = [_effect_name(path) for path in effects]
+    gains = {name: F.sum(F.col(name) * F.col(name) * (F.col("n") + 2 * lam)) for name in names}
+    return Dimension.store(groups.select(term, "n", *effects.values()).toDF(term, "n", *names), term, **gains)
 
-    def residuals(number: int, term: str) -> dict:
-        keys = {name: F.when(F.lit(name == term), F.col(name)) for name in terms}
-        paths = enumerate(_paths_to(term, terms, depth))
-        slots = {f"slot_{i}": F.expr(_residual(path[:-1])) for i, path in paths if len(path) == depth}
-        return {"term": number, **keys, **slots}
 
-    group = ["term", *terms]
-    stacked = rows.select(one_row_each(residuals(number, term) for number, term in enumerate(terms)))
-    new_slots = stacked.drop(*group).columns
-    effects = stacked.groupBy(*group).agg(*(shrunk_mean(slot, lam).alias(slot) for slot in new_slots))
-    if earlier is not None:
-        both = union_all([earlier.frame, effects])
-        effects = both.groupBy(*group).agg(*(F.max(slot).alias(slot) for slot in both.drop(*group).columns))
-    sizes = {term: F.count_if(F.col("term") == number) for number, term in enumerate(terms)}
-    return Dimension.store(effects, *group, **sizes)
+def _all_effects(tables: Sequence[Dimension]) -> Dimension:
+    """One term's effects of all depths in one table."""
+    first = tables[0]
+    frame = _side_by_side([table.frame.drop("n") for table in tables], *first.keys)
+    return Dimension(frame, first.keys, first.n_rows, first.variable_bytes, first.has_null_key)
 
 
-def _term_table(fitted: Dimension, terms: Sequence[str], term: str, depth: int) -> Dimension:
-    names = {f"slot_{i}": _effect_name(path) for i, path in enumerate(_paths_to(term, terms, depth))}
-    return fitted.subset(F.col("term") == terms.index(term), term, n_rows=fitted.totals[term]).renamed(**names)
+def _side_by_side(frames: Sequence[DataFrame], key: str) -> DataFrame:
+    """The columns of frames that each have one row per `key`, which may be null."""
+    if len(frames) == 1:
+        return frames[0]
+    stacked = union_all(frames)
+    return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.drop(key).columns))
