@@ -91,15 +91,16 @@ def _extend(table: DataFrame, cells: RepeatedLookup, n_basis: int, extension: np
     """Append a block to the basis, and the covariance times that block as the next candidates."""
     width = extension.shape[1]
     block = Dimension.store(table.select("movie_id", times_matrix("vectors", extension).alias("block")), "movie_id")
+    projection = elementwise("sum(cell * block[{i}])", width)
     scores = Dimension.store(
-        cells.attach(block).groupBy("user_id").agg(elementwise("sum(cell * block[{i}])", width).alias("scores")),
+        cells.attach_for_sums(block).groupBy("user_id").agg(projection.alias("scores")),
         "user_id",
         mean=elementwise("avg(scores[{i}])", width),
     )
     # Centring the users' scores has the same effect as centring every column of the matrix.
     product = elementwise(f"sum(cell * (scores[{{i}}] - mean[{{i}}])) / {max(scores.n_rows - 1, 1)}", width)
     candidates = (
-        cells.attach(scores)
+        cells.attach_for_sums(scores)
         .withColumn("mean", F.lit(list(scores.totals["mean"])))
         .groupBy("movie_id")
         .agg(product.alias("candidates"))
