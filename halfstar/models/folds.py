@@ -12,8 +12,10 @@ from halfstar.concurrency import run_concurrently
 from halfstar.functions.vectors import elementwise
 from halfstar.models.effects import DEFAULT_LAM
 from halfstar.models.residuals import residual_sums
-from halfstar.operators.lookup import Dimension, attach, busy_keys
+from halfstar.operators.lookup import Dimension, attach, busy_keys, gather
+from halfstar.operators.reshape import spread
 from halfstar.operators.sampling import pair_fold
+from halfstar.sources.scratch import materialize
 
 
 def cross_validate(rows: DataFrame, n_folds: int, grid: Sequence[float]) -> DataFrame:
@@ -63,29 +65,41 @@ def backtest(rows: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> DataF
 
     A user's effect is never joined back to the rows. With n held-out rows whose residuals sum to s, an
     effect b changes their squared error by n*b*b - 2*b*s, which is known once they are grouped by user.
+    A rating stays one row until then, and carries only those effects of its movie that its user needs.
     """
     dated = rows.select("user_id", "movie_id", "rating", period.alias("period"))
     per_period = dated.groupBy("movie_id", "period").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     active_in = dated.groupBy("user_id").agg(F.collect_set("period").alias("periods"))
-    movie_periods, user_periods = run_concurrently(
+    movie_periods, user_periods, busy_users = run_concurrently(
         rows.sparkSession,
         lambda: Dimension.store(per_period, "movie_id", "period", periods=F.collect_set("period")),
         lambda: Dimension.store(active_in, "user_id"),
+        lambda: busy_keys(dated, "user_id"),
     )
-    movies, fits = _sums_before_each_period(movie_periods)
+    latest_first = F.lit(sorted(movie_periods.totals["periods"], reverse=True)).cast("array<int>")
+    movies, fits = _fits_before_each_period(movie_periods.frame, latest_first, lam)
+
+    def movie_effect(held_out: Column) -> Column:
+        return F.get("effects", F.array_position(latest_first, held_out).cast("int") - 1)
 
     # A user's history is needed only for the periods in which that user has rows to predict.
-    uses = attach(dated, user_periods).withColumn("held_out", F.explode("periods")).where("period <= held_out")
-    movie_effect = F.expr("movie_total - movie_n * mean") / (F.col("movie_n") + lam)
-    residual = F.expr("rating - mean") - F.coalesce(movie_effect, F.lit(0.0))
+    described = (
+        attach(dated, user_periods, movies)
+        .withColumn("held_out", F.expr("filter(periods, later -> later >= period)"))
+        .select("user_id", "rating", "period", "held_out", F.transform("held_out", movie_effect).alias("movie_effect"))
+    )
+    uses = gather(described, "user_id", busy_users).selectExpr(
+        "user_id", "rating", "period", "inline(arrays_zip(held_out, movie_effect))"
+    )
+    residual = F.expr("rating - mean - coalesce(movie_effect, 0D)")
     per_user = (
-        attach(attach(uses, fits, how="inner"), movies)
+        uses.join(F.broadcast(fits), "held_out")
         .withColumns({"residual": residual, "tested": F.expr("period = held_out")})
         .groupBy("held_out", "n_train", "user_id")
         .agg(
             F.expr("count_if(NOT tested) AS n_fitted"),
             F.expr("count_if(tested) AS n_test"),
-            F.expr("count_if(tested AND movie_n IS NULL) AS n_cold_movie"),
+            F.expr("count_if(tested AND movie_effect IS NULL) AS n_cold_movie"),
             F.expr("sum(if(tested, 0, residual)) AS fitted_total"),
             F.expr("sum(if(tested, residual, 0)) AS total"),
             F.expr("sum(if(tested, residual * residual, 0)) AS squares"),
@@ -101,18 +115,18 @@ def backtest(rows: DataFrame, period: Column, lam: float = DEFAULT_LAM) -> DataF
     )
 
 
-def _sums_before_each_period(movie_periods: Dimension) -> tuple[Dimension, Dimension]:
-    """Before each `held_out` period: every movie's count and sum, and the overall count and mean."""
-    periods = F.lit(sorted(movie_periods.totals["periods"])).cast("array<int>")
-    movies = Dimension.store(
-        movie_periods.frame.withColumn("held_out", F.explode(periods))
-        .where("period < held_out")
-        .groupBy("movie_id", "held_out")
-        .agg(F.sum("n").alias("movie_n"), F.sum("total").alias("movie_total")),
-        "movie_id",
-        "held_out",
-    )
-    fits = movies.frame.groupBy("held_out").agg(
-        F.sum("movie_n").alias("n_train"), F.expr("sum(movie_total) / sum(movie_n) AS mean")
-    )
-    return movies, Dimension.store(fits, "held_out")
+def _fits_before_each_period(movie_periods: DataFrame, periods: Column, lam: float) -> tuple[Dimension, DataFrame]:
+    """Each movie's `effects` before the periods, latest first, and each `held_out` period's `n_train` and `mean`.
+
+    A movie's list ends at the first period that follows one of its ratings.
+    """
+
+    def before_each(sums: DataFrame, *keys: str) -> DataFrame:
+        earlier = sums.withColumn("held_out", F.explode(periods)).where("period < held_out")
+        return earlier.groupBy(*keys, "held_out").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    fits = materialize(before_each(movie_periods).selectExpr("held_out", "n AS n_train", "total / n AS mean"))
+    effect = (F.expr("total - n * mean") / (F.col("n") + lam)).alias("effect")
+    effects = F.sort_array(F.collect_list(F.struct("held_out", effect)), asc=False)["effect"]
+    fitted = before_each(spread(movie_periods, "movie_id"), "movie_id").join(F.broadcast(fits), "held_out")
+    return Dimension.store(fitted.groupBy("movie_id").agg(effects.alias("effects")), "movie_id"), fits
