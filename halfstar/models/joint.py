@@ -28,7 +28,7 @@ def _alternate(tallies: RepeatedLookup, start: EffectModel, tolerance: float) ->
     def best_effects(term: str, others: Dimension, penalty: float) -> DataFrame:
         residual = F.col("total") - F.col("n") * (start.mean_column + F.col("effect"))
         effect = F.sum(residual) / (F.sum("n") + penalty)
-        grouped = tallies.attach(others.select("effect")).groupBy(term)
+        grouped = tallies.attach_for_sums(others.select("effect")).groupBy(term)
         return grouped.agg(F.sum("n").alias("n"), effect.alias("effect"))
 
     movies = stored = start.effects["movie_id"]
