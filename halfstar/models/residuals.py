@@ -110,43 +110,64 @@ def _user_effects(rows: DataFrame, lams: LamPairs) -> Dimension:
     return Dimension.store(fitted, *_FITTED_USER)
 
 
-def _shrunk(total: np.ndarray, n: np.ndarray, lam: float) -> np.ndarray:
-    """Effects from sums and counts. A group without rows has the sum 0, and so the effect 0."""
-    return total / np.maximum(n + lam, 1)
+def _after_movie_effect(rows: pa.Table, order: np.ndarray, lams: LamPairs) -> Iterator[np.ndarray]:
+    """For each pair of lams, the residuals of the rows that `order` lists. Each array overwrites the one before."""
+    columns = ("deviation", "movie_total", "movie_n")
+    deviation, total, n = (rows[name].to_numpy()[order].astype(float, copy=False) for name in columns)
+    # A movie without rows has the sum 0, and so the effect 0.
+    n, residual = np.maximum(n, 1), np.empty(len(order))
+    for lam_movie, _ in lams:
+        np.divide(total, np.add(n, lam_movie, out=residual), out=residual)
+        yield np.subtract(deviation, residual, out=residual)
 
 
-def _after_movie_effect(rows: pa.Table, lams: LamPairs) -> Iterator[np.ndarray]:
-    deviation, total, n = (rows[name].to_numpy().astype(float) for name in ("deviation", "movie_total", "movie_n"))
-    return (deviation - _shrunk(total, n, lam_movie) for lam_movie, _ in lams)
+def _fit_and_sum(rows: pa.Table, cell: Sequence[str], lams: LamPairs) -> pa.RecordBatch:
+    user, firsts = group_numbers(rows, _FITTED_USER)
+    training = np.flatnonzero(rows["is_training"].to_numpy())
+    training = training[np.argsort(user[training], kind="stable")]
+    user_n = np.bincount(user[training], minlength=len(firsts))
+    fitted = np.flatnonzero(user_n)
+    n, effects = user_n[fitted], np.zeros(len(firsts))
+    starts = np.cumsum(n) - n
 
+    def user_effects() -> Iterator[np.ndarray]:
+        for residual, (_, lam_user) in zip(_after_movie_effect(rows, training, lams), lams):
+            effects[fitted] = np.add.reduceat(residual, starts) / (n + lam_user)
+            yield effects
 
-def _fit_and_sum(rows: pa.Table, cell: Sequence[str], lams: LamPairs) -> pa.RecordBatch:
-    user, _ = group_numbers(rows, _FITTED_USER)
-    weight = rows["is_training"].to_numpy().astype(float)
-    user_n = np.bincount(user, weight)
-    residuals = (
-        residual - _shrunk(np.bincount(user, residual * weight), user_n, lam_user)[user]
-        for residual, (_, lam_user) in zip(_after_movie_effect(rows, lams), lams)
-    )
-    return _sum_per_cell(rows, cell, user_n[user] > 0, residuals)
+    return _sum_per_cell(rows, cell, lams, user_n[user] > 0, user, user_effects())
 
 
 def _sum_with_given_effects(rows: pa.Table, cell: Sequence[str], lams: LamPairs) -> pa.RecordBatch:
     effects = to_matrix(rows["user_effects"].combine_chunks(), len(lams))
-    residuals = (residual - effect for residual, effect in zip(_after_movie_effect(rows, lams), effects.T))
-    return _sum_per_cell(rows, cell, rows["user_n"].to_numpy() > 0, residuals)
+    return _sum_per_cell(rows, cell, lams, rows["user_n"].to_numpy() > 0, np.arange(len(rows)), effects.T)
 
 
 def _sum_per_cell(
-    rows: pa.Table, cell: Sequence[str], knows_user: np.ndarray, residuals: Iterable[np.ndarray]
+    rows: pa.Table,
+    cell: Sequence[str],
+    lams: LamPairs,
+    knows_user: np.ndarray,
+    user: np.ndarray,
+    user_effects: Iterable[np.ndarray],
 ) -> pa.RecordBatch:
+    """The sums of the residuals. Each pair of lams has an array of `user_effects`, and a row's place in it is `user`.
+
+    The rows are ordered by cell once, so that every lam sums runs of neighbours and scatters nothing.
+    """
     keys = rows.select(cell).append_column("knows_ids", [knows_user & (rows["movie_n"].to_numpy() > 0)])
     number, firsts = group_numbers(keys, keys.column_names)
-    totals, squares = zip(*((np.bincount(number, values), np.bincount(number, values**2)) for values in residuals))
+    order, n = np.argsort(number.astype(np.min_scalar_type(len(firsts))), kind="stable"), np.bincount(number)
+    user, starts = user[order], np.cumsum(n) - n
+    totals, squares = [], []
+    for residual, effects in zip(_after_movie_effect(rows, order, lams), user_effects):
+        residual -= effects[user]
+        totals.append(np.add.reduceat(residual, starts))
+        squares.append(np.add.reduceat(np.square(residual, out=residual), starts))
     return pa.record_batch(
         {
             **{name: keys[name].take(firsts).combine_chunks() for name in keys.column_names},
-            "n": np.bincount(number),
+            "n": n,
             "totals": to_vectors(np.column_stack(totals)),
             "squares": to_vectors(np.column_stack(squares)),
         }
