@@ -30,8 +30,6 @@ _FITTED_USER = ("fit", "user_id")
 _INPUTS = (*_FITTED_USER, "is_training", "deviation", "movie_n", "movie_total")
 _SUMS_SCHEMA = "knows_ids BOOLEAN, n BIGINT, totals ARRAY<DOUBLE>, squares ARRAY<DOUBLE>"
 _CHUNK_ROWS = 200_000
-# These rows are short. With any lower limit Spark weighs the batch after each one, which takes longer than the fit.
-_UNWEIGHED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
 def centred_sums(movie_sums: Dimension) -> Dimension:
@@ -87,7 +85,7 @@ def residual_sums(
         elementwise("sum(totals[{i}])", len(lams)).alias("totals"),
         elementwise("sum(squares[{i}])", len(lams)).alias("squares"),
     )
-    with settings.defaults(rows.sparkSession, _UNWEIGHED_BATCHES):
+    with settings.defaults(rows.sparkSession, settings.UNWEIGHED_BATCHES):
         return materialize(cells)
 
 
