@@ -168,8 +168,13 @@ def select_and_refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame
     No row is moved or copied between the splits, so both errors are those of truly new ratings.
     With too few ratings to fit a model and test it, the result has no row.
     """
-    splits, _ = Splits.store(spark, lambda: draw_splits(read_rated(spark, data_dir)))
-    train, test, validation = with_all_terms(spark, data_dir, *splits)
+
+    def draw() -> Splits:
+        # The splits are stored with their year and month, so that no later pass joins the catalog again.
+        dated = with_all_terms(spark, data_dir, *draw_splits(read_rated(spark, data_dir)))
+        return Splits(*(rows.select(*ALL_TERMS, "rating") for rows in dated))
+
+    (train, test, validation), _ = Splits.store(spark, draw)
     fitted = sweep(train, test=test)
     movie_only = fitted.simple_errors("test", fitted.grid).where("n_effects = 1")
     candidates = union_all([movie_only, fitted.errors.where("part = 'test' AND NOT searching")])
