@@ -95,7 +95,9 @@ def _repeats(docs: DataFrame, method: LineMinHash) -> DataFrame:
     places = store(labelled.select("place", F.coalesce("component", "id").alias("component")))
     keepers = store(places.groupBy("component").agg(F.min("place").alias("keeper")))
     losers = places.join(keepers, "component").where("place != keeper").select("place.*")
-    repeats = store(losers.groupBy("document").agg(F.sort_array(F.collect_set("line_no")).alias("removed")))
+    # Collecting sorts the rows by their keys, which is much faster if a plain number leads than a struct.
+    by_document = losers.groupBy(F.col("document.text_key").alias("text_key"), "document")
+    repeats = store(by_document.agg(F.sort_array(F.collect_set("line_no")).alias("removed")).drop("text_key"))
     discard(families, occurrences, places, keepers)
     return repeats
 

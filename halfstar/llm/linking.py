@@ -72,7 +72,9 @@ def _couples(members: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.where("id != family").join(firsts, "family")
     sets = pairs.withColumns({"own": similarity.shingles("text"), "first": similarity.shingles("first_text")})
     need = sum(similarity.need(F.size(name), F.size(name)) for name in ("own", "first"))
-    similar = (similarity.worth(F.size(F.array_intersect("own", "first"))) >= need).alias("similar")
+    # A difference fills one hash set, an intersection two.
+    n_common = F.size("own") - F.size(F.array_except("own", "first"))
+    similar = (similarity.worth(n_common) >= need).alias("similar")
     # Filtering only after the write keeps Catalyst from pushing the test down and shingling each text again.
     return store(sets.select("id", "family", similar)).where("similar").selectExpr("id AS a", "family AS b")
 

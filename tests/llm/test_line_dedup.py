@@ -21,7 +21,7 @@ from tests.llm.support import (
     table,
     within_300_mb,
 )
-from tests.support import plan_of
+from tests.support import plan_of, session_options, shuffled_bytes
 
 LONG, FOOTER = prose(40_000, seed=1), f"Über {prose(30, seed=2)} 😀"
 # Each row's id and text, and the text and line numbers that are expected of it.
@@ -172,3 +172,52 @@ def test_the_job_uses_built_in_functions_unless_told_otherwise(spark, tmp_path,
     monkeypatch.setattr(queries, "dedup_lines", naming_the_method)
     spark.range(1).write.parquet(str(tmp_path / "documents.parquet"))
     assert queries.deduplicated_lines(spark, str(tmp_path)).first().removed_lines == ["LineMinHash"]
+
+
+def test_every_slot_of_a_signature_has_its_own_least_hash_or_borrows_one(spark):
+    texts = ["a", "ab" * 200, "😀" * 9, FOOTER, FOOTER, *(prose(n_words, n_words) for n_words in range(2, 60, 3))]
+    lines = table(spark, enumerate(texts)).select(text_key().alias("id"), "text")
+    slots = [f"min(rank ^ shiftleft({front}L, 62))" for front in range(-2, 2)]
+    sketch = " | ".join(f"shiftleft({slot} & 15, {4 * place})" for place, slot in enumerate(slots))
+    bands = (
+        lines.selectExpr("*", "greatest(length(text) - 7, 1) AS n")
+        .selectExpr("*", "explode(sequence(0, ceil(120 / n) - 1)) AS pass")
+        .selectExpr("*", "explode(sequence(1, n)) AS start")
+        .selectExpr("id", "pass", "xxhash64(pass, encode(substring(text, start, 8), 'UTF-32')) AS hash")
+        .selectExpr("*", "hash & ~shiftleft(1023L, 52) | shiftleft(pass, 52) AS rank")
+        .groupBy("id", F.expr("(hash & 65535) * 10 DIV 65536"))
+        .agg(F.expr(f"shiftleft(xxhash64({', '.join(slots)}), 16) | {sketch}"))
+    )
+    buckets = {(line, band): bucket for line, band, bucket in bands.collect()}
+    expected = {
+        line: (n > 1, [buckets.get((line, band), line) for band in range(10)]) for (line, _), n in bag(lines).items()
+    }
+    assert len(buckets) < 10 * len(expected)
+    assert {row.id: (row.is_repeated, row.buckets) for row in LineMinHash().signatures(lines).collect()} == expected
+
+
+def test_a_signature_is_one_group_whose_generated_methods_are_short_enough_for_the_jit(spark, monkeypatch):
+    monkeypatch.setattr(line_minhash, "store", lambda frame: frame)
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        signatures = LineMinHash().signatures(spark.range(100).selectExpr("xxhash64(id) AS id", "string(id) AS text"))
+        code = spark._jvm.PythonSQLUtils.explainString(signatures._jdf.queryExecution(), "codegen")
+    assert {*re.findall(r"HashAggregate\(keys=\[(.*?)]", re.sub(r"#\w+", "", code))} == {"id, is_repeated"}
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_buckets_that_no_other_line_has_are_shuffled_as_bare_hashes(spark):
+    buckets = F.array(*(F.xxhash64("id", F.lit(band)) for band in range(10)))
+    before = shuffled_bytes(spark)
+    assert LineMinHash().candidates(spark.range(30_000).withColumn("buckets", buckets)).isEmpty()
+    assert shuffled_bytes(spark) - before < 9 * 300_000
+
+
+@pytest.mark.parametrize("lines_per_probe", [1, 1024, 2**40])
+def test_shared_buckets_are_counted_exactly_whichever_lines_are_probed(spark, monkeypatch, lines_per_probe):
+    monkeypatch.setattr(line_minhash, "_LINES_PER_PROBE", lines_per_probe)
+    # Buckets that differ only in their high bits fall on the same bit of a sieve.
+    common = "if(id < 3, shiftleft(1 + id % 2, 40) + 5, 5)"
+    buckets = f"array({common}, xxhash64(id % 9000), xxhash64(id % 300, 1), shiftleft(id % 2, 63))"
+    rows = spark.range(10_000).selectExpr("id", f"explode({buckets}) AS bucket")
+    expected = rows.groupBy("bucket").count().where("count > 1")
+    assert bag(line_minhash._shared_buckets(rows, 40_000)) == bag(expected)
